@@ -50,18 +50,23 @@ def evaluate_quadratic(cases: DataFrame, by: str, is_training: Column) -> DataFr
     ``baseline_rmse`` is the error of always predicting the training average. Groups with fewer than three
     different training ``x`` do not determine a parabola and are left out.
     """
-    x, y, centre = F.col("x"), F.col("y"), F.col("centre")
+    x, y, centre, root = map(F.col, ("x", "y", "centre", "root"))
     stored = materialise(cases.select(by, x, y, is_training.alias("training")))
     training = stored.where("training")
 
-    # About its mean, x is nearly uncorrelated with its square, which keeps the normal equations well conditioned.
-    ranges = training.groupBy(by).agg(F.avg(x).alias("centre"), F.min(x).alias("low"), F.max(x).alias("high"))
-    intercept, linear, square = fit_plane(y, x - centre, (x - centre) * (x - centre))
+    # The fit uses a line and a parabola that are uncorrelated, which keeps it accurate even with wild values of x.
+    ranges = training.groupBy(by).agg(
+        F.avg(x).alias("centre"),
+        (F.avg(x) + F.skewness(x) * F.stddev_pop(x)).alias("root"),
+        F.min(x).alias("low"),
+        F.max(x).alias("high"),
+    )
+    intercept, linear, square = fit_plane(y, x - centre, (x - centre) * (x - root))
     has_third_x = F.bool_or(less_when_rounded(F.col("low"), x) & less_when_rounded(x, F.col("high")))
-    fits = Lookup(ranges, [by]).attach(training).groupBy(by, "centre").agg(
+    fits = Lookup(ranges, [by]).attach(training).groupBy(by, centre, root).agg(
         F.count("*").alias("train_cases"),
-        (intercept - linear * centre + square * centre * centre).alias("b0"),
-        (linear - 2 * square * centre).alias("b1"),
+        (intercept - linear * centre + square * centre * root).alias("b0"),
+        (linear - square * (centre + root)).alias("b1"),
         square.alias("b2"),
         F.avg(y).alias("average"),
         has_third_x.alias("determined"),

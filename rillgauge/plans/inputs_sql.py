@@ -6,8 +6,8 @@ DECIMAL_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def no_nan(number: str) -> str:
-    """The number, or null for NaN."""
-    return f"if(isnan({number}), NULL, {number})"
+    """The number, or null for NaN. Tested as text, as DuckDB may answer isnan() from Parquet statistics without NaN."""
+    return f"if({number}::VARCHAR LIKE '%nan', NULL, {number})"
 
 
 OBSERVATIONS = f"""

@@ -20,7 +20,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_BATCHES_PER_SNAPSHOT = 16
+BATCHES_PER_SNAPSHOT = 16
 
 
 def for_each_batch(
@@ -45,7 +45,7 @@ def keep_current(aggregate: DataFrame, keys: Sequence[str], folder: str, name: s
         folders.join(folder, name),
         {**dict(aggregate.dtypes), "batch": "bigint"},
         merge=lambda versions: keep_latest(versions, keys, "batch"),
-        fold_every=_BATCHES_PER_SNAPSHOT,
+        fold_every=BATCHES_PER_SNAPSHOT,
     )
 
     def store(changed: DataFrame, batch: int) -> None:

@@ -7,6 +7,7 @@ import pytest
 
 from rillgauge.runtime import settings
 from rillgauge.runtime.session import build_session
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tests.support import session_settings
 
 
@@ -54,3 +55,17 @@ def either_plan(request):
     """Run a test under both kinds of plan."""
     if request.param == "large_scale":
         request.getfixturevalue("large_scale_plans")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)

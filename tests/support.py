@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -18,6 +19,15 @@ from rillgauge.schemas import OBSERVATIONS, ddl
 NAN, INF = math.nan, math.inf
 
 
+class Stop(Exception):
+    """Stands in for whatever ends a job halfway."""
+
+
+def stop(*arguments):
+    """Put in the place of a function to end a job at that point."""
+    raise Stop("made-up stop")
+
+
 @contextmanager
 def session_settings(spark, values: Mapping[str, object]):
     """Change session settings for the length of a block."""
@@ -76,6 +86,20 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with its modification time."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def published_rows(folder: Path) -> list[tuple]:
+    """The data rows of a published text output, in file name order, read without Spark."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(encoding="utf-8", newline="") as lines:
+            rows += list(map(tuple, csv.reader(lines, delimiter=";")))[1:]
+    return rows
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows of any kind of result, as tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -97,6 +121,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> Non
     """The result has the columns, types and rows that the SQL gives."""
     actual, expected = result.toArrow(), run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    assert expected.num_rows, "The data gives this comparison nothing to compare."
     assert_same_rows(actual, expected)
 
 
@@ -107,6 +132,10 @@ def _close(a, b, tolerance: float) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    """Exact cells first and numbers coarsely after them, so that rounding error cannot change the order."""
-    numbers = [f"{cell * math.pi + 0.0:.4e}" for cell in row if isinstance(cell, float)]
-    return repr([None if isinstance(cell, float) else [cell] for cell in row]), numbers
+    """Exact cells first and numbers coarsely after them, so that rounding error cannot change the order.
+
+    Dividing by pi moves round numbers away from the points at which the coarse digits flip.
+    """
+    numbers = [cell for cell in row if isinstance(cell, float)]
+    exact = repr([None if isinstance(cell, float) else [cell] for cell in row])
+    return exact, [f"{number / math.pi + 0.0:.4e}" for number in numbers], numbers
