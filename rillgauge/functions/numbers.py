@@ -46,9 +46,13 @@ def convert_units(value: Column | str, divisor: Column | str, multiplier: Column
     return F.try_divide(value, divisor) * multiplier
 
 
-def denoise(value: Column | str) -> Column:
-    """Round to nine decimals, so that a comparison does not hinge on the order in which Spark added rows up."""
-    return F.round(value, 9)
+def denoise(value: Column) -> Column:
+    """Round to nine decimals, so that a comparison does not hinge on the order in which Spark added rows up.
+
+    Halves go away from zero. Spark's own ``round`` would print and parse every number, at many times the cost.
+    """
+    scaled = F.abs(value) * 1e9
+    return F.when(scaled < 2.0**52, F.signum(value) * F.floor(scaled + 0.5) / 1e9 + 0.0).otherwise(value)
 
 
 def less_when_rounded(left: Column, right: Column) -> Column:

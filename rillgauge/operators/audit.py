@@ -25,6 +25,20 @@ def value_quality(readings: DataFrame, flagged: Column) -> DataFrame:
     )
 
 
+def censoring_bias(readings: DataFrame) -> DataFrame:
+    """Per origin and code with readings ``below_limit``: its mean under each usual way of treating them."""
+    value, below = F.col("value"), F.col("below_limit")
+    codes = readings.groupBy(*MAPPING_KEY).agg(
+        F.count("*").alias("readings"),
+        F.count_if(below).alias("censored"),
+        F.max(F.when(below, value)).alias("highest_limit"),
+        F.avg(F.when(~below, value)).alias("mean_if_dropped"),
+        F.avg(value).alias("mean_at_limit"),
+        F.avg(F.when(below, value / 2).otherwise(value)).alias("mean_at_half_limit"),
+    )
+    return codes.where(F.col("censored") > 0)
+
+
 def date_validity(deliveries: DataFrame) -> DataFrame:
     """Row counts per origin, way of writing the date, and validity. Each distinct text is examined only once."""
     text = F.col("date")

@@ -103,7 +103,7 @@ def qq_points(df: DataFrame, by: Sequence[str], value: str, tie_breakers: Sequen
 def origin_distances(readings: DataFrame) -> DataFrame:
     """Per parameter and two of its origins: their medians and the Kolmogorov-Smirnov ``distance`` between them."""
     sample = ["param_code", "origin"]
-    tallies = tally(readings, sample, denoise("value"))
+    tallies = tally(readings, sample, denoise(F.col("value")))
     origins = tallies.select(*sample).distinct()
     partners = origins.join(origins.withColumnRenamed("origin", "partner"), "param_code").where("origin != partner")
 

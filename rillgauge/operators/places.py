@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillgauge.functions.geo import is_on_earth
+from rillgauge.functions.geo import great_circle_km, is_on_earth
 from rillgauge.functions.numbers import denoise
 from rillgauge.operators.cleaning import keep_present
 from rillgauge.operators.lookup import Lookup
-from rillgauge.operators.proximity import near_pairs, with_chain_id
+from rillgauge.operators.proximity import Neighbours, with_chain_id
 from rillgauge.operators.quantiles import group_medians
 from rillgauge.runtime.scratch import materialise
 from rillgauge.schemas import SERIES_KEY, SITE_KEY
@@ -17,31 +17,43 @@ SAME_PLACE_KM = 1.0
 
 def site_positions(observations: DataFrame) -> DataFrame:
     """A stored table of one position per origin and station: the lowest valid one, if the station has moved."""
-    located = keep_present(observations, "station_id").where(is_on_earth(F.col("lat"), F.col("lon")))
     # The minimum of a struct needs a sort, so plain numbers first bring the observations down to a few per site.
-    by_latitude = located.groupBy(*SITE_KEY, "lat").agg(F.min("lon").alias("lon"))
+    by_latitude = _located(observations).groupBy(*SITE_KEY, "lat").agg(F.min("lon").alias("lon"))
     lowest = by_latitude.groupBy(*SITE_KEY).agg(F.min("lat").alias("lat"), F.min_by("lon", "lat").alias("lon"))
     return materialise(lowest)
 
 
+def other_positions(observations: DataFrame) -> DataFrame:
+    """Every valid position of a site but its most used one, with when it was used and how far off it lies."""
+    positions = materialise(
+        _located(observations)
+        .groupBy(*SITE_KEY, "lat", "lon")
+        .agg(F.count("*").alias("observations"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    )
+    most_used = F.min(F.struct(-F.col("observations"), "lat", "lon"))
+    sites = positions.groupBy(*SITE_KEY).agg(
+        most_used["lat"].alias("main_lat"), most_used["lon"].alias("main_lon"), F.count("*").alias("positions")
+    )
+    elsewhere = (F.col("lat") != F.col("main_lat")) | (F.col("lon") != F.col("main_lon"))
+    moved = Lookup(sites.where("positions > 1").drop("positions"), SITE_KEY).attach(positions, where=elsewhere)
+    return moved.withColumn("distance_km", great_circle_km(*map(F.col, ("lat", "lon", "main_lat", "main_lon"))))
+
+
 def colocated_sites(sites: DataFrame, radius_km: float = SAME_PLACE_KM) -> DataFrame:
     """The pairs of sites of different origins within ``radius_km``, with their ``distance_km``."""
-    return near_pairs(sites, radius_km).select(*_pair_names(), "distance_km")
+    return Neighbours(sites, radius_km).site_pairs().select(*_pair_names(), "distance_km")
 
 
 def shared_measurements(
     readings: DataFrame, sites: DataFrame, radius_km: float = SAME_PLACE_KM, tolerance: float = 0.01
 ) -> DataFrame:
-    """The days on which colocated sites report the same parameter within a relative ``tolerance``.
-
-    Daily values are matched by place, parameter and day at once. Going by the list of site pairs instead
-    would repeat each site's whole record for every one of its neighbours.
-    """
-    positioned = Lookup(sites, SITE_KEY).attach(readings.select(*SERIES_KEY, "date", "value"))
-    daily = materialise(positioned.groupBy(*SERIES_KEY, "date", "lat", "lon").agg(F.avg("value").alias("value")))
+    """The days on which colocated sites report the same parameter within a relative ``tolerance``."""
+    neighbours = Neighbours(sites, radius_km)
+    relevant = Lookup(neighbours.candidates(), SITE_KEY).attach(readings, "left_semi")
+    daily = materialise(relevant.groupBy(*SERIES_KEY, "date").agg(F.avg("value").alias("value")))
     a, b = F.col("a.value"), F.col("b.value")
     return (
-        near_pairs(daily, radius_km, same=["param_code", "date"])
+        neighbours.matching_rows(daily, same=["param_code", "date"])
         .where(denoise(F.abs(a - b) / F.greatest(a, b)) <= tolerance)
         .select(*_pair_names(), "param_code", "date", a.alias("value_a"), b.alias("value_b"))
     )
@@ -63,7 +75,7 @@ def site_clusters(sites: DataFrame, radius_km: float = SAME_PLACE_KM) -> DataFra
 def degree_grid(readings: DataFrame) -> DataFrame:
     """Per one-degree cell, parameter and month of the year: the mean and median of its stations' averages."""
     cell = ["cell_lat", "cell_lon", "param_code", "month"]
-    gridded = readings.where(is_on_earth(F.col("lat"), F.col("lon"))).withColumns(
+    gridded = _located(readings).withColumns(
         {"cell_lat": F.floor("lat").cast("int"), "cell_lon": F.floor("lon").cast("int"), "month": F.month("date")}
     )
     stations = materialise(
@@ -75,6 +87,10 @@ def degree_grid(readings: DataFrame) -> DataFrame:
     return totals.join(group_medians(stations, cell, "level"), cell)
 
 
+def _located(observations: DataFrame) -> DataFrame:
+    return keep_present(observations, "station_id").where(is_on_earth(F.col("lat"), F.col("lon")))
+
+
 def _pair_names() -> list[Column]:
     fields = {"origin": "origin", "station": "station_id"}
     return [F.col(f"{side}.{field}").alias(f"{name}_{side}") for side in "ab" for name, field in fields.items()]

@@ -15,13 +15,15 @@ from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.reshape import union_sources
 from rillgauge.runtime.scratch import materialise
 from rillgauge.runtime.settings import shuffle_partitions
+from rillgauge.schemas import SITE_KEY
 
 _AXES = ("x", "y", "z")
 _CELL = tuple(f"cell_{axis}" for axis in _AXES)
+_BOX = (*_CELL, "target")
 
 # A point then searches 3.4 cells on average.
 _CELL_EDGE_IN_RADII = 4
-_POINTS_PER_SHARD = 256
+_SITES_PER_SHARD = 256
 
 # Just under 1 / sqrt(3), so that any two points of a cube are within the radius of each other.
 _CLIQUE_EDGE_IN_RADII = 0.577
@@ -31,38 +33,56 @@ _SPLIT = 4
 _SLACK_KM = 1e-9
 
 
-def near_pairs(points: DataFrame, radius_km: float, same: Sequence[str] = ()) -> DataFrame:
-    """The pairs of rows of different ``origin`` that agree in ``same`` and lie within ``radius_km``.
+class Neighbours:
+    """Matches sites of different ``origin`` that lie within ``radius_km`` of each other.
 
-    ``points`` has ``lat`` and ``lon`` and is read several times. The result has the columns in ``same``, the two
-    rows as structs ``a`` and ``b`` (lower origin first) and ``distance_km``. A point is compared only with the
-    boxes of other origins that come within its reach, so a crowd of one origin costs nothing, and a crowded
-    box is cut into shards that different tasks work on.
+    A site is compared only with the boxes of other origins that come within its reach. A crowd of one origin
+    therefore costs nothing, and a site with no such box takes no further part. Results hold the two sides as
+    structs ``a`` and ``b``, lower origin first, and their ``distance_km``. ``sites`` is read several times.
     """
-    reach = chord_km(radius_km) + _SLACK_KM
-    edge = reach * _CELL_EDGE_IN_RADII
-    placed = points.select(*same, "origin", F.struct(*points.columns).alias("row"), *_position())
-    housed = placed.withColumns(_home_cell(edge)).withColumnsRenamed({"origin": "target", "row": "b"})
-
-    cell, box = [*same, *_CELL], [*same, *_CELL, "target"]
-    shards = F.ceil(F.count("*") / _POINTS_PER_SHARD)
-    boxes = Lookup(housed.groupBy(*box).agg(shards.alias("shards"), _bounding_box().alias("box")), cell)
-
-    own_spot = F.struct(*(F.col(axis).alias(f"{side}_{axis}") for side in ("min", "max") for axis in _AXES))
-    searches = (
-        boxes.attach(_with_cells_in_reach(placed, reach, edge))
-        .where((F.col("origin") < F.col("target")) & (_gap(own_spot, F.col("box")) <= reach))
-        .select(*box, F.explode(F.expr("sequence(0L, shards - 1)")).alias("shard"), F.col("row").alias("a"))
-    )
-    targets = (
-        Lookup(boxes.table.where("shards > 1").select(*box, "shards"), box)
-        .attach(housed, "left")
-        .select(*box, F.zeroifnull(F.pmod(F.xxhash64("b"), "shards")).alias("shard"), "b")
-    )
-    # The output can dwarf the input, so the join keeps its full width however few bytes go in.
-    spread = searches.repartition(shuffle_partitions(points.sparkSession), *box, "shard")
-    pairs = spread.join(targets, [*box, "shard"]).select(*same, "a", "b", _distance("a", "b").alias("distance_km"))
-    return pairs.where(F.col("distance_km") <= radius_km)
+
+    def __init__(self, sites: DataFrame, radius_km: float):
+        reach = chord_km(radius_km) + _SLACK_KM
+        edge = reach * _CELL_EDGE_IN_RADII
+        placed = sites.select("*", *_position())
+        housed = placed.withColumns({**_home_cell(edge), "target": F.col("origin")})
+        boxes = housed.groupBy(*_BOX).agg(F.count("*").alias("residents"), _bounding_box().alias("box"))
+
+        own_spot = F.struct(*(F.col(axis).alias(f"{side}_{axis}") for side in ("min", "max") for axis in _AXES))
+        in_reach = (F.col("origin") < F.col("target")) & (_gap(own_spot, F.col("box")) <= reach)
+        searches = Lookup(boxes, _CELL).attach(_with_cells_in_reach(placed, reach, edge), where=in_reach)
+
+        self._radius_km = radius_km
+        self._searchers = materialise(searches.select(*sites.columns, *_BOX, "residents"))
+        searched = Lookup(self._searchers.select(*_BOX, "residents").distinct(), _BOX)
+        self._residents = searched.attach(housed.select(*sites.columns, *_BOX))
+
+    def site_pairs(self) -> DataFrame:
+        """The pairs of neighbouring sites. A crowded box is cut into shards that different tasks work on."""
+        shards, key = F.ceil(F.col("residents") / _SITES_PER_SHARD), [*_BOX, "shard"]
+        searchers = self._searchers.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        residents = self._residents.withColumn("shard", F.pmod(F.xxhash64(*SITE_KEY), shards))
+        # The output can dwarf the input, so the join keeps its full width however few bytes go in.
+        width = shuffle_partitions(searchers.sparkSession)
+        return self._within_radius(searchers.repartition(width, *key), residents.repartition(width, *key), key)
+
+    def matching_rows(self, rows: DataFrame, same: Sequence[str]) -> DataFrame:
+        """The pairs of ``rows`` that belong to neighbouring sites and agree in the columns ``same``.
+
+        Rows meet by box, so each is repeated for a few boxes at most and not for every neighbour of its site.
+        """
+        searchers, residents = (Lookup(side, SITE_KEY).attach(rows) for side in (self._searchers, self._residents))
+        return self._within_radius(searchers, residents, [*_BOX, *same])
+
+    def candidates(self) -> DataFrame:
+        """The keys of the sites that may have a neighbour."""
+        return self._searchers.select(*SITE_KEY).union(self._residents.select(*SITE_KEY)).distinct()
+
+    def _within_radius(self, searchers: DataFrame, residents: DataFrame, key: list[str]) -> DataFrame:
+        own = F.struct(*(name for name in searchers.columns if name not in (*key, "residents")))
+        pairs = searchers.select(*key, own.alias("a")).join(residents.select(*key, own.alias("b")), key)
+        measured = pairs.drop(*_BOX, "shard").withColumn("distance_km", _distance("a", "b"))
+        return measured.where(F.col("distance_km") <= self._radius_km)
 
 
 def with_chain_id(points: DataFrame, radius_km: float) -> DataFrame:

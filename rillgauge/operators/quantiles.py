@@ -1,27 +1,38 @@
-"""Exact quantiles that never hold a large group in one task.
+"""Exact quantiles that never hold or sort a large group in one task.
 
 Spark's ``percentile`` keeps all of a group's values in the memory of one task, and a parameter can have
-billions. Here large groups are reduced to tallies (each distinct value with its count), which
-measurements with a few significant digits shrink to almost nothing, and the tallies are ranked across tasks.
+billions. Here large groups are first reduced to *tallies* (each distinct value with its count), which
+measurements with a few significant digits shrink to almost nothing. If that still leaves too many,
+histograms narrow down where each quantile lies, and only the values there are sorted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillgauge.functions.statistics import sorted_median
 from rillgauge.operators.cleaning import keep_present
 from rillgauge.operators.lookup import Lookup
-from rillgauge.operators.ranking import with_running_totals
+from rillgauge.operators.ranking import group_sizes, with_window_totals
 from rillgauge.runtime.scratch import materialise
 from rillgauge.runtime.settings import max_group_rows
 
+_MEDIAN = {"median": 0.5}
+
+# The first histogram has bins about 1% wide, and each later one cuts a bin into this many.
+_BINS_PER_DOUBLING = 64
+_PARTS_PER_BIN = 4096
+
 
 def tally(df: DataFrame, by: Sequence[str], value: Column | str = "value") -> DataFrame:
     """A stored table of ``by``, ``value`` and ``weight``, the number of rows with that value. Nulls are left out."""
-    values = keep_present(df.select(*by, value).toDF(*by, "value"), *by, "value")
-    return materialise(values.groupBy(*by, "value").agg(F.count("*").alias("weight")))
+    return materialise(unit_tallies(df, by, value).groupBy(*by, "value").agg(F.count("*").alias("weight")))
+
+
+def unit_tallies(df: DataFrame, by: Sequence[str], value: Column | str = "value") -> DataFrame:
+    """The layout of :func:`tally` with one row per input row, for values that hardly ever repeat."""
+    rows = df.select(*by, value, F.lit(1).cast("bigint")).toDF(*by, "value", "weight")
+    return keep_present(rows, *by, "value")
 
 
 def ranked_quantile(probability: float, weight: str = "weight") -> Column:
@@ -34,10 +45,10 @@ def ranked_quantile(probability: float, weight: str = "weight") -> Column:
 
 
 def tally_quantiles(tallies: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """Per group of a :func:`tally`: ``n`` and one named column per probability. 0 and 1 give the extremes."""
-    quantiles = [ranked_quantile(probability).alias(name) for name, probability in probabilities.items()]
-    ranked = with_running_totals(tallies, by, ["value"], ["weight"])
-    return ranked.groupBy(*by).agg(F.sum("weight").alias("n"), *quantiles)
+    """Per group of tallied finite values: ``n`` and one named column per probability. 0 and 1 give the extremes."""
+    if group_sizes(tallies, by).largest > max_group_rows(tallies.sparkSession):
+        tallies = _condense(tallies, by, probabilities.values())
+    return _quantiles_of_small_groups(tallies, by, probabilities)
 
 
 def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities: Mapping[str, float]) -> DataFrame:
@@ -45,34 +56,18 @@ def group_quantiles(df: DataFrame, by: Sequence[str], value: str, probabilities:
     return tally_quantiles(tally(df, by, value), by, probabilities)
 
 
-def by_group_size(
-    df: DataFrame,
-    by: Sequence[str],
-    ordinary: Callable[[DataFrame], DataFrame],
-    crowded: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Apply ``ordinary`` to the groups that one task may hold and ``crowded`` to the rest, and stack the results."""
-    sizes = df.groupBy(*by).count()
-    too_large = Lookup(sizes.where(F.col("count") > max_group_rows(df.sparkSession)).select(*by), by)
-    if too_large.is_empty:
-        return ordinary(df)
-    return ordinary(too_large.attach(df, "left_anti")).unionByName(crowded(too_large.attach(df, "left_semi")))
-
-
 def group_medians(df: DataFrame, by: Sequence[str], value: str, sized_by: Sequence[str] | None = None) -> DataFrame:
     """Per group: the exact ``median``. Suits many small groups with a few huge ones among them.
 
     ``sized_by`` may name a subset of ``by`` with far fewer groups, which makes the size check cheaper.
     """
-
-    def from_list(rows: DataFrame) -> DataFrame:
-        lists = rows.groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias("_sorted"))
-        return lists.select(*by, sorted_median("_sorted").alias("median"))
-
-    def from_ranks(rows: DataFrame) -> DataFrame:
-        return group_quantiles(rows, by, value, {"median": 0.5}).drop("n")
-
-    return by_group_size(keep_present(df, *by, value), sized_by or by, from_list, from_ranks)
+    bounded = by_group_size(
+        unit_tallies(df, by, value),
+        sized_by or by,
+        ordinary=lambda rows: rows,
+        crowded=lambda rows: _condense(tally(rows, by), by, _MEDIAN.values()),
+    )
+    return _quantiles_of_small_groups(bounded, by, _MEDIAN).drop("n")
 
 
 def with_median_and_mad(
@@ -85,11 +80,59 @@ def with_median_and_mad(
         centred = rows.withColumns({"count": F.count("*").over(group), "median": F.median(value).over(group)})
         return centred.withColumn("mad", F.median(F.abs(F.col(value) - F.col("median"))).over(group))
 
-    def from_ranks(rows: DataFrame) -> DataFrame:
+    def from_tallies(rows: DataFrame) -> DataFrame:
         tallies = tally(rows, by, value)
-        medians = Lookup(tally_quantiles(tallies, by, {"median": 0.5}).drop("n"), by)
+        medians = Lookup(tally_quantiles(tallies, by, _MEDIAN).withColumnRenamed("n", "count"), by)
         deviations = medians.attach(tallies).withColumn("value", F.abs(F.col("value") - F.col("median")))
-        spreads = tally_quantiles(deviations, [*by, "median"], {"mad": 0.5}).withColumnRenamed("n", "count")
-        return Lookup(spreads, by).attach(rows)
+        spreads = Lookup(tally_quantiles(deviations, by, {"mad": 0.5}).drop("n"), by)
+        return spreads.attach(medians.attach(rows))
 
-    return by_group_size(keep_present(df, *by, value), sized_by or by, from_window, from_ranks)
+    return by_group_size(keep_present(df, *by, value), sized_by or by, from_window, from_tallies)
+
+
+def by_group_size(
+    df: DataFrame,
+    by: Sequence[str],
+    ordinary: Callable[[DataFrame], DataFrame],
+    crowded: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``ordinary`` to the groups that one task may hold and ``crowded`` to the rest, and stack the results."""
+    sizes = df.groupBy(*by).count()
+    too_large = Lookup(sizes.where(F.col("count") > max_group_rows(df.sparkSession)).select(*by), by)
+    if too_large.is_empty:
+        return ordinary(df)
+    return ordinary(too_large.attach(df, "left_anti")).unionByName(crowded(too_large.attach(df, "left_semi")))
+
+
+def _quantiles_of_small_groups(tallies: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
+    quantiles = [ranked_quantile(probability).alias(name) for name, probability in probabilities.items()]
+    ranked = with_window_totals(tallies, by, ["value"], ["weight"])
+    return ranked.groupBy(*by).agg(F.sum("weight").alias("n"), *quantiles)
+
+
+def _condense(tallies: DataFrame, by: Sequence[str], probabilities: Collection[float]) -> DataFrame:
+    """Few tallies with the same quantiles: each bin that holds none of them shrinks to its lowest value.
+
+    Bins that do hold one are cut up, scan by scan, until they have a single value. Three scans settle
+    a group of 10**10 smoothly spread values, and none of them shuffles more than a histogram.
+    """
+    value, low, high, through = map(F.col, ("value", "low", "high", "weight_through"))
+    ranks = [whole((F.col("weight_total") - 1) * p) for p in probabilities for whole in (F.floor, F.ceil)]
+    holds_quantile = F.greatest(*(rank.between(through - F.col("weight"), through - 1) for rank in ranks))
+    few_enough_to_sort = F.col("rows") * len(ranks) <= max_group_rows(tallies.sparkSession)
+    part = F.when(few_enough_to_sort, value).otherwise(F.floor((value - low) / (high - low) * _PARTS_PER_BIN))
+
+    def histogram(rows: DataFrame, *bin_key: Column) -> DataFrame:
+        summary = {"low": F.min(value), "high": F.max(value), "rows": F.count("*"), "weight": F.sum("weight")}
+        grouped = rows.groupBy(*by, *(key.alias(f"_key_{number}") for number, key in enumerate(bin_key)))
+        return grouped.agg(*(column.alias(name) for name, column in summary.items())).select(*by, *summary)
+
+    bins = histogram(tallies, F.signum(value), F.floor(F.log2(F.abs(value)) * _BINS_PER_DOUBLING))
+    while True:
+        ranked = with_window_totals(bins, by, ["low"], ["weight"])
+        judged = materialise(ranked.select(*bins.columns, ((low < high) & holds_quantile).alias("too_coarse")))
+        coarse = Lookup(judged.where("too_coarse").select(*by, low, high, "rows"), by)
+        if coarse.is_empty:
+            return judged.select(*by, low.alias("value"), "weight")
+        finer = histogram(coarse.attach(tallies, where=value.between(low, high)), low, part)
+        bins = judged.where("NOT too_coarse").drop("too_coarse").union(finer)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rillgauge.operators.lookup import Lookup
@@ -11,6 +11,11 @@ from rillgauge.runtime.scratch import materialise
 from rillgauge.runtime.settings import max_group_rows, shuffle_partitions
 
 
+def group_sizes(df: DataFrame, by: Sequence[str]) -> Row:
+    """Count the ``rows`` of the table and those of its ``largest`` group."""
+    return df.groupBy(*by).count().agg(F.sum("count").alias("rows"), F.max("count").alias("largest")).fillna(0).first()
+
+
 def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """For each whole-number column ``w`` in ``weights``, add ``w_through`` and ``w_total``.
 
@@ -18,15 +23,15 @@ def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str],
     A window would sort each group in one task, so it is used only after a count has shown that all
     groups are small. ``df`` is read more than once and its ``by`` columns must not be null.
     """
-    spark = df.sparkSession
-    sizes = df.groupBy(*by).count().agg(F.max("count").alias("largest"), F.sum("count").alias("rows")).first()
-    if (sizes.largest or 0) <= max_group_rows(spark):
-        return _within_groups(df, by, order, weights)
-    slices = min(math.ceil(sizes.rows / max_group_rows(spark)), shuffle_partitions(spark))
+    spark, sizes = df.sparkSession, group_sizes(df, by)
+    if sizes.largest <= max_group_rows(spark):
+        return with_window_totals(df, by, order, weights)
+    slices = min(math.ceil(sizes.rows / max_group_rows(spark)), 4 * shuffle_partitions(spark))
     return _across_slices(df, by, order, weights, slices)
 
 
-def _within_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+def with_window_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """:func:`with_running_totals` for groups that are already known to be small."""
     ordered = Window.partitionBy(*by).orderBy(*order)
     frames = {
         "through": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
@@ -45,13 +50,14 @@ def _across_slices(
     """
     sliced = materialise(df.repartitionByRange(slices, *by, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*by, "_slice"]
-    pieces = _within_groups(sliced.groupBy(*piece).agg(*(F.sum(w).alias(w) for w in weights)), by, ["_slice"], weights)
-    corrections = pieces.select(
+    totals = {f"{weight}_{name}": weight for weight in weights for name in ("through", "total")}
+    pieces = sliced.groupBy(*piece).agg(*(F.sum(weight).alias(weight) for weight in weights))
+    corrections = with_window_totals(pieces, by, ["_slice"], weights).select(
         *piece,
-        *((F.col(f"{w}_{name}") - F.col(w)).alias(f"_add_{w}_{name}") for w in weights for name in ("through", "total")),
+        *((F.col(total) - F.col(weight)).alias(f"_add_{total}") for total, weight in totals.items()),
         F.count("*").over(Window.partitionBy(*by)).alias("_pieces"),
-    ).where(F.col("_pieces") > 1)
+    )
 
-    local = Lookup(corrections, piece).attach(_within_groups(sliced, piece, order, weights), "left")
-    totals = [f"{w}_{name}" for w in weights for name in ("through", "total")]
-    return local.select(*df.columns, *((F.col(name) + F.zeroifnull(f"_add_{name}")).alias(name) for name in totals))
+    local = with_window_totals(sliced, piece, order, weights)
+    corrected = ((F.col(total) + F.zeroifnull(f"_add_{total}")).alias(total) for total in totals)
+    return Lookup(corrections.where("_pieces > 1"), piece).attach(local, "left").select(*df.columns, *corrected)

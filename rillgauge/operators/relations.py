@@ -1,5 +1,7 @@
 """How parameters that were measured in the same sample relate to each other."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,29 @@ def same_day_correlations(readings: DataFrame, min_days: int = 3) -> DataFrame:
     return matrix.where(F.col("sample_days") >= min_days)
 
 
+def parts_above_total(readings: DataFrame, totals: Mapping[str, Mapping[str, float]], tolerance: float) -> DataFrame:
+    """The station days on which the measured forms of an element add up to more than its measured total.
+
+    ``totals`` maps the code of each total to the codes of its forms, with the share of the element in each.
+    """
+    codes = [code for total, shares in totals.items() for code in (total, *shares)]
+    days = _same_day_averages(readings, {code: code for code in codes})
+    balances = [
+        F.struct(
+            F.lit(total).alias("total_code"),
+            F.col(total).alias("total"),
+            sum(F.zeroifnull(code) * share for code, share in shares.items()).alias("sum_of_parts"),
+        )
+        for total, shares in totals.items()
+    ]
+    compared = days.select(*_SAMPLE_DAY, F.inline(F.array(*balances)))
+    ratio = F.try_divide("sum_of_parts", "total")
+    return compared.where(less_when_rounded(F.lit(1 + tolerance), ratio)).withColumn("ratio", ratio)
+
+
 def same_day_cases(readings: DataFrame, predictor: str, response: str) -> DataFrame:
     """The station days that have both parameters, with their averages as ``x`` and ``y``."""
-    code = F.col("param_code")
-    days = readings.where(code.isin(predictor, response)).groupBy(*_SAMPLE_DAY)
-    cases = days.agg(
-        F.avg(F.when(code == predictor, F.col("value"))).alias("x"),
-        F.avg(F.when(code == response, F.col("value"))).alias("y"),
-    )
-    return cases.dropna(subset=["x", "y"])
+    return _same_day_averages(readings, {"x": predictor, "y": response}).dropna(subset=["x", "y"])
 
 
 def evaluate_quadratic(cases: DataFrame, by: str, is_training: Column) -> DataFrame:
@@ -81,3 +97,9 @@ def evaluate_quadratic(cases: DataFrame, by: str, is_training: Column) -> DataFr
         rmse(F.col("average")).alias("baseline_rmse"),
     )
     return scores.select(by, "train_cases", "test_cases", "b0", "b1", "b2", "test_rmse", "baseline_rmse")
+
+
+def _same_day_averages(readings: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    code = F.col("param_code")
+    averages = [F.avg(F.when(code == wanted, F.col("value"))).alias(name) for name, wanted in columns.items()]
+    return readings.where(code.isin(*columns.values())).groupBy(*_SAMPLE_DAY).agg(*averages)

@@ -19,7 +19,8 @@ def sample_per_stratum(df: DataFrame, by: Sequence[str], size: int, seed: int =
     the buckets that a draw falls in are shuffled and sorted.
     """
     content = [name for name in df.columns if name not in by]
-    hashed = df.withColumn("_hash", F.xxhash64(F.lit(seed), *df.columns)).withColumn("_bucket", F.pmod("_hash", _BUCKETS))
+    row_hash = F.xxhash64(F.lit(seed), *df.columns)
+    hashed = df.withColumn("_hash", row_hash).withColumn("_bucket", F.pmod("_hash", _BUCKETS))
     bucket, rows, copies = [*by, "_bucket"], F.col("_rows"), F.col("_copies")
 
     buckets = (

@@ -60,6 +60,25 @@ def seasonal_outliers(readings: DataFrame, max_z: float = 3.5, min_values: int =
     return scored.where(judged & less_when_rounded(F.lit(max_z), F.abs("z"))).drop("month")
 
 
+def magnitude_slips(readings: DataFrame, max_z: float = 6.0, fitting_z: float = 2.0, min_values: int = 8) -> DataFrame:
+    """The readings that are far outside their series but would be ordinary if shifted by a power of ten.
+
+    ``factor`` is that power, and ``suggested_value`` the reading divided by it. Scores are robust ones of logarithms.
+    """
+    logs = readings.select(*SERIES_KEY, "date", "value", F.log10("value").alias("digits"))
+    offset = F.col("digits") - F.col("median")
+    power, spread = F.rint(offset), F.col("mad") / _NORMAL_MAD
+    stands_out = less_when_rounded(spread * max_z, F.abs(offset))
+    would_fit = ~less_when_rounded(spread * fitting_z, F.abs(offset - power))
+    return (
+        with_median_and_mad(logs, SERIES_KEY, "digits")
+        .where((F.col("count") >= min_values) & stands_out & would_fit)
+        .withColumns({"typical": F.pow(10.0, "median"), "factor": F.pow(10.0, power)})
+        .withColumn("suggested_value", F.try_divide("value", "factor"))
+        .select(*SERIES_KEY, "date", "value", "typical", "factor", "suggested_value")
+    )
+
+
 def completeness(readings: DataFrame) -> DataFrame:
     """One row per series: its span, how much of it was sampled, its longest gap and its longest run of months."""
     in_order = Window.partitionBy(*SERIES_KEY).orderBy("date")

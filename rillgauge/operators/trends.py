@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillgauge.functions.numbers import ABSOLUTE_NOISE, denoise
@@ -13,10 +13,9 @@ from rillgauge.schemas import SERIES_KEY
 
 def linear_trends(readings: DataFrame, min_years: int = 5) -> DataFrame:
     """Per series: the least-squares ``slope`` and ``r2`` of its yearly mean logarithm, all years weighing the same."""
-    levels = readings.groupBy(*SERIES_KEY, F.year("date").alias("year")).agg(F.avg(F.ln("value")).alias("level"))
     changes = span("level") >= ABSOLUTE_NOISE
     slope = F.try_divide(F.covar_pop("year", "level"), F.var_pop("year"))
-    trends = levels.groupBy(*SERIES_KEY).agg(
+    trends = _yearly_levels(readings).groupBy(*SERIES_KEY).agg(
         F.count("*").cast("int").alias("years"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -26,6 +25,34 @@ def linear_trends(readings: DataFrame, min_years: int = 5) -> DataFrame:
     return trends.where(F.col("years") >= min_years)
 
 
+def change_points(readings: DataFrame, min_years: int = 10) -> DataFrame:
+    """Per series: the likeliest year for a step in its yearly mean logarithm, by the rank test of Pettitt (1979).
+
+    ``shift_year`` is the first year of the new level, ``ratio`` the new level over the old one, and ``p_value``
+    the approximate chance of so clear a step in a series that has none.
+    """
+    series = Window.partitionBy(*SERIES_KEY)
+    before = series.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    level, years = denoise(F.col("level")), F.col("years")
+    # The number of years with a lower level minus the number with a higher one.
+    lead = F.rank().over(series.orderBy(level)) - F.rank().over(series.orderBy(level.desc()))
+    later_mean = (F.sum("level").over(series) - F.sum("level").over(before)) / (years - F.count("*").over(before))
+    splits = (
+        _yearly_levels(readings)
+        .withColumns({"years": F.count("*").over(series), "lead": lead})
+        .where(years >= min_years)
+        .withColumns({"statistic": F.abs(F.sum("lead").over(before)), "step": later_mean - F.avg("level").over(before)})
+        .withColumn("place", F.row_number().over(series.orderBy(F.desc("statistic"), "year")))
+    )
+    return splits.where(F.col("place") == 1).select(
+        *SERIES_KEY,
+        years.cast("int"),
+        F.col("year").alias("shift_year"),
+        F.exp("step").alias("ratio"),
+        F.least(2 * F.exp(-6 * F.col("statistic") ** 2 / (years**3 + years**2)), F.lit(1.0)).alias("p_value"),
+    )
+
+
 def seasonal_kendall_trends(readings: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Per series: the seasonal Kendall statistic and slope of its monthly medians (Hirsch, Slack and Smith, 1982).
 
@@ -35,7 +62,7 @@ def seasonal_kendall_trends(readings: DataFrame, min_pairs: int = 10) -> DataFra
     """
     dated = readings.select(*SERIES_KEY, F.month("date").alias("month"), F.year("date").alias("year"), "value")
     levels = group_medians(dated, [*SERIES_KEY, "month", "year"], "value", sized_by=SERIES_KEY)
-    level = F.struct("month", "year", denoise("median").alias("level"))
+    level = F.struct("month", "year", denoise(F.col("median")).alias("level"))
     records = levels.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_list(level)).alias("record"))
 
     months = F.array_distinct(F.col("record.month"))
@@ -74,6 +101,10 @@ def fill_seasonal_gaps(readings: DataFrame, min_months: int = 6) -> DataFrame:
     )
 
 
+def _yearly_levels(readings: DataFrame) -> DataFrame:
+    return readings.groupBy(*SERIES_KEY, F.year("date").alias("year")).agg(F.avg(F.ln("value")).alias("level"))
+
+
 def _slopes_between_years(season: Column) -> Column:
     def from_earlier_years(later: Column, index: Column) -> Column:
         return F.transform(

@@ -23,6 +23,7 @@ __all__ = [
     "gemstat_rejection_reasons",
     "glorich_cell_quality",
     "raw_quality_counts",
+    "detection_limit_bias",
     "cleaning_stage_counts",
     "date_validity_counts",
     "crosswalk_coverage",
@@ -85,6 +86,19 @@ def raw_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("origin", counts)
 
 
+def detection_limit_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each code's mean moves with the treatment of readings below the detection limit.
+
+    The preparations differ here: strict GEMStat and GLORICH drop such readings, while the others keep the limit.
+    """
+    readings = {
+        GEMSTAT: gemstat.censoring(read_table(spark, data_dir, "gemstat_observations")),
+        GLORICH: glorich.censoring(read_table(spark, data_dir, "glorich_samples")),
+        WATERBASE: waterbase.censoring(read_table(spark, data_dir, "waterbase_observations")),
+    }
+    return audit.censoring_bias(positive_readings(union_labelled("origin", readings)))
+
+
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows, negative values and stations that are left after each stage of the cleaning job."""
     return inputs.crosswalk(spark, data_dir).stage_counts(inputs.deliveries(spark, data_dir)).drop("invalid_dates")

@@ -1,7 +1,7 @@
 """DuckDB SQL for the results of :mod:`rillgauge.plans.audits`."""
 
 from rillgauge.plans.climatology_sql import CONVERTED, MAPS
-from rillgauge.plans.inputs_sql import loose_date
+from rillgauge.plans.inputs_sql import loose_date, no_nan
 from rillgauge.plans.preparation_sql import (
     GEMSTAT_READINGS,
     GEMSTAT_STATIONS,
@@ -122,6 +122,22 @@ FROM (SELECT *, true AS as_delivered FROM delivered UNION ALL BY NAME FROM diffe
 GROUP BY origin, param_code
 """
 
+CENSORING_BIAS = f"""
+WITH readings(origin, param_code, value, below) AS (
+    SELECT 'GEMStat', parameter_code, value, value_flags = '<' FROM ({GEMSTAT_READINGS})
+    UNION ALL SELECT 'GLORICH', param_code, value, remark = '<' FROM ({GLORICH_CELLS})
+    UNION ALL
+    SELECT 'Waterbase', observed_property_determinand_code, result_observed_value, below_loq FROM ({WATERBASE_READINGS})
+)
+SELECT origin, param_code, count(*) AS readings, count(*) FILTER (below) AS censored,
+       max(value) FILTER (below) AS highest_limit, avg(value) FILTER (below IS NOT TRUE) AS mean_if_dropped,
+       avg(value) AS mean_at_limit, (sum(value) - sum(value) FILTER (below) / 2) / count(*) AS mean_at_half_limit
+FROM readings
+WHERE param_code IS NOT NULL AND isfinite({no_nan("value")}) AND value > 0
+GROUP BY origin, param_code
+HAVING censored > 0
+"""
+
 CLEANING_STAGE_COUNTS = f"""
 WITH loaded AS (FROM source_observations),
 mapped AS (SELECT o.* REPLACE ({CONVERTED} AS value), new_desc FROM loaded o JOIN crosswalk m ON {MAPS}),

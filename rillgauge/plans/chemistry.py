@@ -8,8 +8,13 @@ from rillgauge.operators.cleaning import positive_readings, series_readings
 from rillgauge.plans import inputs
 from rillgauge.schemas import SITE_KEY
 
-__all__ = ["parameter_correlations", "oxygen_temperature_model", "station_typology"]
+__all__ = ["parameter_correlations", "nutrient_balance_faults", "oxygen_temperature_model", "station_typology"]
 
+# Each nutrient total with its dissolved forms, and the element's share of each ion's molar mass.
+NUTRIENT_FORMS = {
+    "NTOT": {"NITRATE": 14.007 / 62.005, "NITRITE": 14.007 / 46.006, "AMMONIUM": 14.007 / 18.039},
+    "PTOT": {"PHOSPHATE": 30.974 / 94.971},
+}
 TYPOLOGY_FEATURES = {"z_ph": "pH", "z_nitrate": "NITRATE", "z_ptot": "PTOT"}
 
 
@@ -18,6 +23,11 @@ def parameter_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.same_day_correlations(series_readings(inputs.trimmed(spark, data_dir)))
 
 
+def nutrient_balance_faults(spark: SparkSession, data_dir: str, *, tolerance: float = 0.1) -> DataFrame:
+    """List the samples whose dissolved nitrogen or phosphorus exceeds their total, which no real water can do."""
+    return relations.parts_above_total(series_readings(inputs.observations(spark, data_dir)), NUTRIENT_FORMS, tolerance)
+
+
 def oxygen_temperature_model(spark: SparkSession, data_dir: str, *, first_test_year: int = 2012) -> DataFrame:
     """Learn per source how oxygen depends on temperature, and test that on later years as a consistency check."""
     cases = relations.same_day_cases(series_readings(inputs.trimmed(spark, data_dir)), "WTEMP", "OXY")

@@ -1,6 +1,6 @@
 """DuckDB SQL for the exact results of :mod:`rillgauge.plans.chemistry`."""
 
-from rillgauge.plans.inputs_sql import SERIES_KEY, TRIMMED_SERIES
+from rillgauge.plans.inputs_sql import SERIES, SERIES_KEY, TRIMMED_SERIES
 from rillgauge.plans.time_series_sql import two_predictor_fit
 
 PARAMETER_CORRELATIONS = f"""
@@ -14,6 +14,20 @@ GROUP BY a.param_code, b.param_code
 HAVING count(*) >= 3
 """
 
+PARTS_ABOVE_TOTAL = f"""
+WITH daily AS (SELECT {SERIES_KEY}, date, avg(value) AS level FROM ({SERIES}) GROUP BY ALL),
+forms(total_code, form_code, share) AS (
+    VALUES ('NTOT', 'NITRATE', 14.007 / 62.005), ('NTOT', 'NITRITE', 14.007 / 46.006),
+           ('NTOT', 'AMMONIUM', 14.007 / 18.039), ('PTOT', 'PHOSPHATE', 30.974 / 94.971)
+)
+SELECT origin, station_id, date, total_code, whole.level AS total, sum(part.level * share) AS sum_of_parts,
+       sum_of_parts / whole.level AS ratio
+FROM daily whole JOIN daily part USING (origin, station_id, date)
+JOIN forms ON whole.param_code = total_code AND part.param_code = form_code
+GROUP BY origin, station_id, date, total_code, whole.level
+HAVING round(ratio, 9) > 1.1
+"""
+
 OXYGEN_TEMPERATURE_FITS = f"""
 WITH cases AS (
     SELECT origin, station_id, date, year(date) < 2012 AS training,

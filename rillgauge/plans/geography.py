@@ -7,7 +7,7 @@ from rillgauge.operators.cleaning import series_readings
 from rillgauge.operators.places import SAME_PLACE_KM
 from rillgauge.plans import inputs
 
-__all__ = ["grid_climatology", "colocated_stations", "cross_source_duplicates", "station_clusters"]
+__all__ = ["grid_climatology", "station_moves", "colocated_stations", "cross_source_duplicates", "station_clusters"]
 
 
 def grid_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +15,11 @@ def grid_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.degree_grid(series_readings(inputs.trimmed(spark, data_dir)))
 
 
+def station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the further positions of stations that have several, as each splits the station's monthly statistics."""
+    return places.other_positions(inputs.observations(spark, data_dir))
+
+
 def colocated_stations(spark: SparkSession, data_dir: str, *, radius_km: float = SAME_PLACE_KM) -> DataFrame:
     """Find stations of different sources that lie at practically the same place."""
     return places.colocated_sites(places.site_positions(inputs.observations(spark, data_dir)), radius_km)

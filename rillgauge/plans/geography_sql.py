@@ -13,8 +13,28 @@ FROM (
 GROUP BY ALL
 """
 
+_KM_FROM_A_TO_B = """
+2 * 6371 * asin(least(1, sqrt(
+    sin(radians(b.lat - a.lat) / 2) ** 2
+    + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2
+)))
+"""
+
+OTHER_POSITIONS = f"""
+WITH positions AS (
+    SELECT origin, station_id, lat, lon, count(*) AS observations, min(date) AS first_date, max(date) AS last_date,
+           row_number() OVER (PARTITION BY origin, station_id ORDER BY count(*) DESC, lat, lon) AS place
+    FROM river_observations
+    WHERE station_id IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180
+    GROUP BY origin, station_id, lat, lon
+)
+SELECT a.* EXCLUDE (place), b.lat AS main_lat, b.lon AS main_lon, {_KM_FROM_A_TO_B} AS distance_km
+FROM positions a JOIN positions b USING (origin, station_id)
+WHERE a.place > 1 AND b.place = 1
+"""
+
 # One kilometre is under a hundredth of a degree of latitude. Each site is paired with itself too.
-_SITES_WITHIN_ONE_KM = """
+_SITES_WITHIN_ONE_KM = f"""
 WITH sites AS (
     SELECT DISTINCT ON (origin, station_id) origin, station_id, lat, lon
     FROM river_observations
@@ -22,10 +42,7 @@ WITH sites AS (
     ORDER BY lat, lon
 )
 SELECT a.origin AS origin_a, a.station_id AS station_a, b.origin AS origin_b, b.station_id AS station_b,
-       2 * 6371 * asin(least(1, sqrt(
-           sin(radians(b.lat - a.lat) / 2) ** 2
-           + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2
-       ))) AS distance_km
+       {_KM_FROM_A_TO_B} AS distance_km
 FROM sites a JOIN sites b ON b.lat BETWEEN a.lat - 0.01 AND a.lat + 0.01
 WHERE distance_km <= 1
 """

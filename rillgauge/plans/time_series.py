@@ -10,9 +10,11 @@ __all__ = [
     "monthly_series",
     "seasonal_profiles",
     "seasonal_anomalies",
+    "decimal_slip_suspects",
     "record_completeness",
     "same_day_replicates",
     "station_trends",
+    "level_shifts",
     "seasonal_kendall",
     "fill_climatology_gaps",
 ]
@@ -33,6 +35,11 @@ def seasonal_anomalies(spark: SparkSession, data_dir: str, *, max_z: float = 3.5
     return series.seasonal_outliers(series_readings(inputs.observations(spark, data_dir)), max_z)
 
 
+def decimal_slip_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List values that look like a slipped decimal point or a wrong unit prefix, each with a suggested correction."""
+    return series.magnitude_slips(series_readings(inputs.observations(spark, data_dir)))
+
+
 def record_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the length, continuity and longest gap of every record, to choose series fit for analysis."""
     return series.completeness(series_readings(inputs.observations(spark, data_dir)))
@@ -48,6 +55,11 @@ def station_trends(spark: SparkSession, data_dir: str, *, min_years: int = 5) ->
     return trends.linear_trends(series_readings(inputs.trimmed(spark, data_dir)), min_years)
 
 
+def level_shifts(spark: SparkSession, data_dir: str, *, min_years: int = 10) -> DataFrame:
+    """Date the likeliest step in each series, as a change of method or unit would pass for a trend otherwise."""
+    return trends.change_points(series_readings(inputs.trimmed(spark, data_dir)), min_years)
+
+
 def seasonal_kendall(spark: SparkSession, data_dir: str, *, min_pairs: int = 10) -> DataFrame:
     """Measure each series' trend by comparing only like months across years, which withstands seasons and outliers."""
     return trends.seasonal_kendall_trends(series_readings(inputs.observations(spark, data_dir)), min_pairs)

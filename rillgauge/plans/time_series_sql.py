@@ -6,6 +6,10 @@ _MONTH_AVERAGES = f"""
 SELECT {SERIES_KEY}, month(date)::INTEGER AS month, avg(value) AS average FROM ({TRIMMED_SERIES}) GROUP BY ALL
 """
 
+_YEARLY_LEVELS = f"""
+SELECT {SERIES_KEY}, year(date)::INTEGER AS year, avg(ln(value)) AS level FROM ({TRIMMED_SERIES}) GROUP BY ALL
+"""
+
 TRAILING_MONTHLY_MEANS = f"""
 SELECT *, count(*) OVER past_year::INTEGER AS trailing_months, avg(mean) OVER past_year AS trailing_mean
 FROM (
@@ -40,6 +44,16 @@ FROM spread
 WHERE count >= 5 AND mad >= 1e-9 AND round(abs(z), 9) > 3.5
 """
 
+MAGNITUDE_SLIPS = f"""
+WITH centred AS (
+    SELECT *, count(*) OVER series AS n, median(log10(value)) OVER series AS middle, log10(value) - middle AS gap
+    FROM ({SERIES}) WINDOW series AS (PARTITION BY {SERIES_KEY})
+)
+SELECT {SERIES_KEY}, date, value, 10 ** middle AS typical, 10 ** round(gap) AS factor, value / factor AS suggested_value
+FROM (SELECT *, median(abs(gap)) OVER (PARTITION BY {SERIES_KEY}) / 0.6745 AS spread FROM centred)
+WHERE n >= 8 AND round(abs(gap), 9) > round(6 * spread, 9) AND round(abs(gap - round(gap)), 9) <= round(2 * spread, 9)
+"""
+
 RECORD_COMPLETENESS = f"""
 WITH days AS (
     SELECT *, date - lag(date) OVER (PARTITION BY {SERIES_KEY} ORDER BY date) AS gap,
@@ -66,11 +80,25 @@ LINEAR_TRENDS = f"""
 SELECT {SERIES_KEY}, count(*)::INTEGER AS years, min(year) AS first_year, max(year) AS last_year,
        if(max(level) - min(level) < 1e-9, 0, regr_slope(level, year)) AS slope,
        if(max(level) - min(level) < 1e-9, NULL, regr_r2(level, year)) AS r2
-FROM (SELECT {SERIES_KEY}, year(date)::INTEGER AS year, avg(ln(value)) AS level FROM ({TRIMMED_SERIES}) GROUP BY ALL)
+FROM ({_YEARLY_LEVELS})
 GROUP BY {SERIES_KEY}
 HAVING count(*) >= 5
 """
 
+CHANGE_POINTS = f"""
+WITH levels AS (SELECT *, count(*) OVER (PARTITION BY {SERIES_KEY})::INTEGER AS years FROM ({_YEARLY_LEVELS})),
+splits AS (
+    SELECT {SERIES_KEY}, split.years, split.year AS shift_year, exp(avg(later.level - earlier.level)) AS ratio,
+           abs(sum(sign(round(later.level, 9) - round(earlier.level, 9)))) AS statistic
+    FROM levels split JOIN levels earlier USING ({SERIES_KEY}) JOIN levels later USING ({SERIES_KEY})
+    WHERE split.years >= 10 AND earlier.year < split.year AND later.year >= split.year
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (statistic), least(2 * exp(-6 * statistic ** 2 / (years ** 3 + years ** 2)), 1) AS p_value
+FROM splits
+QUALIFY row_number() OVER (PARTITION BY {SERIES_KEY} ORDER BY statistic DESC, shift_year) = 1
+"""
+
 SEASONAL_KENDALL_TRENDS = f"""
 WITH levels AS (
     SELECT {SERIES_KEY}, year(date) AS year, month(date) AS month, round(median(value), 9) AS level

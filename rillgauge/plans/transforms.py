@@ -7,7 +7,7 @@ from rillgauge.functions.numbers import less_beyond_noise
 from rillgauge.operators import boxcox, diagnostics, normalise
 from rillgauge.operators.cleaning import positive_readings, series_readings
 from rillgauge.operators.monthly import MAX_CV, gate_counts, keep_stable, monthly_stats
-from rillgauge.operators.quantiles import tally
+from rillgauge.operators.quantiles import tally, unit_tallies
 from rillgauge.plans import inputs
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
@@ -57,13 +57,14 @@ def apply_saved_boxcox(
 def box_summary_transformed(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) -> DataFrame:
     """Give the numbers behind box plots of the transformed monthly means, per parameter and source."""
     boxes = [*_PARAMETER, "origin"]
-    tallies = tally(_transformed_means(spark, data_dir, max_cv, "origin"), boxes, "pt_value")
+    tallies = unit_tallies(_transformed_means(spark, data_dir, max_cv, "origin"), boxes, "pt_value")
     return diagnostics.box_summary(tallies, boxes, less_beyond_noise)
 
 
 def transformed_histogram(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) -> DataFrame:
     """Give the histogram of each parameter's transformed monthly means, with as many bins as the data supports."""
-    return diagnostics.histogram(tally(_transformed_means(spark, data_dir, max_cv), _PARAMETER, "pt_value"), _PARAMETER)
+    tallies = unit_tallies(_transformed_means(spark, data_dir, max_cv), _PARAMETER, "pt_value")
+    return diagnostics.histogram(tallies, _PARAMETER)
 
 
 def qq_points(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) -> DataFrame:

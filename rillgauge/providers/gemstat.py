@@ -21,6 +21,7 @@ from rillgauge.sources.tables import column_name
 FOLDER = "gemstat"
 ALLOW_LIST = "wanted"
 RIVER_TYPE = "River station"
+BELOW_LIMIT_FLAG = "<"
 
 # The sheets that open a GEMStat export, and the headers of its sheets.
 STATION_SHEET, PARAMETER_SHEET = "Station_Metadata", "Parameter_Metadata"
@@ -68,6 +69,12 @@ def is_flagged() -> Column:
     return ~is_absent(F.col("value_flags"))
 
 
+def censoring(table: DataFrame) -> DataFrame:
+    """The distinct readings as ``param_code``, ``value`` and whether that is only a limit, ``below_limit``."""
+    below_limit = F.col("value_flags").eqNullSafe(BELOW_LIMIT_FLAG)
+    return deduplicate(readings(table)).select("param_code", "value", below_limit.alias("below_limit"))
+
+
 def station_stages(table: DataFrame) -> DataFrame:
     """Stage counts of the station filters."""
     listed = stations(table)

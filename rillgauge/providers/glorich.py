@@ -18,6 +18,7 @@ from rillgauge.sources.sheets import fits_header, with_named_cells
 
 FOLDER = "glorich"
 SEPARATOR, ENCODING = ";", "ISO-8859-1"
+BELOW_LIMIT_REMARK = "<"
 TIMESTAMP_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy HH:mm")
 
 # Header names become columns and so pass through the Spark application. More than this means headerless files.
@@ -43,6 +44,12 @@ def samples(table: DataFrame) -> DataFrame:
     return _with_station_id(table)
 
 
+def censoring(table: DataFrame) -> DataFrame:
+    """The distinct samples' cells as ``param_code``, ``value`` and whether that is only a limit, ``below_limit``."""
+    below_limit = F.col("remark").eqNullSafe(BELOW_LIMIT_REMARK)
+    return _cells(deduplicate(table), []).select("param_code", "value", below_limit.alias("below_limit"))
+
+
 def station_stages(table: DataFrame) -> DataFrame:
     """Stage counts of the stations, which are not filtered."""
     return stage_counts(stations(table), {"listed": True})

@@ -71,6 +71,12 @@ def is_flagged() -> Column:
     return F.col("below_loq")
 
 
+def censoring(table: DataFrame) -> DataFrame:
+    """The distinct results as ``param_code``, ``value`` and whether that is only a limit, ``below_limit``."""
+    below_limit = is_flagged().eqNullSafe(True)
+    return deduplicate(readings(table)).select("param_code", "value", below_limit.alias("below_limit"))
+
+
 def station_stages(table: DataFrame) -> DataFrame:
     """Stage counts of the site filters."""
     listed = stations(table)

@@ -2,7 +2,7 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge.runtime import folders
@@ -19,12 +19,13 @@ def replace_origin(observations: DataFrame, path: str, origin: str) -> None:
 
     The new files are staged and swapped in when they are complete, so a failed job keeps the old rows.
     """
+    written = Observation()
     rows = observations.where(F.col("origin") == origin)
-    if rows.isEmpty():
+    counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+    counted.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="origin")
+    if written.get["rows"] == 0:
         # A dynamic overwrite touches only the partitions that it has rows for.
         rows.drop("origin").limit(0).write.parquet(folders.join(path, f"origin={quote(origin, ' ')}"), "overwrite")
-    else:
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="origin")
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:

@@ -13,7 +13,9 @@ _ANY_AGE = "365000d"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, layout: Layout) -> DataFrame:
-    """The rows of the files that arrive in ``<name>.parquet``."""
+    """The rows of the files that arrive in ``<name>.parquet``, which may still be empty but must exist."""
+    if not folders.exists(spark, folders.join(data_dir, f"{name}.parquet")):
+        raise FileNotFoundError(f"{data_dir} does not hold {name}.parquet.")
     # As a pattern, the name may also be that of a single file, which the file source would otherwise refuse.
     pattern = folders.join(folders.literal(str(data_dir)), f"{{{name}.parquet}}")
     return _reader(spark).schema(ddl(layout)).parquet(pattern)

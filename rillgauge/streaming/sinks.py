@@ -12,12 +12,13 @@ from rillgauge.runtime import folders
 from rillgauge.sources.stored_table import StoredTable
 
 # Samples arrive years late and all years are pooled, so no watermark can ever retire state. It has to live on
-# disk rather than on the heap, and each batch must upload only what it changed.
+# disk rather than on the heap, and each batch must upload only what it changed, without counting the rest.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 BATCHES_PER_SNAPSHOT = 16

@@ -43,7 +43,7 @@ STATIONS = {
     "Ø/b": (66.2, -179.999),
     "pole": (90.0, 45.0),
 }
-ODD_NUMBERS = (None, NAN, INF, -INF, 0.0, -1.5, -9999.0, 1e6)
+ODD_NUMBERS = (None, NAN, INF, -INF, 0.0, -1.5, -9999.0, 4500.0)
 ODD_COORDINATES = (None, NAN, -999.0, 89.999)
 ODD_DATES = (
     None, "", "NaT", "2015-02", "2015-2-3", "15-02-03", "2015-02-29", "2016-02-29", "2015-02-03-07", "2015/02/03",
@@ -132,7 +132,8 @@ class _Generator(random.Random):
             yield *self.position(station), *names, value, None if code == "pH" else "mg/l", origin
 
     def tables(self):
-        places = [(name, *self.position(name)) for name in (*STATIONS, "near")] + [(None, 1.0, 1.0), ("idle", NAN, None)]
+        places = [(name, *self.position(name)) for name in (*STATIONS, "near")]
+        places += [(None, 1.0, 1.0), ("idle", NAN, None)]
         codes = [("acid", "Acidity"), ("nitra", 'Nitrate; "filtered"'), ("nitra", None), ("twice", ""), (None, "None")]
         mappings = [
             ("acid", 1.0, 1.0, None, "pH", "Acidity"),

@@ -36,6 +36,7 @@ EXPECTED_SQL = {
     "gemstat_rejection_reasons": audits_sql.STRICT_OUTCOME_COUNTS,
     "glorich_cell_quality": audits_sql.CELL_QUALITY,
     "raw_quality_counts": audits_sql.RAW_VALUE_QUALITY,
+    "detection_limit_bias": audits_sql.CENSORING_BIAS,
     "cleaning_stage_counts": audits_sql.CLEANING_STAGE_COUNTS,
     "date_validity_counts": audits_sql.DATE_VALIDITY_COUNTS,
     "crosswalk_coverage": audits_sql.CROSSWALK_COVERAGE,
@@ -65,14 +66,18 @@ EXPECTED_SQL = {
     "monthly_series": time_series_sql.TRAILING_MONTHLY_MEANS,
     "seasonal_profiles": time_series_sql.MONTH_PROFILES,
     "seasonal_anomalies": time_series_sql.SEASONAL_OUTLIERS,
+    "decimal_slip_suspects": time_series_sql.MAGNITUDE_SLIPS,
     "record_completeness": time_series_sql.RECORD_COMPLETENESS,
     "same_day_replicates": time_series_sql.REPEATED_DAYS,
     "station_trends": time_series_sql.LINEAR_TRENDS,
+    "level_shifts": time_series_sql.CHANGE_POINTS,
     "seasonal_kendall": time_series_sql.SEASONAL_KENDALL_TRENDS,
     "fill_climatology_gaps": time_series_sql.FILLED_CLIMATOLOGY,
     "parameter_correlations": chemistry_sql.PARAMETER_CORRELATIONS,
+    "nutrient_balance_faults": chemistry_sql.PARTS_ABOVE_TOTAL,
     "oxygen_temperature_model": chemistry_sql.OXYGEN_TEMPERATURE_FITS,
     "grid_climatology": geography_sql.DEGREE_GRID,
+    "station_moves": geography_sql.OTHER_POSITIONS,
     "colocated_stations": geography_sql.COLOCATED_SITES,
     "cross_source_duplicates": geography_sql.SHARED_MEASUREMENTS,
     "station_clusters": geography_sql.SITE_CLUSTERS,

@@ -47,7 +47,8 @@ def session_settings(spark, values: Mapping[str, object]):
 def arrow_table(schema: str | Mapping[str, str], rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows, given as tuples or as dicts that may leave columns out, under a Spark schema."""
     layout = to_arrow_schema(StructType.fromDDL(schema if isinstance(schema, str) else ddl(schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows], layout)
+    records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, layout)
 
 
 def frame(spark, schema: str | Mapping[str, str], rows: Iterable[tuple | dict]) -> DataFrame:
@@ -74,7 +75,8 @@ def observations(spark, rows: Iterable[dict]) -> DataFrame:
 
 def grouped_values(spark, **groups) -> DataFrame:
     """A table of ``key`` and ``value`` from lists of values."""
-    return frame(spark, "key string, value double", [(key, value) for key, values in groups.items() for value in values])
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    return frame(spark, "key string, value double", rows)
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:

@@ -47,7 +47,7 @@ def test_estimated_quantiles_keep_their_rank_error(spark, data_dir):
 
 def test_the_rank_error_holds_when_many_summaries_are_merged(spark):
     size = 600_000
-    table = spark.range(size, numPartitions=24).select(F.lit("only").alias("key"), (F.col("id") * 7919 % size).alias("v"))
+    table = spark.range(size, numPartitions=24).withColumns({"key": F.lit("only"), "v": F.col("id") * 7919 % size})
     for row in estimates.approx_quantiles(table, ["key"], "v", [0.999, 0.5], 0.0005).collect():
         assert_rank_within(np.arange(size), row.estimate, row.probability, 0.0005)
 
@@ -68,7 +68,7 @@ def test_whiskers_are_exact_given_the_estimated_quartiles(spark, data_dir):
 def test_estimated_stations_per_period(spark, data_dir):
     sql = """
         SELECT param_code, period, count(*), count(DISTINCT station_id)
-        FROM (SELECT *, unnest([year(date)::VARCHAR, year(date) // 10 || '0s', 'all']) AS period FROM river_observations)
+        FROM river_observations, unnest([year(date)::VARCHAR, year(date) // 10 || '0s', 'all']) periods(period)
         WHERE param_code NOTNULL AND station_id NOTNULL AND date NOTNULL GROUP BY ALL
     """
     truth = {row[:2]: row[2:] for row in rows_of(run_sql(data_dir, sql))}

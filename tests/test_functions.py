@@ -25,8 +25,8 @@ def assert_maps(spark, function, expected, kind="string"):
 
 
 def test_iso_dates_allow_only_a_missing_zero_padding(spark):
-    unreadable = ["2015-02-29", "15-02-03", "2015-02", " 2015-02-03", "2015-02-03\n", "2015-02-03T10", "0000-01-01", None]
-    expected = {"2016-02-29": date(2016, 2, 29), "2015-2-3": date(2015, 2, 3), **dict.fromkeys(unreadable)}
+    unreadable = ["2015-02-29", "15-02-03", "2015-02", " 2015-02-03", "2015-02-03\n", "2015-02-03T10", "0000-01-01"]
+    expected = {"2016-02-29": date(2016, 2, 29), "2015-2-3": date(2015, 2, 3), None: None, **dict.fromkeys(unreadable)}
     assert_maps(spark, dates.parse_iso_date, expected)
 
 

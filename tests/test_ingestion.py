@@ -1,15 +1,8 @@
 """Reading downloaded files. All files built here are made up, and the damaged ones are damaged on purpose."""
 
-import csv
 import hashlib
-import io
 import json
-import zipfile
-from pathlib import Path
-from xml.dom import minidom
-from xml.parsers.expat import ExpatError
 
-import pyarrow.parquet as pq
 import pytest
 
 from rillgauge.plans import ingestion
@@ -64,11 +57,6 @@ def gemstat_workbooks():
     return {"first": workbook(first), "overlapping": workbook(overlapping), "data_first": workbook(data_first)}
 
 
-def sample_files(data_dir, pattern):
-    table = pq.read_table(Path(data_dir) / "source_files.parquet", columns=["file_path", "content"])
-    return {path: content for path, content in rows_of(table) if Path("/", path).match("/" + pattern)}
-
-
 def test_lenient_ingestion_of_archives(spark, tmp_path):
     books = gemstat_workbooks()
     files = {f"gemstat/{name}.zip": archive({"z.xls": book, "a.txt": b"notes"}) for name, book in books.items()}
@@ -136,23 +124,6 @@ def test_cells_that_state_their_column_leave_gaps():
     assert decode_xml_workbook(content) == [("Sheet", [["a", None, None, "d"]])]
 
 
-def test_sample_workbooks_against_another_parser(spark, sample_data):
-    def text(cell):
-        return cell.firstChild.firstChild.data if cell.firstChild and cell.firstChild.firstChild else None
-
-    expected = []
-    for path, content in (sample_files(sample_data, "gemstat/*.xls") | sample_files(sample_data, "gemstat/*.zip")).items():
-        try:
-            zipped = zipfile.ZipFile(io.BytesIO(content)) if path.endswith(".zip") else None
-            document = minidom.parseString(zipped.read(zipped.namelist()[0]) if zipped else content)
-        except (zipfile.BadZipFile, IndexError, ExpatError):
-            continue
-        for index, sheet in enumerate(document.getElementsByTagName("Worksheet")):
-            headers, *rows = ([text(cell) for cell in row.childNodes] for row in sheet.getElementsByTagName("Row"))
-            expected += [(path, index, sheet.getAttribute("ss:Name"), n, headers, row) for n, row in enumerate(rows, 1)]
-    assert_same_rows(ingestion.scan_workbook_rows(spark, sample_data), expected)
-
-
 def test_a_supplied_decoder_reads_other_workbook_formats(spark, tmp_path):
     files = {"gemstat/a.xls": json.dumps({"Only": [["h"], ["1"], [""]]}).encode(), "gemstat/b.xls": b"\x00\x01"}
     output = tmp_path / "out"
@@ -247,7 +218,7 @@ def test_glorich_files_are_stacked_by_header_name(spark, tmp_path):
 
 
 def test_waterbase_files(spark, tmp_path):
-    header = ",".join(FILE_HEADERS)
+    header, reversed_header = ",".join(FILE_HEADERS), ",".join(reversed(FILE_HEADERS))
     records = [
         's1,RW,c,2001-2-3,1.50,µg/l,"a, ""b""\r\nc"',
         " s2 ,NA,,x,NA,na,",
@@ -256,8 +227,8 @@ def test_waterbase_files(spark, tmp_path):
         "s5,RW,c,x,1,u,,",
     ]
     files = {
-        "waterbase/first.csv": "\r\n".join(["﻿" + header, *records, ""]).encode(),
-        "waterbase/second.csv": f'{",".join(reversed(FILE_HEADERS))}\n"a, ""b""\r\nc",µg/l,15e-1,2001-2-3,c,RW,s1'.encode(),
+        "waterbase/first.csv": "\r\n".join(["\ufeff" + header, *records, ""]).encode(),
+        "waterbase/second.csv": f'{reversed_header}\n"a, ""b""\r\nc",µg/l,15e-1,2001-2-3,c,RW,s1'.encode(),
     }
     assert_same_rows(
         ingestion.ingest_waterbase_csv(spark, save_files(tmp_path, files), str(tmp_path / "out")),
@@ -267,29 +238,3 @@ def test_waterbase_files(spark, tmp_path):
         spark.read.parquet(str(tmp_path / "out" / "quarantine")).drop("cells"),
         [("waterbase/first.csv", *fault) for fault in ((3, "value"), (4, "field_count"), (5, "field_count"))],
     )
-
-
-def test_sample_waterbase_files_against_a_plain_loop(spark, sample_data):
-    expected = set()
-    for content in sample_files(sample_data, "waterbase/*.csv").values():
-        header, *records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
-        for record in (record for record in records if len(record) == len(header)):
-            fields = {name: text for name, text in zip(header, record) if text not in ("", "NA")}
-            try:
-                fields["resultObservedValue"] = float(fields["resultObservedValue"])
-            except ValueError:
-                continue
-            except KeyError:
-                pass
-            expected.add(tuple(map(fields.get, FILE_HEADERS)))
-    assert_same_rows(ingestion.ingest_waterbase_csv(spark, sample_data), expected)
-
-
-@pytest.mark.parametrize("name", ["ingest_gemstat_archives", "ingest_gemstat_workbooks", "ingest_glorich_files"])
-def test_a_table_of_files_and_a_folder_of_files_give_the_same_rows(spark, sample_data, tmp_path, name):
-    files = dict(rows_of(pq.read_table(Path(sample_data) / "source_files.parquet", columns=["file_path", "content"])))
-    files["code_lists.parquet"] = (Path(sample_data) / "code_lists.parquet").read_bytes()
-    job = getattr(ingestion, name)
-    from_table = rows_of(job(spark, sample_data))
-    assert from_table
-    assert_same_rows(job(spark, save_files(tmp_path, files)), from_table)

@@ -53,7 +53,9 @@ def test_running_totals(spark, either_plan):
     groups = {"long": range(1, 120), "short": [4, 9], "next": range(3, 50), "one": [2]}
     table = frame(spark, "key string, n bigint", [(key, n) for key, numbers in groups.items() for n in numbers])
     expected = [
-        (key, n, through, sum(numbers)) for key, numbers in groups.items() for n, through in zip(numbers, accumulate(numbers))
+        (key, n, through, sum(numbers))
+        for key, numbers in groups.items()
+        for n, through in zip(numbers, accumulate(numbers))
     ]
     assert_same_rows(with_running_totals(table, ["key"], ["n"], ["n"]), expected)
 

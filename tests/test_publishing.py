@@ -78,7 +78,11 @@ def test_the_cleaning_job_on_hand_kept_text_files(spark, tmp_path):
     monthly = climatology.monthly_climatology(spark, str(tmp_path), str(output))
     assert_same_rows(
         monthly.select("station_id", "param_code", "unit", "month", "count", "mean", "std"),
-        [("a1", "TP", "mg/l", 1, 2, 4.5, 4.5**0.5), ("b1", "TP", "mg/l", 1, 2, 2.0, 2**0.5), ("b1", "pH", "", 7, 1, 7.0, None)],
+        [
+            ("a1", "TP", "mg/l", 1, 2, 4.5, 4.5**0.5),
+            ("b1", "TP", "mg/l", 1, 2, 2.0, 2**0.5),
+            ("b1", "pH", "", 7, 1, 7.0, None),
+        ],
     )
     assert [row.station_id for row in keep_stable(monthly).collect()] == ["a1"]
     assert [row[2:4] for row in published_rows(output / "monthly")] == [("a1", "TP"), ("b1", "TP"), ("b1", "pH")]
@@ -111,7 +115,8 @@ def test_waterbase_from_its_comma_separated_exports(spark, tmp_path):
     assert_same_rows(result.select("lat", "lon", "value"), [(None, 10.0, 1.5), (None, 10.0, 2.0)])
     assert_same_rows(preparation.read_published(spark, str(output)), result)
     assert published_rows(output / "units") == [("c", '[null,"mg/l"]', "Calcium", "Waterbase")]
-    assert rows_of(spark.read.parquet(str(output / "quarantine")).select("station_id", "text")) == [("s3", "2001/02/03")]
+    quarantine = spark.read.parquet(str(output / "quarantine"))
+    assert rows_of(quarantine.select("station_id", "text")) == [("s3", "2001/02/03")]
     assert {stage: tuple(map(int, counts)) for _, stage, *counts in published_rows(output / "report")} == {
         "listed": (3, 3, 0),
         "distinct": (3, 3, 0),

@@ -66,7 +66,8 @@ def test_late_versions_neither_overwrite_nor_revive_a_result(spark, tmp_path):
 
     def report(year, status, value):
         version = {"result_id": 1, "reported_at": datetime(year, 1, 1), "record_status": status}
-        results.add(str(year), frame(spark, schemas.WATERBASE_RESULTS, [{**version, "result_observed_value": value}] * 2))
+        sent_twice = [{**version, "result_observed_value": value}] * 2
+        results.add(str(year), frame(spark, schemas.WATERBASE_RESULTS, sent_twice))
         return [row.value for row in results.read().collect()]
 
     assert report(2002, "corrected", 2.0) == [2.0]
@@ -83,9 +84,10 @@ def test_replacing_an_origin_leaves_the_other_origins_files_alone(spark, tmp_pat
     store_observations(observations(spark, [observation(1.0), observation(2.0, origin="B")]), str(tmp_path))
     untouched = files_below(tmp_path / "origin=B")
 
-    failing = observations(spark, [observation(9.0)]).repartition(2).withColumn("unit", F.raise_error("made-up failure"))
+    failure = F.raise_error("made-up failure").cast("string")
+    failing = observations(spark, [observation(9.0)]).repartition(2).withColumn("unit", failure)
     with pytest.raises(Exception, match="made-up failure"):
-        replace_origin(failing.withColumn("unit", F.col("unit").cast("string")), str(tmp_path), "A")
+        replace_origin(failing, str(tmp_path), "A")
     assert stored() == [("A", 1.0), ("B", 2.0)]
 
     for _ in range(2):

@@ -49,9 +49,11 @@ def test_job_settings_become_options(spark, tiny_data, tmp_path):
 
 
 def test_the_command_runs_where_workers_cannot_import_the_package_and_leaves_no_scratch(tiny_data, tmp_path):
-    start = f"import sys; sys.path.append({str(Path(cli.__file__).parents[1])!r}); from rillgauge.cli import main; main()"
+    package_folder = str(Path(cli.__file__).parents[1])
+    start = f"import sys; sys.path.append({package_folder!r}); from rillgauge.cli import main; main()"
     options = ["--data", tiny_data, "--master", "local[2]", "--result", "fits", "--format", "csv"]
-    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"} | {"TMPDIR": str(tmp_path)}
-    subprocess.run([sys.executable, "-c", start, "fit_boxcox", *options], cwd=tmp_path, env=environment, check=True, timeout=300)
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", start, "fit_boxcox", *options]
+    subprocess.run(command, cwd=tmp_path, env=environment | {"TMPDIR": str(tmp_path)}, check=True, timeout=300)
     assert "pH" in [row[0] for row in published_rows(tmp_path / "fits")]
     assert not list(tmp_path.rglob("*.parquet"))

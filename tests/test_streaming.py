@@ -135,4 +135,10 @@ def test_the_ledger_of_the_sample_files_lists_each_workbook(spark, sample_data,
     assert_same_rows(ledger.select("file_path", "modified_at"), run_sql(sample_data, listed))
 
     stored = StoredTable(spark, str(tmp_path / "rows"), {"file_path": "string"}).read()
-    assert_same_rows(stored.groupBy("file_path").count(), ledger.where("data_rows > 0").select("file_path", "data_rows"))
+    counted = ledger.where("data_rows > 0").select("file_path", "data_rows")
+    assert_same_rows(stored.groupBy("file_path").count(), counted)
+
+
+def test_a_stream_from_a_missing_table_fails_instead_of_finding_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="source_observations"):
+        jobs.stream_delivery_quality(spark, str(tmp_path))
