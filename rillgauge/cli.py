@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from rillgauge.catalogue import JOBS
+from rillgauge.runtime import folders
 from rillgauge.runtime.scratch import discard_scratch
 from rillgauge.runtime.session import build_session
 from rillgauge.sources.delimited import write_delimited
@@ -24,7 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables or downloads")
-        command.add_argument("--result", help="folder to replace with the result; without it, the first rows are shown")
+        command.add_argument("--result", help="save the result as RESULT/JOB instead of showing its first rows")
         command.add_argument("--format", choices=_RESULT_WRITERS, default="parquet", help="format of --result")
         command.add_argument("--master", help="Spark master, if spark-submit does not supply one")
         _add_job_options(command, job)
@@ -37,7 +38,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     result = job(spark, **{name: value for name, value in vars(arguments).items() if name in accepted})
     if arguments.result:
-        _RESULT_WRITERS[arguments.format](result, arguments.result)
+        _RESULT_WRITERS[arguments.format](result, folders.join(arguments.result, arguments.job))
     else:
         result.show(truncate=40)
 

@@ -96,13 +96,14 @@ def normal_quantile(probability: Column) -> Column:
     """The standard normal quantile of a probability strictly between 0 and 1, to about 16 digits."""
     offset = probability - 0.5
     depth = F.sqrt(-F.ln(F.least(probability, 1 - probability)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, *_TAIL)).otherwise(_rational(depth - 5, *_FAR_TAIL))
-    centre = offset * _rational(0.180625 - offset * offset, *_CENTRE)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
+    is_central, is_near = F.abs(offset) <= 0.425, depth <= 5
+    # One polynomial with looked-up coefficients keeps the generated code small enough for the JVM to compile.
+    region = F.when(is_central, 0).when(is_near, 1).otherwise(2)
+    x = F.when(is_central, 0.180625 - offset * offset).when(is_near, depth - 1.6).otherwise(depth - 5)
 
+    def polynomial(by_region: Sequence[Sequence[float]]) -> Column:
+        coefficients = (F.lit(list(choices))[region] for choices in zip(*by_region))
+        return reduce(lambda total, coefficient: total * x + coefficient, coefficients)
 
-def _rational(x: Column, numerator: Sequence[float], denominator: Sequence[float]) -> Column:
-    def polynomial(coefficients: Sequence[float]) -> Column:
-        return reduce(lambda total, coefficient: x * total + coefficient, coefficients)
-
-    return polynomial(numerator) / polynomial(denominator)
+    numerator, denominator = map(polynomial, zip(_CENTRE, _TAIL, _FAR_TAIL))
+    return F.when(is_central, offset).otherwise(F.signum(offset)) * numerator / denominator

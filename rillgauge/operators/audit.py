@@ -11,7 +11,7 @@ from rillgauge.operators.cleaning import fill_unit, keep_present, nulls_for_nan
 from rillgauge.operators.counts import count_each, units_seen
 from rillgauge.operators.harmonise import MAPPING_KEY
 from rillgauge.operators.quantiles import group_quantiles
-from rillgauge.schemas import SITE_KEY
+from rillgauge.schemas import SITE_KEY, UNIT_CATALOGUE
 
 
 def value_quality(readings: DataFrame, flagged: Column) -> DataFrame:
@@ -90,8 +90,7 @@ def mapping_coverage(deliveries: DataFrame, crosswalk: DataFrame) -> DataFrame:
 def described_units(deliveries: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The units that each origin reports each code in, once per description in that origin's dictionary."""
     descriptions = code_lists.select(F.col("list_name").alias("origin"), "param_code", "param_desc").distinct()
-    catalogue = units_seen(deliveries, MAPPING_KEY).join(descriptions, list(MAPPING_KEY))
-    return catalogue.select("param_code", "unit", "param_desc", "origin")
+    return units_seen(deliveries, MAPPING_KEY).join(descriptions, list(MAPPING_KEY)).select(*UNIT_CATALOGUE)
 
 
 def mixed_units(readings: DataFrame) -> DataFrame:

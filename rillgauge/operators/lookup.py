@@ -4,32 +4,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from rillgauge.runtime.scratch import materialise
 from rillgauge.runtime.settings import max_broadcast_rows, max_group_rows, shuffle_partitions
 
 _MAX_BROADCAST_BYTES = 64 << 20
 
+# Up to this size a table is held in the plan itself. A larger one is stored in the shared folder.
+_MAX_INLINE_ROWS = 32_000
+
 # Only the busiest keys are salted. Any other key holds under 1/10,000 of the rows and joins as it is.
 _MAX_SALTED_KEYS = 10_000
 
 
 class Lookup:
-    """A table that is computed and measured once, and then joined onto facts by ``keys``.
+    """A table that is pinned and measured up front, and then joined onto facts by ``keys``.
 
-    If it proves small it is broadcast and the facts stay where they are. Otherwise it is stored in the
-    shared folder and joined by shuffle, with the rows of every busy key spread over many tasks.
+    If it proves small in rows and bytes, it is broadcast and the facts stay where they are. Otherwise it is
+    joined by shuffle, with the rows of every busy key spread over many tasks.
     As in SQL, a null key matches nothing and a key listed twice doubles its facts.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         spark = table.sparkSession
         row_limit = max_broadcast_rows(spark)
-        head = table.limit(row_limit + 1).toArrow()
+        inline_limit = min(row_limit, _MAX_INLINE_ROWS)
+        head = table.limit(inline_limit + 1).toArrow()
         self.keys = list(keys)
         self.is_empty = head.num_rows == 0
-        self.is_broadcast = head.num_rows <= row_limit and head.nbytes <= _MAX_BROADCAST_BYTES
-        self.table = spark.createDataFrame(head, table.schema) if self.is_broadcast else materialise(table)
+        if head.num_rows <= inline_limit and head.nbytes <= _MAX_BROADCAST_BYTES:
+            self.table, self.is_broadcast = spark.createDataFrame(head, table.schema), True
+        else:
+            self.table = materialise(table)
+            rows, size = self.table.agg(F.count("*"), F.sum(_row_bytes(self.table))).first()
+            self.is_broadcast = rows <= row_limit and size <= _MAX_BROADCAST_BYTES
 
     def attach(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join onto ``facts``. ``how`` is inner, left, left_semi or left_anti; ``where`` narrows what matches."""
@@ -41,6 +50,12 @@ class Lookup:
         return _join(facts, table, [*self.keys, "_salt"], how, where).drop("_salt")
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    variable = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable)
+    return sum(lengths, start=F.lit(8 * len(table.columns)))
+
+
 def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]

@@ -68,5 +68,6 @@ def keep_latest(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows with their ``position``, nulls last. Each task keeps its own first ``n`` only."""
-    order = [F.asc_nulls_last(name) for name in order_by]
-    return df.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    first = df.orderBy(*map(F.asc_nulls_last, order_by)).limit(n)
+    # A sorted limit leaves its rows in order in one partition, where the id counts from zero.
+    return first.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")

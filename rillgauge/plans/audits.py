@@ -14,7 +14,7 @@ from rillgauge.runtime import folders
 from rillgauge.runtime.scratch import materialise, output_folder
 from rillgauge.schemas import GEMSTAT, GLORICH, WATERBASE
 from rillgauge.sources.delimited import write_delimited
-from rillgauge.sources.tables import code_list, read_table
+from rillgauge.sources.tables import ALLOW_LIST, code_list, read_table
 
 __all__ = [
     "station_type_counts",
@@ -66,7 +66,7 @@ def station_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gemstat_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per parameter, the GEMStat readings that each strict rule is the first to reject."""
-    judged = gemstat.strict_outcomes(gemstat_tables(spark, data_dir), code_list(spark, data_dir, gemstat.ALLOW_LIST))
+    judged = gemstat.strict_outcomes(gemstat_tables(spark, data_dir), code_list(spark, data_dir, ALLOW_LIST))
     return judged.groupBy(F.col("param_code").alias("parameter_code"), "outcome").agg(F.count("*").alias("n_rows"))
 
 

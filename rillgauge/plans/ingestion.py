@@ -17,8 +17,8 @@ from rillgauge.sources.delimited import write_delimited
 from rillgauge.sources.files import downloads
 from rillgauge.sources.point_layers import layer_records, scan_layers, unreadable_layers
 from rillgauge.sources.sheets import SHEET_ROWS, fits_header, scan_text_sheets, sheet_rows, unreadable_files
-from rillgauge.sources.tables import code_list, write_table
-from rillgauge.sources.workbooks import Decoder, decode_any_workbook, scan_workbooks
+from rillgauge.sources.tables import ALLOW_LIST, code_list, write_table
+from rillgauge.sources.workbooks import Decoder, decode_any_workbook, decode_xml_workbook, scan_workbooks
 
 __all__ = [
     "ingest_gemstat_archives",
@@ -33,28 +33,34 @@ __all__ = [
 ]
 
 
-def ingest_gemstat_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_gemstat_archives(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, allow_binary: bool = False
+) -> DataFrame:
     """Prepare GEMStat leniently from zipped workbooks, whose readings start on the fourth sheet."""
 
     def source(blocks: DataFrame) -> Source:
         return gemstat.lenient_source(gemstat.tables_from_sheets(blocks, gemstat.follows_metadata()))
 
     archives = downloads(spark, data_dir, gemstat.FOLDER, ".zip")
-    return _publish_workbooks(archives, source, output_folder(spark, output_dir))
+    return _publish_workbooks(archives, allow_binary, source, output_folder(spark, output_dir))
 
 
-def ingest_gemstat_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_gemstat_workbooks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, allow_binary: bool = False
+) -> DataFrame:
     """Prepare GEMStat strictly from plain workbooks, whose readings are on all but the metadata sheets."""
-    allow_list = code_list(spark, data_dir, gemstat.ALLOW_LIST)
+    allow_list = code_list(spark, data_dir, ALLOW_LIST)
 
     def source(blocks: DataFrame) -> Source:
         return gemstat.strict_source(gemstat.tables_from_sheets(blocks, gemstat.is_data_sheet()), allow_list)
 
     workbooks = downloads(spark, data_dir, gemstat.FOLDER, ".xls")
-    return _publish_workbooks(workbooks, source, output_folder(spark, output_dir))
+    return _publish_workbooks(workbooks, allow_binary, source, output_folder(spark, output_dir))
 
 
-def ingest_glorich_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_glorich_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, guess_formats: bool = False
+) -> DataFrame:
     """Prepare GLORICH from point shapefiles and wide Latin-1 sample files."""
     folder = output_folder(spark, output_dir)
     sample_files = downloads(spark, data_dir, glorich.FOLDER, ".csv")
@@ -67,8 +73,8 @@ def ingest_glorich_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
     def publish() -> DataFrame:
         stations = glorich.stations_from_layers(layer_records(layers))
-        source = glorich.source(stations, code_list(spark, data_dir, GLORICH), glorich.samples_from_sheets(blocks))
-        return publish_source(source, folder)
+        parameters, samples = code_list(spark, data_dir, GLORICH), glorich.samples_from_sheets(blocks)
+        return publish_source(glorich.source(stations, parameters, samples, guess_formats), folder)
 
     observations, *_ = run_together(
         spark,
@@ -131,8 +137,10 @@ def scan_point_layers(spark: SparkSession, data_dir: str, output_dir: str | None
     return stations.select("layer", "record_no", "stat_id", "station_name", *position)
 
 
-def _publish_workbooks(files: DataFrame, source: Callable[[DataFrame], Source], folder: str) -> DataFrame:
-    blocks = materialise(scan_workbooks(files))
+def _publish_workbooks(
+    files: DataFrame, allow_binary: bool, source: Callable[[DataFrame], Source], folder: str
+) -> DataFrame:
+    blocks = materialise(scan_workbooks(files, decode_any_workbook if allow_binary else decode_xml_workbook))
     observations, _ = run_together(
         files.sparkSession,
         lambda: publish_source(source(blocks), folder),

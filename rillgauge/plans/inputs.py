@@ -4,13 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillgauge.operators.cleaning import require_columns
 from rillgauge.operators.harmonise import Crosswalk
+from rillgauge.operators.reshape import union_sources
 from rillgauge.operators.trimming import current_limits, trim_upper
+from rillgauge.providers import gemstat, glorich, waterbase
+from rillgauge.runtime import folders
 from rillgauge.schemas import OBSERVATIONS
-from rillgauge.sources.tables import read_table
+from rillgauge.sources.delimited import read_delimited
+from rillgauge.sources.tables import find_table, read_table
+
+
+def prepared_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """What the three preparations have published in their subfolders of ``folder``, stacked."""
+    paths = (folders.join(folder, provider.FOLDER, "observations") for provider in (gemstat, glorich, waterbase))
+    return union_sources(read_delimited(spark, path, OBSERVATIONS) for path in paths)
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observations that are still in their sources' codes and units."""
+    """Observations that are still in their sources' codes and units: one table, or the preparations' outputs."""
+    is_prepared = folders.exists(spark, folders.join(data_dir, gemstat.FOLDER, "observations"))
+    if is_prepared and not find_table(spark, data_dir, "source_observations"):
+        return prepared_observations(spark, data_dir)
     table = read_table(spark, data_dir, "source_observations")
     require_columns(table, "source observations", OBSERVATIONS)
     return table

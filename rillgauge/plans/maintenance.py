@@ -1,21 +1,21 @@
 """Keep stored tables current without rebuilding them, and tell their users what changed."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge.functions.dates import before_year
 from rillgauge.operators import monthly
-from rillgauge.operators.harmonise import Crosswalk
-from rillgauge.operators.reshape import union_sources
 from rillgauge.plans import inputs, preparation
 from rillgauge.providers import waterbase
+from rillgauge.providers.source import Source
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import materialise, output_folder
-from rillgauge.schemas import GEMSTAT
-from rillgauge.sources.observation_store import read_observations, replace_origin, store_observations
+from rillgauge.sources.increments import Period, new_batches
+from rillgauge.sources.observation_store import read_observations, store_origin
 from rillgauge.sources.stored_table import StoredTable
 from rillgauge.sources.tables import read_table
 
@@ -26,9 +26,6 @@ __all__ = [
     "climatology_release_diff",
 ]
 
-Period = tuple[int | None, int | None]
-"""From the start of one year to the start of another; None leaves that end open."""
-
 EARLY_YEARS, MIDDLE_YEARS, RECENT_YEARS = (None, 2010), (2010, 2017), (2017, None)
 
 
@@ -37,14 +34,18 @@ def incremental_climatology_merge(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    periods: Iterable[Period] = (EARLY_YEARS, MIDDLE_YEARS, RECENT_YEARS),
+    periods: Sequence[Period] = (EARLY_YEARS, MIDDLE_YEARS, RECENT_YEARS),
 ) -> DataFrame:
-    """Fold deliveries into the stored monthly statistics period by period, never rereading an earlier one."""
-    climatology = StoredClimatology(spark, folders.join(output_folder(spark, output_dir), "monthly"))
-    deliveries, crosswalk = inputs.deliveries(spark, data_dir), inputs.crosswalk(spark, data_dir)
-    for period in periods:
-        climatology.add(_batch_name(period), _during(deliveries, "delivered_at", period), crosswalk)
-    return climatology.read()
+    """Fold the deliveries that have arrived since the last run into the stored monthly statistics.
+
+    A long history is taken in one batch per period, so that a stop loses one batch at most.
+    """
+    folder = folders.join(output_folder(spark, output_dir), "moments")
+    stored = StoredTable(spark, folder, monthly.MOMENTS, monthly.merge_moments)
+    crosswalk = inputs.crosswalk(spark, data_dir)
+    for batch, rows in new_batches(inputs.deliveries(spark, data_dir), "delivered_at", periods, stored):
+        stored.apply(batch, monthly.monthly_moments(crosswalk.harmonise(rows, keep=["delivered_at"])))
+    return monthly.stats_from_moments(stored.read())
 
 
 def upsert_waterbase_results(
@@ -52,35 +53,34 @@ def upsert_waterbase_results(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    periods: Iterable[Period] = (MIDDLE_YEARS, RECENT_YEARS, EARLY_YEARS),
+    periods: Sequence[Period] = (MIDDLE_YEARS, RECENT_YEARS, EARLY_YEARS),
 ) -> DataFrame:
     """Keep a table of the Waterbase results in force while corrections and withdrawals arrive out of order."""
-    current = StoredResults(spark, folders.join(output_folder(spark, output_dir), "results"))
-    reports = read_table(spark, data_dir, "waterbase_observations")
-    for period in periods:
-        current.add(_batch_name(period), _during(reports, "reported_at", period))
-    return current.read()
+    folder = folders.join(output_folder(spark, output_dir), "versions")
+    stored = StoredTable(spark, folder, waterbase.VERSIONS, waterbase.latest_versions)
+    versions = waterbase.result_versions(read_table(spark, data_dir, "waterbase_observations"))
+    for batch, rows in new_batches(versions, "reported_at", periods, stored):
+        stored.apply(batch, waterbase.latest_versions(rows))
+    return waterbase.in_force(stored.read())
 
 
 def replace_one_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all sources in one table, swap in the strict GEMStat rows alone, and compare before with after."""
     path = folders.join(output_folder(spark, output_dir), "observations")
-    *lenient, strict = run_together(
-        spark,
-        lambda: preparation.gemstat_source(spark, data_dir).observations(),
-        lambda: preparation.glorich_source(spark, data_dir).observations(),
-        lambda: preparation.waterbase_source(spark, data_dir).observations(),
-        lambda: preparation.strict_gemstat_source(spark, data_dir).observations(),
-    )
     code = ["origin", "param_code"]
 
+    def store(read_source: Callable[[SparkSession, str], Source]) -> None:
+        source = read_source(spark, data_dir)
+        store_origin(source.observations(), path, source.origin)
+
     def stored_counts(moment: str) -> DataFrame:
         counts = F.count("*").alias(f"rows_{moment}"), F.count_distinct("station_id").alias(f"stations_{moment}")
         return materialise(read_observations(spark, path).groupBy(*code).agg(*counts))
 
-    store_observations(union_sources(lenient), path)
+    lenient = preparation.gemstat_source, preparation.glorich_source, preparation.waterbase_source
+    run_together(spark, *(partial(store, read_source) for read_source in lenient))
     before = stored_counts("before")
-    replace_origin(strict, path, GEMSTAT)
+    store(preparation.strict_gemstat_source)
     compared = before.join(stored_counts("after"), code, "full").fillna(0)
     return compared.select(*code, "rows_before", "rows_after", "stations_before", "stations_after")
 
@@ -89,44 +89,3 @@ def climatology_release_diff(spark: SparkSession, data_dir: str, *, first_new_ye
     """List the monthly groups that deliveries since the last release added or changed, and whether they are stable."""
     harmonised = inputs.crosswalk(spark, data_dir).harmonise(inputs.deliveries(spark, data_dir), keep=["delivered_at"])
     return monthly.release_changes(harmonised, before_year("delivered_at", first_new_year))
-
-
-class StoredClimatology:
-    """Monthly statistics that grow with each batch of deliveries."""
-
-    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 1):
-        self._table = StoredTable(spark, folder, monthly.MOMENTS, monthly.merge_moments, fold_every)
-
-    def add(self, batch: str, deliveries: DataFrame, crosswalk: Crosswalk) -> None:
-        """Clean a batch and merge it in. A batch name that was added before is ignored."""
-        self._table.apply(batch, monthly.monthly_moments(crosswalk.harmonise(deliveries, keep=["delivered_at"])))
-
-    def read(self) -> DataFrame:
-        """The statistics of all batches so far."""
-        return monthly.stats_from_moments(self._table.read())
-
-
-class StoredResults:
-    """The newest version of every Waterbase result, whatever the order in which batches are added."""
-
-    def __init__(self, spark: SparkSession, folder: str, fold_every: int = 1):
-        self._table = StoredTable(spark, folder, waterbase.VERSIONS, waterbase.latest_versions, fold_every)
-
-    def add(self, batch: str, reports: DataFrame) -> None:
-        """Insert, update and withdraw results. A batch name that was added before is ignored."""
-        self._table.apply(batch, waterbase.latest_versions(waterbase.result_versions(reports)))
-
-    def read(self) -> DataFrame:
-        """The results that are in force."""
-        return waterbase.in_force(self._table.read())
-
-
-def _during(df: DataFrame, moment: str, period: Period) -> DataFrame:
-    start, end = period
-    started = df if start is None else df.where(~before_year(moment, start))
-    return started if end is None else started.where(before_year(moment, end))
-
-
-def _batch_name(period: Period) -> str:
-    start, end = period
-    return f"{start or 'start'}-until-{end or 'end'}"

@@ -5,9 +5,10 @@ before and after filtering, and a ``quarantine`` of readings whose date or value
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillgauge.operators.cleaning import deduplicate
-from rillgauge.operators.counts import stage_counts, units_seen
+from rillgauge.operators.counts import distinct_stations, units_seen
 from rillgauge.operators.date_guessing import guess_dates
 from rillgauge.operators.reshape import melt_pairs, union_labelled, union_sources
 from rillgauge.providers import gemstat, glorich, waterbase
@@ -15,9 +16,9 @@ from rillgauge.providers.source import Source, quarantined
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import materialise, output_folder
-from rillgauge.schemas import GEMSTAT, GLORICH, OBSERVATIONS, WATERBASE
-from rillgauge.sources.delimited import read_delimited, write_delimited, write_report
-from rillgauge.sources.tables import code_list, read_table, write_table
+from rillgauge.schemas import GEMSTAT, GLORICH, UNIT_CATALOGUE, WATERBASE
+from rillgauge.sources.delimited import write_delimited, write_report
+from rillgauge.sources.tables import ALLOW_LIST, code_list, read_table, write_table
 
 __all__ = [
     "prepare_gemstat",
@@ -40,9 +41,11 @@ def extract_gemstat_strict(spark: SparkSession, data_dir: str, output_dir: str |
     return publish_source(strict_gemstat_source(spark, data_dir), output_folder(spark, output_dir))
 
 
-def prepare_glorich(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_glorich(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, guess_formats: bool = False
+) -> DataFrame:
     """Publish the unremarked values of the wide GLORICH samples, one observation each."""
-    return publish_source(glorich_source(spark, data_dir), output_folder(spark, output_dir))
+    return publish_source(glorich_source(spark, data_dir, guess_formats), output_folder(spark, output_dir))
 
 
 def prepare_waterbase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,15 +96,16 @@ def gemstat_source(spark: SparkSession, data_dir: str) -> Source:
 
 def strict_gemstat_source(spark: SparkSession, data_dir: str) -> Source:
     """GEMStat under the strict rules."""
-    return gemstat.strict_source(gemstat_tables(spark, data_dir), code_list(spark, data_dir, gemstat.ALLOW_LIST))
+    return gemstat.strict_source(gemstat_tables(spark, data_dir), code_list(spark, data_dir, ALLOW_LIST))
 
 
-def glorich_source(spark: SparkSession, data_dir: str) -> Source:
+def glorich_source(spark: SparkSession, data_dir: str, guess_formats: bool = False) -> Source:
     """GLORICH under its rules."""
     return glorich.source(
         read_table(spark, data_dir, "glorich_stations"),
         code_list(spark, data_dir, GLORICH),
         glorich.Samples(read_table(spark, data_dir, "glorich_samples")),
+        guess_formats,
     )
 
 
@@ -123,26 +127,21 @@ def publish_source(source: Source, folder: str) -> DataFrame:
     readings, linker = run_together(spark, lambda: materialise(source.readings), source.linker)
     observations = linker.observations(readings)
 
-    def write_units() -> None:
-        # One reading per station, code and unit shows the same units as all of them, and is far less to join.
-        examples = readings.dropDuplicates(sorted(set(readings.columns) - {"date", "value", "text"}))
-        units = units_seen(linker.observations(examples), ["param_code", "param_desc", "origin"])
-        write_delimited(units.select("param_code", "unit", "param_desc", "origin"), folders.join(folder, "units"))
-
-    def write_counts() -> None:
-        published = union_labelled("table", {"observations": stage_counts(observations, {"published": True})})
-        write_report(union_sources([source.intake, published]).fillna(0), folders.join(folder, "report"))
-
+    # The summaries join counts per station and code, so that only the observations join every reading.
+    unvalued = readings.drop("date", "value", "text")
+    usage = linker.link(unvalued.groupBy(*unvalued.columns).count())
+    units = units_seen(usage, ["param_code", "param_desc", "origin"]).select(*UNIT_CATALOGUE)
+    published = usage.agg(
+        F.lit("observations").alias("table"),
+        F.lit("published").alias("stage"),
+        F.sum("count").alias("n_rows"),
+        distinct_stations().alias("stations"),
+    )
     run_together(
         spark,
         lambda: write_delimited(observations, folders.join(folder, "observations")),
         lambda: write_table(quarantined(readings), folders.join(folder, "quarantine")),
-        write_units,
-        write_counts,
+        lambda: write_delimited(units, folders.join(folder, "units")),
+        lambda: write_report(union_sources([source.intake, published]).fillna(0), folders.join(folder, "report")),
     )
     return observations
-
-
-def read_published(spark: SparkSession, folder: str) -> DataFrame:
-    """The observations that :func:`publish_source` wrote below ``folder``."""
-    return read_delimited(spark, folders.join(folder, "observations"), OBSERVATIONS)

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillgauge.operators.reshape import union_sources
 from rillgauge.operators.trimming import trim_upper
 from rillgauge.plans import inputs, preparation
 from rillgauge.plans.climatology import publish_climatology
@@ -15,21 +14,25 @@ from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import output_folder
 from rillgauge.runtime.stages import run_stage
 from rillgauge.schemas import TRANSFORMED, ddl
-from rillgauge.sources.tables import write_table
+from rillgauge.sources.tables import find_table, write_table
 
 __all__ = ["rebuild_climatology", "rebuild_normalised_with_restart"]
 
-Preparations = dict[str, Callable[[SparkSession, str, str], DataFrame]]
-
-LENIENT_PREPARATIONS: Preparations = {
+# Each preparation by the name of its output folder.
+LENIENT_PREPARATIONS = {
     "gemstat": preparation.prepare_gemstat,
     "glorich": preparation.prepare_glorich,
     "waterbase": preparation.prepare_waterbase,
 }
-STRICT_PREPARATIONS: Preparations = {
-    "gemstat_strict": preparation.extract_gemstat_strict,
-    "glorich": preparation.prepare_glorich,
-    "waterbase": preparation.prepare_waterbase,
+STRICT_PREPARATIONS = {**LENIENT_PREPARATIONS, "gemstat": preparation.extract_gemstat_strict}
+
+# The input tables that each stage of the restartable rebuild may read.
+STAGE_TABLES = {
+    "gemstat": ("gemstat_stations", "gemstat_observations", "gemstat_parameters", "wanted_parameters", "code_lists"),
+    "glorich": ("glorich_stations", "glorich_samples", "glorich_parameters", "code_lists"),
+    "waterbase": ("waterbase_sites", "waterbase_observations", "waterbase_properties", "code_lists"),
+    "harmonised": ("crosswalk",),
+    "normalised": ("trim_limits",),
 }
 
 
@@ -40,22 +43,25 @@ def rebuild_climatology(spark: SparkSession, data_dir: str, output_dir: str | No
         spark,
         *(partial(job, spark, data_dir, folders.join(folder, name)) for name, job in LENIENT_PREPARATIONS.items()),
     )
-    prepared = _read_prepared(spark, folder, LENIENT_PREPARATIONS)
+    prepared = inputs.prepared_observations(spark, folder)
     return publish_climatology(prepared, inputs.crosswalk(spark, data_dir), folders.join(folder, "climatology"))
 
 
 def rebuild_normalised_with_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the raw tables, with strict GEMStat rules, to the transformed table, resuming where a run stopped.
 
-    A restart with the same folders skips the complete stages, so new data needs a new ``output_dir``.
+    Each stage has a folder below ``stages``. A restart skips those that are complete, unless one of their input
+    tables has changed; after new trim limits, for example, only the last stage runs.
     """
-    folder = output_folder(spark, output_dir)
+    folder = folders.join(output_folder(spark, output_dir), "stages")
 
-    def stage(name: str, depends_on: str, build: Callable[[str], object]) -> str:
-        return run_stage(spark, folders.join(folder, name), depends_on, build)
+    def stage(name: str, build: Callable[[str], object], *earlier_builds: str) -> str:
+        paths = (find_table(spark, data_dir, table) for table in STAGE_TABLES[name])
+        tables = [folders.fingerprint(spark, path) for path in paths if path]
+        return run_stage(spark, folders.join(folder, name), "\n".join([*tables, *earlier_builds]), build)
 
     def harmonise(target: str) -> None:
-        harmonised = inputs.crosswalk(spark, data_dir).harmonise(_read_prepared(spark, folder, STRICT_PREPARATIONS))
+        harmonised = inputs.crosswalk(spark, data_dir).harmonise(inputs.prepared_observations(spark, folder))
         write_table(harmonised, folders.join(target, "river_observations.parquet"))
 
     def normalise(target: str) -> None:
@@ -63,13 +69,8 @@ def rebuild_normalised_with_restart(spark: SparkSession, data_dir: str, output_d
         publish_normalised(trim_upper(harmonised, inputs.limits(spark, data_dir)), target)
 
     prepared = run_together(
-        spark,
-        *(partial(stage, name, data_dir, partial(job, spark, data_dir)) for name, job in STRICT_PREPARATIONS.items()),
+        spark, *(partial(stage, name, partial(job, spark, data_dir)) for name, job in STRICT_PREPARATIONS.items())
     )
-    stage("normalised", stage("harmonised", " ".join(prepared), harmonise), normalise)
+    stage("normalised", normalise, stage("harmonised", harmonise, *prepared))
     result = folders.join(folder, "normalised", "transformed")
     return spark.read.schema(ddl(TRANSFORMED)).parquet(folders.literal(result))
-
-
-def _read_prepared(spark: SparkSession, folder: str, preparations: Preparations) -> DataFrame:
-    return union_sources(preparation.read_published(spark, folders.join(folder, name)) for name in preparations)

@@ -19,7 +19,6 @@ from rillgauge.sources.sheets import sheet_layouts, stack_sheets
 from rillgauge.sources.tables import column_name
 
 FOLDER = "gemstat"
-ALLOW_LIST = "wanted"
 RIVER_TYPE = "River station"
 BELOW_LIMIT_FLAG = "<"
 

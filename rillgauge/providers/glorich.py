@@ -11,6 +11,7 @@ from rillgauge.functions.numbers import parse_decimal_comma
 from rillgauge.functions.text import empty_to_null, is_absent
 from rillgauge.operators.cleaning import deduplicate, keep_unflagged, require_columns
 from rillgauge.operators.counts import count_each, stage_counts
+from rillgauge.operators.date_guessing import guess_dates
 from rillgauge.operators.reshape import REMARK_SUFFIX, melt_pairs, paired_columns, point_coordinates, union_labelled
 from rillgauge.providers.source import Source, screen_readings
 from rillgauge.schemas import GLORICH
@@ -55,12 +56,17 @@ def station_stages(table: DataFrame) -> DataFrame:
     return stage_counts(stations(table), {"listed": True})
 
 
-def source(
-    station_table: DataFrame, parameters: DataFrame, wide: Samples, patterns: Sequence[str] = TIMESTAMP_PATTERNS
-) -> Source:
-    """Every unremarked value of every distinct sample. A time that fits none of ``patterns`` gives a null date."""
+def source(station_table: DataFrame, parameters: DataFrame, wide: Samples, guess_formats: bool = False) -> Source:
+    """Every unremarked value of every distinct sample.
+
+    A time that fits none of ``TIMESTAMP_PATTERNS`` gives a null date, unless ``guess_formats`` finds a reading of it.
+    """
     require_columns(parameters, "GLORICH parameters", ["param_code", "param_desc", "unit"])
-    dated = samples(deduplicate(wide.table)).withColumn("date", normalise_datetime(F.col("result_datetime"), patterns))
+    distinct = samples(deduplicate(wide.table))
+    if guess_formats:
+        dated = guess_dates(distinct, "result_datetime")
+    else:
+        dated = distinct.withColumn("date", normalise_datetime(F.col("result_datetime"), TIMESTAMP_PATTERNS))
     readings = keep_unflagged(_cells(dated, ["station_id", "date"], wide.codes), "remark")
 
     delivered = _cells(samples(wide.table), ["station_id"], wide.codes)

@@ -21,10 +21,14 @@ class Linker:
         self._stations = Lookup(stations, ["station_id"])
         self._parameters = Lookup(parameters, ["param_code"])
 
-    def observations(self, readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The readable ones of screened readings as observations, followed by the columns in ``keep``."""
+    def link(self, readings: DataFrame) -> DataFrame:
+        """The readable ones of screened readings, or counts of them, with position, description and origin."""
         linked = self._parameters.attach(self._stations.attach(readings.where(F.isnull("unreadable"))))
-        return linked.withColumn("origin", F.lit(self._origin)).select(*OBSERVATIONS, *keep)
+        return linked.withColumn("origin", F.lit(self._origin))
+
+    def observations(self, readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Linked readings in the observation layout, followed by the columns in ``keep``."""
+        return self.link(readings).select(*OBSERVATIONS, *keep)
 
 
 @dataclass(frozen=True)

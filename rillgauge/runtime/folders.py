@@ -35,6 +35,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file or folder is rewritten or added to."""
+    file_system, location = resolve(spark, path)
+    content = file_system.getContentSummary(location)
+    modified = file_system.getFileStatus(location).getModificationTime()
+    return f"{path} {content.getFileCount()} {content.getLength()} {modified}"
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it is either there or not, also on an object store."""
     file_system, location = resolve(spark, path)

@@ -41,6 +41,8 @@ MONTHLY: Layout = {
 
 TRANSFORMED: Layout = {**MONTHLY, "skew": "double", "pt_value": "double", "lambda": "double", "pt_skew": "double"}
 
+UNIT_CATALOGUE: Layout = {"param_code": "string", "unit": "array<string>", "param_desc": "string", "origin": "string"}
+
 CROSSWALK: Layout = {
     "param_code": "string",
     "origin": "string",

@@ -43,4 +43,4 @@ def unpack_first_members(files: DataFrame) -> DataFrame:
         yield {"file_path": file_path, **first_member(content)._asdict()}
 
     schema = "file_path string, status string, members int, member_name string, content binary"
-    return decode_files(files.select("file_path", "content"), unpack, schema)
+    return decode_files(files, unpack, schema)

@@ -20,7 +20,7 @@ OK, EMPTY, DAMAGED, UNPAIRED = "ok", "empty", "damaged", "unpaired"
 _ROWS_PER_BATCH = 32
 
 
-def load_files(reader: DataFrameReader | DataStreamReader, root: str, folder: str, *suffixes: str) -> DataFrame:
+def scan_files(reader: DataFrameReader | DataStreamReader, root: str, folder: str, *suffixes: str) -> DataFrame:
     """The files directly in ``root/folder`` that end in one of ``suffixes``, with paths relative to ``root``."""
     found = (
         reader.format("binaryFile")
@@ -51,10 +51,21 @@ def downloads(spark: SparkSession, data_dir: str, folder: str, *suffixes: str) -
     """One provider's files: from the table of files if there is one, else from ``folder``."""
     if has_file_table(spark, data_dir):
         return directly_in(read_table(spark, data_dir, FILE_TABLE), folder, *suffixes)
-    return load_files(spark.read, data_dir, folder, *suffixes)
+    return scan_files(spark.read, data_dir, folder, *suffixes)
 
 
-def decode_files(files: DataFrame, decode: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
+def decode_files(files: DataFrame, decode: Callable[[str, bytes], Iterable[dict]], schema: str) -> DataFrame:
+    """:func:`decode_rows` on the path and content of each file.
+
+    Decoding costs far more per byte than scanning, so an input of few splits is first dealt out to all cores.
+    """
+    contents, cores = files.select("file_path", "content"), files.sparkSession.sparkContext.defaultParallelism
+    if contents.rdd.getNumPartitions() < cores:
+        contents = contents.repartition(cores, "file_path")
+    return decode_rows(contents, decode, schema)
+
+
+def decode_rows(df: DataFrame, decode: Callable[..., Iterable[dict]], schema: str) -> DataFrame:
     """Call ``decode`` on executors with the columns of each row, and gather the rows that it yields.
 
     Output leaves the Python worker in small batches, so a large file is never held twice.
@@ -68,7 +79,7 @@ def decode_files(files: DataFrame, decode: Callable[..., Iterable[dict]], schema
                 for rows in chunks(decode(*(column[index].as_py() for column in batch.columns)), _ROWS_PER_BATCH):
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return _use_all_cores(files).mapInArrow(decode_batches, spark_schema)
+    return df.mapInArrow(decode_batches, spark_schema)
 
 
 def chunks(items: Iterable, size: int) -> Iterator[list]:
@@ -76,9 +87,3 @@ def chunks(items: Iterable, size: int) -> Iterator[list]:
     remaining = iter(items)
     while chunk := list(islice(remaining, size)):
         yield chunk
-
-
-def _use_all_cores(files: DataFrame) -> DataFrame:
-    """Decoding costs far more per byte than scanning, so an input of few splits is dealt out first."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, files.columns[0])

@@ -9,23 +9,19 @@ from rillgauge.runtime import folders
 from rillgauge.schemas import OBSERVATIONS, ddl
 
 
-def store_observations(observations: DataFrame, path: str) -> None:
-    """Replace the whole table."""
-    observations.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="origin")
-
-
-def replace_origin(observations: DataFrame, path: str, origin: str) -> None:
-    """Replace the stored rows of ``origin`` with its rows in ``observations``, leaving other origins' files alone.
+def store_origin(observations: DataFrame, path: str, origin: str) -> None:
+    """Store the rows of ``origin`` in place of its earlier ones, leaving the other origins' files alone.
 
     The new files are staged and swapped in when they are complete, so a failed job keeps the old rows.
     """
     written = Observation()
-    rows = observations.where(F.col("origin") == origin)
-    counted = rows.observe(written, F.count(F.lit(1)).alias("rows"))
+    rows = observations.where(F.col("origin") == origin).drop("origin")
+    # As a constant, the partition column spares the writer a sort.
+    counted = rows.observe(written, F.count(F.lit(1)).alias("rows")).withColumn("origin", F.lit(origin))
     counted.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="origin")
     if written.get["rows"] == 0:
         # A dynamic overwrite touches only the partitions that it has rows for.
-        rows.drop("origin").limit(0).write.parquet(folders.join(path, f"origin={quote(origin, ' ')}"), "overwrite")
+        rows.limit(0).write.parquet(folders.join(path, f"origin={quote(origin, ' ')}"), "overwrite")
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import accumulate, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillgauge.sources.files import DAMAGED, OK, UNPAIRED, chunks, decode_files
+from rillgauge.sources.files import DAMAGED, OK, UNPAIRED, chunks, decode_rows
 
 # From the published shapefile description: the file code, header size and shape type numbers.
 _FILE_CODE = 9994
@@ -34,7 +34,7 @@ def scan_layers(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
         for block in list(chunks(records, _RECORDS_PER_BLOCK)) or [[]]:
             yield {"layer": layer, "status": status, "records": block}
 
-    return decode_files(part("shp").join(part("dbf"), "layer", "full"), decode, _BLOCKS)
+    return decode_rows(part("shp").join(part("dbf"), "layer", "full"), decode, _BLOCKS)
 
 
 def layer_records(layers: DataFrame) -> DataFrame:

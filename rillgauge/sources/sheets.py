@@ -58,7 +58,7 @@ def scan_text_sheets(files: DataFrame, sep: str, encoding: str) -> DataFrame:
         text = io.TextIOWrapper(io.BytesIO(content.removeprefix(codecs.BOM_UTF8)), encoding, "replace", newline="")
         return sheet_blocks(file_path, 0, None, filter(None, csv.reader(text, delimiter=sep)))
 
-    return decode_files(files.select("file_path", "content"), decode, BLOCKS)
+    return decode_files(files, decode, BLOCKS)
 
 
 def sheet_rows(blocks: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def with_named_cells(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame
     A header that a sheet lacks gives null. All other filled cells are gathered, with their headers and in a
     fixed order, in ``other_cells``, so two rows are equal in these columns only if they are equal as a whole.
     """
-    positions = {f"_at_{name}": F.array_position("headers", header).cast("int") - 1 for header, name in columns.items()}
-    rows = sheet_rows(blocks.withColumns(positions).withColumn("_taken", F.array_remove(F.array(*positions), -1)))
+    positions = F.transform(F.lit(list(columns)), lambda header: F.array_position("headers", header).cast("int") - 1)
+    rows = sheet_rows(blocks.withColumn("_positions", positions).withColumn("_taken", F.array_remove("_positions", -1)))
 
     def labelled_unless_taken(cell: Column, index: Column) -> Column:
         labelled = F.struct(F.get("headers", index).alias("header"), cell.alias("text"))
@@ -102,9 +102,9 @@ def with_named_cells(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame
 
     others = F.sort_array(F.array_compact(F.transform("cells", labelled_unless_taken)))
     all_taken = fits_header() & (F.size("cells") == F.size("_taken"))
-    cells = {name: F.get("cells", f"_at_{name}") for name in columns.values()}
+    cells = {name: F.get("cells", F.col("_positions")[number]) for number, name in enumerate(columns.values())}
     cells["other_cells"] = F.when(all_taken, F.array()).otherwise(others)
-    return rows.withColumns(cells).drop("_taken", *positions)
+    return rows.withColumns(cells).drop("_positions", "_taken")
 
 
 def stack_sheets(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:

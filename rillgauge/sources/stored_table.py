@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +43,13 @@ class StoredTable:
         markers = folders.list_names(spark, folders.join(folder, "commits"))
         self._commits = [_Commit(*name.split(".", 2)) for name in markers]
 
+    def applied_batches(self) -> list[str]:
+        """The names of the batches that are part of the table, oldest first."""
+        return [unquote(commit.batch) for commit in self._commits]
+
     def has_applied(self, batch: str | int) -> bool:
         """Whether this batch is already part of the table."""
-        return any(commit.batch == _marker_text(batch) for commit in self._commits)
+        return str(batch) in self.applied_batches()
 
     def apply(self, batch: str | int, rows: DataFrame) -> None:
         """Add the rows of a batch, unless it has been applied before."""
@@ -55,7 +59,7 @@ class StoredTable:
         folds = self._merge is not None and pending + 1 >= self._fold_every
         if folds and self._commits:
             rows = self._merge(self._stacked().unionByName(rows))
-        commit = _Commit(f"{len(self._commits):010d}", _SNAPSHOT if folds else _CHANGES, _marker_text(batch))
+        commit = _Commit(f"{len(self._commits):010d}", _SNAPSHOT if folds else _CHANGES, quote(str(batch), safe=""))
         rows.write.mode("overwrite").parquet(self._data_folder(commit))
         folders.create_marker(self._spark, folders.join(self._folder, "commits", ".".join(commit)))
         self._commits.append(commit)
@@ -78,7 +82,3 @@ class StoredTable:
 
     def _data_folder(self, commit: _Commit) -> str:
         return folders.join(self._folder, "data", commit.number)
-
-
-def _marker_text(batch: str | int) -> str:
-    return quote(str(batch), safe="")

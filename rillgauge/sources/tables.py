@@ -11,10 +11,21 @@ from rillgauge.operators.cleaning import require_columns
 from rillgauge.runtime import folders
 from rillgauge.sources.delimited import scan_delimited
 
+ALLOW_LIST = "wanted"
+
+# Instead of being stacked in ``code_lists``, a list may be a table of its own with its provider's column names.
+_SEPARATE_LISTS = {
+    schemas.GEMSTAT: ("gemstat_parameters", {"parameter_code": "param_code", "parameter_long_name": "param_desc"}),
+    schemas.GLORICH: ("glorich_parameters", {"parameter_name": "param_code", "description": "param_desc"}),
+    schemas.WATERBASE: ("waterbase_properties", {"notation": "param_code", "label": "param_desc"}),
+    ALLOW_LIST: ("wanted_parameters", {"gemstat": "param_code"}),
+}
+
 # How tables that arrive as text differ from ';'-separated UTF-8.
 _TEXT_DIALECTS = {
     "glorich_samples": {"encoding": "ISO-8859-1"},
     "waterbase_sites": {"sep": ","},
+    "waterbase_properties": {"sep": ","},
     "waterbase_observations": {"sep": ","},
 }
 
@@ -32,14 +43,18 @@ _TEXT_TYPES = {
 }
 
 
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """``<name>.parquet`` in the data folder, or else ``<name>.csv``. Either may be a file or a folder."""
+    paths = (folders.join(data_dir, f"{name}.{ending}") for ending in ("parquet", "csv"))
+    return next((path for path in paths if folders.exists(spark, path)), None)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` from the data folder, or else ``<name>.csv``. Either may be a file or a folder."""
-    parquet, text = (folders.join(data_dir, f"{name}.{ending}") for ending in ("parquet", "csv"))
-    if folders.exists(spark, parquet):
-        return spark.read.parquet(folders.literal(parquet))
-    if folders.exists(spark, text):
-        return _read_text_table(spark, text, name)
-    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv.")
+    """Read one input table, with all the columns that it was delivered with."""
+    path = find_table(spark, data_dir, name)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv.")
+    return _read_text_table(spark, path, name) if path.endswith(".csv") else spark.read.parquet(folders.literal(path))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -49,7 +64,10 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def code_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
-    """One of the lists stacked in ``code_lists``: a source's parameter dictionary or an allow-list."""
+    """A source's parameter dictionary, or the ``ALLOW_LIST`` of GEMStat codes."""
+    own_table, names = _SEPARATE_LISTS[list_name]
+    if find_table(spark, data_dir, own_table):
+        return read_table(spark, data_dir, own_table).withColumnsRenamed(names)
     lists = read_table(spark, data_dir, "code_lists")
     require_columns(lists, "code lists", ["list_name", "param_code"])
     return lists.where(F.col("list_name") == list_name)

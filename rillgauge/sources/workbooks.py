@@ -63,7 +63,7 @@ def scan_workbooks(files: DataFrame, decoder: Decoder = decode_xml_workbook) ->
         for index, (name, rows) in enumerate(sheets):
             yield from sheet_blocks(file_path, index, name, rows)
 
-    return decode_files(files.select("file_path", "content"), decode, BLOCKS)
+    return decode_files(files, decode, BLOCKS)
 
 
 def _read_workbook(file_path: str, content: bytes, decoder: Decoder) -> tuple[str, Sheets]:

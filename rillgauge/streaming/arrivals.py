@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from rillgauge.runtime import folders
 from rillgauge.runtime.settings import max_batch_bytes
 from rillgauge.schemas import FILES, Layout, ddl
-from rillgauge.sources.files import FILE_TABLE, directly_in, has_file_table, load_files
+from rillgauge.sources.files import FILE_TABLE, directly_in, has_file_table, scan_files
 
 # By default Spark ignores a file that is a week older than the newest one, as a late copy may well be.
 _ANY_AGE = "365000d"
@@ -25,7 +25,7 @@ def stream_downloads(spark: SparkSession, data_dir: str, folder: str, *suffixes:
     """One provider's files as they arrive: in the table of files if there is one, else in ``folder``."""
     if has_file_table(spark, data_dir):
         return directly_in(stream_table(spark, data_dir, FILE_TABLE, FILES), folder, *suffixes)
-    return load_files(_reader(spark), data_dir, folder, *suffixes)
+    return scan_files(_reader(spark), data_dir, folder, *suffixes)
 
 
 def _reader(spark: SparkSession) -> DataStreamReader:

@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from rillgauge.plans import ingestion
+from rillgauge.plans import climatology, ingestion, preparation
 from rillgauge.providers.gemstat import DATA_HEADERS
 from rillgauge.providers.waterbase import FILE_HEADERS
 from rillgauge.sources.sheets import ROWS_PER_BLOCK
@@ -238,3 +238,33 @@ def test_waterbase_files(spark, tmp_path):
         spark.read.parquet(str(tmp_path / "out" / "quarantine")).drop("cells"),
         [("waterbase/first.csv", *fault) for fault in ((3, "value"), (4, "field_count"), (5, "field_count"))],
     )
+
+
+def test_from_the_providers_own_files_to_the_climatology(spark, tmp_path):
+    texts = {
+        "glorich/samples.csv": "STAT_ID;RESULT_DATETIME;NO3;NO3_vrc\n7;13.02.2001 10:00;100,0;\n",
+        "glorich_parameters.csv": "Parameter name;Description;Unit\nNO3;Nitrate;µmol/l\n",
+        "wanted_parameters.csv": "GEMStat;GLORICH\nNO3;NO3\n;ZN\n",
+        "waterbase_sites.csv": "monitoringSiteIdentifier,waterBodyIdentifierScheme,lon,lat\nW1,euSurface,1,2\n",
+        "waterbase_properties.csv": "Label,Notation\nNitrate,N-1\n",
+        "waterbase_observations.csv": ",".join(FILE_HEADERS) + "\nW1,RW,N-1,2001-02-03,4,mg/l,\n",
+        "crosswalk.csv": (
+            "param_code;origin;divisor;multiplier;new_unit;new_code;new_desc\nNO3;GEMStat;1;1;mg/l;N;Nitrate\n"
+            "NO3;GLORICH;1000;62;mg/l;N;Nitrate\nN-1;Waterbase;1;1;mg/l;N;Nitrate\n"
+        ),
+    }
+    files = {name: text.encode() for name, text in texts.items()} | {
+        "gemstat/first.xls": gemstat_workbooks()["first"],
+        "glorich/points.shp": shapes([(10.5, 50.5)]),
+        "glorich/points.dbf": attributes([("7", "Weir")]),
+    }
+    data_dir = save_files(tmp_path, files)
+    ingestion.ingest_gemstat_workbooks(spark, data_dir, f"{data_dir}/gemstat", allow_binary=True)
+    for _ in range(2):
+        # The second run must not take the first one's output for sample files.
+        ingestion.ingest_glorich_files(spark, data_dir, f"{data_dir}/glorich", guess_formats=True)
+    preparation.prepare_waterbase(spark, data_dir, f"{data_dir}/waterbase")
+    assert_same_rows(
+        climatology.monthly_climatology(spark, data_dir).select("origin", "station_id", "month", "mean"),
+        [("GEMStat", "R1", 2, 1.0), ("GLORICH", "7", 2, 6.2), ("Waterbase", "W1", 2, 4.0)],
+    )

@@ -49,6 +49,13 @@ def test_a_table_beyond_the_limit_is_not_broadcast_and_its_busy_key_is_spread(sp
         assert largest_share(lookup.attach(facts)) < 0.25
 
 
+@pytest.mark.parametrize(("label_length", "is_broadcast"), [(10, True), (1500, False)])
+def test_a_table_within_the_row_limit_is_broadcast_only_if_its_bytes_fit_too(spark, label_length, is_broadcast):
+    lookup = Lookup(spark.range(50_000).withColumn("label", F.repeat(F.lit("x"), label_length)), ["id"])
+    assert lookup.is_broadcast == is_broadcast
+    assert lookup.attach(spark.range(49_990, 50_010)).count() == 10
+
+
 def test_running_totals(spark, either_plan):
     groups = {"long": range(1, 120), "short": [4, 9], "next": range(3, 50), "one": [2]}
     table = frame(spark, "key string, n bigint", [(key, n) for key, numbers in groups.items() for n in numbers])

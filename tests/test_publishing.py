@@ -113,7 +113,7 @@ def test_waterbase_from_its_comma_separated_exports(spark, tmp_path):
     preparation.prepare_waterbase(spark, str(tmp_path), str(output))
     result = preparation.prepare_waterbase(spark, str(tmp_path), str(output))
     assert_same_rows(result.select("lat", "lon", "value"), [(None, 10.0, 1.5), (None, 10.0, 2.0)])
-    assert_same_rows(preparation.read_published(spark, str(output)), result)
+    assert_same_rows(delimited.read_delimited(spark, str(output / "observations"), schemas.OBSERVATIONS), result)
     assert published_rows(output / "units") == [("c", '[null,"mg/l"]', "Calcium", "Waterbase")]
     quarantine = spark.read.parquet(str(output / "quarantine"))
     assert rows_of(quarantine.select("station_id", "text")) == [("s3", "2001/02/03")]

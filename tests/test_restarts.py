@@ -1,7 +1,10 @@
 """Stored tables and staged jobs under stops and replays. The failures here are provoked on purpose."""
 
+import shutil
 from datetime import datetime
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from rillgauge.plans.maintenance_sql import CLIMATOLOGY_WITH_LAST_DELIVERY
 from rillgauge.plans.rebuild_sql import NORMALISED_FROM_RAW_TABLES
 from rillgauge.runtime import folders
 from rillgauge.runtime.stages import run_stage
-from rillgauge.sources.observation_store import read_observations, replace_origin, store_observations
+from rillgauge.sources.observation_store import read_observations, store_origin
 from rillgauge.sources.stored_table import StoredTable
 from tests.support import (
     Stop,
@@ -22,6 +25,7 @@ from tests.support import (
     observation,
     observations,
     rows_of,
+    save_table,
     stop,
 )
 
@@ -55,45 +59,55 @@ def test_a_batch_that_stops_before_its_marker_leaves_the_previous_state(spark, t
     assert (rows_of(earlier), rows_of(table.read())) == ([("all", 1)], [("all", 2)])
 
 
-def test_a_rerun_of_the_incremental_merge_adds_only_the_new_periods(spark, awkward_data, tmp_path):
-    merge = maintenance.incremental_climatology_merge
-    merge(spark, awkward_data, str(tmp_path), periods=[maintenance.MIDDLE_YEARS])
-    assert_matches_sql(merge(spark, awkward_data, str(tmp_path)), awkward_data, CLIMATOLOGY_WITH_LAST_DELIVERY)
+def test_each_run_of_the_incremental_merge_adds_only_what_has_arrived_since(spark, awkward_data, tmp_path):
+    data, output = shutil.copytree(awkward_data, tmp_path / "data"), tmp_path / "out"
+    deliveries = pq.read_table(data / "source_observations.parquet")
+    for year in (2014, 2019, 2030):
+        arrived = deliveries.filter(pc.field("delivered_at") < datetime(year, 1, 1))
+        pq.write_table(arrived, data / "source_observations.parquet")
+        maintenance.incremental_climatology_merge(spark, str(data), str(output))
 
+    complete = files_below(output)
+    replayed = maintenance.incremental_climatology_merge(spark, str(data), str(output))
+    assert_matches_sql(replayed, awkward_data, CLIMATOLOGY_WITH_LAST_DELIVERY)
+    assert files_below(output) == complete
+    with pytest.raises(ValueError, match="twice"):
+        maintenance.incremental_climatology_merge(spark, str(data), str(output), periods=[(None, None)])
 
-def test_late_versions_neither_overwrite_nor_revive_a_result(spark, tmp_path):
-    results = maintenance.StoredResults(spark, str(tmp_path))
 
+def test_late_versions_neither_overwrite_nor_revive_a_result(spark, tmp_path):
     def report(year, status, value):
         version = {"result_id": 1, "reported_at": datetime(year, 1, 1), "record_status": status}
         sent_twice = [{**version, "result_observed_value": value}] * 2
-        results.add(str(year), frame(spark, schemas.WATERBASE_RESULTS, sent_twice))
-        return [row.value for row in results.read().collect()]
+        save_table(tmp_path, "waterbase_observations", schemas.WATERBASE_RESULTS, sent_twice)
+        in_force = maintenance.upsert_waterbase_results(spark, str(tmp_path), str(tmp_path / "out"))
+        return [row.value for row in in_force.collect()]
 
-    assert report(2002, "corrected", 2.0) == [2.0]
+    assert report(2012, "corrected", 2.0) == [2.0]
     assert report(2001, "submitted", 1.0) == [2.0]
-    assert report(2004, "withdrawn", 2.0) == []
-    assert report(2003, "corrected", 3.0) == []
-    assert report(2005, None, None) == [None]
+    assert report(2018, "withdrawn", 2.0) == []
+    assert report(2013, "corrected", 3.0) == []
+    assert report(2019, None, None) == [None]
 
 
 def test_replacing_an_origin_leaves_the_other_origins_files_alone(spark, tmp_path):
     def stored():
         return sorted(rows_of(read_observations(spark, str(tmp_path)).select("origin", "value")))
 
-    store_observations(observations(spark, [observation(1.0), observation(2.0, origin="B")]), str(tmp_path))
+    for origin in "AB":
+        store_origin(observations(spark, [observation(1.0), observation(2.0, origin="B")]), str(tmp_path), origin)
     untouched = files_below(tmp_path / "origin=B")
 
     failure = F.raise_error("made-up failure").cast("string")
     failing = observations(spark, [observation(9.0)]).repartition(2).withColumn("unit", failure)
     with pytest.raises(Exception, match="made-up failure"):
-        replace_origin(failing, str(tmp_path), "A")
+        store_origin(failing, str(tmp_path), "A")
     assert stored() == [("A", 1.0), ("B", 2.0)]
 
     for _ in range(2):
-        replace_origin(observations(spark, [observation(3.0)]), str(tmp_path), "A")
+        store_origin(observations(spark, [observation(3.0)]), str(tmp_path), "A")
         assert stored() == [("A", 3.0), ("B", 2.0)]
-    replace_origin(observations(spark, []), str(tmp_path), "A")
+    store_origin(observations(spark, []), str(tmp_path), "A")
     assert stored() == [("B", 2.0)]
     assert files_below(tmp_path / "origin=B") == untouched
 
@@ -110,20 +124,25 @@ def test_a_stage_runs_again_after_a_stop_or_when_its_inputs_change(spark, tmp_pa
     assert len(builds) == 2
 
 
-def test_the_full_rebuild_resumes_after_a_half_written_stage(spark, awkward_data, tmp_path, monkeypatch):
+def test_the_full_rebuild_repeats_only_half_written_and_outdated_stages(spark, awkward_data, tmp_path, monkeypatch):
+    data, stages = shutil.copytree(awkward_data, tmp_path / "data"), tmp_path / "stages"
+
+    def run():
+        return rebuild.rebuild_normalised_with_restart(spark, str(data), str(tmp_path))
+
+    def stages_written_by_a_correct_run():
+        earlier = {name: files_below(stages / name) for name in rebuild.STAGE_TABLES}
+        assert_matches_sql(run(), data, NORMALISED_FROM_RAW_TABLES)
+        return [name for name, files in earlier.items() if files != files_below(stages / name)]
+
     def write_half_and_stop(df, path):
         df.where("origin = 'GLORICH'").write.parquet(path)
         raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(rebuild, "write_table", write_half_and_stop)
-        rebuild.rebuild_normalised_with_restart(spark, awkward_data, str(tmp_path))
-    prepared = [files_below(tmp_path / name) for name in rebuild.STRICT_PREPARATIONS]
-
-    resumed = rebuild.rebuild_normalised_with_restart(spark, awkward_data, str(tmp_path))
-    assert_matches_sql(resumed, awkward_data, NORMALISED_FROM_RAW_TABLES)
-    assert [files_below(tmp_path / name) for name in rebuild.STRICT_PREPARATIONS] == prepared
-
-    complete = files_below(tmp_path)
-    assert_same_rows(rebuild.rebuild_normalised_with_restart(spark, awkward_data, str(tmp_path)), resumed)
-    assert files_below(tmp_path) == complete
+        run()
+    assert stages_written_by_a_correct_run() == ["harmonised", "normalised"]
+    assert stages_written_by_a_correct_run() == []
+    save_table(data, "trim_limits", schemas.TRIM_LIMITS, [(1, "pH", 5.0)])
+    assert stages_written_by_a_correct_run() == ["normalised"]

@@ -45,7 +45,7 @@ def test_a_job_that_writes_files_needs_an_output_folder(capsys):
 def test_job_settings_become_options(spark, tiny_data, tmp_path):
     options = ["--data", tiny_data, "--rows", "2", "--result", str(tmp_path), "--format", "csv"]
     cli.run(spark, cli.build_parser().parse_args(["preview_observations", *options]))
-    assert [row[0] for row in published_rows(tmp_path)] == ["1", "2"]
+    assert [row[0] for row in published_rows(tmp_path / "preview_observations")] == ["1", "2"]
 
 
 def test_the_command_runs_where_workers_cannot_import_the_package_and_leaves_no_scratch(tiny_data, tmp_path):
@@ -55,5 +55,5 @@ def test_the_command_runs_where_workers_cannot_import_the_package_and_leaves_no_
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", start, "fit_boxcox", *options]
     subprocess.run(command, cwd=tmp_path, env=environment | {"TMPDIR": str(tmp_path)}, check=True, timeout=300)
-    assert "pH" in [row[0] for row in published_rows(tmp_path / "fits")]
+    assert "pH" in [row[0] for row in published_rows(tmp_path / "fits" / "fit_boxcox")]
     assert not list(tmp_path.rglob("*.parquet"))

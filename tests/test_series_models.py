@@ -17,12 +17,14 @@ def yearly(spark, values, months=(6,)):
 def test_a_trailing_year_skips_unsampled_months(spark):
     days = {date(2000, 1, 31): 1.0, date(2000, 12, 1): 3.0, date(2001, 1, 1): 8.0}
     result = series.trailing_monthly_means(observations(spark, map(observation, days.values(), days)))
-    assert_same_rows(result.select("mean", "trailing_months", "trailing_mean"), [(1.0, 1, 1.0), (3.0, 2, 2.0), (8.0, 2, 5.5)])
+    assert_same_rows(
+        result.select("mean", "trailing_months", "trailing_mean"), [(1.0, 1, 1.0), (3.0, 2, 2.0), (8.0, 2, 5.5)]
+    )
 
 
 def test_runs_of_months_continue_over_new_year(spark):
-    days = [date(1999, 6, 1), date(1999, 12, 5), date(1999, 12, 5), date(2000, 1, 5), date(2000, 1, 9), date(2000, 2, 1)]
-    result = series.completeness(observations(spark, [observation(1.0, day) for day in days]))
+    days = [date(1999, 6, 1), date(1999, 12, 5), date(2000, 1, 5), date(2000, 1, 9), date(2000, 2, 1)]
+    result = series.completeness(observations(spark, [observation(1.0, day) for day in days * 2]))
     assert_same_rows(result, [("A", "s1", "NITRATE", days[0], days[-1], 5, 4, 4 / 9, 187, 3)])
 
 
@@ -58,7 +60,8 @@ def test_a_parabola_is_learned_from_the_past_and_judged_on_held_out_years(spark)
         levels = {"WTEMP": temperature, "OXY": 14 - 0.4 * temperature + 0.005 * temperature**2 + error}
         return [observation(level, date(year, 1, 1), param_code=code, origin=origin) for code, level in levels.items()]
 
-    cases = [(2001, 2.0, 0, "A"), (2002, 10.0, 0, "A"), (2003, 20.0, 0, "A"), (2012, 5.0, 0.3, "A"), (2013, 9.0, -0.3, "A")]
+    cases = [(2001, 2.0, 0, "A"), (2002, 10.0, 0, "A"), (2003, 20.0, 0, "A")]
+    cases += [(2012, 5.0, 0.3, "A"), (2013, 9.0, -0.3, "A")]
     two_temperatures = [(2001, 2.0, 0, "B"), (2002, 2.0, 0, "B"), (2003, 20.0, 0, "B")]
     readings = observations(spark, [row for case in cases + two_temperatures for row in sample(*case)])
     paired = relations.same_day_cases(readings, "WTEMP", "OXY")
