@@ -67,8 +67,8 @@ def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, whe
 def _salt_busy_keys(facts: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a busy key one of several salts, and repeat that key's lookup rows for all of them.
 
-    The salt is a hash of the row, not a random number, so a retried task sends each row where it went
-    before. Identical facts therefore share a salt; adaptive execution splits a partition that they swell.
+    The salt is a hash of the row plus the number of its partition. That deals out even identical facts evenly,
+    and unlike a random number it lets a retried task send each row where it went before.
     """
     spark = facts.sparkSession
     share = max_group_rows(spark)
@@ -86,7 +86,6 @@ def _salt_busy_keys(facts: DataFrame, table: DataFrame, keys: list[str]) -> tupl
     def with_salts(df: DataFrame) -> DataFrame:
         return df.join(pinned, F.struct(*keys) == F.col("_busy_key"), "left").fillna({"_salts": 1})
 
-    return (
-        with_salts(facts).select(*facts.columns, F.pmod(F.xxhash64(*facts.columns), "_salts").alias("_salt")),
-        with_salts(table).select(*table.columns, F.explode(F.expr("sequence(0L, _salts - 1)")).alias("_salt")),
-    )
+    one_salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), "_salts").alias("_salt")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    return with_salts(facts).select(*facts.columns, one_salt), with_salts(table).select(*table.columns, every_salt)

@@ -14,7 +14,7 @@ from rillgauge.providers.source import Source
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import materialise, output_folder
-from rillgauge.sources.increments import Period, new_batches
+from rillgauge.sources.increments import Period, new_batches, period_batches
 from rillgauge.sources.observation_store import read_observations, store_origin
 from rillgauge.sources.stored_table import StoredTable
 from rillgauge.sources.tables import read_table
@@ -28,6 +28,9 @@ __all__ = [
 
 EARLY_YEARS, MIDDLE_YEARS, RECENT_YEARS = (None, 2010), (2010, 2017), (2017, None)
 
+# Other batches write only their own changes. A higher number makes batches cheaper and reading dearer.
+BATCHES_PER_REWRITE = 3
+
 
 def incremental_climatology_merge(
     spark: SparkSession,
@@ -35,13 +38,14 @@ def incremental_climatology_merge(
     output_dir: str | None = None,
     *,
     periods: Sequence[Period] = (EARLY_YEARS, MIDDLE_YEARS, RECENT_YEARS),
+    fold_every: int = BATCHES_PER_REWRITE,
 ) -> DataFrame:
     """Fold the deliveries that have arrived since the last run into the stored monthly statistics.
 
     A long history is taken in one batch per period, so that a stop loses one batch at most.
     """
     folder = folders.join(output_folder(spark, output_dir), "moments")
-    stored = StoredTable(spark, folder, monthly.MOMENTS, monthly.merge_moments)
+    stored = StoredTable(spark, folder, monthly.MOMENTS, monthly.merge_moments, fold_every)
     crosswalk = inputs.crosswalk(spark, data_dir)
     for batch, rows in new_batches(inputs.deliveries(spark, data_dir), "delivered_at", periods, stored):
         stored.apply(batch, monthly.monthly_moments(crosswalk.harmonise(rows, keep=["delivered_at"])))
@@ -54,12 +58,13 @@ def upsert_waterbase_results(
     output_dir: str | None = None,
     *,
     periods: Sequence[Period] = (MIDDLE_YEARS, RECENT_YEARS, EARLY_YEARS),
+    fold_every: int = BATCHES_PER_REWRITE,
 ) -> DataFrame:
     """Keep a table of the Waterbase results in force while corrections and withdrawals arrive out of order."""
     folder = folders.join(output_folder(spark, output_dir), "versions")
-    stored = StoredTable(spark, folder, waterbase.VERSIONS, waterbase.latest_versions)
+    stored = StoredTable(spark, folder, waterbase.VERSIONS, waterbase.latest_versions, fold_every)
     versions = waterbase.result_versions(read_table(spark, data_dir, "waterbase_observations"))
-    for batch, rows in new_batches(versions, "reported_at", periods, stored):
+    for batch, rows in period_batches(versions, "reported_at", "result_id", periods):
         stored.apply(batch, waterbase.latest_versions(rows))
     return waterbase.in_force(stored.read())
 

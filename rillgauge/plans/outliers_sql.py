@@ -87,11 +87,13 @@ pairs AS (
            a.median AS median_a, b.median AS median_b
     FROM samples a JOIN samples b ON a.param_code = b.param_code AND a.origin < b.origin
 ),
+steps AS (
+    SELECT pairs.*, value, count(*) FILTER (origin = origin_a) AS a, count(*) FILTER (origin = origin_b) AS b
+    FROM pairs JOIN v USING (param_code) GROUP BY ALL
+),
 gaps AS (
-    SELECT pairs.*, abs(count(*) FILTER (origin = origin_a) OVER up_to / n_a
-                        - count(*) FILTER (origin = origin_b) OVER up_to / n_b) AS gap
-    FROM pairs JOIN v USING (param_code)
-    WINDOW up_to AS (PARTITION BY param_code, origin_a, origin_b ORDER BY value)
+    SELECT * EXCLUDE (value, a, b), abs(sum(a) OVER up_to / n_a - sum(b) OVER up_to / n_b) AS gap
+    FROM steps WINDOW up_to AS (PARTITION BY param_code, origin_a, origin_b ORDER BY value)
 )
 SELECT * EXCLUDE (gap), max(gap) AS distance FROM gaps GROUP BY ALL
 """

@@ -1,4 +1,4 @@
-"""Cut a growing table into the batches that a stored table has not taken in yet."""
+"""Find the part of a growing input that a stored table has not taken in yet."""
 
 from collections.abc import Iterator, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillgauge.functions.dates import before_year
+from rillgauge.operators.lookup import Lookup
 from rillgauge.sources.stored_table import StoredTable
 
 Period = tuple[int | None, int | None]
@@ -21,13 +22,12 @@ def new_batches(
     rows must therefore be added in the order of that column. The periods must not overlap, and those that a
     table has been fed by must stay among them.
     """
-    names = {f"{start or 'start'}-until-{end or 'end'}": (start, end) for start, end in periods}
+    is_new = _by_period(received_at, periods)
     applied_until = dict(batch.split("@") for batch in stored.applied_batches())
-    if unknown := sorted(applied_until.keys() - names.keys()):
+    if unknown := sorted(applied_until.keys() - is_new.keys()):
         raise ValueError(f"The stored table holds the periods {unknown}, and other periods could count rows twice.")
 
     moment = F.col(received_at)
-    is_new = {name: _within(received_at, period) for name, period in names.items()}
     for name, mark in applied_until.items():
         is_new[name] &= moment > F.lit(mark)
 
@@ -37,7 +37,33 @@ def new_batches(
             yield f"{name}@{mark}", df.where(condition & (moment <= F.lit(mark)))
 
 
-def _within(moment: str, period: Period) -> Column:
-    start, end = period
-    has_started = F.lit(True) if start is None else ~before_year(moment, start)
-    return has_started if end is None else has_started & before_year(moment, end)
+def period_batches(df: DataFrame, moment: str, key: str, periods: Sequence[Period]) -> Iterator[tuple[str, DataFrame]]:
+    """For each period in turn: a batch name, and all of the period's rows.
+
+    The name holds a checksum of the rows' ``key`` and ``moment``, so a period counts as a new batch whenever any
+    row has joined it, however late. That suits merges for which seeing a row again changes nothing.
+    """
+    within, row_hash = _by_period(moment, periods), F.xxhash64(key, moment).cast("decimal(28)")
+    checksums = df.agg(*(F.sum(F.when(condition, row_hash)) for condition in within.values())).first()
+    for (name, condition), checksum in zip(within.items(), checksums):
+        if checksum is not None:
+            yield f"{name}@{checksum}", df.where(condition)
+
+
+def without_seen(rows: DataFrame, seen: DataFrame, moment: str) -> DataFrame:
+    """The rows whose key is not in ``seen``, a long history of keys that include the timestamp ``moment``.
+
+    Only the history of the days that occur in ``rows`` is shuffled. ``rows`` is read several times.
+    """
+    day = F.to_date(moment).alias("_day")
+    same_days = Lookup(rows.select(day).distinct(), ["_day"]).attach(seen.select("*", day), "left_semi")
+    repeated = rows.select(*seen.columns).join(same_days, seen.columns, "left_semi")
+    return Lookup(repeated, seen.columns).attach(rows, "left_anti")
+
+
+def _by_period(moment: str, periods: Sequence[Period]) -> dict[str, Column]:
+    def within(start: int | None, end: int | None) -> Column:
+        has_started = F.lit(True) if start is None else ~before_year(moment, start)
+        return has_started if end is None else has_started & before_year(moment, end)
+
+    return {f"{start or 'start'}-until-{end or 'end'}": within(start, end) for start, end in periods}

@@ -17,6 +17,7 @@ from rillgauge.providers.source import Linker, quarantined
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import output_folder
+from rillgauge.sources.increments import without_seen
 from rillgauge.sources.sheets import SHEET_ROWS, sheet_rows
 from rillgauge.sources.stored_table import StoredTable
 from rillgauge.sources.tables import code_list, read_table
@@ -60,25 +61,33 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def stream_prepare_waterbase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare Waterbase results as they arrive, dropping versions that were sent before, however long ago."""
+    """Prepare Waterbase results as they arrive, dropping versions that were sent before, however long ago.
+
+    The versions seen are kept in a table. Spark's streaming deduplication would hold them all as state for ever,
+    and would send every copy of a version to one task, whereas a batch drops copies before its shuffle.
+    """
     folder = output_folder(spark, output_dir)
     version = {name: schemas.WATERBASE_RESULTS[name] for name in waterbase.VERSION_KEY}
     results = stream_table(spark, data_dir, "waterbase_observations", schemas.WATERBASE_RESULTS)
-    unseen = waterbase.river_readings(results, keep=list(version)).dropDuplicates(list(version))
+    arrivals = waterbase.river_readings(results, keep=list(version))
     linker = Linker(
         schemas.WATERBASE,
         waterbase.surface_sites(read_table(spark, data_dir, "waterbase_sites")),
         waterbase.described_codes(code_list(spark, data_dir, schemas.WATERBASE)),
     )
     observations = StoredTable(spark, folders.join(folder, "observations"), {**schemas.OBSERVATIONS, **version})
-    quarantine = StoredTable(spark, folders.join(folder, "quarantine"), dict(unseen.dtypes))
+    quarantine = StoredTable(spark, folders.join(folder, "quarantine"), dict(arrivals.dtypes))
+    seen = StoredTable(spark, folders.join(folder, "seen"), version)
 
     def append(arrived: DataFrame, batch: int) -> None:
-        with sinks.computed_once(arrived) as readings:
-            observations.apply(batch, linker.observations(readings, keep=list(version)))
-            quarantine.apply(batch, quarantined(readings))
-
-    sinks.for_each_batch(unseen, sinks.checkpoint_of(folder, "observations"), append)
+        with sinks.computed_once(arrived.distinct()) as readings:
+            unseen = without_seen(readings, seen.read(), "reported_at")
+            observations.apply(batch, linker.observations(unseen, keep=list(version)))
+            quarantine.apply(batch, quarantined(unseen))
+            # Last, so that a batch that stopped halfway finds the same rows unseen when it runs again.
+            seen.apply(batch, unseen.select(*version))
+
+    sinks.for_each_batch(arrivals, sinks.checkpoint_of(folder, "observations"), append)
     return observations.read()
 
 

@@ -40,8 +40,10 @@ def test_lookup_equals_a_plain_join(spark, either_plan, how):
     assert_same_rows(Lookup(table, ["key"]).attach(facts, how), facts.join(table, "key", how))
 
 
-def test_a_table_beyond_the_limit_is_not_broadcast_and_its_busy_key_is_spread(spark, large_scale_plans):
-    facts = spark.range(3000).withColumn("key", F.when(F.col("id") < 2000, 0).otherwise(F.col("id")))
+@pytest.mark.parametrize("columns", [["key", "id"], ["key"]], ids=["different_rows", "identical_rows"])
+def test_a_table_beyond_the_limit_is_not_broadcast_and_its_busy_key_is_spread(spark, large_scale_plans, columns):
+    key = F.when(F.col("id") < 2000, 0).otherwise(F.col("id"))
+    facts = spark.range(3000, numPartitions=100).withColumn("key", key).select(*columns)
     with session_settings(spark, NO_AUTOMATIC_HELP):
         lookup = Lookup(spark.range(3000).toDF("key"), ["key"])
         assert not lookup.is_broadcast

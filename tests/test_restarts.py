@@ -76,18 +76,19 @@ def test_each_run_of_the_incremental_merge_adds_only_what_has_arrived_since(spar
 
 
 def test_late_versions_neither_overwrite_nor_revive_a_result(spark, tmp_path):
-    def report(year, status, value):
-        version = {"result_id": 1, "reported_at": datetime(year, 1, 1), "record_status": status}
+    def report(year, status, value, result_id=1):
+        version = {"result_id": result_id, "reported_at": datetime(year, 1, 1), "record_status": status}
         sent_twice = [{**version, "result_observed_value": value}] * 2
         save_table(tmp_path, "waterbase_observations", schemas.WATERBASE_RESULTS, sent_twice)
         in_force = maintenance.upsert_waterbase_results(spark, str(tmp_path), str(tmp_path / "out"))
-        return [row.value for row in in_force.collect()]
+        return [row.value for row in in_force.orderBy("result_id").collect()]
 
     assert report(2012, "corrected", 2.0) == [2.0]
     assert report(2001, "submitted", 1.0) == [2.0]
     assert report(2018, "withdrawn", 2.0) == []
     assert report(2013, "corrected", 3.0) == []
     assert report(2019, None, None) == [None]
+    assert report(2011, "submitted", 5.0, result_id=2) == [None, 5.0]
 
 
 def test_replacing_an_origin_leaves_the_other_origins_files_alone(spark, tmp_path):
