@@ -54,7 +54,10 @@ def station_filter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the station ids that are unknown, conflicting, repeated, unlocated or unused."""
+    """List the station ids that are unknown, conflicting, repeated, unlocated or unused.
+
+    Readings of an unknown station vanish in a preparation, and those of a conflicting or repeated one can multiply.
+    """
     readings = {
         GEMSTAT: gemstat.readings(read_table(spark, data_dir, "gemstat_observations")),
         GLORICH: glorich.samples(read_table(spark, data_dir, "glorich_samples")),
@@ -123,6 +126,10 @@ def unit_catalogue(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def mixed_unit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expose mapped codes that arrive in several units, which their single conversion factor gets wrong."""
+    """Expose mapped codes that arrive in several units, which their single conversion factor gets wrong.
+
+    ``median_ratio`` compares each unit's median with that of the most used one: near 1 it is another spelling, near
+    1000 another scale.
+    """
     readings = positive_readings(inputs.deliveries(spark, data_dir))
     return audit.mixed_units(inputs.crosswalk(spark, data_dir).keep_mapped(readings))

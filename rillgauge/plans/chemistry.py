@@ -29,12 +29,20 @@ def nutrient_balance_faults(spark: SparkSession, data_dir: str, *, tolerance: fl
 
 
 def oxygen_temperature_model(spark: SparkSession, data_dir: str, *, first_test_year: int = 2012) -> DataFrame:
-    """Learn per source how oxygen depends on temperature, and test that on later years as a consistency check."""
+    """Learn per source how oxygen depends on temperature, and test that on later years as a consistency check.
+
+    The model is ``b0 + b1 * t + b2 * t**2``. A ``test_rmse`` that is not well below ``baseline_rmse``, the error of
+    always predicting the average, points to a problem in that source.
+    """
     cases = relations.same_day_cases(series_readings(inputs.trimmed(spark, data_dir)), "WTEMP", "OXY")
     return relations.evaluate_quadratic(cases, "origin", before_year("date", first_test_year))
 
 
 def station_typology(spark: SparkSession, data_dir: str, *, types: int = 4) -> DataFrame:
-    """Group stations into water types by their acidity and nutrient levels."""
+    """Group stations into water types by their acidity and nutrient levels.
+
+    Stations are clustered by k-means on the standardised logarithms of their median pH, nitrate and total phosphorus.
+    One that lacks any of the three is left out.
+    """
     levels = typology.standardised_levels(positive_readings(inputs.observations(spark, data_dir)), TYPOLOGY_FEATURES)
     return typology.k_means(levels, list(TYPOLOGY_FEATURES), types, start_order=["z_nitrate", *SITE_KEY])

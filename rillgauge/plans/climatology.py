@@ -48,14 +48,22 @@ def harmonise_observations(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every observation that harmonising drops, with the reason, for its provider to correct."""
+    """Quarantine every observation that harmonising drops, with the reason, for its provider to correct.
+
+    The reason is the first that applies of ``unmapped``, ``no_value``, ``bad_value`` (not finite and above zero once
+    converted) and ``bad_date``.
+    """
     rejects = inputs.crosswalk(spark, data_dir).rejects(inputs.deliveries(spark, data_dir))
     explained = rejects.select("origin", "station_id", "param_code", F.col("date").cast("string"), "value", "reason")
     return write_table(explained, folders.join(output_folder(spark, output_dir), "quarantine"))
 
 
 def monthly_climatology(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the typical level and variability of each parameter at each station in each calendar month."""
+    """Publish the typical level and variability of each parameter at each station in each calendar month.
+
+    This is the whole cleaning job: it harmonises the observations and pools all years. ``std`` is the sample standard
+    deviation and ``cv`` is ``std / mean``; both are null for a single value.
+    """
     deliveries, crosswalk = inputs.deliveries(spark, data_dir), inputs.crosswalk(spark, data_dir)
     return publish_climatology(deliveries, crosswalk, output_folder(spark, output_dir))
 

@@ -21,16 +21,26 @@ def station_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def colocated_stations(spark: SparkSession, data_dir: str, *, radius_km: float = SAME_PLACE_KM) -> DataFrame:
-    """Find stations of different sources that lie at practically the same place."""
+    """Find stations of different sources that lie at practically the same place.
+
+    A station with several positions is placed at the lowest valid one, and distances are measured along the globe.
+    """
     return places.colocated_sites(places.site_positions(inputs.observations(spark, data_dir)), radius_km)
 
 
 def cross_source_duplicates(spark: SparkSession, data_dir: str, *, radius_km: float = SAME_PLACE_KM) -> DataFrame:
-    """Find measurements that two sources both carry, and that their plain union therefore counts twice."""
+    """Find measurements that two sources both carry, and that their plain union therefore counts twice.
+
+    These are the days on which two colocated stations' averages of a parameter agree within 1%.
+    """
     observations = inputs.observations(spark, data_dir)
     return places.shared_measurements(series_readings(observations), places.site_positions(observations), radius_km)
 
 
 def station_clusters(spark: SparkSession, data_dir: str, *, radius_km: float = SAME_PLACE_KM) -> DataFrame:
-    """Give each chain of neighbouring stations, from any source, one common place identifier."""
+    """Give each chain of neighbouring stations, from any source, one common place identifier.
+
+    Stations belong together if steps of at most ``radius_km`` connect them, and the cluster is named after its lowest
+    station.
+    """
     return places.site_clusters(places.site_positions(inputs.observations(spark, data_dir)), radius_km)

@@ -16,7 +16,14 @@ from rillgauge.sources.archives import unpack_first_members
 from rillgauge.sources.delimited import write_delimited
 from rillgauge.sources.files import downloads
 from rillgauge.sources.point_layers import layer_records, scan_layers, unreadable_layers
-from rillgauge.sources.sheets import SHEET_ROWS, fits_header, scan_text_sheets, sheet_rows, unreadable_files
+from rillgauge.sources.sheets import (
+    SHEET_ROWS,
+    fits_header,
+    scan_text_sheets,
+    sheet_rows,
+    store_blocks,
+    unreadable_files,
+)
 from rillgauge.sources.tables import ALLOW_LIST, code_list, write_table
 from rillgauge.sources.workbooks import Decoder, decode_any_workbook, decode_xml_workbook, scan_workbooks
 
@@ -36,7 +43,11 @@ __all__ = [
 def ingest_gemstat_archives(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, allow_binary: bool = False
 ) -> DataFrame:
-    """Prepare GEMStat leniently from zipped workbooks, whose readings start on the fourth sheet."""
+    """Prepare GEMStat leniently from zipped workbooks, whose readings start on the fourth sheet.
+
+    Only an archive's first member is read. Sheets are stacked by header name over all workbooks, and a row that
+    overlapping exports repeat counts once.
+    """
 
     def source(blocks: DataFrame) -> Source:
         return gemstat.lenient_source(gemstat.tables_from_sheets(blocks, gemstat.follows_metadata()))
@@ -61,13 +72,17 @@ def ingest_gemstat_workbooks(
 def ingest_glorich_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, guess_formats: bool = False
 ) -> DataFrame:
-    """Prepare GLORICH from point shapefiles and wide Latin-1 sample files."""
+    """Prepare GLORICH from point shapefiles and wide Latin-1 sample files.
+
+    The files may differ in their columns and column order. A record with the wrong number of fields is set aside, and
+    one that several files carry counts once.
+    """
     folder = output_folder(spark, output_dir)
     sample_files = downloads(spark, data_dir, glorich.FOLDER, ".csv")
     layers, blocks = run_together(
         spark,
         lambda: _stored_layers(spark, data_dir),
-        lambda: materialise(scan_text_sheets(sample_files, glorich.SEPARATOR, glorich.ENCODING)),
+        lambda: store_blocks(scan_text_sheets(sample_files, glorich.SEPARATOR, glorich.ENCODING)),
     )
     malformed = sheet_rows(blocks).where(~fits_header()).select("file_path", "row_no", "cells")
 
@@ -86,10 +101,14 @@ def ingest_glorich_files(
 
 
 def ingest_waterbase_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load Waterbase result files into one typed table without repeats, setting malformed records aside."""
+    """Load Waterbase result files into one typed table without repeats, setting malformed records aside.
+
+    Columns are found by each file's own header, and empty fields and ``NA`` are null. A record is malformed if it has
+    the wrong number of fields or a value that is not a number.
+    """
     folder = output_folder(spark, output_dir)
     files = downloads(spark, data_dir, waterbase.FOLDER, ".csv")
-    blocks = materialise(scan_text_sheets(files, waterbase.SEPARATOR, waterbase.ENCODING))
+    blocks = store_blocks(scan_text_sheets(files, waterbase.SEPARATOR, waterbase.ENCODING))
     records = waterbase.results_from_sheets(blocks)
     sound = records.where(F.isnull("fault")).select(*waterbase.FILE_HEADERS.values()).distinct()
     malformed = records.where(F.isnotnull("fault")).select("file_path", "row_no", "fault", "cells")
@@ -118,7 +137,11 @@ def scan_workbook_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
 def scan_binary_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, decoder: Decoder = decode_any_workbook
 ) -> DataFrame:
-    """Turn the ``.xls`` workbooks, binary ones included, into sheet rows with a decoder of the caller's choice."""
+    """Turn the ``.xls`` workbooks, binary ones included, into sheet rows with a decoder of the caller's choice.
+
+    ``decoder`` turns one file's bytes into its named sheets and runs on the executors. The default reads XML
+    workbooks itself and hands binary ones to ``xlrd``.
+    """
     blocks = scan_workbooks(downloads(spark, data_dir, gemstat.FOLDER, ".xls"), decoder)
     return _rows_and_report(blocks, output_folder(spark, output_dir))
 
@@ -129,7 +152,11 @@ def workbook_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_point_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load GLORICH station points and their attributes from shapefiles."""
+    """Load GLORICH station points and their attributes from shapefiles.
+
+    A layer is a ``.shp`` and a ``.dbf`` file of the same name. Deleted records are skipped, and coordinates are not
+    reprojected.
+    """
     layers = _stored_layers(spark, data_dir)
     _report_unreadable(unreadable_layers(layers), output_folder(spark, output_dir))
     stations = glorich.stations_from_layers(layer_records(layers))
@@ -140,7 +167,7 @@ def scan_point_layers(spark: SparkSession, data_dir: str, output_dir: str | None
 def _publish_workbooks(
     files: DataFrame, allow_binary: bool, source: Callable[[DataFrame], Source], folder: str
 ) -> DataFrame:
-    blocks = materialise(scan_workbooks(files, decode_any_workbook if allow_binary else decode_xml_workbook))
+    blocks = store_blocks(scan_workbooks(files, decode_any_workbook if allow_binary else decode_xml_workbook))
     observations, _ = run_together(
         files.sparkSession,
         lambda: publish_source(source(blocks), folder),
@@ -150,7 +177,7 @@ def _publish_workbooks(
 
 
 def _rows_and_report(blocks: DataFrame, folder: str) -> DataFrame:
-    stored = materialise(blocks)
+    stored = store_blocks(blocks)
     _report_unreadable(unreadable_files(stored), folder)
     return sheet_rows(stored).select(*SHEET_ROWS)
 

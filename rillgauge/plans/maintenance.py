@@ -60,7 +60,11 @@ def upsert_waterbase_results(
     periods: Sequence[Period] = (MIDDLE_YEARS, RECENT_YEARS, EARLY_YEARS),
     fold_every: int = BATCHES_PER_REWRITE,
 ) -> DataFrame:
-    """Keep a table of the Waterbase results in force while corrections and withdrawals arrive out of order."""
+    """Keep a table of the Waterbase results in force while corrections and withdrawals arrive out of order.
+
+    The version with the latest ``reported_at`` decides. An older one that arrives later neither overwrites nor
+    revives a result, and a replayed batch changes nothing.
+    """
     folder = folders.join(output_folder(spark, output_dir), "versions")
     stored = StoredTable(spark, folder, waterbase.VERSIONS, waterbase.latest_versions, fold_every)
     versions = waterbase.result_versions(read_table(spark, data_dir, "waterbase_observations"))

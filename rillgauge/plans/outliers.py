@@ -40,12 +40,20 @@ def upper_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iterative_outlier_limits(spark: SparkSession, data_dir: str, *, sigmas: float = 3.0) -> DataFrame:
-    """Derive trim limits from the data by clipping each parameter's logarithms until no outlier is left."""
+    """Derive trim limits from the data by clipping each parameter's logarithms until no outlier is left.
+
+    Each pass removes all values more than ``sigmas`` standard deviations from the mean. The limits are the lowest and
+    highest value that remain.
+    """
     return sigma_clip_limits(positive_readings(inputs.observations(spark, data_dir)), ["param_code"], sigmas)
 
 
 def box_summary_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the numbers behind box plots of each parameter and source, before and after trimming."""
+    """Give the numbers behind box plots of each parameter and source, before and after trimming.
+
+    Quartiles are exact. A whisker ends at the furthest value within 1.5 interquartile ranges of the box, and values
+    beyond that are outliers.
+    """
     raw = tally(finite_readings(inputs.observations(spark, data_dir)), ["param_code", "origin"])
     stages = {"raw": raw, "trimmed": trimming.trim_upper(raw, inputs.limits(spark, data_dir))}
     return diagnostics.box_summary(union_labelled("stage", stages), ["stage", "param_code", "origin"])
@@ -59,12 +67,20 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_distribution_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far apart two sources' distributions of a parameter are, which reveals wrong conversion factors."""
+    """Measure how far apart two sources' distributions of a parameter are, which reveals wrong conversion factors.
+
+    ``distance`` is the largest gap between their cumulative shares: 0 for equal distributions, 1 for ones that do not
+    overlap.
+    """
     return diagnostics.origin_distances(finite_readings(inputs.observations(spark, data_dir)))
 
 
 def trim_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the observations above their parameter's upper limit."""
+    """Remove the observations above their parameter's upper limit.
+
+    The last line that the list has for a parameter sets its limit. Values at the limit, missing values and parameters
+    without a limit stay.
+    """
     return fill_unit(nulls_for_nan(inputs.trimmed(spark, data_dir)))
 
 

@@ -33,7 +33,10 @@ def preview_observations(spark: SparkSession, data_dir: str, *, rows: int = 5) -
 
 
 def coverage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give observations, stations and time span per source and parameter, with subtotals."""
+    """Give observations, stations and time span per source and parameter, with subtotals.
+
+    A station id counts once per row even if several sources or parameters share it, so subtotals need not add up.
+    """
     return coverage.totals_with_subtotals(inputs.observations(spark, data_dir))
 
 
@@ -48,13 +51,19 @@ def yearly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str, *, rank_error: float = 0.0005) -> DataFrame:
-    """Estimate each parameter's upper quantiles in one scan, as a cheap guide to trim limits."""
+    """Estimate each parameter's upper quantiles in one scan, as a cheap guide to trim limits.
+
+    Each estimate is a value whose rank is within ``rank_error`` of the true quantile's, as a share of all values.
+    """
     readings = finite_readings(inputs.observations(spark, data_dir))
     return estimates.approx_quantiles(readings, ["param_code"], "value", UPPER_PROBABILITIES, rank_error)
 
 
 def approx_station_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a station sketch per parameter and year, and estimate stations per year, decade and overall from them."""
+    """Store a station sketch per parameter and year, and estimate stations per year, decade and overall from them.
+
+    The estimates have a standard error of about 1%; the numbers of observations are exact.
+    """
     sketches = estimates.yearly_station_sketches(inputs.observations(spark, data_dir))
     stored = write_table(sketches, folders.join(output_folder(spark, output_dir), "sketches"))
     return estimates.stations_by_period(stored)
@@ -68,7 +77,11 @@ def approx_box_summary(spark: SparkSession, data_dir: str, *, rank_error: float
 
 
 def plot_sample(spark: SparkSession, data_dir: str, *, size: int = 500, seed: int = 0) -> DataFrame:
-    """Draw a repeatable random sample per parameter and source that is small enough to plot on one machine."""
+    """Draw a repeatable random sample per parameter and source that is small enough to plot on one machine.
+
+    Every row has the same chance within its parameter and source, and ``weight`` is the number of rows that a drawn
+    one stands for.
+    """
     readings = finite_readings(inputs.observations(spark, data_dir))
     strata = ["param_code", "origin"]
     return sample_per_stratum(readings.select(*strata, "station_id", "date", "value"), strata, size, seed)

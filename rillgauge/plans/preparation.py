@@ -2,6 +2,7 @@
 
 A preparation publishes four folders: ``observations``, the ``units`` seen per parameter, a ``report`` of counts
 before and after filtering, and a ``quarantine`` of readings whose date or value could not be read.
+A station or code that is listed twice doubles its readings, unless ``unique_dimensions`` is set.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,26 +32,50 @@ __all__ = [
 ]
 
 
-def prepare_gemstat(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every GEMStat reading that has a value and comes from a river station."""
-    return publish_source(gemstat_source(spark, data_dir), output_folder(spark, output_dir))
+def prepare_gemstat(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unique_dimensions: bool = False
+) -> DataFrame:
+    """Publish every GEMStat reading that has a value and comes from a river station.
+
+    These are the lenient rules: flagged, non-positive and unlocated readings stay. A reading may lack its date, but
+    one whose date is not a real year-month-day is quarantined.
+    """
+    return publish_source(gemstat_source(spark, data_dir), output_folder(spark, output_dir), unique_dimensions)
 
 
-def extract_gemstat_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_gemstat_strict(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unique_dimensions: bool = False
+) -> DataFrame:
     """Publish only positive, unflagged GEMStat readings of wanted parameters at located river stations."""
-    return publish_source(strict_gemstat_source(spark, data_dir), output_folder(spark, output_dir))
+    return publish_source(strict_gemstat_source(spark, data_dir), output_folder(spark, output_dir), unique_dimensions)
 
 
 def prepare_glorich(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, guess_formats: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    unique_dimensions: bool = False,
+    guess_formats: bool = False,
 ) -> DataFrame:
-    """Publish the unremarked values of the wide GLORICH samples, one observation each."""
-    return publish_source(glorich_source(spark, data_dir, guess_formats), output_folder(spark, output_dir))
+    """Publish the unremarked values of the wide GLORICH samples, one observation each.
 
+    Any column with a ``_vrc`` remark column beside it is a parameter, and a comma in its cells is the decimal point.
+    Stations are not filtered, and the unit comes from the parameter list.
+    """
+    source = glorich_source(spark, data_dir, guess_formats)
+    return publish_source(source, output_folder(spark, output_dir), unique_dimensions)
 
-def prepare_waterbase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the Waterbase river results of surface-water sites."""
-    return publish_source(waterbase_source(spark, data_dir), output_folder(spark, output_dir))
+
+def prepare_waterbase(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unique_dimensions: bool = False
+) -> DataFrame:
+    """Publish the Waterbase river results of surface-water sites.
+
+    A site needs at least one coordinate. Every reported version of a result counts, also a withdrawn one;
+    ``upsert_waterbase_results`` keeps only those in force.
+    """
+    return publish_source(waterbase_source(spark, data_dir), output_folder(spark, output_dir), unique_dimensions)
 
 
 def melt_glorich_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +84,11 @@ def melt_glorich_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guess_sample_dates(spark: SparkSession, data_dir: str, *, day_first: bool = False) -> DataFrame:
-    """Find each GLORICH sample's day without being told the format, and mark the guesses that could be wrong."""
+    """Find each GLORICH sample's day without being told the format, and mark the guesses that could be wrong.
+
+    A date such as ``03/04/2001`` is read month first unless ``day_first`` is set, and is marked ``ambiguous``. Text
+    that names no single real day gives a null date.
+    """
     samples = read_table(spark, data_dir, "glorich_samples").select("stat_id", "result_datetime")
     return guess_dates(samples, "result_datetime", day_first)
 
@@ -118,12 +147,14 @@ def waterbase_source(spark: SparkSession, data_dir: str) -> Source:
     )
 
 
-def publish_source(source: Source, folder: str) -> DataFrame:
+def publish_source(source: Source, folder: str, unique_dimensions: bool = False) -> DataFrame:
     """Write a source's four outputs below ``folder`` and return its observations.
 
     Removing repeats is the one expensive step, so its result is stored and all outputs are taken from that.
     """
     spark = source.readings.sparkSession
+    if unique_dimensions:
+        source = source.with_unique_dimensions()
     readings, linker = run_together(spark, lambda: materialise(source.readings), source.linker)
     observations = linker.observations(readings)
 

@@ -31,7 +31,11 @@ def seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_anomalies(spark: SparkSession, data_dir: str, *, max_z: float = 3.5) -> DataFrame:
-    """Flag observations that are unusual for their own station and season, which one limit per parameter misses."""
+    """Flag observations that are unusual for their own station and season, which one limit per parameter misses.
+
+    ``z`` is the distance from the median of the same calendar month, scaled by the median absolute deviation. Months
+    with fewer than five values, or with no spread, flag nothing.
+    """
     return series.seasonal_outliers(series_readings(inputs.observations(spark, data_dir)), max_z)
 
 
@@ -51,7 +55,11 @@ def same_day_replicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_trends(spark: SparkSession, data_dir: str, *, min_years: int = 5) -> DataFrame:
-    """Fit a long-term trend to each series' yearly mean logarithms."""
+    """Fit a long-term trend to each series' yearly mean logarithms.
+
+    ``slope`` is therefore roughly the relative change per year, and every year weighs the same however often it was
+    sampled.
+    """
     return trends.linear_trends(series_readings(inputs.trimmed(spark, data_dir)), min_years)
 
 
@@ -61,10 +69,17 @@ def level_shifts(spark: SparkSession, data_dir: str, *, min_years: int = 10) ->
 
 
 def seasonal_kendall(spark: SparkSession, data_dir: str, *, min_pairs: int = 10) -> DataFrame:
-    """Measure each series' trend by comparing only like months across years, which withstands seasons and outliers."""
+    """Measure each series' trend by comparing only like months across years, which withstands seasons and outliers.
+
+    ``tau`` runs from -1 (always falling) to 1 (always rising), and ``sen_slope`` is the median change per year in the
+    parameter's unit.
+    """
     return trends.seasonal_kendall_trends(series_readings(inputs.observations(spark, data_dir)), min_pairs)
 
 
 def fill_climatology_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each station's seasonal curve and use it to estimate the months that were never sampled."""
+    """Learn each station's seasonal curve and use it to estimate the months that were never sampled.
+
+    The curve is one yearly wave through the logarithms of the monthly averages, and needs six sampled months.
+    """
     return trends.fill_seasonal_gaps(series_readings(inputs.trimmed(spark, data_dir)))

@@ -1,4 +1,4 @@
-"""The second half of the distribution study: Box-Cox-transform each parameter and judge the result."""
+"""The second half of the distribution study: Box-Cox-transform each parameter and assess the result."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +33,20 @@ _PARAMETER = ["param_code"]
 def normalise_distributions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_cv: float = MAX_CV
 ) -> DataFrame:
-    """Trim outliers, keep the stable monthly means and Box-Cox-transform each parameter."""
+    """Trim outliers, keep the stable monthly means and Box-Cox-transform each parameter.
+
+    A mean is stable if it has at least two values and a coefficient of variation below ``max_cv``. Each parameter
+    gets one exponent ``lambda`` for all sources, and ``skew`` and ``pt_skew`` show its skewness before and after.
+    """
     return publish_normalised(inputs.trimmed(spark, data_dir), output_folder(spark, output_dir), max_cv)
 
 
 def fit_boxcox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each parameter's maximum-likelihood Box-Cox exponent on all of its trimmed observations."""
+    """Fit each parameter's maximum-likelihood Box-Cox exponent on all of its trimmed observations.
+
+    The exponent lies between -10 and 10, in steps of 0.0001. ``at_bound`` warns that the best one may lie beyond, and
+    a constant parameter has none.
+    """
     tallies = tally(positive_readings(inputs.trimmed(spark, data_dir)), _PARAMETER)
     return boxcox.fit_boxcox(tallies, _PARAMETER, "value", "weight")
 
@@ -68,7 +76,11 @@ def transformed_histogram(spark: SparkSession, data_dir: str, *, max_cv: float =
 
 
 def qq_points(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) -> DataFrame:
-    """Give the points and the line of a normal quantile plot for each transformed parameter."""
+    """Give the points and the line of a normal quantile plot for each transformed parameter.
+
+    The i-th smallest of n values is paired with the normal quantile of ``i / (n + 1)``. The closer ``pt_value`` stays
+    to ``line_value``, the more nearly normal the parameter is.
+    """
     transformed = _transformed_means(spark, data_dir, max_cv, "station_id")
     return diagnostics.qq_points(transformed, _PARAMETER, "pt_value", tie_breakers=["station_id"])
 
@@ -79,7 +91,10 @@ def parameter_captions(spark: SparkSession, data_dir: str, *, max_cv: float = MA
 
 
 def transform_comparison(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) -> DataFrame:
-    """Compare how close to normal each parameter is as it stands, as a root, as a logarithm and after Box-Cox."""
+    """Compare how close to normal each parameter is as it stands, as a root, as a logarithm and after Box-Cox.
+
+    The lower ``jarque_bera`` is, the closer skewness and kurtosis are to those of a normal distribution.
+    """
     return normalise.compare_transforms(_transformed_means(spark, data_dir, max_cv))
 
 

@@ -1,9 +1,9 @@
 """The shape that every provider's tables are brought to, and the step from there to observations."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillgauge.operators.lookup import Lookup
@@ -49,6 +49,11 @@ class Source:
     readings: DataFrame
     intake: DataFrame
 
+    def with_unique_dimensions(self) -> "Source":
+        """The source with one row per station and per code, so that no reading is doubled."""
+        stations, parameters = _one_row_per(self.stations, "station_id"), _one_row_per(self.parameters, "param_code")
+        return replace(self, stations=stations, parameters=parameters)
+
     def linker(self) -> Linker:
         """Measure the stations and parameters, ready to be attached to readings."""
         return Linker(self.origin, self.stations, self.parameters)
@@ -77,3 +82,11 @@ def screen_readings(readings: DataFrame, parsed: Sequence[str], keep: Sequence[s
 def quarantined(readings: DataFrame) -> DataFrame:
     """The screened readings that are set aside for the provider to correct."""
     return readings.where(F.isnotnull("unreadable"))
+
+
+def _one_row_per(table: DataFrame, key: str) -> DataFrame:
+    """The most complete row of each key, and among several such the lowest, so that every run picks the same."""
+    details = [name for name in table.columns if name != key]
+    gaps = sum(F.isnull(name).cast("int") for name in details)
+    ranked = table.withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy(gaps, *details)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")

@@ -17,7 +17,7 @@ from rillgauge.sources.tables import read_table
 FILE_TABLE = "source_files"
 OK, EMPTY, DAMAGED, UNPAIRED = "ok", "empty", "damaged", "unpaired"
 
-_ROWS_PER_BATCH = 32
+_ROWS_PER_BATCH = 256
 
 
 def scan_files(reader: DataFrameReader | DataStreamReader, root: str, folder: str, *suffixes: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge.runtime import folders
@@ -14,14 +14,14 @@ def store_origin(observations: DataFrame, path: str, origin: str) -> None:
 
     The new files are staged and swapped in when they are complete, so a failed job keeps the old rows.
     """
-    written = Observation()
-    rows = observations.where(F.col("origin") == origin).drop("origin")
+    spark, partition = observations.sparkSession, folders.join(path, f"origin={quote(origin, ' ')}")
+    earlier_files = folders.list_names(spark, partition)
     # As a constant, the partition column spares the writer a sort.
-    counted = rows.observe(written, F.count(F.lit(1)).alias("rows")).withColumn("origin", F.lit(origin))
-    counted.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="origin")
-    if written.get["rows"] == 0:
+    rows = observations.where(F.col("origin") == origin).withColumn("origin", F.lit(origin))
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="origin")
+    if earlier_files and folders.list_names(spark, partition) == earlier_files:
         # A dynamic overwrite touches only the partitions that it has rows for.
-        rows.limit(0).write.parquet(folders.join(path, f"origin={quote(origin, ' ')}"), "overwrite")
+        rows.drop("origin").limit(0).write.parquet(partition, "overwrite")
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ _HEADER_BYTES = 100
 _NULL_SHAPE = 0
 _POINT_SHAPES = (1, 11, 21)
 
-_RECORDS_PER_BLOCK = 1_000
+_RECORDS_PER_BLOCK = 64
 _BLOCKS = (
     "layer string, status string, "
     "records array<struct<record_no int, attributes map<string, string>, geometry struct<x double, y double>>>"

@@ -14,6 +14,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillgauge.runtime.scratch import materialise
 from rillgauge.schemas import Layout
 from rillgauge.sources.files import OK, chunks, decode_files
 
@@ -23,7 +24,9 @@ BLOCKS = (
     "file_path string, status string, sheet_index int, sheet_name string, headers array<string>, "
     "rows_before int, row_count int, rows array<array<string>>"
 )
-ROWS_PER_BLOCK = 1_000
+
+# Spark reads thousands of stored blocks at a time, so a block has to be small.
+ROWS_PER_BLOCK = 64
 
 SHEET_ROWS: Layout = {
     "file_path": "string",
@@ -61,6 +64,11 @@ def scan_text_sheets(files: DataFrame, sep: str, encoding: str) -> DataFrame:
     return decode_files(files, decode, BLOCKS)
 
 
+def store_blocks(blocks: DataFrame) -> DataFrame:
+    """Decode once and keep the blocks, dealt out so that the rows of a huge file do not stay with one task."""
+    return materialise(blocks.repartition("file_path", "sheet_index", "rows_before"))
+
+
 def sheet_rows(blocks: DataFrame) -> DataFrame:
     """One row per data row: the columns that describe its sheet, ``row_no`` from 1, and ``cells``."""
     described = [name for name in blocks.columns if name not in ("status", "row_count", "rows")]

@@ -114,7 +114,10 @@ def stream_monthly_climatology(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one alert per station, parameter and sampling day on which arriving values exceed the trim limit."""
+    """Keep one alert per station, parameter and sampling day on which arriving values exceed the trim limit.
+
+    An alert counts all readings of its day, also those that arrived before the first excess or years after it.
+    """
     observations = stream_table(spark, data_dir, "river_observations", schemas.OBSERVATIONS)
     alerts = daily_exceedances(finite_readings(observations), inputs.limits(spark, data_dir))
     return sinks.keep_current(alerts, [*schemas.SERIES_KEY, "date"], output_folder(spark, output_dir), "alerts")

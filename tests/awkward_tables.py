@@ -34,6 +34,7 @@ LAYOUTS = {
 }
 
 ORIGINS = (schemas.GEMSTAT, schemas.GLORICH, schemas.WATERBASE)
+COMMON_CODES = ("pH", "NITRATE", "PTOT", "PHOSPHATE", "WTEMP", "OXY", "OILS")
 STATIONS = {
     "busy": (50.0, 10.0),
     "near": (50.004, 10.004),
@@ -126,7 +127,7 @@ class _Generator(random.Random):
 
     def sample_day(self):
         station, day, origin = self.station(), self.day(), self.choice(ORIGINS)
-        for code in ("pH", "NITRATE", "PTOT", "WTEMP", "OXY", "OILS", self.mostly("pH", None, "", "rare", rate=0.03)):
+        for code in (*COMMON_CODES, self.mostly("pH", None, "", "rare", rate=0.03)):
             value = 0.1 if code == "OILS" else self.value()
             names = [self.mostly(name, None, rate=0.02) for name in (day, station, code, f'{code}; "total"')]
             yield *self.position(station), *names, value, None if code == "pH" else "mg/l", origin

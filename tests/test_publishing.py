@@ -127,6 +127,19 @@ def test_waterbase_from_its_comma_separated_exports(spark, tmp_path):
     }
 
 
+def test_a_station_listed_twice_doubles_its_readings_unless_dimensions_are_made_unique(spark, tmp_path):
+    tables = {
+        "gemstat_stations": [("R1", "River station", 1.0, None), ("R1", "River station", 2.0, 3.0)],
+        "gemstat_observations": [("R1", "2001-02-03", None, None, "NO3", None, 1.5, "mg/l")],
+        "code_lists": [("GEMStat", "NO3", None), ("GEMStat", "NO3", "Nitrate")],
+    }
+    for table, rows in tables.items():
+        save_table(tmp_path, table, LAYOUTS[table], rows)
+    assert preparation.prepare_gemstat(spark, str(tmp_path)).count() == 4
+    unique = preparation.prepare_gemstat(spark, str(tmp_path), unique_dimensions=True)
+    assert rows_of(unique.select("lat", "lon", "param_desc")) == [(2.0, 3.0, "Nitrate")]
+
+
 def test_harmonised_output_is_the_input_of_the_distribution_study(spark, tiny_data, tmp_path):
     climatology.harmonise_observations(spark, tiny_data, str(tmp_path))
     shutil.copyfile(Path(tiny_data) / "trim_limits.parquet", tmp_path / "trim_limits.parquet")

@@ -1,6 +1,7 @@
 """The command line, the shared folder and concurrent actions."""
 
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -9,6 +10,7 @@ from unittest.mock import Mock
 import pytest
 
 from rillgauge import cli
+from rillgauge.catalogue import JOBS
 from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import materialise, shared_folder
 from tests.support import Stop, published_rows, stop
@@ -36,6 +38,11 @@ def test_concurrent_actions_share_the_callers_properties_and_all_end_before_an_e
     assert finished == [5]
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert re.findall("^### (.*)$", guide, re.MULTILINE) == list(JOBS)
+
+
 def test_a_job_that_writes_files_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["monthly_climatology", "--data", "anywhere"])
