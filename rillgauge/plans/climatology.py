@@ -8,6 +8,7 @@ from rillgauge.operators import monthly
 from rillgauge.operators.cleaning import fill_unit, nulls_for_nan
 from rillgauge.operators.counts import stage_counts
 from rillgauge.operators.harmonise import Crosswalk
+from rillgauge.operators.units import to_main_unit
 from rillgauge.plans import inputs
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
@@ -18,6 +19,7 @@ from rillgauge.sources.tables import write_table
 
 __all__ = [
     "harmonise_observations",
+    "harmonise_by_reported_unit",
     "cleaning_rejects",
     "monthly_climatology",
     "export_by_parameter",
@@ -47,6 +49,17 @@ def harmonise_observations(spark: SparkSession, data_dir: str, output_dir: str |
     return harmonised
 
 
+def harmonise_by_reported_unit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Harmonise after rescaling concentrations that came in another prefix, such as µg/l among mg/l.
+
+    Plain harmonising leaves those a thousand times off. This job assumes that a code's conversion factor is meant
+    for its most used unit, and ``unit_factor`` shows what it applied first.
+    """
+    rescaled = to_main_unit(inputs.deliveries(spark, data_dir))
+    harmonised = inputs.crosswalk(spark, data_dir).harmonise(rescaled, keep=["unit_factor"])
+    return write_table(harmonised, folders.join(output_folder(spark, output_dir), "river_observations.parquet"))
+
+
 def cleaning_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every observation that harmonising drops, with the reason, for its provider to correct.
 

@@ -23,6 +23,27 @@ HARMONISED_DELIVERIES = harmonised("FROM source_observations")
 HARMONISED_OBSERVATIONS = f"SELECT * EXCLUDE (delivered_at) FROM ({HARMONISED_DELIVERIES})"
 MONTHLY_CLIMATOLOGY = monthly_statistics(HARMONISED_DELIVERIES)
 
+_IN_MAIN_UNITS = """
+WITH sizes AS (
+    SELECT prefix || kind || per_litre AS unit, kind, size
+    FROM (VALUES ('n', 1e-9), ('µ', 1e-6), ('μ', 1e-6), ('u', 1e-6), ('m', 1e-3), ('', 1e0)) prefixes(prefix, size),
+         unnest(['g', 'mol']) kinds(kind), unnest(['/l', '/L']) spellings(per_litre)
+),
+main AS (
+    SELECT origin, param_code, unit FROM source_observations WHERE unit IS NOT NULL GROUP BY origin, param_code, unit
+    QUALIFY row_number() OVER (PARTITION BY origin, param_code ORDER BY count(*) DESC, unit) = 1
+)
+SELECT * REPLACE (value * unit_factor AS value) FROM (
+    SELECT o.* EXCLUDE (delivered_at), coalesce(reported.size / usual.size, 1) AS unit_factor
+    FROM source_observations o
+    LEFT JOIN main USING (origin, param_code)
+    LEFT JOIN sizes reported ON reported.unit = o.unit
+    LEFT JOIN sizes usual ON usual.unit = main.unit AND usual.kind = reported.kind
+)
+"""
+
+HARMONISED_FROM_MAIN_UNITS = harmonised(_IN_MAIN_UNITS)
+
 REJECTED_OBSERVATIONS = f"""
 SELECT * FROM (
     SELECT origin, station_id, param_code, date, {no_nan("value")} AS value,

@@ -25,6 +25,7 @@ EXPECTED_SQL = {
     "melt_glorich_samples": preparation_sql.MELTED_SAMPLES,
     "union_station_lists": preparation_sql.ALL_STATIONS,
     "harmonise_observations": climatology_sql.HARMONISED_OBSERVATIONS,
+    "harmonise_by_reported_unit": climatology_sql.HARMONISED_FROM_MAIN_UNITS,
     "cleaning_rejects": climatology_sql.REJECTED_OBSERVATIONS,
     "monthly_climatology": climatology_sql.MONTHLY_CLIMATOLOGY,
     "export_by_parameter": climatology_sql.NUMBERED_MONTHLY_LINES,
