@@ -148,6 +148,13 @@ def test_clustering_uses_as_many_clusters_as_there_are_different_points(spark, p
     assert set(labels.values()) <= {1, 2, 3, 4}
 
 
+@pytest.mark.parametrize("job", [overview.approx_box_summary, overview.plot_sample, chemistry.station_typology])
+def test_large_scale_plans_give_the_same_answer(spark, awkward_data, request, job):
+    simple = rows_of(job(spark, awkward_data))
+    request.getfixturevalue("large_scale_plans")
+    assert_same_rows(job(spark, awkward_data), simple)
+
+
 def test_guessed_dates_agree_with_the_known_formats_of_the_sample_tables(spark, sample_data):
     known = "try_strptime(result_datetime, ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d', '%m/%d/%Y %H:%M'])::DATE"
     assert_same_rows(
