@@ -1,44 +1,37 @@
 """Join a smaller table onto a huge one whose keys are badly skewed."""
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
-from rillgauge.runtime.scratch import materialise
+from rillgauge.runtime.scratch import materialise, materialise_counted
 from rillgauge.runtime.settings import max_broadcast_rows, max_group_rows, shuffle_partitions
 
 _MAX_BROADCAST_BYTES = 64 << 20
 
-# Up to this size a table is held in the plan itself. A larger one is stored in the shared folder.
-_MAX_INLINE_ROWS = 32_000
-
 # Only the busiest keys are salted. Any other key holds under 1/10,000 of the rows and joins as it is.
 _MAX_SALTED_KEYS = 10_000
 
 
 class Lookup:
-    """A table that is pinned and measured up front, and then joined onto facts by ``keys``.
+    """A table that is computed once, stored and measured up front, and then joined onto facts by ``keys``.
 
     If it proves small in rows and bytes, it is broadcast and the facts stay where they are. Otherwise it is
     joined by shuffle, with the rows of every busy key spread over many tasks.
     As in SQL, a null key matches nothing and a key listed twice doubles its facts.
+
+    Where the table was aggregated from the facts, ``tally`` names its count of them, which saves counting again.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        spark = table.sparkSession
-        row_limit = max_broadcast_rows(spark)
-        inline_limit = min(row_limit, _MAX_INLINE_ROWS)
-        head = table.limit(inline_limit + 1).toArrow()
-        self.keys = list(keys)
-        self.is_empty = head.num_rows == 0
-        if head.num_rows <= inline_limit and head.nbytes <= _MAX_BROADCAST_BYTES:
-            self.table, self.is_broadcast = spark.createDataFrame(head, table.schema), True
-        else:
-            self.table = materialise(table)
-            rows, size = self.table.agg(F.count("*"), F.sum(_row_bytes(self.table))).first()
-            self.is_broadcast = rows <= row_limit and size <= _MAX_BROADCAST_BYTES
+    def __init__(self, table: DataFrame, keys: Sequence[str], tally: str | None = None):
+        self.keys, self._tally = list(keys), tally
+        self.table, self.rows, size = materialise_counted(table, _row_bytes(table))
+        self.is_empty = self.rows == 0
+        self.is_broadcast = self.rows <= max_broadcast_rows(table.sparkSession) and size <= _MAX_BROADCAST_BYTES
+        self._busy_keys: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
 
     def attach(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
         """Join onto ``facts``. ``how`` is inner, left, left_semi or left_anti; ``where`` narrows what matches."""
@@ -46,14 +39,24 @@ class Lookup:
             return _join(facts, F.broadcast(self.table), self.keys, how, where)
         if facts.isStreaming:
             return _join(facts, self.table, self.keys, how, where)
-        facts, table = _salt_busy_keys(facts, self.table, self.keys)
+        if facts not in self._busy_keys:
+            if self._tally:
+                counts = self.table.select(*self.keys, F.col(self._tally).alias("count"))
+            else:
+                counts = facts.groupBy(*self.keys).count()
+            self._busy_keys[facts] = _find_busy_keys(counts, self.keys)
+        facts, table = _salt(facts, self.table, self.keys, self._busy_keys[facts])
         return _join(facts, table, [*self.keys, "_salt"], how, where).drop("_salt")
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    variable = [field.name for field in table.schema if not isinstance(field.dataType, NumericType)]
-    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in variable)
-    return sum(lengths, start=F.lit(8 * len(table.columns)))
+    size = F.lit(8 * len(table.columns)).cast("bigint")
+    for field in table.schema:
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            size += 8 * F.zeroifnull(F.array_size(field.name))
+        elif not isinstance(field.dataType, NumericType):
+            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return size
 
 
 def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
@@ -64,27 +67,28 @@ def _join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str, whe
     return facts.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def _salt_busy_keys(facts: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Give each fact of a busy key one of several salts, and repeat that key's lookup rows for all of them.
-
-    The salt is a hash of the row plus the number of its partition. That deals out even identical facts evenly,
-    and unlike a random number it lets a retried task send each row where it went before.
-    """
-    spark = facts.sparkSession
+def _find_busy_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys with more facts than one task should take, and the number of salts that each of them needs."""
+    spark = counts.sparkSession
     share = max_group_rows(spark)
     salts = F.least(F.ceil(F.col("count") / share), F.lit(4 * shuffle_partitions(spark)))
-    busy = (
-        facts.groupBy(*keys)
-        .count()
-        .where(F.col("count") > share)
+    return materialise(
+        counts.where(F.col("count") > share)
         .orderBy(F.desc("count"))
         .limit(_MAX_SALTED_KEYS)
         .select(F.struct(*keys).alias("_busy_key"), salts.alias("_salts"))
     )
-    pinned = F.broadcast(spark.createDataFrame(busy.toArrow(), busy.schema))
+
+
+def _salt(facts: DataFrame, table: DataFrame, keys: list[str], busy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each fact of a busy key one of several salts, and repeat that key's lookup rows for all of them.
+
+    The salt is a hash of the row plus the number of its partition. That deals out even identical facts evenly,
+    and unlike a random number it lets a retried task send each row where it went before.
+    """
 
     def with_salts(df: DataFrame) -> DataFrame:
-        return df.join(pinned, F.struct(*keys) == F.col("_busy_key"), "left").fillna({"_salts": 1})
+        return df.join(F.broadcast(busy), F.struct(*keys) == F.col("_busy_key"), "left").fillna({"_salts": 1})
 
     one_salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), "_salts").alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")

@@ -3,13 +3,20 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rillgauge.runtime import folders
 
 _RUN_FOLDER = f"rillgauge-{uuid.uuid4().hex}"
 _CHOOSING_FOLDER = threading.Lock()
+_TABLE_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame] | None] = ContextVar("temporary tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,7 +51,44 @@ def materialise(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(folders.literal(path))
+    table = spark.read.schema(df.schema).parquet(folders.literal(path))
+    _TABLE_FOLDERS[table] = path
+    if (temporary := _TEMPORARY.get()) is not None:
+        temporary.append(table)
+    return table
+
+
+def materialise_counted(df: DataFrame, *amounts: Column) -> tuple:
+    """:func:`materialise`, followed by the number of rows and the total of each amount, taken in the same pass."""
+    totals = [F.sum(amount).alias(f"total_{n}") for n, amount in enumerate([F.lit(1), *amounts])]
+    observation = Observation()
+    table = materialise(df.observe(observation, *totals))
+    return table, *(observation.get.get(f"total_{n}") or 0 for n in range(len(totals)))
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialise` returned. Any other frame is left alone."""
+    for table in tables:
+        if path := _TABLE_FOLDERS.pop(table, None):
+            file_system, location = folders.resolve(table.sparkSession, path)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables that are materialised inside the block when it ends, but for those passed to ``keep``."""
+    made: list[DataFrame] = []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        return table
+
+    token = _TEMPORARY.set(made)
+    try:
+        yield keep
+    finally:
+        _TEMPORARY.reset(token)
+        release(*made)
 
 
 def discard_scratch(spark: SparkSession) -> None:
