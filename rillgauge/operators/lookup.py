@@ -26,11 +26,13 @@ class Lookup:
     Where the table was aggregated from the facts, ``tally`` names its count of them, which saves counting again.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], tally: str | None = None):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], tally: str | None = None, max_bytes: int = _MAX_BROADCAST_BYTES
+    ):
         self.keys, self._tally = list(keys), tally
         self.table, self.rows, size = materialise_counted(table, _row_bytes(table))
         self.is_empty = self.rows == 0
-        self.is_broadcast = self.rows <= max_broadcast_rows(table.sparkSession) and size <= _MAX_BROADCAST_BYTES
+        self.is_broadcast = self.rows <= max_broadcast_rows(table.sparkSession) and size <= max_bytes
         self._busy_keys: WeakKeyDictionary[DataFrame, DataFrame] = WeakKeyDictionary()
 
     def attach(self, facts: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
