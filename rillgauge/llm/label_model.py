@@ -49,7 +49,7 @@ class LabelModel:
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, polarities: np.ndarray, steps: int = 30
+    votes: np.ndarray, counts: np.ndarray, known: np.ndarray, polarities: np.ndarray, steps: int = 300
 ) -> LabelModel:
     """Fit to patterns of ``votes`` seen ``counts`` times, by ``steps`` rounds of expectation maximisation.
 
@@ -58,16 +58,17 @@ def fit_label_model(
     """
     states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * len(polarities)).astype(float)
     belief = np.where(votes @ polarities > 0, 0.99, 0.01)
-    for _ in range(steps):
+    for step in range(steps):
         belief = np.where(np.isnan(known), belief, known)
         tables = np.stack([(states.T * counts * share) @ states for share in (1 - belief, belief)])
         tables = tables.reshape(2, len(polarities), 2, len(polarities), 2).transpose(0, 1, 3, 2, 4) + _PSEUDO_COUNT
-        model = LabelModel(tables, _dependency_forest(tables))
+        # Voters start out independent, or their links would explain away the agreement that reveals the label.
+        model = LabelModel(tables, _dependency_forest(tables, max_links=2 * len(polarities) * step // steps))
         belief = model.posterior(votes)
     return model
 
 
-def _dependency_forest(tables: np.ndarray) -> np.ndarray:
+def _dependency_forest(tables: np.ndarray, max_links: int) -> np.ndarray:
     """Each voter's parent, or -1. A link must gain more log-likelihood than the Bayesian criterion charges for it."""
     totals = tables.sum(axis=(3, 4), keepdims=True)
     independent = tables.sum(axis=4, keepdims=True) * tables.sum(axis=3, keepdims=True) / totals
@@ -78,4 +79,5 @@ def _dependency_forest(tables: np.ndarray) -> np.ndarray:
         waiting[voter] = False
         better = waiting & (gains[voter] > offers)
         parents[better], offers[better] = voter, gains[voter, better]
+    parents[np.argsort(-offers, kind="stable")[max_links:]] = -1
     return parents

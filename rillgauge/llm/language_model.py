@@ -29,6 +29,7 @@ END = ""
 
 _SMOOTHING = 0.5
 _MAX_TOKEN_BYTES = 64
+_COUNTING_SLICE_BYTES = 8 << 20
 # The network runs on this much text at once, which fills its lanes even beside a very long text.
 _NETWORK_SLICE_BYTES = 32 << 20
 
@@ -152,7 +153,7 @@ def _count_tokens(texts: DataFrame, endings: int) -> DataFrame:
         names = ["token", "ending", "count"]
         for batch in batches:
             yield pa.record_batch([[END], np.zeros(1, np.int32), [len(batch)]], names)
-            for part in text_slices(batch["text"], 16 << 20):
+            for part in text_slices(batch["text"], _COUNTING_SLICE_BYTES):
                 tokens, counts = tokenise(part).values.value_counts().flatten()
                 yield pa.record_batch([tokens, _endings(tokens, endings), counts], names)
 
@@ -212,7 +213,7 @@ def _read(
     """What a task can tell about texts by itself. Its ``rare`` tokens are scored as unknown for now."""
     log_counts, log_masses = np.log10(np.append(counts, 0) + _SMOOTHING), np.log10(masses)
     streams, parts = [], []
-    for part in text_slices(texts, 8 << 20):
+    for part in text_slices(texts, _COUNTING_SLICE_BYTES):
         words = tokenise(part)
         found = pc.index_in(words.values, frequent).fill_null(-1).to_numpy()
         rare = run_totals(found < 0, words.offsets)

@@ -90,7 +90,7 @@ def fit_rule_ensemble(
     max_rows: int = 20_000,
     trees: int = 30,
     depth: int = 3,
-    penalty: float = 0.5,
+    penalty: float = 1.0,
     seed: int = 0,
 ) -> RuleEnsemble:
     """Learn ``labels.quality`` from the texts of at most ``max_rows`` labelled documents.

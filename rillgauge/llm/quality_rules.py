@@ -121,19 +121,24 @@ def order_rules(rules: Sequence[Rule], profile: RuleProfile, known: Sequence[str
     return ordered
 
 
+def first_broken_rules(batch: TextBatch, rules: Sequence[Rule]) -> pa.Array:
+    """For each text the name of the first rule that it breaks, or null. Later rules never see a rejected text."""
+    names, remaining = np.full(len(batch.texts), None), np.arange(len(batch.texts))
+    for rule in rules:
+        broken = rule.rejects(batch)
+        if broken.any():
+            names[remaining[broken]] = rule.name
+            remaining, batch = remaining[~broken], batch.narrowed(~broken)
+    return pa.array(names, pa.string())
+
+
 def run_cascade(docs: DataFrame, rules: Sequence[Rule], report: Sequence[str] = ()) -> DataFrame:
     """Apply ``rules`` in the given order, adding the ``report`` statistics, ``rejected_by`` and ``kept``."""
 
     def judge(texts: pa.Array) -> pa.Array:
         batch = TextBatch(texts)
         reported = [batch[name] for name in report]
-        rejected_by, remaining = np.full(len(texts), None), np.arange(len(texts))
-        for rule in rules:
-            broken = rule.rejects(batch)
-            if broken.any():
-                rejected_by[remaining[broken]] = rule.name
-                remaining, batch = remaining[~broken], batch.narrowed(~broken)
-        verdicts = pa.array(rejected_by, pa.string())
+        verdicts = first_broken_rules(batch, rules)
         return pa.StructArray.from_arrays([*reported, verdicts, verdicts.is_null()], [*report, "rejected_by", "kept"])
 
     @F.arrow_udf(", ".join([*(f"{name} bigint" for name in report), "rejected_by string", "kept boolean"]))

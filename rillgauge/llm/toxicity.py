@@ -29,6 +29,7 @@ MAX_VOTERS = 20
 
 _LEARNT_LEXICONS = 4
 _MAX_TERM_COUNT = 3
+_PENALTY = 0.5
 # Chance meetings with a term grow with a text's length, so being below each of these word counts is a feature too.
 _LENGTH_STEPS = (250, 1000, 4000)
 
@@ -178,13 +179,19 @@ def _fit_classifier(sample: DataFrame, max_terms: int) -> TermClassifier:
     rows, ids, values = ids.value_parent_indices().to_numpy(), ids.flatten().to_numpy(), values.flatten().to_numpy()
     ends = np.cumsum(np.bincount(ids, minlength=len(terms) + len(_LENGTH_STEPS)))
     features = [(rows[cells], values[cells]) for cells in np.split(np.argsort(ids, kind="stable"), ends[:-1])]
-    penalties = np.full(len(features), 0.3)
-    fit = fit_lasso_logistic(features, targets.to_numpy(), counts.to_numpy(), penalties, non_negative=True)
-    return TermClassifier(terms, *fit)
+    # A stem that the sample cannot tell from a more specific term would only add false alarms elsewhere.
+    firsts = {}
+    for n, (cells, amounts) in enumerate(features):
+        firsts.setdefault((cells.tobytes(), amounts.tobytes()), n)
+    used, weights = list(firsts.values()), np.zeros(len(features))
+    intercept, weights[used] = fit_lasso_logistic(
+        [features[n] for n in used], targets.to_numpy(), counts.to_numpy(), np.full(len(used), _PENALTY), True
+    )
+    return TermClassifier(terms, intercept, weights)
 
 
 def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
-    """The terms whose texts are far more often toxic than others, most significant first."""
+    """The terms whose texts are far more often toxic than others, most significant and then most specific first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,14 +206,14 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> lis
                     yield pa.record_batch([coded.dictionary, np.bincount(pairs % width), toxic], ["term", "n", "toxic"])
                 targets = targets[len(texts) :]
 
-    n, toxic = F.sum("n"), F.sum("toxic")
+    n, toxic, letters = F.sum("n"), F.sum("toxic"), F.length(F.rtrim("term", F.lit("*")))
     ranked = (
         examples.mapInArrow(tally, "term string, n bigint, toxic double")
         .where(F.isnotnull("term"))
         .groupBy("term")
         .agg(((toxic - base_rate * n) / (1 - base_rate)).alias("excess"), n.alias("n"))
-        .where("excess > 1.2 AND excess > 0.4 * n")
-        .orderBy(F.round(F.col("excess") / F.sqrt("n"), 6).desc(), "term")
+        .where("excess > 2 AND excess > 0.4 * n")
+        .orderBy(F.round(F.col("excess") / F.sqrt("n"), 6).desc(), letters.desc(), "term")
     )
     return [row.term for row in ranked.limit(max_terms).collect()]
 

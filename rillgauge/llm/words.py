@@ -20,6 +20,8 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         stop = min(len(ends), int(np.searchsorted(ends, ends[start] - sizes[start] + limit)) + 1)
         yield start, stop - start
         start = stop
+    # Python workers are reused, and Arrow would otherwise hold on to the most that any batch has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
