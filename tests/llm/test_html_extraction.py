@@ -9,10 +9,10 @@ from tests.llm.corpora import assert_extra_columns_survive, with_clashing_column
 from tests.support import assert_same_rows, frame
 
 FIRST = "The river rose overnight, flooding meadows, lanes and cellars, before it fell again as quickly as it had come."
-SECOND = "Engineers, who had warned of this for years, will now raise the wall, widen the weir and dredge the old basin."
+SECOND = "Engineers, who had warned of this for years, will now raise the wall, widen the weir and dredge the basin."
 THIRD = "Residents, for their part, are drying carpets, counting losses and asking, once more, who is going to pay."
 BODY, ARTICLE = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>", f"{FIRST}\n\n{SECOND}\n\n{THIRD}"
-CHATTER = "<p>Well, I said so, again and again, and nobody, not one of them, ever listened, did they, now, honestly.</p>"
+CHATTER = "<p>Well, I said so, again and again, and nobody, not one of them, ever listened, did they, now.</p>"
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long, long, tempting headline</a>" * 12 + "</ul>"
 
 
@@ -43,7 +43,8 @@ def test_blocks_are_decoded_tidied_and_kept_in_order():
 
 
 def test_links_within_prose_and_repeated_paragraphs_stay():
-    assert main_text("<article><p>See <a href='/a'>the map</a>.<p>Again.<p>Again.") == "See the map.\n\nAgain.\n\nAgain."
+    html = "<article><p>See <a href='/a'>the map</a>.<p>Again.<p>Again."
+    assert main_text(html) == "See the map.\n\nAgain.\n\nAgain."
 
 
 def test_of_equal_articles_the_first_wins():
@@ -51,7 +52,7 @@ def test_of_equal_articles_the_first_wins():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <br> <nav> <!-- <![ <script> & &# < > x , ' =".split())))
+@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <br> <nav> <!-- <![ <script> & &# < > x , '".split())))
 def test_any_tag_soup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == text.strip()

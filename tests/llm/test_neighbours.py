@@ -12,7 +12,8 @@ VECTORS = "vec_id bigint, embedding array<double>"
 
 def test_estimates_are_unbiased_and_keep_their_error_bound():
     source = np.random.default_rng(18)
-    vectors, queries = source.normal(size=(3000, 128)) * source.uniform(0.1, 9, (3000, 1)), source.normal(size=(20, 128))
+    vectors = source.normal(size=(3000, 128)) * source.uniform(0.1, 9, (3000, 1))
+    queries = source.normal(size=(20, 128))
     codes, scale, error = one_bit_codes(vectors)
     products, rounding = sign_products(codes, queries)
     exact = queries @ vectors.T

@@ -11,7 +11,14 @@ from tokenizers import Tokenizer
 
 from rillgauge.llm import packing
 from rillgauge.llm.packing import OpenBins, assemble_sequences, cut_pieces, pack_pieces
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, assert_extra_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_extra_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, frame
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from rillgauge.llm.piece_encoding import PieceVocabulary, decode_pieces, encode_pieces
 from rillgauge.llm.words import scramble
-from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, assert_extra_columns_survive, documents, prose, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    assert_extra_columns_survive,
+    documents,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import frame
 
 SOURCE = random.Random(3)

@@ -34,8 +34,8 @@ def scores(spark, model, texts):
 def model(spark):
     rows = corpus(7, [LISTED, UNLISTED])
     labels = [(n, toxic) for n, (_, toxic) in enumerate(rows[:300])] + [(None, 1), (400, None), (401, 0), (401, 1)]
-    docs = documents(spark, [*(text for text, _ in rows), *ODD_TEXTS])
-    return fit_toxicity(with_clashing_columns(docs, "votes", "target"), frame(spark, "doc_id bigint, toxic int", labels))
+    docs = with_clashing_columns(documents(spark, [*(text for text, _ in rows), *ODD_TEXTS]), "votes", "target")
+    return fit_toxicity(docs, frame(spark, "doc_id bigint, toxic int", labels))
 
 
 def test_the_label_model_recovers_accuracies_and_an_echo_without_any_label():
