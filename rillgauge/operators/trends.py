@@ -26,30 +26,48 @@ def linear_trends(readings: DataFrame, min_years: int = 5) -> DataFrame:
 
 
 def change_points(readings: DataFrame, min_years: int = 10) -> DataFrame:
-    """Per series: the likeliest year for a step in its yearly mean logarithm, by the rank test of Pettitt (1979).
+    """Per series: the ``verdict`` whether its yearly mean logarithm is ``stable``, has a ``trend`` or takes a ``step``.
 
-    ``shift_year`` is the first year of the new level, ``ratio`` the new level over the old one, and ``p_value``
-    the approximate chance of so clear a step in a series that has none.
+    A constant, a line, and two levels of at least two years each are fitted by least squares. The Bayesian
+    information criterion picks one, charging the step double for the year that had to be searched. Only a step has a
+    ``shift_year``, the first of the new level, and a ``ratio`` of the new level to the old one. ``trend_rmse`` and
+    ``step_rmse`` show how close the two explanations come.
     """
     series = Window.partitionBy(*SERIES_KEY)
     before = series.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    level, years = denoise(F.col("level")), F.col("years")
-    # The number of years with a lower level minus the number with a higher one.
-    lead = F.rank().over(series.orderBy(level)) - F.rank().over(series.orderBy(level.desc()))
-    later_mean = (F.sum("level").over(series) - F.sum("level").over(before)) / (years - F.count("*").over(before))
-    splits = (
-        _yearly_levels(readings)
-        .withColumns({"years": F.count("*").over(series), "lead": lead})
-        .where(years >= min_years)
-        .withColumns({"statistic": F.abs(F.sum("lead").over(before)), "step": later_mean - F.avg("level").over(before)})
-        .withColumn("place", F.row_number().over(series.orderBy(F.desc("statistic"), "year")))
+    years, earlier, spread = F.col("years"), F.col("earlier"), F.col("spread")
+    step = F.try_divide((F.col("mean") - F.col("earlier_mean")) * years, years - earlier)
+    splits = _yearly_levels(readings).withColumns(
+        {
+            "years": F.count("*").over(series),
+            "mean": F.avg("level").over(series),
+            "spread": F.var_pop("level").over(series),
+            "by_line": F.try_divide(F.covar_pop("year", "level").over(series) ** 2, F.var_pop("year").over(series)),
+            "earlier": F.count("*").over(before),
+            "earlier_mean": F.avg("level").over(before),
+        }
     )
-    return splits.where(F.col("place") == 1).select(
+    best = (
+        splits.where((years >= min_years) & earlier.between(2, years - 2))
+        .withColumn("by_step", step**2 * earlier * (years - earlier) / years**2)
+        .withColumn("place", F.row_number().over(series.orderBy(denoise(F.col("by_step")).desc(), "year")))
+        .where(F.col("place") == 1)
+    )
+    errors = {"stable": spread, "trend": spread - F.col("by_line"), "step": spread - F.col("by_step")}
+    errors = {name: F.greatest(denoise(error), F.lit(0.0)) for name, error in errors.items()}
+    criteria = (
+        F.struct(years * F.ln(errors[name] + ABSOLUTE_NOISE) + cost * F.ln(years), F.lit(name).alias("model"))
+        for name, cost in {"stable": 1, "trend": 2, "step": 4}.items()
+    )
+    is_step = F.col("verdict") == "step"
+    return best.withColumn("verdict", F.least(*criteria).model).select(
         *SERIES_KEY,
         years.cast("int"),
-        F.col("year").alias("shift_year"),
-        F.exp("step").alias("ratio"),
-        F.least(2 * F.exp(-6 * F.col("statistic") ** 2 / (years**3 + years**2)), F.lit(1.0)).alias("p_value"),
+        "verdict",
+        F.when(is_step, F.col("year")).alias("shift_year"),
+        F.when(is_step, F.exp(step)).alias("ratio"),
+        F.sqrt(errors["trend"]).alias("trend_rmse"),
+        F.sqrt(errors["step"]).alias("step_rmse"),
     )
 
 

@@ -15,8 +15,6 @@ from rillgauge.schemas import SERIES_KEY, SITE_KEY
 
 Centres = list[list[float]]
 
-_MAX_PASSES = 100
-
 
 def standardised_levels(readings: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """One row per station that has all the parameters, with the standard score of each one's log median.
@@ -37,18 +35,24 @@ def standardised_levels(readings: DataFrame, features: Mapping[str, str]) -> Dat
 
 
 def k_means(
-    points: DataFrame, features: Sequence[str], k: int, start_order: Sequence[str], tolerance: float = 0.01
+    points: DataFrame,
+    features: Sequence[str],
+    k: int,
+    start_order: Sequence[str],
+    tolerance: float = 0.01,
+    max_passes: int = 1000,
 ) -> DataFrame:
     """Add ``cluster``, from 1 to ``k``, by Lloyd's algorithm. ``points`` is read once per pass.
 
     The start is ``k`` near-equal groups cut along ``start_order``, so the result is repeatable and never worse
     than that split. Passes end when at most a share ``tolerance`` of the points is nearer to another cluster's
-    mean than to its own. All ``k`` clusters are used unless there are fewer different points.
+    mean than to its own. All ``k`` clusters are used unless there are fewer different points. Should that
+    take over ``max_passes``, an error is raised instead of returning unfinished clusters.
     """
     means = F.array(*map(F.avg, features)).alias("mean")
     split = _equal_groups(points, k, start_order).groupBy("cluster").agg(means)
     centres, earlier = [row.mean for row in sorted(split.collect())], None
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         moved = F.lit(True) if earlier is None else F.col("cluster") != _nearest(features, earlier)
         assigned = points.withColumn("cluster", _nearest(features, centres))
         summary = assigned.groupBy("cluster").agg(means, F.count("*").alias("n"), F.count_if(moved).alias("moved"))
@@ -60,9 +64,9 @@ def k_means(
         if len(centres) < k:
             spare = _point_of_mixed_cluster(assigned, features)
             if spare is None:
-                break
+                return assigned
             earlier, centres = None, [*centres, spare]
-    return assigned
+    raise RuntimeError(f"k-means has not converged after {max_passes} passes.")
 
 
 def _equal_groups(points: DataFrame, k: int, order: Sequence[str]) -> DataFrame:

@@ -64,7 +64,7 @@ def station_trends(spark: SparkSession, data_dir: str, *, min_years: int = 5) ->
 
 
 def level_shifts(spark: SparkSession, data_dir: str, *, min_years: int = 10) -> DataFrame:
-    """Date the likeliest step in each series, as a change of method or unit would pass for a trend otherwise."""
+    """Tell for each series whether it is stable, has a trend, or takes a step as a new method or unit would cause."""
     return trends.change_points(series_readings(inputs.trimmed(spark, data_dir)), min_years)
 
 

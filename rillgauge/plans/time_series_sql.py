@@ -86,17 +86,29 @@ HAVING count(*) >= 5
 """
 
 CHANGE_POINTS = f"""
-WITH levels AS (SELECT *, count(*) OVER (PARTITION BY {SERIES_KEY})::INTEGER AS years FROM ({_YEARLY_LEVELS})),
-splits AS (
-    SELECT {SERIES_KEY}, split.years, split.year AS shift_year, exp(avg(later.level - earlier.level)) AS ratio,
-           abs(sum(sign(round(later.level, 9) - round(earlier.level, 9)))) AS statistic
-    FROM levels split JOIN levels earlier USING ({SERIES_KEY}) JOIN levels later USING ({SERIES_KEY})
-    WHERE split.years >= 10 AND earlier.year < split.year AND later.year >= split.year
-    GROUP BY ALL
+WITH levels AS ({_YEARLY_LEVELS}),
+sides AS (
+    SELECT {SERIES_KEY}, split.year AS split_year, l.year, l.level, l.year >= split.year AS is_later,
+           l.level - avg(l.level) OVER (PARTITION BY {SERIES_KEY}, split.year, l.year >= split.year) AS residual
+    FROM levels split JOIN levels l USING ({SERIES_KEY})
+),
+fits AS (
+    SELECT {SERIES_KEY}, split_year, count(*)::INTEGER AS years, round(var_pop(level), 9) AS flat,
+           round(var_pop(level) - regr_slope(level, year) ** 2 * var_pop(year), 9) AS line,
+           round(avg(residual ** 2), 9) AS stairs, round(var_pop(level - residual), 9) AS explained,
+           avg(level) FILTER (is_later) - avg(level) FILTER (NOT is_later) AS step
+    FROM sides GROUP BY ALL
+    HAVING count(*) >= 10 AND count(*) FILTER (is_later) BETWEEN 2 AND count(*) - 2
+),
+judged AS (
+    SELECT *, [years * ln(flat + 1e-9) + ln(years), years * ln(line + 1e-9) + 2 * ln(years),
+               years * ln(stairs + 1e-9) + 4 * ln(years)] AS criteria
+    FROM fits QUALIFY row_number() OVER (PARTITION BY {SERIES_KEY} ORDER BY explained DESC, split_year) = 1
 )
-SELECT * EXCLUDE (statistic), least(2 * exp(-6 * statistic ** 2 / (years ** 3 + years ** 2)), 1) AS p_value
-FROM splits
-QUALIFY row_number() OVER (PARTITION BY {SERIES_KEY} ORDER BY statistic DESC, shift_year) = 1
+SELECT {SERIES_KEY}, years, ['stable', 'trend', 'step'][list_position(criteria, list_min(criteria))] AS verdict,
+       if(verdict = 'step', split_year, NULL) AS shift_year, if(verdict = 'step', exp(step), NULL) AS ratio,
+       sqrt(abs(line)) AS trend_rmse, sqrt(stairs) AS step_rmse
+FROM judged
 """
 
 SEASONAL_KENDALL_TRENDS = f"""

@@ -161,3 +161,9 @@ def test_guessed_dates_agree_with_the_known_formats_of_the_sample_tables(spark,
         preparation.guess_sample_dates(spark, sample_data).select("stat_id", "result_datetime", "date"),
         run_sql(sample_data, f"SELECT stat_id, result_datetime, {known} FROM glorich_samples"),
     )
+
+
+def test_k_means_raises_instead_of_returning_unfinished_clusters(spark):
+    points = spark.range(200).selectExpr("id", "exp(id / 20) AS x")
+    with pytest.raises(RuntimeError, match="not converged"):
+        k_means(points, ["x"], 4, ["id"], max_passes=2)

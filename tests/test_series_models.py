@@ -3,6 +3,8 @@
 import math
 from datetime import date
 
+import pytest
+
 from rillgauge.functions.dates import before_year
 from rillgauge.operators import relations, series, trends
 from rillgauge.plans.chemistry import NUTRIENT_FORMS
@@ -39,9 +41,19 @@ def test_the_seasonal_slope_ignores_a_wild_year(spark):
     assert_same_rows(result.select("pairs", "s", "tau", "sen_slope"), [(20, 12, 0.6, 0.5)])
 
 
-def test_a_step_is_dated_and_measured(spark):
-    result = trends.change_points(yearly(spark, [2.0] * 8 + [6.0] * 12))
-    assert_same_rows(result.select("shift_year", "ratio", "p_value"), [(2008, 3.0, 2 * math.exp(-6 * 96**2 / 8400))])
+@pytest.mark.parametrize("wobble", [1.0, 1.02])
+@pytest.mark.parametrize(
+    ("levels", "expected"),
+    [
+        ([2.0] * 8 + [6.0] * 12, ("step", 2008, 3.0)),
+        ([1.0] * 10 + [1.35] * 10, ("step", 2010, 1.35)),
+        ([1.03**year for year in range(20)], ("trend", None, None)),
+        ([0.1] * 20, ("stable", None, None)),
+    ],
+)
+def test_a_step_is_dated_and_measured_and_told_from_a_trend(spark, levels, expected, wobble):
+    result = trends.change_points(yearly(spark, [level * wobble ** (year % 2) for year, level in enumerate(levels)]))
+    assert_same_rows(result.select("verdict", "shift_year", "ratio"), [expected])
 
 
 def test_only_values_a_power_of_ten_away_count_as_slips(spark):
