@@ -1,10 +1,12 @@
 """Where stations are, which of them share a place, and what that means for their measurements."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillgauge.functions.geo import great_circle_km, is_on_earth
-from rillgauge.functions.numbers import denoise
+from rillgauge.functions.numbers import denoise, is_positive
 from rillgauge.operators.cleaning import keep_present
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.proximity import Neighbours, with_chain_id
@@ -53,12 +55,24 @@ def shared_measurements(
     daily = materialise(relevant.groupBy(*SERIES_KEY, "date").agg(F.avg("value").alias("value")))
     a, b = F.col("a.value"), F.col("b.value")
     return (
-        neighbours.matching_rows(daily, same=["param_code", "date"])
+        neighbours.matching_rows(daily, ["param_code", "date"], F.ln("value"), within=-math.log1p(-tolerance - 1e-8))
         .where(denoise(F.abs(a - b) / F.greatest(a, b)) <= tolerance)
         .select(*_pair_names(), "param_code", "date", a.alias("value_a"), b.alias("value_b"))
     )
 
 
+def with_repeated_site(observations: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add ``repeats_origin`` and ``repeats_station`` to the positive readings on the second side of a shared day.
+
+    ``shared`` is the result of :func:`shared_measurements`. A day that repeats several sites names the lowest.
+    """
+    second = F.col("origin_b").alias("origin"), F.col("station_b").alias("station_id"), "param_code", "date"
+    marks = shared.groupBy(*second).agg(F.min(F.struct("origin_a", "station_a")).alias("first"))
+    marked = Lookup(marks, [*SERIES_KEY, "date"]).attach(observations, "left", where=is_positive(F.col("value")))
+    names = {"repeats_origin": F.col("first.origin_a"), "repeats_station": F.col("first.station_a")}
+    return marked.withColumns(names).drop("first")
+
+
 def site_clusters(sites: DataFrame, radius_km: float = SAME_PLACE_KM) -> DataFrame:
     """Each site with the lowest site and the size of the chain of neighbours that it belongs to."""
     chained = with_chain_id(sites, radius_km)

@@ -13,7 +13,7 @@ from rillgauge.functions.geo import cartesian_km, chord_km, great_circle_km
 from rillgauge.operators.components import connected_components
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.reshape import union_sources
-from rillgauge.runtime.scratch import materialise
+from rillgauge.runtime.scratch import materialise, release
 from rillgauge.runtime.settings import shuffle_partitions
 from rillgauge.schemas import SITE_KEY
 
@@ -59,26 +59,37 @@ class Neighbours:
 
     def site_pairs(self) -> DataFrame:
         """The pairs of neighbouring sites. A crowded box is cut into shards that different tasks work on."""
-        shards, key = F.ceil(F.col("residents") / _SITES_PER_SHARD), [*_BOX, "shard"]
-        searchers = self._searchers.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        residents = self._residents.withColumn("shard", F.pmod(F.xxhash64(*SITE_KEY), shards))
-        # The output can dwarf the input, so the join keeps its full width however few bytes go in.
-        width = shuffle_partitions(searchers.sparkSession)
-        return self._within_radius(searchers.repartition(width, *key), residents.repartition(width, *key), key)
+        return self._sharded_pairs(self._searchers, self._residents, _BOX)
 
-    def matching_rows(self, rows: DataFrame, same: Sequence[str]) -> DataFrame:
-        """The pairs of ``rows`` that belong to neighbouring sites and agree in the columns ``same``.
+    def matching_rows(self, rows: DataFrame, same: Sequence[str], near: Column, within: float) -> DataFrame:
+        """Pairs of ``rows`` of neighbouring sites that agree in ``same``, and in ``near`` to ``within``.
 
-        Rows meet by box, so each is repeated for a few boxes at most and not for every neighbour of its site.
+        Rows meet by box and by band of ``near``, so each is repeated a few times at most and not for every neighbour
+        of its site. A meeting that is still crowded is cut into shards. ``rows`` is read several times.
         """
-        searchers, residents = (Lookup(side, SITE_KEY).attach(rows) for side in (self._searchers, self._residents))
-        return self._within_radius(searchers, residents, [*_BOX, *same])
+        key, place = [*_BOX, *same, "band"], near / (2 * within)
+        placed = rows.withColumn("near", near)
+        searchers, residents = (Lookup(side, SITE_KEY).attach(placed) for side in (self._searchers, self._residents))
+        searchers = searchers.withColumn("band", F.explode(F.sequence(F.floor(place - 0.5), F.floor(place + 0.5))))
+        residents = residents.withColumn("band", F.floor(place))
+
+        meetings = residents.where(F.col("residents") > _SITES_PER_SHARD).groupBy(*key).count()
+        crowded = Lookup(meetings.where(F.col("count") > _SITES_PER_SHARD).withColumnRenamed("count", "residents"), key)
+        sides = (crowded.attach(side.drop("residents"), "left") for side in (searchers, residents))
+        pairs = self._sharded_pairs(*(side.fillna({"residents": 1}) for side in sides), key)
+        return pairs.drop("band").where(F.abs(F.col("a.near") - F.col("b.near")) <= within)
 
     def candidates(self) -> DataFrame:
         """The keys of the sites that may have a neighbour."""
         return self._searchers.select(*SITE_KEY).union(self._residents.select(*SITE_KEY)).distinct()
 
-    def _within_radius(self, searchers: DataFrame, residents: DataFrame, key: list[str]) -> DataFrame:
+    def _sharded_pairs(self, searchers: DataFrame, residents: DataFrame, meeting: Sequence[str]) -> DataFrame:
+        shards, key = F.ceil(F.col("residents") / _SITES_PER_SHARD), [*meeting, "shard"]
+        searchers = searchers.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        residents = residents.withColumn("shard", F.pmod(F.xxhash64(*SITE_KEY), shards))
+        # The output can dwarf the input, so the join keeps its full width however few bytes go in.
+        width = shuffle_partitions(searchers.sparkSession)
+        searchers, residents = searchers.repartition(width, *key), residents.repartition(width, *key)
         own = F.struct(*(name for name in searchers.columns if name not in (*key, "residents")))
         pairs = searchers.select(*key, own.alias("a")).join(residents.select(*key, own.alias("b")), key)
         measured = pairs.drop(*_BOX, "shard").withColumn("distance_km", _distance("a", "b"))
@@ -120,9 +131,12 @@ def _linked_cubes(placed: DataFrame, radius_km: float, edge: float) -> DataFrame
         )
         links.append(judged.where("linked").select("a", "b"))
         undecided = judged.where("divisible AND NOT linked").join(links[-1], ["a", "b"], "left_anti")
-        if undecided.isEmpty():
+        open_cubes = Lookup(undecided.select(F.explode(F.array("parent_a", "parent_b"))).distinct(), ["col"])
+        if open_cubes.is_empty:
             return union_sources(links).distinct()
 
+        earlier, placed = placed, materialise(open_cubes.attach(placed.withColumn("col", _cube_id(edge)), "left_semi"))
+        release(earlier, open_cubes.table)
         edge /= _SPLIT
         smaller = _cube_boxes(placed, edge)
         candidates = undecided.join(_side(smaller, "a"), "parent_a").join(_side(smaller, "b"), "parent_b")

@@ -1,10 +1,13 @@
 """Spatial joins and clusters, against comparing every site with every other."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from rillgauge.functions.geo import EARTH_RADIUS_KM
-from rillgauge.operators import places
+from rillgauge.operators import places, proximity
 from rillgauge.operators.components import connected_components
 from tests.support import NAN, assert_same_rows, frame, observation, observations
 
@@ -80,3 +83,17 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, either_plan):
     for node, component in connected_components(frame(spark, "a int, b int", edges)).collect():
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [list(range(151)), list(range(200, 260)), [300, 301]]
+
+
+def test_a_crowded_spot_sampled_on_one_day_is_matched_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_SITES_PER_SHARD", 8)
+    values = {(origin, str(n)): 100 + n % 7 / 4 for origin in "AB" for n in range(200)}
+    readings = observations(spark, [observation(v, origin=origin, station_id=n) for (origin, n), v in values.items()])
+    shared = places.shared_measurements(readings, places.site_positions(readings))
+    expected = [
+        (a, b)
+        for ((origin_a, a), x), ((origin_b, b), y) in combinations(values.items(), 2)
+        if origin_a < origin_b and round(abs(x - y) / max(x, y), 9) <= 0.01
+    ]
+    assert_same_rows(shared.select("station_a", "station_b"), expected)
+    assert max(row["count"] for row in shared.groupBy(F.spark_partition_id()).count().collect()) < len(expected) / 3
