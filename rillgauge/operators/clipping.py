@@ -11,6 +11,7 @@ from rillgauge.functions.numbers import ABSOLUTE_NOISE
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.quantiles import by_group_size, tally
 from rillgauge.operators.reshape import union_sources
+from rillgauge.runtime.scratch import materialise
 
 _RESULT = "n bigint, kept bigint, rounds int, lower_limit double, upper_limit double"
 
@@ -66,7 +67,7 @@ def _clip_across_tasks(tallies: DataFrame, by: Sequence[str], sigmas: float) ->
             (F.max("centre") + drift).alias("centre"),
             (F.sqrt(variance) * sigmas + ABSOLUTE_NOISE).alias("reach"),
         )
-        state = Lookup(summary, by).table
+        state = materialise(summary)
         finished.append(state.where(settled).drop("centre", "reach"))
         unsettled = Lookup(state.where(~settled), by)
         if unsettled.is_empty:

@@ -52,13 +52,14 @@ def box_outliers(df: DataFrame, by: Sequence[str], value: str = "value") -> Data
     )
 
 
-def histogram(tallies: DataFrame, by: Sequence[str], bins: int | None = None) -> DataFrame:
+def histogram(tallies: DataFrame, by: Sequence[str], bins: int | None = None, rows: int | None = None) -> DataFrame:
     """Per group of tallied values: equal bins from minimum to maximum, empty ones included, the last one closed.
 
-    Unless ``bins`` is given, the Freedman-Diaconis rule sets their number, up to ``MAX_BINS``.
+    Unless ``bins`` is given, the Freedman-Diaconis rule sets their number, up to ``MAX_BINS``. A known number
+    of ``rows`` saves a pass.
     """
     low, high, count = F.col("low"), F.col("high"), F.col("bins")
-    extents = tally_quantiles(tallies, by, {"low": 0.0, "q1": 0.25, "q3": 0.75, "high": 1.0})
+    extents = tally_quantiles(tallies, by, {"low": 0.0, "q1": 0.25, "q3": 0.75, "high": 1.0}, rows)
     chosen = F.when(high == low, 1).otherwise(F.lit(bins) if bins else _freedman_diaconis_bins())
     grids = Lookup(extents.select(*by, low, high, chosen.cast("int").alias("bins")), by)
 
@@ -79,14 +80,17 @@ def histogram(tallies: DataFrame, by: Sequence[str], bins: int | None = None) ->
     return totals.select(*by, number, edge(number - 1).alias("bin_low"), edge(number).alias("bin_high"), "n_values")
 
 
-def qq_points(df: DataFrame, by: Sequence[str], value: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
+def qq_points(
+    df: DataFrame, by: Sequence[str], value: str, tie_breakers: Sequence[str] = (), rows: int | None = None
+) -> DataFrame:
     """Pair each group's sorted values with normal quantiles, and give the line a normal sample would follow.
 
     ``tie_breakers`` do not change the result; they let a value that fills much of a group span several tasks.
+    A known number of ``rows`` saves a pass.
     """
     values = keep_present(df, *by, value).select(*by, value, *tie_breakers, F.lit(1).alias("rows"))
     lines = Lookup(values.groupBy(*by).agg(F.avg(value).alias("intercept"), F.stddev_pop(value).alias("slope")), by)
-    ranked = lines.attach(with_running_totals(values, by, [value, *tie_breakers], ["rows"]))
+    ranked = lines.attach(with_running_totals(values, by, [value, *tie_breakers], ["rows"], rows))
     return (
         ranked.withColumn("probability", F.col("rows_through") / (F.col("rows_total") + 1))
         .withColumn("normal_quantile", normal_quantile(F.col("probability")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillgauge.operators.cleaning import keep_present
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.ranking import group_sizes, with_window_totals
-from rillgauge.runtime.scratch import materialise
+from rillgauge.runtime.scratch import materialise, release
 from rillgauge.runtime.settings import max_group_rows
 
 _MEDIAN = {"median": 0.5}
@@ -44,9 +44,14 @@ def ranked_quantile(probability: float, weight: str = "weight") -> Column:
     return below + (above - below) * F.max(position - F.floor(position))
 
 
-def tally_quantiles(tallies: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:
-    """Per group of tallied finite values: ``n`` and one named column per probability. 0 and 1 give the extremes."""
-    if group_sizes(tallies, by).largest > max_group_rows(tallies.sparkSession):
+def tally_quantiles(
+    tallies: DataFrame, by: Sequence[str], probabilities: Mapping[str, float], max_rows: int | None = None
+) -> DataFrame:
+    """Per group of tallied finite values: ``n`` and one named column per probability. 0 and 1 give the extremes.
+
+    A known bound ``max_rows`` on the tallies of a group saves counting them.
+    """
+    if (group_sizes(tallies, by).largest if max_rows is None else max_rows) > max_group_rows(tallies.sparkSession):
         tallies = _condense(tallies, by, probabilities.values())
     return _quantiles_of_small_groups(tallies, by, probabilities)
 
@@ -128,11 +133,14 @@ def _condense(tallies: DataFrame, by: Sequence[str], probabilities: Collection[f
         return grouped.agg(*(column.alias(name) for name, column in summary.items())).select(*by, *summary)
 
     bins = histogram(tallies, F.signum(value), F.floor(F.log2(F.abs(value)) * _BINS_PER_DOUBLING))
+    finished_with = ()
     while True:
         ranked = with_window_totals(bins, by, ["low"], ["weight"])
         judged = materialise(ranked.select(*bins.columns, ((low < high) & holds_quantile).alias("too_coarse")))
+        release(*finished_with)
         coarse = Lookup(judged.where("too_coarse").select(*by, low, high, "rows"), by)
         if coarse.is_empty:
             return judged.select(*by, low.alias("value"), "weight")
         finer = histogram(coarse.attach(tallies, where=value.between(low, high)), low, part)
         bins = judged.where("NOT too_coarse").drop("too_coarse").union(finer)
+        finished_with = judged, coarse.table

@@ -16,14 +16,17 @@ def group_sizes(df: DataFrame, by: Sequence[str]) -> Row:
     return df.groupBy(*by).count().agg(F.sum("count").alias("rows"), F.max("count").alias("largest")).fillna(0).first()
 
 
-def with_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+def with_running_totals(
+    df: DataFrame, by: Sequence[str], order: Sequence[str], weights: Sequence[str], rows: int | None = None
+) -> DataFrame:
     """For each whole-number column ``w`` in ``weights``, add ``w_through`` and ``w_total``.
 
     ``w_through`` sums the group's rows up to and including this one, and ``w_total`` sums all of them.
     A window would sort each group in one task, so it is used only after a count has shown that all
-    groups are small. ``df`` is read more than once and its ``by`` columns must not be null.
+    groups are small. ``df`` is read more than once and its ``by`` columns must not be null. If the
+    table's number of ``rows`` is known, it stands in for that count.
     """
-    spark, sizes = df.sparkSession, group_sizes(df, by)
+    spark, sizes = df.sparkSession, group_sizes(df, by) if rows is None else Row(rows=rows, largest=rows)
     if sizes.largest <= max_group_rows(spark):
         return with_window_totals(df, by, order, weights)
     slices = min(math.ceil(sizes.rows / max_group_rows(spark)), 4 * shuffle_partitions(spark))

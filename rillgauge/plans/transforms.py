@@ -6,12 +6,12 @@ from rillgauge.functions.dates import before_year
 from rillgauge.functions.numbers import less_beyond_noise
 from rillgauge.operators import boxcox, diagnostics, normalise
 from rillgauge.operators.cleaning import positive_readings, series_readings
-from rillgauge.operators.monthly import MAX_CV, gate_counts, keep_stable, monthly_stats
+from rillgauge.operators.monthly import MAX_CV, gate_counts, is_stable, keep_stable, monthly_stats
 from rillgauge.operators.quantiles import tally, unit_tallies
 from rillgauge.plans import inputs
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
-from rillgauge.runtime.scratch import materialise, output_folder
+from rillgauge.runtime.scratch import materialise, materialise_counted, output_folder
 from rillgauge.schemas import SERIES_KEY
 from rillgauge.sources.delimited import write_report
 from rillgauge.sources.tables import write_table
@@ -71,8 +71,9 @@ def box_summary_transformed(spark: SparkSession, data_dir: str, *, max_cv: float
 
 def transformed_histogram(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) -> DataFrame:
     """Give the histogram of each parameter's transformed monthly means, with as many bins as the data supports."""
-    tallies = unit_tallies(_transformed_means(spark, data_dir, max_cv), _PARAMETER, "pt_value")
-    return diagnostics.histogram(tallies, _PARAMETER)
+    means, rows = _stable_means(spark, data_dir, max_cv)
+    tallies = unit_tallies(normalise.transform_means(means), _PARAMETER, "pt_value")
+    return diagnostics.histogram(tallies, _PARAMETER, rows=rows)
 
 
 def qq_points(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) -> DataFrame:
@@ -81,8 +82,8 @@ def qq_points(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) ->
     The i-th smallest of n values is paired with the normal quantile of ``i / (n + 1)``. The closer ``pt_value`` stays
     to ``line_value``, the more nearly normal the parameter is.
     """
-    transformed = _transformed_means(spark, data_dir, max_cv, "station_id")
-    return diagnostics.qq_points(transformed, _PARAMETER, "pt_value", tie_breakers=["station_id"])
+    means, rows = _stable_means(spark, data_dir, max_cv, "station_id")
+    return diagnostics.qq_points(normalise.transform_means(means), _PARAMETER, "pt_value", ["station_id"], rows)
 
 
 def parameter_captions(spark: SparkSession, data_dir: str, *, max_cv: float = MAX_CV) -> DataFrame:
@@ -100,16 +101,22 @@ def transform_comparison(spark: SparkSession, data_dir: str, *, max_cv: float =
 
 def publish_normalised(trimmed: DataFrame, folder: str, max_cv: float = MAX_CV) -> DataFrame:
     """Write the ``transformed`` table and a ``report`` on the stability gate below ``folder``, and return the table."""
-    statistics = materialise(monthly_stats(positive_readings(trimmed)))
+    gated = monthly_stats(positive_readings(trimmed)).withColumn("stable", is_stable(max_cv=max_cv))
+    statistics = materialise(gated, split_by="stable")
+    stable = statistics.where("stable").drop("stable")
     transformed, _ = run_together(
         trimmed.sparkSession,
-        lambda: write_table(normalise.normalise(keep_stable(statistics, max_cv)), folders.join(folder, "transformed")),
+        lambda: write_table(normalise.normalise(stable), folders.join(folder, "transformed")),
         lambda: write_report(gate_counts(statistics, max_cv), folders.join(folder, "report")),
     )
     return transformed
 
 
 def _transformed_means(spark: SparkSession, data_dir: str, max_cv: float, *columns: str) -> DataFrame:
-    """The transformed stable means, stored with only those further ``columns`` that the caller needs."""
+    return normalise.transform_means(_stable_means(spark, data_dir, max_cv, *columns)[0])
+
+
+def _stable_means(spark: SparkSession, data_dir: str, max_cv: float, *columns: str) -> tuple[DataFrame, int]:
+    """The stable means, stored with only those further ``columns`` that the caller needs, and their number."""
     stable = keep_stable(monthly_stats(positive_readings(inputs.trimmed(spark, data_dir))), max_cv)
-    return normalise.transform_means(materialise(stable.select(*_PARAMETER, "mean", *columns)))
+    return materialise_counted(stable.select(*_PARAMETER, "mean", *columns))

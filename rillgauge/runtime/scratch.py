@@ -42,15 +42,15 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return str(chosen) if chosen else fresh_folder(spark, "output")
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``df`` once and return it without its lineage.
 
     The rows go to Parquet rather than to a cache, so later passes read only the columns they need and
-    nothing is recomputed when an executor is lost.
+    nothing is recomputed when an executor is lost. A filter on the column ``split_by`` opens only matching files.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "table")
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=split_by)
     table = spark.read.schema(df.schema).parquet(folders.literal(path))
     _TABLE_FOLDERS[table] = path
     if (temporary := _TEMPORARY.get()) is not None:

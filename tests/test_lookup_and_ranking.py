@@ -93,3 +93,16 @@ def test_medians_and_absolute_deviations_match_numpy(spark, either_plan):
         for value in values
     ]
     assert_same_rows(with_median_and_mad(grouped_values(spark, **groups), ["key"], "value"), expected)
+
+
+def test_a_large_lookup_input_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    lookup = Lookup(spark.range(100_000).mapInArrow(counted, "id bigint").distinct(), ["id"])
+    assert [lookup.attach(spark.range(rows)).count() for rows in (5, 7)] == [5, 7]
+    assert seen.value == lookup.rows == 100_000

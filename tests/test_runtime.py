@@ -12,7 +12,7 @@ import pytest
 from rillgauge import cli
 from rillgauge.catalogue import JOBS
 from rillgauge.runtime.actions import run_together
-from rillgauge.runtime.scratch import materialise, shared_folder
+from rillgauge.runtime.scratch import materialise, shared_folder, temporary_tables
 from tests.support import Stop, published_rows, stop
 
 
@@ -21,6 +21,15 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_block_releases_only_the_tables_that_it_made_and_did_not_keep(spark):
+    outside = materialise(spark.range(3))
+    with temporary_tables() as keep:
+        (passing,) = run_together(spark, lambda: materialise(outside))
+        kept = keep(materialise(passing))
+        paths = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (outside, passing, kept)]
+    assert [path.exists() for path in paths] == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
