@@ -26,9 +26,9 @@ def value_quality(readings: DataFrame, flagged: Column) -> DataFrame:
 
 
 def censoring_bias(readings: DataFrame) -> DataFrame:
-    """Per origin and code with readings ``below_limit``: its mean under each usual way of treating them."""
+    """Per origin, code and unit with readings ``below_limit``: its mean under each usual way of treating them."""
     value, below = F.col("value"), F.col("below_limit")
-    codes = readings.groupBy(*MAPPING_KEY).agg(
+    codes = fill_unit(readings).groupBy(*MAPPING_KEY, "unit").agg(
         F.count("*").alias("readings"),
         F.count_if(below).alias("censored"),
         F.max(F.when(below, value)).alias("highest_limit"),

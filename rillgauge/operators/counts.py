@@ -22,16 +22,23 @@ def stage_counts(df: DataFrame, stages: Mapping[str, Column | bool], **condition
     There is always one row per stage: ``stage``, ``n_rows``, one count per named condition, and ``stations``,
     the distinct values of ``station_id`` with null counting as one.
     """
-    measures = {"n_rows": F.lit(True), **conditions}
-    per_station, per_stage, alive = [], [], F.lit(True)
-    for index, (stage, passes) in enumerate(stages.items()):
+    measures, alive = {}, F.lit(True)
+    for stage, passes in stages.items():
         alive = alive & passes
-        per_station += [F.count_if(alive & test).alias(f"{name}_{index}") for name, test in measures.items()]
+        measures[stage] = {"n_rows": alive} | {name: alive & test for name, test in conditions.items()}
+    return counts_by_stage(df, measures)
+
+
+def counts_by_stage(df: DataFrame, stages: Mapping[str, Mapping[str, Column]], weight: Column | int = 1) -> DataFrame:
+    """:func:`stage_counts` where each stage states its own conditions, ``n_rows`` first. A row counts as ``weight``."""
+    per_station, per_stage = [], []
+    for index, (stage, measures) in enumerate(stages.items()):
+        per_station += [F.sum(F.when(test, weight)).alias(f"{name}_{index}") for name, test in measures.items()]
         per_stage.append(
             F.struct(
                 F.lit(stage).alias("stage"),
                 *(F.coalesce(F.sum(f"{name}_{index}"), F.lit(0)).alias(name) for name in measures),
-                F.count_if(F.col(f"n_rows_{index}") > 0).alias("stations"),
+                F.count(f"n_rows_{index}").alias("stations"),
             )
         )
     totals = df.groupBy("station_id").agg(*per_station).agg(F.array(*per_stage).alias("stages"))

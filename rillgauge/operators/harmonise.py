@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -10,7 +10,7 @@ from rillgauge import schemas
 from rillgauge.functions.dates import parse_loose_date
 from rillgauge.functions.numbers import convert_units, is_positive, nan_to_null
 from rillgauge.operators.cleaning import fill_unit, keep_present, require_columns
-from rillgauge.operators.counts import stage_counts
+from rillgauge.operators.counts import counts_by_stage
 from rillgauge.operators.lookup import Lookup
 
 MAPPING_KEY = ("origin", "param_code")
@@ -25,7 +25,10 @@ class Crosswalk:
 
     def __init__(self, table: DataFrame):
         require_columns(table, "crosswalk", schemas.CROSSWALK)
-        self._mappings = Lookup(keep_present(table, "new_code").select(*schemas.CROSSWALK), MAPPING_KEY)
+        mappings = keep_present(table, "new_code").select(*schemas.CROSSWALK)
+        # Marking all but one mapping of a code lets a single pass count both the observations and their pairs.
+        is_further = F.row_number().over(Window.partitionBy(*MAPPING_KEY).orderBy(*schemas.CROSSWALK)) > 1
+        self._mappings = Lookup(mappings.coalesce(1).withColumn("_further", is_further), MAPPING_KEY)
 
     def harmonise(self, observations: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Convert and relabel observations, dropping unmapped, non-positive and badly dated ones.
@@ -33,18 +36,26 @@ class Crosswalk:
         ``date`` may be text or a date. The result has the nine observation columns, then those in ``keep``.
         """
         require_columns(observations, "observations", [*schemas.OBSERVATIONS, *keep])
-        relabelled = self._mappings.attach(observations).withColumns(
-            {
-                "date": _sampling_day(observations),
-                "value": _converted_value(),
-                "param_code": F.col("new_code"),
-                "param_desc": F.col("new_desc"),
-                "unit": F.col("new_unit"),
-            }
-        )
+        relabelled = self._mappings.attach(observations).withColumns(_common_terms(observations))
         usable = keep_present(relabelled, "date").where(is_positive(F.col("value")))
         return fill_unit(usable).select(*schemas.OBSERVATIONS, *keep)
 
+    def harmonise_or_blank(self, observations: DataFrame) -> DataFrame:
+        """Like :meth:`harmonise`, but dropped rows stay with a null value. ``loaded`` marks each input row once."""
+        require_columns(observations, "observations", schemas.OBSERVATIONS)
+        relabelled = self._mappings.attach(observations, "left").withColumns(_common_terms(observations))
+        value = F.when(F.isnotnull("date") & is_positive(F.col("value")), F.col("value"))
+        return fill_unit(relabelled.withColumn("value", value)).select(*schemas.OBSERVATIONS, _loaded().alias("loaded"))
+
+    def common_units(self, observations: DataFrame) -> DataFrame:
+        """Per common code and unit: its mapped rows and their origins, and the number of units that the code has."""
+        mapped = self._mappings.attach(observations.groupBy(*MAPPING_KEY).count())
+        relabelled = fill_unit(mapped.withColumns({"param_code": F.col("new_code"), "unit": F.col("new_unit")}))
+        units = relabelled.groupBy("param_code", "unit").agg(
+            F.sum("count").alias("n_rows"), F.sort_array(F.collect_set("origin")).alias("origins")
+        )
+        return units.withColumn("n_units", F.count("*").over(Window.partitionBy("param_code")).cast("int"))
+
     def rejects(self, observations: DataFrame) -> DataFrame:
         """The observations that :meth:`harmonise` drops, once each, with the first ``reason`` that applies."""
         require_columns(observations, "observations", schemas.OBSERVATIONS)
@@ -67,18 +78,37 @@ class Crosswalk:
 
     def stage_counts(self, observations: DataFrame) -> DataFrame:
         """Rows, negative values, invalid dates and stations at each stage from loading to monthly grouping."""
-        dated = F.isnotnull(_sampling_day(observations))
-        faults = {"negative": F.col("value") < 0, "invalid_dates": ~F.col("_dated")}
-        loaded = observations.withColumn("_dated", dated)
-        mapped = self._mappings.attach(loaded).withColumn("value", _converted_value())
+        paired = self._mappings.attach(observations, "left").withColumns(
+            {"_dated": F.isnotnull(_sampling_day(observations)), "_converted": _converted_value()}
+        )
+        dated, positive = F.col("_dated"), is_positive(F.col("_converted"))
         located = F.isnotnull(nan_to_null("lat")) & F.isnotnull(nan_to_null("lon"))
-        later_stages = {
-            "mapped": True,
-            "positive": is_positive(F.col("value")),
-            "valid_date": F.col("_dated"),
-            "grouped": located & F.isnotnull("station_id") & F.isnotnull("new_desc"),
+
+        def measures(member: Column, value: str = "_converted") -> dict[str, Column]:
+            return {"n_rows": member, "negative": member & (F.col(value) < 0), "invalid_dates": member & ~dated}
+
+        stages = {
+            "loaded": measures(_loaded(), "value"),
+            "mapped": measures(F.isnotnull("new_code")),
+            "positive": measures(positive),
+            "valid_date": measures(positive & dated),
+            "grouped": measures(positive & dated & located & F.isnotnull("station_id") & F.isnotnull("new_desc")),
         }
-        return stage_counts(loaded, {"loaded": True}, **faults).union(stage_counts(mapped, later_stages, **faults))
+        return counts_by_stage(paired, stages)
+
+
+def _loaded() -> Column:
+    return ~F.col("_further").eqNullSafe(True)
+
+
+def _common_terms(observations: DataFrame) -> dict[str, Column]:
+    return {
+        "date": _sampling_day(observations),
+        "value": _converted_value(),
+        "param_code": F.col("new_code"),
+        "param_desc": F.col("new_desc"),
+        "unit": F.col("new_unit"),
+    }
 
 
 def _converted_value() -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillgauge.functions.numbers import less_when_rounded
 from rillgauge.functions.statistics import coefficient_of_variation, sample_std
-from rillgauge.operators.cleaning import fill_unit
+from rillgauge.operators.cleaning import fill_unit, nulls_for_nan
 from rillgauge.schemas import MONTHLY, MONTHLY_KEY, Layout
 
 MAX_CV = 0.5
@@ -39,6 +39,14 @@ def monthly_stats(observations: DataFrame, *extra: Column) -> DataFrame:
     return by_station_month(observations).agg(*level_and_spread(), *extra)
 
 
+def monthly_stats_and_leftovers(observations: DataFrame, *extra: Column) -> DataFrame:
+    """:func:`monthly_stats`, and per station one more row, of ``count`` 0, for its rows without value or full key."""
+    keyed = fill_unit(nulls_for_nan(observations)).withColumn("month", F.month("date"))
+    placed = keyed.withColumn("_placed", F.least(*map(F.isnotnull, (*MONTHLY_KEY, "value"))))
+    blanked = {name: F.when(F.col("_placed"), F.col(name)) for name in (*MONTHLY_KEY, "value") if name != "station_id"}
+    return placed.withColumns(blanked).groupBy(*MONTHLY_KEY).agg(*level_and_spread(), *extra)
+
+
 def is_stable(cv: str = "cv", max_cv: float | Column = MAX_CV) -> Column:
     """Whether a group varies little enough. A single value says nothing about variation, so it is not stable."""
     return F.coalesce(less_when_rounded(F.col(cv), F.lit(max_cv)), F.lit(False))

@@ -10,6 +10,8 @@ from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.monthly import MAX_CV, gate_counts, level_and_spread
 from rillgauge.operators.quantiles import group_quantiles
 
+DAY_KEY = (*schemas.SERIES_KEY, "date")
+
 
 def current_limits(limit_list: DataFrame) -> DataFrame:
     """One ``upper_limit`` per ``param_code`` from a hand-kept list in which a later line overrides an earlier one."""
@@ -55,13 +57,14 @@ def trim_and_gate_counts(readings: DataFrame, limits: DataFrame, max_cv: float =
     return gate_counts(groups, max_cv, *(total(name).alias(name) for name, total in totals.items()))
 
 
-def daily_exceedances(readings: DataFrame, limits: DataFrame) -> DataFrame:
-    """The station days on which a parameter went above its limit, with all of that day's readings counted."""
-    watched = keep_present(with_limits(readings, limits), "station_id", "date", "upper_limit")
-    days = watched.groupBy(*schemas.SERIES_KEY, "date").agg(
-        F.max("upper_limit").alias("upper_limit"),
-        F.count("*").alias("readings"),
-        F.count_if(exceeds_limit()).alias("exceedances"),
-        F.max("value").alias("max_value"),
-    )
-    return days.where(F.col("exceedances") > 0)
+def daily_limit_counts(watched: DataFrame) -> DataFrame:
+    """Per station day of readings :func:`with_limits`: how many there are, how many exceed, and the largest."""
+    rows = keep_present(watched, "station_id", "date", "upper_limit")
+    single = {"readings": F.lit(1), "exceedances": exceeds_limit().cast("int"), "max_value": F.col("value")}
+    return add_daily_counts(rows.withColumns(single))
+
+
+def add_daily_counts(counts: DataFrame) -> DataFrame:
+    """Pool the rows that each station day has in stacked :func:`daily_limit_counts`."""
+    totals = {"upper_limit": F.max, "readings": F.sum, "exceedances": F.sum, "max_value": F.max}
+    return counts.groupBy(*DAY_KEY).agg(*(total(name).alias(name) for name, total in totals.items()))

@@ -1,37 +1,73 @@
-"""Bring all readings of a source code to one unit, so that the code's single conversion factor suits them."""
+"""Bring all readings of a source code to the unit that the code's single conversion factor is meant for."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillgauge.functions.numbers import denoise
 from rillgauge.operators.cleaning import keep_present
 from rillgauge.operators.harmonise import MAPPING_KEY
 from rillgauge.operators.lookup import Lookup
+from rillgauge.operators.reshape import union_labelled
+from rillgauge.schemas import Layout
 
 # SI prefixes with their powers of ten. Micro is written with the micro sign, the Greek letter or a plain u.
 PREFIX_POWERS = {"n": -9, "µ": -6, "μ": -6, "u": -6, "m": -3, "": 0}
 CONCENTRATION = rf"^({'|'.join(PREFIX_POWERS)})(g|mol)/[lL]\z"
 
+SOURCE_UNITS: Layout = {"origin": "string", "param_code": "string", "source_unit": "string"}
 
-def to_main_unit(deliveries: DataFrame) -> DataFrame:
-    """Rescale concentrations to the unit that their origin uses most for their code, adding ``unit_factor``.
+
+def most_used_units(deliveries: DataFrame) -> DataFrame:
+    """Per origin and code, the unit that most of its rows report, as ``source_unit``."""
+    units = keep_present(deliveries, *MAPPING_KEY, "unit").groupBy(*MAPPING_KEY, "unit").count()
+    return units.groupBy(*MAPPING_KEY).agg(F.min_by("unit", F.struct(-F.col("count"), "unit")).alias("source_unit"))
+
+
+def source_units(crosswalk: DataFrame, saved: DataFrame, most_used: DataFrame) -> DataFrame:
+    """Per origin and code: its ``source_unit``, the ``basis`` of that, and the unit that is ``most_used`` today.
+
+    The basis is the first that applies of ``declared`` in the crosswalk's optional ``source_unit`` column, ``implied``
+    by a factor that only changes the prefix of the new unit, ``saved`` by an earlier run, and ``most_used``.
+    """
+    power = _power("new_unit") + denoise(F.log10(F.try_divide("multiplier", "divisor")))
+    prefix = F.coalesce(*(F.when(power == exponent, letter) for letter, exponent in PREFIX_POWERS.items()))
+    declared = F.col("source_unit") if "source_unit" in crosswalk.columns else F.lit(None).cast("string")
+    offers = {
+        "declared": crosswalk.withColumn("source_unit", declared),
+        "implied": crosswalk.withColumn("source_unit", F.concat(prefix, _kind("new_unit"), F.lit("/l"))),
+        "saved": saved,
+        "most_used": most_used,
+    }
+    stacked = union_labelled("basis", {basis: offer.select(*SOURCE_UNITS) for basis, offer in offers.items()})
+    best = F.min(F.struct(F.array_position(F.lit(list(offers)), F.col("basis")), "source_unit", "basis"))
+    return keep_present(stacked, *SOURCE_UNITS).groupBy(*MAPPING_KEY).agg(
+        best.source_unit.alias("source_unit"),
+        best.basis.alias("basis"),
+        F.max(F.when(F.col("basis") == "most_used", F.col("source_unit"))).alias("most_used"),
+    )
+
+
+def to_source_unit(deliveries: DataFrame, units: DataFrame) -> DataFrame:
+    """Rescale concentrations to their code's ``source_unit``, adding ``unit_factor``.
 
     Only a change of prefix is applied. Any other unit, and a missing one, leaves the value as it is with factor 1.
     """
-    units = keep_present(deliveries, "unit").groupBy(*MAPPING_KEY, "unit").count()
-    main = units.groupBy(*MAPPING_KEY).agg(F.min_by("unit", F.struct(-F.col("count"), "unit")).alias("main_unit"))
-    factors = units.join(main, list(MAPPING_KEY)).select(*MAPPING_KEY, "unit", _factor().alias("unit_factor"))
+    spellings = [f"{prefix}{kind}/{litre}" for prefix in PREFIX_POWERS for kind in ("g", "mol") for litre in "lL"]
+    factor = F.pow(10.0, _power("unit") - _power("source_unit")).alias("unit_factor")
+    convertible = units.withColumn("unit", F.explode(F.lit(spellings))).where(_kind("unit") == _kind("source_unit"))
     return (
-        Lookup(keep_present(factors, "unit_factor"), [*MAPPING_KEY, "unit"])
+        Lookup(convertible.select(*MAPPING_KEY, "unit", factor), [*MAPPING_KEY, "unit"])
         .attach(deliveries, "left")
         .fillna({"unit_factor": 1.0})
         .withColumn("value", F.col("value") * F.col("unit_factor"))
     )
 
 
-def _factor() -> Column:
-    """What turns ``unit`` into ``main_unit``; null unless both measure the same kind of concentration."""
+def _kind(unit: str) -> Column:
+    """Grams or moles for a concentration, otherwise null."""
+    return F.nullif(F.regexp_extract(unit, CONCENTRATION, 2), F.lit(""))
+
+
+def _power(unit: str) -> Column:
     powers = F.create_map(*(F.lit(item) for entry in PREFIX_POWERS.items() for item in entry))
-    (prefix, kind), (main_prefix, main_kind) = (
-        [F.regexp_extract(unit, CONCENTRATION, part) for part in (1, 2)] for unit in ("unit", "main_unit")
-    )
-    return F.when((kind != "") & (kind == main_kind), F.pow(10.0, powers[prefix] - powers[main_prefix]))
+    return powers[F.regexp_extract(unit, CONCENTRATION, 1)]

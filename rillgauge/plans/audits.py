@@ -1,5 +1,8 @@
 """Reports on the quality of raw tables and hand-kept lists, to read before choosing filters or trusting a result."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +10,11 @@ from rillgauge.operators import audit
 from rillgauge.operators.cleaning import deduplicate, positive_readings
 from rillgauge.operators.counts import distinct_stations
 from rillgauge.operators.reshape import union_labelled
-from rillgauge.plans import inputs
-from rillgauge.plans.preparation import gemstat_tables, station_lists
+from rillgauge.plans import inputs, preparation
 from rillgauge.providers import gemstat, glorich, waterbase
+from rillgauge.providers.source import Source
 from rillgauge.runtime import folders
+from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import materialise, output_folder
 from rillgauge.schemas import GEMSTAT, GLORICH, WATERBASE
 from rillgauge.sources.delimited import write_delimited
@@ -23,12 +27,14 @@ __all__ = [
     "gemstat_rejection_reasons",
     "glorich_cell_quality",
     "raw_quality_counts",
+    "matched_value_counts",
     "detection_limit_bias",
     "cleaning_stage_counts",
     "date_validity_counts",
     "crosswalk_coverage",
     "unit_catalogue",
     "mixed_unit_report",
+    "harmonised_units",
 ]
 
 
@@ -64,12 +70,13 @@ def station_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         WATERBASE: waterbase.readings(read_table(spark, data_dir, "waterbase_observations")),
     }
     used = union_labelled("origin", {origin: table.select("station_id") for origin, table in readings.items()})
-    return audit.station_reference_problems(union_labelled("origin", station_lists(spark, data_dir)), used)
+    return audit.station_reference_problems(union_labelled("origin", preparation.station_lists(spark, data_dir)), used)
 
 
 def gemstat_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per parameter, the GEMStat readings that each strict rule is the first to reject."""
-    judged = gemstat.strict_outcomes(gemstat_tables(spark, data_dir), code_list(spark, data_dir, ALLOW_LIST))
+    tables = preparation.gemstat_tables(spark, data_dir)
+    judged = gemstat.strict_outcomes(tables, code_list(spark, data_dir, ALLOW_LIST))
     return judged.groupBy(F.col("param_code").alias("parameter_code"), "outcome").agg(F.count("*").alias("n_rows"))
 
 
@@ -89,14 +96,28 @@ def raw_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled("origin", counts)
 
 
+def matched_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each preparation's rows, missing values and stations after its joins, with and without missing values."""
+
+    def counted(read_source: Callable[[SparkSession, str], Source]) -> tuple[str, DataFrame]:
+        source = read_source(spark, data_dir)
+        usage = preparation.matched_usage(source.readings, source.linker())
+        return source.origin, preparation.matched_counts(usage, "kept")
+
+    sources = preparation.gemstat_source, preparation.glorich_source, preparation.waterbase_source
+    return union_labelled("origin", dict(run_together(spark, *(partial(counted, source) for source in sources))))
+
+
 def detection_limit_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each code's mean moves with the treatment of readings below the detection limit.
 
     The preparations differ here: strict GEMStat and GLORICH drop such readings, while the others keep the limit.
+    Each reported unit has a row of its own, and of Waterbase only the results in force count.
     """
+    samples = read_table(spark, data_dir, "glorich_samples")
     readings = {
         GEMSTAT: gemstat.censoring(read_table(spark, data_dir, "gemstat_observations")),
-        GLORICH: glorich.censoring(read_table(spark, data_dir, "glorich_samples")),
+        GLORICH: glorich.censoring(samples, code_list(spark, data_dir, GLORICH)),
         WATERBASE: waterbase.censoring(read_table(spark, data_dir, "waterbase_observations")),
     }
     return audit.censoring_bias(positive_readings(union_labelled("origin", readings)))
@@ -133,3 +154,8 @@ def mixed_unit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = positive_readings(inputs.deliveries(spark, data_dir))
     return audit.mixed_units(inputs.crosswalk(spark, data_dir).keep_mapped(readings))
+
+
+def harmonised_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the units of each common code after harmonising, as trimming and Box-Cox would pool several of them."""
+    return inputs.crosswalk(spark, data_dir).common_units(inputs.deliveries(spark, data_dir))

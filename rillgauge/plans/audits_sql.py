@@ -1,11 +1,14 @@
 """DuckDB SQL for the results of :mod:`rillgauge.plans.audits`."""
 
 from rillgauge.plans.climatology_sql import CONVERTED, MAPS
-from rillgauge.plans.inputs_sql import loose_date, no_nan
+from rillgauge.plans.inputs_sql import DECIMAL_NUMBER, loose_date, no_nan
 from rillgauge.plans.preparation_sql import (
+    GEMSTAT_MATCHED,
     GEMSTAT_READINGS,
     GEMSTAT_STATIONS,
     GLORICH_CELLS,
+    GLORICH_MATCHED,
+    WATERBASE_MATCHED,
     WATERBASE_READINGS,
     WATERBASE_SITES,
 )
@@ -122,19 +125,35 @@ FROM (SELECT *, true AS as_delivered FROM delivered UNION ALL BY NAME FROM diffe
 GROUP BY origin, param_code
 """
 
+MATCHED_VALUE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{origin}' AS origin, '{stage}' AS stage, count(*) AS n_rows, count(*) - count(value) AS missing, "
+    f"count(DISTINCT station_id) AS stations FROM ({rows}) WHERE {condition}"
+    for origin, rows in (("GEMStat", GEMSTAT_MATCHED), ("GLORICH", GLORICH_MATCHED), ("Waterbase", WATERBASE_MATCHED))
+    for stage, condition in (("matched", "true"), ("kept", "value IS NOT NULL"))
+)
+
 CENSORING_BIAS = f"""
-WITH readings(origin, param_code, value, below) AS (
-    SELECT 'GEMStat', parameter_code, value, value_flags = '<' FROM ({GEMSTAT_READINGS})
-    UNION ALL SELECT 'GLORICH', param_code, value, remark = '<' FROM ({GLORICH_CELLS})
+WITH readings(origin, param_code, reported_unit, value, below) AS (
+    SELECT 'GEMStat', parameter_code, unit, value, value_flags = '<' FROM ({GEMSTAT_READINGS})
     UNION ALL
-    SELECT 'Waterbase', observed_property_determinand_code, result_observed_value, below_loq FROM ({WATERBASE_READINGS})
+    SELECT 'GLORICH', param_code,
+           (SELECT min(unit) FROM code_lists c WHERE list_name = 'GLORICH' AND c.param_code = cell.param_code),
+           coalesce(value, try_cast(regexp_extract(number, '^< *({DECIMAL_NUMBER})$', 1) AS DOUBLE)),
+           remark = '<' OR number LIKE '<%'
+    FROM ({GLORICH_CELLS}) cell
+    UNION ALL
+    SELECT 'Waterbase', observed_property_determinand_code, result_uom, result_observed_value, below_loq
+    FROM ({WATERBASE_READINGS})
+    QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY reported_at DESC) = 1
+        AND record_status IS DISTINCT FROM 'withdrawn'
 )
-SELECT origin, param_code, count(*) AS readings, count(*) FILTER (below) AS censored,
+SELECT origin, param_code, coalesce(reported_unit, '') AS unit, count(*) AS readings,
+       count(*) FILTER (below) AS censored,
        max(value) FILTER (below) AS highest_limit, avg(value) FILTER (below IS NOT TRUE) AS mean_if_dropped,
        avg(value) AS mean_at_limit, (sum(value) - sum(value) FILTER (below) / 2) / count(*) AS mean_at_half_limit
 FROM readings
 WHERE param_code IS NOT NULL AND isfinite({no_nan("value")}) AND value > 0
-GROUP BY origin, param_code
+GROUP BY origin, param_code, unit
 HAVING censored > 0
 """
 
@@ -194,3 +213,13 @@ FROM units
 WINDOW by_use AS (PARTITION BY origin, param_code ORDER BY n_rows DESC, unit)
 QUALIFY count(*) OVER (PARTITION BY origin, param_code) > 1
 """
+
+COMMON_UNITS = f"""
+SELECT *, count(*) OVER (PARTITION BY param_code)::INTEGER AS n_units
+FROM (
+    SELECT new_code AS param_code, coalesce(new_unit, '') AS unit, count(*) AS n_rows,
+           list_sort(list(DISTINCT o.origin)) AS origins
+    FROM source_observations o JOIN crosswalk m ON {MAPS}
+    GROUP BY ALL
+)
+"""

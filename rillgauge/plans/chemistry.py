@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillgauge.functions.dates import before_year
-from rillgauge.operators import relations, typology
+from rillgauge.operators import loads, relations, typology
 from rillgauge.operators.cleaning import positive_readings, series_readings
 from rillgauge.plans import inputs
+from rillgauge.providers import glorich
 from rillgauge.schemas import SITE_KEY
+from rillgauge.sources.tables import read_table
 
-__all__ = ["parameter_correlations", "nutrient_balance_faults", "oxygen_temperature_model", "station_typology"]
+__all__ = [
+    "parameter_correlations",
+    "nutrient_balance_faults",
+    "oxygen_temperature_model",
+    "station_typology",
+    "river_loads",
+]
 
 # Each nutrient total with its dissolved forms, and the element's share of each ion's molar mass.
 NUTRIENT_FORMS = {
@@ -46,3 +54,13 @@ def station_typology(spark: SparkSession, data_dir: str, *, types: int = 4) -> D
     """
     levels = typology.standardised_levels(positive_readings(inputs.observations(spark, data_dir)), TYPOLOGY_FEATURES)
     return typology.k_means(levels, list(TYPOLOGY_FEATURES), types, start_order=["z_nitrate", *SITE_KEY])
+
+
+def river_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the tonnes of each substance that pass each GLORICH station per year.
+
+    A flux is a concentration in mg/l times the discharge of the same sample. ``days`` shows how few samples an
+    estimate may rest on.
+    """
+    readings = glorich.gauged_readings(read_table(spark, data_dir, "glorich_samples"))
+    return loads.yearly_loads(inputs.crosswalk(spark, data_dir).harmonise(readings, keep=["discharge"]))

@@ -1,6 +1,8 @@
 """DuckDB SQL for the exact results of :mod:`rillgauge.plans.chemistry`."""
 
+from rillgauge.plans.climatology_sql import CONVERTED, MAPS
 from rillgauge.plans.inputs_sql import SERIES, SERIES_KEY, TRIMMED_SERIES
+from rillgauge.plans.preparation_sql import GLORICH_DATE, decimal_comma, sample_cells
 from rillgauge.plans.time_series_sql import two_predictor_fit
 
 PARAMETER_CORRELATIONS = f"""
@@ -44,3 +46,23 @@ JOIN ({two_predictor_fit("SELECT origin, y, t AS x1, t * t AS x2 FROM cases WHER
 GROUP BY origin, b0, b1, b2
 HAVING count(DISTINCT round(t, 9)) FILTER (training) >= 3
 """
+
+YEARLY_LOADS = f"""
+WITH readings AS (
+    SELECT 'GLORICH' AS origin, stat_id::VARCHAR AS station_id, param_code, {GLORICH_DATE} AS date,
+           {decimal_comma("value_text")} AS value, {decimal_comma("discharge")} AS flow
+    FROM ({sample_cells("SELECT DISTINCT * FROM glorich_samples", "stat_id, result_datetime, discharge")})
+),
+days AS (
+    SELECT station_id, new_code AS param_code, date, avg({CONVERTED} * flow) AS flux
+    FROM readings o JOIN crosswalk m ON {MAPS}
+    WHERE station_id IS NOT NULL AND date IS NOT NULL AND flow >= 0 AND new_unit IN ('mg/l', 'ppm')
+      AND isfinite({CONVERTED}) AND {CONVERTED} > 0
+    GROUP BY ALL
+)
+SELECT *, mean_flux * 86400 * (make_date(year + 1, 1, 1) - make_date(year, 1, 1)) / 1e6 AS load_tonnes
+FROM (
+    SELECT station_id, param_code, year(date)::INTEGER AS year, count(*)::INTEGER AS days, avg(flux) AS mean_flux
+    FROM days GROUP BY ALL
+)
+"""

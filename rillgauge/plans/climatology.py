@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge.functions.text import empty_to_null
-from rillgauge.operators import monthly
+from rillgauge.operators import monthly, units
 from rillgauge.operators.cleaning import fill_unit, nulls_for_nan
-from rillgauge.operators.counts import stage_counts
+from rillgauge.operators.counts import counts_by_stage, stage_counts
 from rillgauge.operators.harmonise import Crosswalk
-from rillgauge.operators.units import to_main_unit
 from rillgauge.plans import inputs
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
-from rillgauge.runtime.scratch import materialise, output_folder
+from rillgauge.runtime.scratch import materialise, materialise_counted, output_folder
 from rillgauge.schemas import MONTHLY, MONTHLY_KEY, OBSERVATIONS
 from rillgauge.sources import delimited
-from rillgauge.sources.tables import write_table
+from rillgauge.sources.stored_table import StoredTable
+from rillgauge.sources.tables import read_table, write_table
 
 __all__ = [
     "harmonise_observations",
@@ -40,7 +40,7 @@ def harmonise_observations(spark: SparkSession, data_dir: str, output_dir: str |
     The result is written as ``river_observations.parquet``, the table that the analysis jobs read.
     """
     folder = output_folder(spark, output_dir)
-    deliveries, crosswalk = inputs.deliveries(spark, data_dir), inputs.crosswalk(spark, data_dir)
+    deliveries, crosswalk = inputs.deliveries(spark, data_dir, folder), inputs.crosswalk(spark, data_dir)
     harmonised, _ = run_together(
         spark,
         lambda: write_table(crosswalk.harmonise(deliveries), folders.join(folder, "river_observations.parquet")),
@@ -52,12 +52,23 @@ def harmonise_observations(spark: SparkSession, data_dir: str, output_dir: str |
 def harmonise_by_reported_unit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Harmonise after rescaling concentrations that came in another prefix, such as µg/l among mg/l.
 
-    Plain harmonising leaves those a thousand times off. This job assumes that a code's conversion factor is meant
-    for its most used unit, and ``unit_factor`` shows what it applied first.
+    Plain harmonising leaves those a thousand times off; ``unit_factor`` shows what this job applied first. The unit
+    that a conversion factor is meant for comes from the crosswalk: from its optional ``source_unit`` column, or from
+    a factor that only changes the prefix. Otherwise the first run takes the code's most used unit and saves it, so
+    that later deliveries never rescale earlier values. ``source_units`` lists each choice beside today's majority.
     """
-    rescaled = to_main_unit(inputs.deliveries(spark, data_dir))
-    harmonised = inputs.crosswalk(spark, data_dir).harmonise(rescaled, keep=["unit_factor"])
-    return write_table(harmonised, folders.join(output_folder(spark, output_dir), "river_observations.parquet"))
+    folder = output_folder(spark, output_dir)
+    deliveries, mappings = inputs.deliveries(spark, data_dir, folder), read_table(spark, data_dir, "crosswalk")
+    crosswalk, saved = Crosswalk(mappings), StoredTable(spark, folders.join(folder, "saved_units"), units.SOURCE_UNITS)
+    most_used = units.most_used_units(crosswalk.keep_mapped(deliveries))
+    is_new = F.col("basis") == "most_used"
+    chosen, _, new = materialise_counted(units.source_units(mappings, saved.read(), most_used), is_new.cast("int"))
+    if new:
+        saved.apply(len(saved.applied_batches()), chosen.where(is_new))
+    differs = F.col("source_unit") != F.col("most_used")
+    delimited.write_report(chosen.withColumn("differs", differs), folders.join(folder, "source_units"))
+    harmonised = crosswalk.harmonise(units.to_source_unit(deliveries, chosen), keep=["unit_factor"])
+    return write_table(harmonised, folders.join(folder, "river_observations.parquet"))
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,8 +88,8 @@ def monthly_climatology(spark: SparkSession, data_dir: str, output_dir: str | No
     This is the whole cleaning job: it harmonises the observations and pools all years. ``std`` is the sample standard
     deviation and ``cv`` is ``std / mean``; both are null for a single value.
     """
-    deliveries, crosswalk = inputs.deliveries(spark, data_dir), inputs.crosswalk(spark, data_dir)
-    return publish_climatology(deliveries, crosswalk, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return publish_climatology(inputs.deliveries(spark, data_dir, folder), inputs.crosswalk(spark, data_dir), folder)
 
 
 def export_by_parameter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -107,10 +118,13 @@ def observations_csv_round_trip(spark: SparkSession, data_dir: str, output_dir:
 
 def publish_climatology(deliveries: DataFrame, crosswalk: Crosswalk, folder: str) -> DataFrame:
     """Write ``monthly``, ``by_parameter`` and a ``report`` of stations below ``folder``, and return the statistics."""
-    statistics = materialise(monthly.monthly_stats(crosswalk.harmonise(deliveries)))
+    loaded = F.count_if("loaded").alias("loaded")
+    groups = materialise(monthly.monthly_stats_and_leftovers(crosswalk.harmonise_or_blank(deliveries), loaded))
+    statistics = groups.where(F.col("count") > 0).drop("loaded")
 
     def write_counts() -> None:
-        counts = stage_counts(deliveries, {"loaded": True}).union(stage_counts(statistics, {"monthly": True}))
+        before = counts_by_stage(groups, {"loaded": {"n_rows": F.lit(True)}}, F.col("loaded"))
+        counts = before.union(stage_counts(statistics, {"monthly": True}))
         delimited.write_report(counts, folders.join(folder, "report"))
 
     run_together(

@@ -29,10 +29,13 @@ WITH sizes AS (
     FROM (VALUES ('n', 1e-9), ('µ', 1e-6), ('μ', 1e-6), ('u', 1e-6), ('m', 1e-3), ('', 1e0)) prefixes(prefix, size),
          unnest(['g', 'mol']) kinds(kind), unnest(['/l', '/L']) spellings(per_litre)
 ),
-main AS (
-    SELECT origin, param_code, unit FROM source_observations WHERE unit IS NOT NULL GROUP BY origin, param_code, unit
-    QUALIFY row_number() OVER (PARTITION BY origin, param_code ORDER BY count(*) DESC, unit) = 1
-)
+offers(origin, param_code, unit, weight) AS (
+    SELECT origin, param_code, implied.unit, 'infinity'::DOUBLE
+    FROM crosswalk JOIN sizes common ON common.unit = new_unit JOIN sizes implied USING (kind)
+    WHERE abs(implied.size / common.size * divisor / multiplier - 1) < 1e-9
+    UNION ALL SELECT origin, param_code, unit, count(*) FROM source_observations WHERE unit IS NOT NULL GROUP BY ALL
+),
+main AS (FROM offers QUALIFY row_number() OVER (PARTITION BY origin, param_code ORDER BY weight DESC, unit) = 1)
 SELECT * REPLACE (value * unit_factor AS value) FROM (
     SELECT o.* EXCLUDE (delivered_at), coalesce(reported.size / usual.size, 1) AS unit_factor
     FROM source_observations o

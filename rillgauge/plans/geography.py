@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillgauge.operators import places
-from rillgauge.operators.cleaning import series_readings
+from rillgauge.operators.cleaning import fill_unit, nulls_for_nan, series_readings
 from rillgauge.operators.places import SAME_PLACE_KM
 from rillgauge.plans import inputs
+from rillgauge.runtime import folders
+from rillgauge.runtime.actions import run_together
+from rillgauge.runtime.scratch import output_folder
+from rillgauge.sources.tables import write_table
 
-__all__ = ["grid_climatology", "station_moves", "colocated_stations", "cross_source_duplicates", "station_clusters"]
+__all__ = [
+    "grid_climatology",
+    "station_moves",
+    "colocated_stations",
+    "cross_source_duplicates",
+    "consolidate_sources",
+    "station_clusters",
+]
 
 
 def grid_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +48,26 @@ def cross_source_duplicates(spark: SparkSession, data_dir: str, *, radius_km: fl
     return places.shared_measurements(series_readings(observations), places.site_positions(observations), radius_km)
 
 
+def consolidate_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, radius_km: float = SAME_PLACE_KM
+) -> DataFrame:
+    """Publish the observations without the measurements that a second source merely repeats.
+
+    Of two sites that agree on a day, as ``cross_source_duplicates`` finds them, the one whose origin sorts first keeps
+    its readings. Every other row stays, and each ``removed`` one names a site that it repeats.
+    """
+    folder = output_folder(spark, output_dir)
+    observations = fill_unit(nulls_for_nan(inputs.observations(spark, data_dir)))
+    marked = places.with_repeated_site(observations, cross_source_duplicates(spark, data_dir, radius_km=radius_km))
+    kept = marked.where("repeats_origin IS NULL").select(*observations.columns)
+    consolidated, _ = run_together(
+        spark,
+        lambda: write_table(kept, folders.join(folder, "consolidated", "river_observations.parquet")),
+        lambda: write_table(marked.where("repeats_origin IS NOT NULL"), folders.join(folder, "removed")),
+    )
+    return consolidated
+
+
 def station_clusters(spark: SparkSession, data_dir: str, *, radius_km: float = SAME_PLACE_KM) -> DataFrame:
     """Give each chain of neighbouring stations, from any source, one common place identifier.
 

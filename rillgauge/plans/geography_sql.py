@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`rillgauge.plans.geography`."""
 
-from rillgauge.plans.inputs_sql import SERIES, SERIES_KEY, TRIMMED_SERIES
+from rillgauge.plans.inputs_sql import OBSERVATIONS, SERIES, SERIES_KEY, TRIMMED_SERIES
 
 DEGREE_GRID = f"""
 SELECT cell_lat, cell_lon, param_code, month, count(*) AS stations, sum(n)::BIGINT AS observations,
@@ -58,6 +58,13 @@ JOIN daily b ON b.origin = origin_b AND b.station_id = station_b AND b.param_cod
 WHERE round(abs(a.value - b.value) / greatest(a.value, b.value), 9) <= 0.01
 """
 
+CONSOLIDATED_OBSERVATIONS = f"""
+SELECT o.* FROM ({OBSERVATIONS}) o
+ANTI JOIN ({SHARED_MEASUREMENTS}) s
+    ON origin_b = origin AND station_b = station_id AND s.param_code = o.param_code AND s.date = o.date
+   AND isfinite(value) AND value > 0
+"""
+
 SITE_CLUSTERS = f"""
 WITH RECURSIVE links AS MATERIALIZED ({_SITES_WITHIN_ONE_KM}),
 reachable(origin, station_id, other_origin, other_station) AS (

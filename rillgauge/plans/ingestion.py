@@ -1,4 +1,7 @@
-"""From downloaded files to tables. A file that cannot be read is listed in ``unreadable_files`` and stops nothing."""
+"""From downloaded files to tables. A file that cannot be read is listed in ``unreadable_files`` and stops nothing.
+
+An absent folder or list is an error, unless ``missing_ok`` lets a job take it as empty.
+"""
 
 from collections.abc import Callable
 
@@ -14,23 +17,18 @@ from rillgauge.runtime.scratch import materialise, output_folder
 from rillgauge.schemas import GLORICH
 from rillgauge.sources.archives import unpack_first_members
 from rillgauge.sources.delimited import write_delimited
-from rillgauge.sources.files import downloads
+from rillgauge.sources.files import downloads, file_table, has_file_table
 from rillgauge.sources.point_layers import layer_records, scan_layers, unreadable_layers
-from rillgauge.sources.sheets import (
-    SHEET_ROWS,
-    fits_header,
-    scan_text_sheets,
-    sheet_rows,
-    store_blocks,
-    unreadable_files,
-)
+from rillgauge.sources.sheets import SHEET_ROWS, fits_header, sheet_rows, unreadable_files
 from rillgauge.sources.tables import ALLOW_LIST, code_list, write_table
+from rillgauge.sources.text_files import scan_text_contents, scan_text_downloads
 from rillgauge.sources.workbooks import Decoder, decode_any_workbook, decode_xml_workbook, scan_workbooks
 
 __all__ = [
     "ingest_gemstat_archives",
     "ingest_gemstat_workbooks",
     "ingest_glorich_files",
+    "ingest_waterbase_files",
     "ingest_waterbase_csv",
     "unpack_archives",
     "scan_workbook_rows",
@@ -41,7 +39,12 @@ __all__ = [
 
 
 def ingest_gemstat_archives(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, allow_binary: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    allow_binary: bool = False,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Prepare GEMStat leniently from zipped workbooks, whose readings start on the fourth sheet.
 
@@ -52,7 +55,7 @@ def ingest_gemstat_archives(
     def source(blocks: DataFrame) -> Source:
         return gemstat.lenient_source(gemstat.tables_from_sheets(blocks, gemstat.follows_metadata()))
 
-    archives = downloads(spark, data_dir, gemstat.FOLDER, ".zip")
+    archives = downloads(spark, data_dir, gemstat.FOLDER, ".zip", missing_ok=missing_ok)
     return _publish_workbooks(archives, allow_binary, source, output_folder(spark, output_dir))
 
 
@@ -70,7 +73,12 @@ def ingest_gemstat_workbooks(
 
 
 def ingest_glorich_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, guess_formats: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    guess_formats: bool = False,
+    missing_ok: bool = False,
 ) -> DataFrame:
     """Prepare GLORICH from point shapefiles and wide Latin-1 sample files.
 
@@ -78,28 +86,63 @@ def ingest_glorich_files(
     one that several files carry counts once.
     """
     folder = output_folder(spark, output_dir)
-    sample_files = downloads(spark, data_dir, glorich.FOLDER, ".csv")
+    try:
+        parameters = code_list(spark, data_dir, GLORICH, folder)
+    except FileNotFoundError:
+        if not missing_ok:
+            raise
+        parameters = spark.createDataFrame([], "param_code string, param_desc string, unit string")
     layers, blocks = run_together(
         spark,
-        lambda: _stored_layers(spark, data_dir),
-        lambda: store_blocks(scan_text_sheets(sample_files, glorich.SEPARATOR, glorich.ENCODING)),
+        lambda: _stored_layers(spark, data_dir, missing_ok),
+        lambda: materialise(scan_text_downloads(spark, data_dir, glorich.FOLDER, glorich.DIALECT, missing_ok)),
     )
-    malformed = sheet_rows(blocks).where(~fits_header()).select("file_path", "row_no", "cells")
 
     def publish() -> DataFrame:
-        stations = glorich.stations_from_layers(layer_records(layers))
-        parameters, samples = code_list(spark, data_dir, GLORICH), glorich.samples_from_sheets(blocks)
+        stations, samples = glorich.stations_from_layers(layer_records(layers)), glorich.samples_from_sheets(blocks)
         return publish_source(glorich.source(stations, parameters, samples, guess_formats), folder)
 
     observations, *_ = run_together(
         spark,
         publish,
-        lambda: write_table(malformed, folders.join(folder, "malformed_records")),
+        lambda: write_table(_of_wrong_length(blocks), folders.join(folder, "malformed_records")),
         lambda: _report_unreadable(unreadable_layers(layers), folder),
     )
     return observations
 
 
+def ingest_waterbase_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, missing_ok: bool = False
+) -> DataFrame:
+    """Prepare Waterbase from its comma-separated result, site and property files.
+
+    Results are read as by ``ingest_waterbase_csv``. A site record that several files carry counts once, and a
+    coordinate that is not a number is missing. Malformed records of all three kinds are set aside.
+    """
+    folder = output_folder(spark, output_dir)
+
+    def stored_list(table: str, subfolder: str) -> DataFrame:
+        if has_file_table(spark, data_dir, table):
+            return materialise(scan_text_contents(file_table(spark, data_dir, table), waterbase.DIALECT))
+        path = folders.join(waterbase.FOLDER, subfolder)
+        return materialise(scan_text_downloads(spark, data_dir, path, waterbase.DIALECT, missing_ok))
+
+    (results, malformed), sites, properties = run_together(
+        spark,
+        lambda: _waterbase_records(spark, data_dir, missing_ok),
+        lambda: stored_list("waterbase_site_files", "sites"),
+        lambda: stored_list("waterbase_property_files", "properties"),
+    )
+    source = waterbase.source(waterbase.sites_from_sheets(sites), waterbase.properties_from_sheets(properties), results)
+    in_lists = _of_wrong_length(sites.union(properties)).withColumn("fault", F.lit("field_count"))
+    observations, _ = run_together(
+        spark,
+        lambda: publish_source(source, folder),
+        lambda: write_table(malformed.unionByName(in_lists), folders.join(folder, "malformed_records")),
+    )
+    return observations
+
+
 def ingest_waterbase_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load Waterbase result files into one typed table without repeats, setting malformed records aside.
 
@@ -107,14 +150,10 @@ def ingest_waterbase_csv(spark: SparkSession, data_dir: str, output_dir: str | N
     the wrong number of fields or a value that is not a number.
     """
     folder = output_folder(spark, output_dir)
-    files = downloads(spark, data_dir, waterbase.FOLDER, ".csv")
-    blocks = store_blocks(scan_text_sheets(files, waterbase.SEPARATOR, waterbase.ENCODING))
-    records = waterbase.results_from_sheets(blocks)
-    sound = records.where(F.isnull("fault")).select(*waterbase.FILE_HEADERS.values()).distinct()
-    malformed = records.where(F.isnotnull("fault")).select("file_path", "row_no", "fault", "cells")
+    sound, malformed = _waterbase_records(spark, data_dir)
     results, _ = run_together(
         spark,
-        lambda: write_table(sound, folders.join(folder, "results")),
+        lambda: write_table(sound.distinct(), folders.join(folder, "results")),
         lambda: write_table(malformed, folders.join(folder, "quarantine")),
     )
     return results
@@ -128,22 +167,29 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     return write_table(members, folders.join(output_folder(spark, output_dir), "members")).drop("content")
 
 
-def scan_workbook_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn all sheets of all plain and zipped workbooks into one table of rows, with cells as text."""
-    blocks = scan_workbooks(downloads(spark, data_dir, gemstat.FOLDER, ".xls", ".zip"))
-    return _rows_and_report(blocks, output_folder(spark, output_dir))
+def scan_workbook_rows(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    decoder: Decoder = decode_xml_workbook,
+    zipped: bool = True,
+) -> DataFrame:
+    """Turn all sheets of all plain and ``zipped`` workbooks into one table of rows, with cells as text.
+
+    ``decoder`` turns one file's bytes into its named sheets and runs on the executors.
+    """
+    files = downloads(spark, data_dir, gemstat.FOLDER, *((".xls", ".zip") if zipped else (".xls",)))
+    blocks = materialise(scan_workbooks(files, decoder))
+    _report_unreadable(unreadable_files(blocks), output_folder(spark, output_dir))
+    return sheet_rows(blocks).select(*SHEET_ROWS)
 
 
 def scan_binary_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, decoder: Decoder = decode_any_workbook
 ) -> DataFrame:
-    """Turn the ``.xls`` workbooks, binary ones included, into sheet rows with a decoder of the caller's choice.
-
-    ``decoder`` turns one file's bytes into its named sheets and runs on the executors. The default reads XML
-    workbooks itself and hands binary ones to ``xlrd``.
-    """
-    blocks = scan_workbooks(downloads(spark, data_dir, gemstat.FOLDER, ".xls"), decoder)
-    return _rows_and_report(blocks, output_folder(spark, output_dir))
+    """Run ``scan_workbook_rows`` on the ``.xls`` files alone, by default handing binary ones to ``xlrd``."""
+    return scan_workbook_rows(spark, data_dir, output_dir, decoder=decoder, zipped=False)
 
 
 def workbook_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +213,7 @@ def scan_point_layers(spark: SparkSession, data_dir: str, output_dir: str | None
 def _publish_workbooks(
     files: DataFrame, allow_binary: bool, source: Callable[[DataFrame], Source], folder: str
 ) -> DataFrame:
-    blocks = store_blocks(scan_workbooks(files, decode_any_workbook if allow_binary else decode_xml_workbook))
+    blocks = materialise(scan_workbooks(files, decode_any_workbook if allow_binary else decode_xml_workbook))
     observations, _ = run_together(
         files.sparkSession,
         lambda: publish_source(source(blocks), folder),
@@ -176,14 +222,21 @@ def _publish_workbooks(
     return observations
 
 
-def _rows_and_report(blocks: DataFrame, folder: str) -> DataFrame:
-    stored = store_blocks(blocks)
-    _report_unreadable(unreadable_files(stored), folder)
-    return sheet_rows(stored).select(*SHEET_ROWS)
+def _waterbase_records(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The sound records of the result files, repeats included, and the malformed ones."""
+    blocks = materialise(scan_text_downloads(spark, data_dir, waterbase.FOLDER, waterbase.DIALECT, missing_ok))
+    records = waterbase.results_from_sheets(blocks)
+    sound = records.where(F.isnull("fault")).select(*waterbase.FILE_HEADERS.values())
+    return sound, records.where(F.isnotnull("fault")).select("file_path", "row_no", "fault", "cells")
+
+
+def _of_wrong_length(blocks: DataFrame) -> DataFrame:
+    return sheet_rows(blocks).where(~fits_header()).select("file_path", "row_no", "cells")
 
 
-def _stored_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(scan_layers(downloads(spark, data_dir, glorich.FOLDER, ".shp", ".dbf"), glorich.ENCODING))
+def _stored_layers(spark: SparkSession, data_dir: str, missing_ok: bool = False) -> DataFrame:
+    files = downloads(spark, data_dir, glorich.FOLDER, ".shp", ".dbf", missing_ok=missing_ok)
+    return materialise(scan_layers(files, glorich.DIALECT.encoding))
 
 
 def _report_unreadable(files: DataFrame, folder: str) -> None:

@@ -19,12 +19,12 @@ def prepared_observations(spark: SparkSession, folder: str) -> DataFrame:
     return union_sources(read_delimited(spark, path, OBSERVATIONS) for path in paths)
 
 
-def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Observations that are still in their sources' codes and units: one table, or the preparations' outputs."""
     is_prepared = folders.exists(spark, folders.join(data_dir, gemstat.FOLDER, "observations"))
     if is_prepared and not find_table(spark, data_dir, "source_observations"):
         return prepared_observations(spark, data_dir)
-    table = read_table(spark, data_dir, "source_observations")
+    table = read_table(spark, data_dir, "source_observations", output_dir)
     require_columns(table, "source observations", OBSERVATIONS)
     return table
 

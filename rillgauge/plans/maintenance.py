@@ -1,23 +1,23 @@
 """Keep stored tables current without rebuilding them, and tell their users what changed."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge.functions.dates import before_year
 from rillgauge.operators import monthly
+from rillgauge.operators.reshape import union_sources
 from rillgauge.plans import inputs, preparation
 from rillgauge.providers import waterbase
 from rillgauge.providers.source import Source
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import materialise, output_folder
-from rillgauge.sources.increments import Period, new_batches, period_batches
+from rillgauge.sources.increments import GrowingTable, Period, by_period, checksums
 from rillgauge.sources.observation_store import read_observations, store_origin
 from rillgauge.sources.stored_table import StoredTable
-from rillgauge.sources.tables import read_table
 
 __all__ = [
     "incremental_climatology_merge",
@@ -28,8 +28,8 @@ __all__ = [
 
 EARLY_YEARS, MIDDLE_YEARS, RECENT_YEARS = (None, 2010), (2010, 2017), (2017, None)
 
-# Other batches write only their own changes. A higher number makes batches cheaper and reading dearer.
-BATCHES_PER_REWRITE = 3
+# How many recent batches are folded into one. A higher number makes batches cheaper and reading dearer.
+BATCHES_PER_FOLD = 3
 
 
 def incremental_climatology_merge(
@@ -38,18 +38,37 @@ def incremental_climatology_merge(
     output_dir: str | None = None,
     *,
     periods: Sequence[Period] = (EARLY_YEARS, MIDDLE_YEARS, RECENT_YEARS),
-    fold_every: int = BATCHES_PER_REWRITE,
+    fold_every: int = BATCHES_PER_FOLD,
 ) -> DataFrame:
     """Fold the deliveries that have arrived since the last run into the stored monthly statistics.
 
-    A long history is taken in one batch per period, so that a stop loses one batch at most.
+    Only files that no run has taken yet are read, in one batch per period, so that a stop loses one batch at most. If
+    a file was rewritten or removed instead, checksums show which periods changed, and these are computed anew.
     """
     folder = folders.join(output_folder(spark, output_dir), "moments")
-    stored = StoredTable(spark, folder, monthly.MOMENTS, monthly.merge_moments, fold_every)
-    crosswalk = inputs.crosswalk(spark, data_dir)
-    for batch, rows in new_batches(inputs.deliveries(spark, data_dir), "delivered_at", periods, stored):
-        stored.apply(batch, monthly.monthly_moments(crosswalk.harmonise(rows, keep=["delivered_at"])))
-    return monthly.stats_from_moments(stored.read())
+    within = by_period("delivered_at", periods)
+    if unknown := sorted(set(folders.list_names(spark, folder)) - within.keys()):
+        raise ValueError(f"The stored table holds the periods {unknown}, and other periods could count rows twice.")
+    crosswalk, deliveries = inputs.crosswalk(spark, data_dir), GrowingTable(spark, data_dir, "source_observations")
+
+    @cache
+    def rows_and_checksums(*files: str) -> tuple[DataFrame, dict[str, int]]:
+        rows = deliveries.read(files)
+        return rows, checksums(rows, within)
+
+    def catch_up(period: str) -> DataFrame:
+        stored = StoredTable(spark, folders.join(folder, period), monthly.MOMENTS, monthly.merge_moments, fold_every)
+        taken, earlier = stored.notes.get("files", []), stored.notes.get("checksum", 0)
+        if taken != deliveries.files:
+            only_grew = deliveries.only_grew(taken)
+            rows, sums = rows_and_checksums(*(deliveries.files_beyond(taken) if only_grew else deliveries.files))
+            notes = {"files": deliveries.files, "checksum": sums[period] + (earlier if only_grew else 0)}
+            changed = notes["checksum"] != earlier
+            moments = monthly.monthly_moments(crosswalk.harmonise(rows.where(within[period]), keep=["delivered_at"]))
+            stored.apply(len(stored.applied_batches()), moments if changed else None, notes, changed and not only_grew)
+        return stored.read()
+
+    return monthly.stats_from_moments(monthly.merge_moments(union_sources(map(catch_up, within))))
 
 
 def upsert_waterbase_results(
@@ -58,18 +77,20 @@ def upsert_waterbase_results(
     output_dir: str | None = None,
     *,
     periods: Sequence[Period] = (MIDDLE_YEARS, RECENT_YEARS, EARLY_YEARS),
-    fold_every: int = BATCHES_PER_REWRITE,
+    fold_every: int = BATCHES_PER_FOLD,
 ) -> DataFrame:
     """Keep a table of the Waterbase results in force while corrections and withdrawals arrive out of order.
 
     The version with the latest ``reported_at`` decides. An older one that arrives later neither overwrites nor
-    revives a result, and a replayed batch changes nothing.
+    revives a result, and a replayed batch changes nothing. A run reads only new and changed files.
     """
     folder = folders.join(output_folder(spark, output_dir), "versions")
     stored = StoredTable(spark, folder, waterbase.VERSIONS, waterbase.latest_versions, fold_every)
-    versions = waterbase.result_versions(read_table(spark, data_dir, "waterbase_observations"))
-    for batch, rows in period_batches(versions, "reported_at", "result_id", periods):
-        stored.apply(batch, waterbase.latest_versions(rows))
+    results = GrowingTable(spark, data_dir, "waterbase_observations")
+    for period, condition in by_period("reported_at", periods).items():
+        if new_files := results.files_beyond(stored.notes.get(period, [])):
+            versions = waterbase.latest_versions(waterbase.result_versions(results.read(new_files)).where(condition))
+            stored.apply(len(stored.applied_batches()), versions, stored.notes | {period: results.files})
     return waterbase.in_force(stored.read())
 
 

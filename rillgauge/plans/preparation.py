@@ -1,7 +1,8 @@
 """From each provider's raw tables to common observation rows.
 
 A preparation publishes four folders: ``observations``, the ``units`` seen per parameter, a ``report`` of counts
-before and after filtering, and a ``quarantine`` of readings whose date or value could not be read.
+before and after filtering, and a ``quarantine`` of readings whose date or value could not be read. Records of text
+tables that could not be read at all are in ``malformed``.
 A station or code that is listed twice doubles its readings, unless ``unique_dimensions`` is set.
 """
 
@@ -9,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge.operators.cleaning import deduplicate
-from rillgauge.operators.counts import distinct_stations, units_seen
+from rillgauge.operators.counts import counts_by_stage, units_seen
 from rillgauge.operators.date_guessing import guess_dates
 from rillgauge.operators.reshape import melt_pairs, union_labelled, union_sources
 from rillgauge.providers import gemstat, glorich, waterbase
-from rillgauge.providers.source import Source, quarantined
+from rillgauge.providers.source import Linker, Source, quarantined
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import materialise, output_folder
 from rillgauge.schemas import GEMSTAT, GLORICH, UNIT_CATALOGUE, WATERBASE
 from rillgauge.sources.delimited import write_delimited, write_report
-from rillgauge.sources.tables import ALLOW_LIST, code_list, read_table, write_table
+from rillgauge.sources.tables import ALLOW_LIST, code_list, find_table, read_table, write_table
 
 __all__ = [
     "prepare_gemstat",
@@ -40,14 +41,16 @@ def prepare_gemstat(
     These are the lenient rules: flagged, non-positive and unlocated readings stay. A reading may lack its date, but
     one whose date is not a real year-month-day is quarantined.
     """
-    return publish_source(gemstat_source(spark, data_dir), output_folder(spark, output_dir), unique_dimensions)
+    folder = output_folder(spark, output_dir)
+    return publish_source(gemstat_source(spark, data_dir, folder), folder, unique_dimensions)
 
 
 def extract_gemstat_strict(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unique_dimensions: bool = False
 ) -> DataFrame:
     """Publish only positive, unflagged GEMStat readings of wanted parameters at located river stations."""
-    return publish_source(strict_gemstat_source(spark, data_dir), output_folder(spark, output_dir), unique_dimensions)
+    folder = output_folder(spark, output_dir)
+    return publish_source(strict_gemstat_source(spark, data_dir, folder), folder, unique_dimensions)
 
 
 def prepare_glorich(
@@ -63,8 +66,8 @@ def prepare_glorich(
     Any column with a ``_vrc`` remark column beside it is a parameter, and a comma in its cells is the decimal point.
     Stations are not filtered, and the unit comes from the parameter list.
     """
-    source = glorich_source(spark, data_dir, guess_formats)
-    return publish_source(source, output_folder(spark, output_dir), unique_dimensions)
+    folder = output_folder(spark, output_dir)
+    return publish_source(glorich_source(spark, data_dir, folder, guess_formats), folder, unique_dimensions)
 
 
 def prepare_waterbase(
@@ -73,9 +76,11 @@ def prepare_waterbase(
     """Publish the Waterbase river results of surface-water sites.
 
     A site needs at least one coordinate. Every reported version of a result counts, also a withdrawn one;
-    ``upsert_waterbase_results`` keeps only those in force.
+    ``upsert_waterbase_results`` keeps only those in force. Without a ``waterbase_observations`` table, the results are
+    those that ``ingest_waterbase_csv`` has written to the data folder's ``waterbase``.
     """
-    return publish_source(waterbase_source(spark, data_dir), output_folder(spark, output_dir), unique_dimensions)
+    folder = output_folder(spark, output_dir)
+    return publish_source(waterbase_source(spark, data_dir, folder), folder, unique_dimensions)
 
 
 def melt_glorich_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,42 +114,64 @@ def station_lists(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def gemstat_tables(spark: SparkSession, data_dir: str) -> gemstat.Tables:
+def gemstat_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> gemstat.Tables:
     """The stacked GEMStat sheets of a data folder."""
     return gemstat.Tables(
-        read_table(spark, data_dir, "gemstat_stations"),
-        code_list(spark, data_dir, GEMSTAT),
-        read_table(spark, data_dir, "gemstat_observations"),
+        read_table(spark, data_dir, "gemstat_stations", output_dir),
+        code_list(spark, data_dir, GEMSTAT, output_dir),
+        read_table(spark, data_dir, "gemstat_observations", output_dir),
     )
 
 
-def gemstat_source(spark: SparkSession, data_dir: str) -> Source:
+def gemstat_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Source:
     """GEMStat under the lenient rules."""
-    return gemstat.lenient_source(gemstat_tables(spark, data_dir))
+    return gemstat.lenient_source(gemstat_tables(spark, data_dir, output_dir))
 
 
-def strict_gemstat_source(spark: SparkSession, data_dir: str) -> Source:
+def strict_gemstat_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Source:
     """GEMStat under the strict rules."""
-    return gemstat.strict_source(gemstat_tables(spark, data_dir), code_list(spark, data_dir, ALLOW_LIST))
+    allow_list = code_list(spark, data_dir, ALLOW_LIST, output_dir)
+    return gemstat.strict_source(gemstat_tables(spark, data_dir, output_dir), allow_list)
 
 
-def glorich_source(spark: SparkSession, data_dir: str, guess_formats: bool = False) -> Source:
+def glorich_source(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, guess_formats: bool = False
+) -> Source:
     """GLORICH under its rules."""
     return glorich.source(
         read_table(spark, data_dir, "glorich_stations"),
-        code_list(spark, data_dir, GLORICH),
-        glorich.Samples(read_table(spark, data_dir, "glorich_samples")),
+        code_list(spark, data_dir, GLORICH, output_dir),
+        glorich.Samples(read_table(spark, data_dir, "glorich_samples", output_dir)),
         guess_formats,
     )
 
 
-def waterbase_source(spark: SparkSession, data_dir: str) -> Source:
+def waterbase_source(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> Source:
     """Waterbase under its rules."""
-    return waterbase.source(
-        read_table(spark, data_dir, "waterbase_sites"),
-        code_list(spark, data_dir, WATERBASE),
-        read_table(spark, data_dir, "waterbase_observations"),
-    )
+    ingested = folders.join(data_dir, waterbase.FOLDER, "results")
+    if not find_table(spark, data_dir, "waterbase_observations") and folders.exists(spark, ingested):
+        results = spark.read.parquet(folders.literal(ingested))
+    else:
+        results = read_table(spark, data_dir, "waterbase_observations", output_dir)
+    sites = read_table(spark, data_dir, "waterbase_sites", output_dir)
+    return waterbase.source(sites, code_list(spark, data_dir, WATERBASE, output_dir), results)
+
+
+def matched_usage(readings: DataFrame, linker: Linker) -> DataFrame:
+    """The ``count`` of screened readings per station, code, unit and whether the value is ``missing``, linked.
+
+    Summaries start from this, so that only the observations have to join every single reading.
+    """
+    unvalued = readings.withColumn("missing", F.isnull("value")).drop("date", "value", "text")
+    return linker.link(unvalued.groupBy(*unvalued.columns).count())
+
+
+def matched_counts(usage: DataFrame, last_stage: str) -> DataFrame:
+    """Rows, missing values and stations among the ``matched`` readings, and among those of them that have a value."""
+    missing = F.col("missing")
+    stages = {"matched": F.lit(True), last_stage: ~missing}
+    measures = {stage: {"n_rows": member, "missing": member & missing} for stage, member in stages.items()}
+    return counts_by_stage(usage, measures, F.col("count"))
 
 
 def publish_source(source: Source, folder: str, unique_dimensions: bool = False) -> DataFrame:
@@ -155,24 +182,26 @@ def publish_source(source: Source, folder: str, unique_dimensions: bool = False)
     spark = source.readings.sparkSession
     if unique_dimensions:
         source = source.with_unique_dimensions()
-    readings, linker = run_together(spark, lambda: materialise(source.readings), source.linker)
+    readings, linker, intake = run_together(
+        spark, lambda: materialise(source.readings), source.linker, lambda: materialise(source.intake)
+    )
     observations = linker.observations(readings)
 
-    # The summaries join counts per station and code, so that only the observations join every reading.
-    unvalued = readings.drop("date", "value", "text")
-    usage = linker.link(unvalued.groupBy(*unvalued.columns).count())
-    units = units_seen(usage, ["param_code", "param_desc", "origin"]).select(*UNIT_CATALOGUE)
-    published = usage.agg(
-        F.lit("observations").alias("table"),
-        F.lit("published").alias("stage"),
-        F.sum("count").alias("n_rows"),
-        distinct_stations().alias("stations"),
-    )
+    def write_summaries() -> None:
+        usage = materialise(matched_usage(readings, linker))
+        units = units_seen(usage.where("NOT missing"), ["param_code", "param_desc", "origin"]).select(*UNIT_CATALOGUE)
+        listed = spark.sql("SELECT 'listed' AS stage, bigint(:rows) AS n_rows", {"rows": linker.listed_parameters})
+        later = union_labelled("table", {"parameters": listed, "observations": matched_counts(usage, "published")})
+        run_together(
+            spark,
+            lambda: write_delimited(units, folders.join(folder, "units")),
+            lambda: write_report(union_sources([intake, later]).fillna(0), folders.join(folder, "report")),
+        )
+
     run_together(
         spark,
         lambda: write_delimited(observations, folders.join(folder, "observations")),
         lambda: write_table(quarantined(readings), folders.join(folder, "quarantine")),
-        lambda: write_delimited(units, folders.join(folder, "units")),
-        lambda: write_report(union_sources([source.intake, published]).fillna(0), folders.join(folder, "report")),
+        write_summaries,
     )
     return observations

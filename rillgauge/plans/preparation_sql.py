@@ -22,74 +22,83 @@ SELECT DISTINCT * REPLACE ({no_nan("result_observed_value")} AS result_observed_
 FROM waterbase_observations
 """
 
-GEMSTAT_OBSERVATIONS = f"""
+GEMSTAT_MATCHED = f"""
 SELECT latitude AS lat, longitude AS lon, date, gems_station_number AS station_id, c.param_code, c.param_desc,
        value, r.unit, 'GEMStat' AS origin
 FROM ({GEMSTAT_READINGS}) r
 JOIN ({GEMSTAT_STATIONS}) s USING (gems_station_number)
 JOIN (SELECT DISTINCT * FROM code_lists) c ON c.list_name = 'GEMStat' AND c.param_code = r.parameter_code
-WHERE water_type = 'River station' AND value IS NOT NULL AND (sample_date IS NULL OR date IS NOT NULL)
+WHERE water_type = 'River station' AND (sample_date IS NULL OR date IS NOT NULL)
 """
 
+GEMSTAT_OBSERVATIONS = f"{GEMSTAT_MATCHED} AND value IS NOT NULL"
+
 STRICT_GEMSTAT_OBSERVATIONS = f"""
 {GEMSTAT_OBSERVATIONS}
   AND latitude IS NOT NULL AND longitude IS NOT NULL AND value > 0 AND coalesce(value_flags, '') = ''
   AND parameter_code IN (SELECT param_code FROM code_lists WHERE list_name = 'wanted')
 """
 
-WATERBASE_VERSIONS = f"""
+WATERBASE_MATCHED = f"""
 SELECT lat, lon, date, monitoring_site_identifier AS station_id, c.param_code, c.param_desc,
        result_observed_value AS value, result_uom AS unit, 'Waterbase' AS origin, result_id, reported_at
 FROM ({WATERBASE_READINGS}) r
 JOIN ({WATERBASE_SITES}) s USING (monitoring_site_identifier)
 JOIN code_lists c ON c.list_name = 'Waterbase' AND c.param_code = r.observed_property_determinand_code
 WHERE coalesce(lat, lon) IS NOT NULL AND contains(water_body_identifier_scheme, 'Surface')
-  AND parameter_water_body_category = 'RW' AND result_observed_value IS NOT NULL
+  AND parameter_water_body_category = 'RW'
   AND (phenomenon_time_sampling_date IS NULL OR date IS NOT NULL)
 """
 
+WATERBASE_VERSIONS = f"{WATERBASE_MATCHED} AND result_observed_value IS NOT NULL"
 WATERBASE_OBSERVATIONS = f"SELECT * EXCLUDE (result_id, reported_at) FROM ({WATERBASE_VERSIONS})"
 
 
-def _sample_cells(samples: str) -> str:
+def sample_cells(samples: str, ids: str = "stat_id, result_datetime") -> str:
     """Each cell is wrapped in a list, because unpivoting would drop a null one."""
     return f"""
     WITH numbered AS MATERIALIZED (
-        SELECT row_number() OVER () AS sample_no, stat_id, result_datetime,
-               [COLUMNS(* EXCLUDE (stat_id, result_datetime))]
-        FROM ({samples})
+        SELECT row_number() OVER () AS sample_no, {ids}, [COLUMNS(* EXCLUDE ({ids}))] FROM ({samples})
     ),
-    cells AS (UNPIVOT numbered ON COLUMNS(* EXCLUDE (sample_no, stat_id, result_datetime)) INTO NAME name VALUE cell)
-    SELECT v.stat_id, v.result_datetime, v.name AS param_code, v.cell[1] AS value_text, r.cell[1] AS remark
+    cells AS (UNPIVOT numbered ON COLUMNS(* EXCLUDE (sample_no, {ids})) INTO NAME name VALUE cell)
+    SELECT v.* EXCLUDE (sample_no, name, cell), v.name AS param_code, v.cell[1] AS value_text, r.cell[1] AS remark
     FROM cells v JOIN cells r ON r.sample_no = v.sample_no AND r.name = v.name || '_vrc'
     """
 
 
-MELTED_SAMPLES = _sample_cells("FROM glorich_samples")
+def decimal_comma(text: str) -> str:
+    """The finite number that a cell spells with a decimal comma or point, or null."""
+    spelling = f"replace(trim({text}, ' '), ',', '.')"
+    number = f"try_cast({spelling} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({spelling}, '{DECIMAL_NUMBER}') AND isfinite({number}) THEN {number} END"
+
+
+MELTED_SAMPLES = sample_cells("FROM glorich_samples")
 
 GLORICH_CELLS = f"""
-SELECT *, CASE WHEN regexp_full_match(number, '{DECIMAL_NUMBER}') AND isfinite(try_cast(number AS DOUBLE))
-               THEN try_cast(number AS DOUBLE) END AS value
-FROM (
-    SELECT *, replace(trim(value_text, ' '), ',', '.') AS number
-    FROM ({_sample_cells("SELECT DISTINCT * FROM glorich_samples")})
-)
+SELECT *, replace(trim(value_text, ' '), ',', '.') AS number, {decimal_comma("value_text")} AS value
+FROM ({sample_cells("SELECT DISTINCT * FROM glorich_samples")})
+"""
+
+GLORICH_DATE = """
+CASE regexp_replace(result_datetime, '[0-9]', '9', 'g')
+    WHEN '9999-99-99 99:99:99' THEN try_strptime(result_datetime, '%Y-%m-%d %H:%M:%S')
+    WHEN '9999-99-99' THEN try_strptime(result_datetime, '%Y-%m-%d')
+    WHEN '99/99/9999 99:99' THEN try_strptime(result_datetime, '%m/%d/%Y %H:%M')
+END::DATE
 """
 
-GLORICH_OBSERVATIONS = f"""
-SELECT {no_nan("s.geometry.y")} AS lat, {no_nan("s.geometry.x")} AS lon,
-       CASE regexp_replace(result_datetime, '[0-9]', '9', 'g')
-           WHEN '9999-99-99 99:99:99' THEN try_strptime(result_datetime, '%Y-%m-%d %H:%M:%S')
-           WHEN '9999-99-99' THEN try_strptime(result_datetime, '%Y-%m-%d')
-           WHEN '99/99/9999 99:99' THEN try_strptime(result_datetime, '%m/%d/%Y %H:%M')
-       END::DATE AS date,
+GLORICH_MATCHED = f"""
+SELECT {no_nan("s.geometry.y")} AS lat, {no_nan("s.geometry.x")} AS lon, {GLORICH_DATE} AS date,
        stat_id::VARCHAR AS station_id, c.param_code, c.param_desc, value, c.unit, 'GLORICH' AS origin
 FROM ({GLORICH_CELLS}) r
 JOIN glorich_stations s USING (stat_id)
 JOIN code_lists c ON c.list_name = 'GLORICH' AND c.param_code = r.param_code
-WHERE value IS NOT NULL AND coalesce(remark, '') = ''
+WHERE (value IS NOT NULL OR coalesce(value_text, '') = '') AND coalesce(remark, '') = ''
 """
 
+GLORICH_OBSERVATIONS = f"{GLORICH_MATCHED} AND value IS NOT NULL"
+
 ALL_STATIONS = f"""
 SELECT 'GEMStat' AS origin, gems_station_number AS station_id, station_name, latitude AS lat, longitude AS lon,
        water_type, NULL::VARCHAR AS scheme

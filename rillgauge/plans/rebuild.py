@@ -1,12 +1,14 @@
-"""Entry points that run everything in order, from the providers' raw tables to the published results."""
+"""Entry points that run everything in order, from the providers' files or raw tables to the published results."""
 
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rillgauge.operators.reshape import union_sources
 from rillgauge.operators.trimming import trim_upper
-from rillgauge.plans import inputs, preparation
+from rillgauge.plans import ingestion, inputs, preparation
 from rillgauge.plans.climatology import publish_climatology
 from rillgauge.plans.transforms import publish_normalised
 from rillgauge.runtime import folders
@@ -14,9 +16,10 @@ from rillgauge.runtime.actions import run_together
 from rillgauge.runtime.scratch import output_folder
 from rillgauge.runtime.stages import run_stage
 from rillgauge.schemas import TRANSFORMED, ddl
+from rillgauge.sources.delimited import write_report
 from rillgauge.sources.tables import find_table, write_table
 
-__all__ = ["rebuild_climatology", "rebuild_normalised_with_restart"]
+__all__ = ["rebuild_from_downloads", "rebuild_climatology", "rebuild_normalised_with_restart"]
 
 # Each preparation by the name of its output folder.
 LENIENT_PREPARATIONS = {
@@ -25,6 +28,11 @@ LENIENT_PREPARATIONS = {
     "waterbase": preparation.prepare_waterbase,
 }
 STRICT_PREPARATIONS = {**LENIENT_PREPARATIONS, "gemstat": preparation.extract_gemstat_strict}
+INGESTIONS = {
+    "gemstat": ingestion.ingest_gemstat_archives,
+    "glorich": ingestion.ingest_glorich_files,
+    "waterbase": ingestion.ingest_waterbase_files,
+}
 
 # The input tables that each stage of the restartable rebuild may read.
 STAGE_TABLES = {
@@ -36,6 +44,25 @@ STAGE_TABLES = {
 }
 
 
+def rebuild_from_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from the three providers' downloaded files to the published monthly climatology, replacing earlier output.
+
+    A source that lacks its readings, stations or parameters gives no rows, is listed in ``absent_inputs`` and does
+    not stop the others. GEMStat is taken from its archives, under the lenient rules.
+    """
+    folder, crosswalk = output_folder(spark, output_dir), inputs.crosswalk(spark, data_dir)
+
+    def ingest(name: str) -> tuple[DataFrame, DataFrame]:
+        observations = INGESTIONS[name](spark, data_dir, folders.join(folder, name), missing_ok=True)
+        report = spark.read.csv(folders.literal(folders.join(folder, name, "report")), sep=";", header=True)
+        absent = report.where("stage IN ('listed', 'delivered') AND n_rows = '0'")
+        return observations, absent.select(F.lit(name).alias("source"), F.col("table").alias("input"))
+
+    observations, absent = map(union_sources, zip(*run_together(spark, *(partial(ingest, n) for n in INGESTIONS))))
+    write_report(absent, folders.join(folder, "absent_inputs"))
+    return publish_climatology(observations, crosswalk, folders.join(folder, "climatology"))
+
+
 def rebuild_climatology(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare all three sources and publish the monthly climatology from what they wrote, replacing earlier output."""
     folder = output_folder(spark, output_dir)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillgauge.functions.dates import parse_iso_date
 from rillgauge.functions.numbers import nan_to_null, parse_decimal
 from rillgauge.functions.text import is_absent
-from rillgauge.operators.cleaning import deduplicate, keep_present, keep_unflagged, require_columns
+from rillgauge.operators.cleaning import deduplicate, keep_present, require_columns
 from rillgauge.operators.counts import stage_counts
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.reshape import union_labelled
@@ -69,9 +69,9 @@ def is_flagged() -> Column:
 
 
 def censoring(table: DataFrame) -> DataFrame:
-    """The distinct readings as ``param_code``, ``value`` and whether that is only a limit, ``below_limit``."""
+    """The distinct readings as ``param_code``, ``unit``, ``value`` and whether that is a limit, ``below_limit``."""
     below_limit = F.col("value_flags").eqNullSafe(BELOW_LIMIT_FLAG)
-    return deduplicate(readings(table)).select("param_code", "value", below_limit.alias("below_limit"))
+    return deduplicate(readings(table)).select("param_code", "unit", "value", below_limit.alias("below_limit"))
 
 
 def station_stages(table: DataFrame) -> DataFrame:
@@ -83,16 +83,16 @@ def station_stages(table: DataFrame) -> DataFrame:
 
 def lenient_source(tables: Tables) -> Source:
     """Every reading with a value at a river station, even if it is flagged, not positive or unlocated."""
-    return _source(tables, _distinct_stations(tables), _distinct_readings(tables))
+    return _source(tables, _distinct_stations(tables), _distinct_readings(tables), F.lit(True))
 
 
 def strict_source(tables: Tables, allow_list: DataFrame) -> Source:
     """Only positive, unflagged readings of the listed codes, at river stations with both coordinates."""
     require_columns(tables.observations, "GEMStat observations", ["value_flags"])
-    listed = Lookup(allow_list.select("param_code"), ["param_code"]).attach(_distinct_readings(tables), "left_semi")
-    # A value that could not be read stays for now, so that it reaches the quarantine.
-    trusted = keep_unflagged(listed, "value_flags").where(F.isnull("value") | (F.col("value") > 0))
-    return _source(tables, keep_present(_distinct_stations(tables), "lat", "lon"), trusted)
+    wanted = Lookup(allow_list.select("param_code", F.lit(True).alias("wanted")).distinct(), ["param_code"])
+    trusted = F.col("wanted") & ~is_flagged() & (F.isnull("value") | (F.col("value") > 0))
+    distinct = wanted.attach(_distinct_readings(tables), "left")
+    return _source(tables, keep_present(_distinct_stations(tables), "lat", "lon"), distinct, trusted)
 
 
 def strict_outcomes(tables: Tables, allow_list: DataFrame) -> DataFrame:
@@ -168,19 +168,21 @@ def workbook_ledger(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _source(tables: Tables, kept_stations: DataFrame, kept_readings: DataFrame) -> Source:
+def _source(tables: Tables, kept_stations: DataFrame, distinct: DataFrame, trusted: Column) -> Source:
+    """Readings are screened before any is dropped for not being ``trusted``, so the quarantine is complete."""
     require_columns(tables.parameters, "GEMStat parameters", PARAMETER_HEADERS.values())
     delivered = _with_numbers(readings(tables.observations), "value")
     intake = {
         "stations": station_stages(tables.stations),
         "readings": stage_counts(delivered, {"delivered": True}, missing=F.isnull("value")),
     }
-    parsed = [name for name in ("value", "date") if f"{name}_text" in kept_readings.columns]
+    parsed = [name for name in ("value", "date") if f"{name}_text" in distinct.columns]
+    screened = screen_readings(distinct.withColumn("trusted", trusted), parsed, keep=["unit", "trusted"])
     return Source(
         origin=GEMSTAT,
         stations=kept_stations.where(_is_river()).select("station_id", "lat", "lon"),
         parameters=deduplicate(tables.parameters).select("param_code", "param_desc"),
-        readings=screen_readings(kept_readings, parsed, keep=["unit"]),
+        readings=screened.where(F.col("trusted") | F.isnotnull("unreadable")).drop("trusted"),
         intake=union_labelled("table", intake),
     )
 

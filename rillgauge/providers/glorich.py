@@ -3,28 +3,27 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillgauge.functions.dates import normalise_datetime
 from rillgauge.functions.numbers import parse_decimal_comma
-from rillgauge.functions.text import empty_to_null, is_absent
+from rillgauge.functions.text import empty_to_null, is_absent, named
 from rillgauge.operators.cleaning import deduplicate, keep_unflagged, require_columns
-from rillgauge.operators.counts import count_each, stage_counts
+from rillgauge.operators.counts import count_each, distinct_stations, stage_counts
 from rillgauge.operators.date_guessing import guess_dates
+from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.reshape import REMARK_SUFFIX, melt_pairs, paired_columns, point_coordinates, union_labelled
 from rillgauge.providers.source import Source, screen_readings
-from rillgauge.schemas import GLORICH
-from rillgauge.sources.sheets import fits_header, with_named_cells
+from rillgauge.schemas import GLORICH, OBSERVATIONS
+from rillgauge.sources.sheets import fits_header, header_names, with_named_cells
+from rillgauge.sources.text_files import Dialect
 
 FOLDER = "glorich"
-SEPARATOR, ENCODING = ";", "ISO-8859-1"
+DIALECT = Dialect(";", "ISO-8859-1")
 BELOW_LIMIT_REMARK = "<"
 TIMESTAMP_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy HH:mm")
 
-# Header names become columns and so pass through the Spark application. More than this means headerless files.
-_MAX_HEADER_NAMES = 10_000
-
 
 class Samples(NamedTuple):
     """Wide samples, with the parameter code of each value column where that is not the column's own name."""
@@ -45,10 +44,29 @@ def samples(table: DataFrame) -> DataFrame:
     return _with_station_id(table)
 
 
-def censoring(table: DataFrame) -> DataFrame:
-    """The distinct samples' cells as ``param_code``, ``value`` and whether that is only a limit, ``below_limit``."""
-    below_limit = F.col("remark").eqNullSafe(BELOW_LIMIT_REMARK)
-    return _cells(deduplicate(table), []).select("param_code", "value", below_limit.alias("below_limit"))
+def censoring(table: DataFrame, parameters: DataFrame) -> DataFrame:
+    """The distinct samples' cells as ``param_code``, ``unit``, ``value`` and whether that is only a limit.
+
+    A limit is marked by its remark or by the same sign before the number, as in ``<0,5``.
+    """
+    text = F.trim("value_text")
+    signed = text.startswith(BELOW_LIMIT_REMARK)
+    cells = _cells(deduplicate(table), []).select(
+        "param_code",
+        F.when(signed, parse_decimal_comma(F.substr(text, F.lit(2)))).otherwise(F.col("value")).alias("value"),
+        (signed | F.col("remark").eqNullSafe(BELOW_LIMIT_REMARK)).alias("below_limit"),
+    )
+    units = parameters.groupBy("param_code").agg(F.min("unit").alias("unit"))
+    return Lookup(units, ["param_code"]).attach(cells, "left")
+
+
+def gauged_readings(table: DataFrame) -> DataFrame:
+    """The distinct samples' unremarked cells as observations without position or unit, and with their ``discharge``."""
+    require_columns(table, "GLORICH samples", ["discharge"])
+    gauged = _dated(samples(deduplicate(table))).withColumn("discharge", parse_decimal_comma(F.col("discharge")))
+    readings = keep_unflagged(_cells(gauged, ["station_id", "date", "discharge"]), "remark")
+    unknown = {name: F.lit(None).cast(OBSERVATIONS[name]) for name in ("lat", "lon", "param_desc", "unit")}
+    return readings.withColumns({**unknown, "origin": F.lit(GLORICH)})
 
 
 def station_stages(table: DataFrame) -> DataFrame:
@@ -63,18 +81,9 @@ def source(station_table: DataFrame, parameters: DataFrame, wide: Samples, guess
     """
     require_columns(parameters, "GLORICH parameters", ["param_code", "param_desc", "unit"])
     distinct = samples(deduplicate(wide.table))
-    if guess_formats:
-        dated = guess_dates(distinct, "result_datetime")
-    else:
-        dated = distinct.withColumn("date", normalise_datetime(F.col("result_datetime"), TIMESTAMP_PATTERNS))
+    dated = guess_dates(distinct, "result_datetime") if guess_formats else _dated(distinct)
     readings = keep_unflagged(_cells(dated, ["station_id", "date"], wide.codes), "remark")
-
-    delivered = _cells(samples(wide.table), ["station_id"], wide.codes)
-    faults = {"missing": F.isnull("value_text"), "remarks": ~is_absent(F.col("remark"))}
-    intake = {
-        "stations": station_stages(station_table),
-        "readings": stage_counts(delivered, {"delivered": True}, **faults),
-    }
+    intake = {"stations": station_stages(station_table), "readings": _delivered_cells(samples(wide.table))}
     return Source(
         origin=GLORICH,
         stations=stations(station_table).select("station_id", "lat", "lon"),
@@ -116,11 +125,8 @@ def samples_from_sheets(blocks: DataFrame) -> Samples:
 
     Value columns are numbered instead of named, since Spark could not tell codes such as ``Co`` and ``CO`` apart.
     """
-    names = blocks.select(F.explode("headers")).dropna().distinct().limit(_MAX_HEADER_NAMES + 1).collect()
-    if len(names) > _MAX_HEADER_NAMES:
-        raise ValueError(f"The sample files have over {_MAX_HEADER_NAMES} column names. Do some lack their header?")
     # Files without any pair get one that is always empty, and so give no readings.
-    found = paired_columns(sorted(name for (name,) in names)) or [""]
+    found = paired_columns(header_names(blocks)) or [""]
     codes = {f"value_{number}": code for number, code in enumerate(found)}
 
     columns = {"STAT_ID": "stat_id", "RESULT_DATETIME": "result_datetime"}
@@ -130,6 +136,28 @@ def samples_from_sheets(blocks: DataFrame) -> Samples:
     return Samples(table.withColumn("stat_id", F.col("stat_id").try_cast("bigint")), codes)
 
 
+def _dated(wide: DataFrame) -> DataFrame:
+    return wide.withColumn("date", normalise_datetime(F.col("result_datetime"), TIMESTAMP_PATTERNS))
+
+
+def _delivered_cells(wide: DataFrame) -> DataFrame:
+    """The stage counts of all cells, added up on the wide rows instead of melting them."""
+    values = paired_columns(wide.columns)
+
+    def absent_cells(suffix: str) -> Column:
+        absent = F.array(*(F.when(is_absent(named(name + suffix).cast("string")), True) for name in values))
+        return F.zeroifnull(F.sum(F.size(F.array_compact(absent))))
+
+    cells = F.count("*") * len(values)
+    return wide.agg(
+        F.lit("delivered").alias("stage"),
+        cells.alias("n_rows"),
+        absent_cells("").alias("missing"),
+        (cells - absent_cells(REMARK_SUFFIX)).alias("remarks"),
+        distinct_stations().alias("stations"),
+    )
+
+
 def _with_station_id(table: DataFrame) -> DataFrame:
     return table.withColumn("station_id", F.col("stat_id").cast("string")).drop("stat_id")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillgauge.operators.lookup import Lookup
+from rillgauge.runtime.actions import run_together
 from rillgauge.schemas import OBSERVATIONS
 
 
@@ -18,8 +19,14 @@ class Linker:
 
     def __init__(self, origin: str, stations: DataFrame, parameters: DataFrame):
         self._origin = origin
-        self._stations = Lookup(stations, ["station_id"])
-        self._parameters = Lookup(parameters, ["param_code"])
+        self._stations, self._parameters = run_together(
+            stations.sparkSession, lambda: Lookup(stations, ["station_id"]), lambda: Lookup(parameters, ["param_code"])
+        )
+
+    @property
+    def listed_parameters(self) -> int:
+        """The number of rows in the parameter list."""
+        return self._parameters.rows
 
     def link(self, readings: DataFrame) -> DataFrame:
         """The readable ones of screened readings, or counts of them, with position, description and origin."""
@@ -27,8 +34,8 @@ class Linker:
         return linked.withColumn("origin", F.lit(self._origin))
 
     def observations(self, readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Linked readings in the observation layout, followed by the columns in ``keep``."""
-        return self.link(readings).select(*OBSERVATIONS, *keep)
+        """The linked readings that have a value, in the observation layout and followed by the columns in ``keep``."""
+        return self.link(readings.where(F.isnotnull("value"))).select(*OBSERVATIONS, *keep)
 
 
 @dataclass(frozen=True)
@@ -64,7 +71,7 @@ class Source:
 
 
 def screen_readings(readings: DataFrame, parsed: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Drop readings without a value and mark those whose text could not be read.
+    """Mark the readings whose text could not be read.
 
     Each column in ``parsed`` (``value``, ``date`` or both) was read from one of the same name ending in
     ``_text``. Where that failed, ``unreadable`` names the column and ``text`` holds what was delivered.
@@ -73,8 +80,7 @@ def screen_readings(readings: DataFrame, parsed: Sequence[str], keep: Sequence[s
         F.when(F.isnull(name) & F.isnotnull(f"{name}_text"), F.array(F.lit(name), f"{name}_text")) for name in parsed
     ]
     failure = F.coalesce(*failures)
-    delivered = readings.where(F.isnotnull("value_text" if "value" in parsed else "value"))
-    return delivered.select(
+    return readings.select(
         "station_id", "param_code", "date", "value", *keep, failure[0].alias("unreadable"), failure[1].alias("text")
     )
 

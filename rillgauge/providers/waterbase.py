@@ -1,6 +1,6 @@
 """Waterbase: monitoring sites, and results that are corrected or withdrawn by reporting a new version."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +13,16 @@ from rillgauge.operators.reshape import keep_latest, union_labelled
 from rillgauge.providers.source import Source, screen_readings
 from rillgauge.schemas import WATERBASE, Layout
 from rillgauge.sources.sheets import fits_header, with_named_cells
+from rillgauge.sources.text_files import Dialect
 
 FOLDER = "waterbase"
-SEPARATOR, ENCODING, MISSING_TOKEN = ",", "UTF-8", "NA"
+DIALECT, MISSING_TOKEN = Dialect(","), "NA"
 VERSION_KEY = ("result_id", "reported_at")
 
 # The provider's words for a river sample, a surface-water identifier scheme and a retracted result.
 RIVER_CATEGORY, SURFACE_MARK, WITHDRAWN = "RW", "Surface", "withdrawn"
 
-# The headers of a result file, with the columns that they fill.
+# The headers of result, site and property files, with the columns that they fill.
 FILE_HEADERS = {
     "monitoringSiteIdentifier": "station_id",
     "parameterWaterBodyCategory": "category",
@@ -31,6 +32,13 @@ FILE_HEADERS = {
     "resultUom": "unit",
     "remarks": "remarks",
 }
+SITE_HEADERS = {
+    "monitoringSiteIdentifier": "monitoring_site_identifier",
+    "waterBodyIdentifierScheme": "water_body_identifier_scheme",
+    "lat": "lat",
+    "lon": "lon",
+}
+PROPERTY_HEADERS = {"Notation": "param_code", "Label": "param_desc"}
 
 # What the table of current results keeps of a version.
 VERSIONS: Layout = {
@@ -53,7 +61,7 @@ def stations(table: DataFrame) -> DataFrame:
 
 
 def readings(table: DataFrame) -> DataFrame:
-    """The result table under common column names, with null for a NaN value."""
+    """The result table under common column names, which it may have already, with null for a NaN value."""
     names = {
         "monitoring_site_identifier": "station_id",
         "parameter_water_body_category": "category",
@@ -62,7 +70,7 @@ def readings(table: DataFrame) -> DataFrame:
         "result_observed_value": "value",
         "result_uom": "unit",
     }
-    require_columns(table, "Waterbase results", names)
+    require_columns(table, "Waterbase results", [own for own, common in names.items() if common not in table.columns])
     return nulls_for_nan(table).withColumnsRenamed(names)
 
 
@@ -72,9 +80,9 @@ def is_flagged() -> Column:
 
 
 def censoring(table: DataFrame) -> DataFrame:
-    """The distinct results as ``param_code``, ``value`` and whether that is only a limit, ``below_limit``."""
-    below_limit = is_flagged().eqNullSafe(True)
-    return deduplicate(readings(table)).select("param_code", "value", below_limit.alias("below_limit"))
+    """The results in force as ``param_code``, ``unit``, ``value`` and whether that is only a limit, ``below_limit``."""
+    current = in_force(latest_versions(result_versions(table, keep=["below_loq"])))
+    return current.select("param_code", "unit", "value", is_flagged().eqNullSafe(True).alias("below_limit"))
 
 
 def station_stages(table: DataFrame) -> DataFrame:
@@ -118,21 +126,32 @@ def source(sites: DataFrame, parameters: DataFrame, results: DataFrame) -> Sourc
 
 def results_from_sheets(blocks: DataFrame) -> DataFrame:
     """The records of result files with typed columns and a ``fault``, which is null for a sound record."""
-    records = with_named_cells(blocks, FILE_HEADERS).replace(MISSING_TOKEN, None, list(FILE_HEADERS.values()))
+    records = _records(blocks, FILE_HEADERS)
     number = parse_decimal(F.col("value"))
     fault = F.when(~fits_header(), "field_count").when(F.isnotnull("value") & number.isNull(), "value")
     return records.withColumns({"value": number, "fault": fault})
 
 
+def sites_from_sheets(blocks: DataFrame) -> DataFrame:
+    """The well-formed records of site files, with null for a coordinate that is not a number."""
+    sites = _records(blocks, SITE_HEADERS).where(fits_header()).select(*SITE_HEADERS.values(), "other_cells")
+    return sites.withColumns({name: parse_decimal(F.col(name)) for name in ("lat", "lon")})
+
+
+def properties_from_sheets(blocks: DataFrame) -> DataFrame:
+    """The well-formed records of property files, repeats included."""
+    return described_codes(_records(blocks, PROPERTY_HEADERS).where(fits_header()))
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """The newest version of each result. Withdrawals stay, or an older version arriving late would revive it."""
     return keep_latest(versions, ["result_id"], "reported_at")
 
 
-def result_versions(results: DataFrame) -> DataFrame:
-    """The reported results in the ``VERSIONS`` layout."""
+def result_versions(results: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The reported results in the ``VERSIONS`` layout, followed by the columns in ``keep``."""
     require_columns(results, "Waterbase results", [*VERSION_KEY, "record_status"])
-    return readings(results).select(*VERSIONS)
+    return readings(results).select(*VERSIONS, *keep)
 
 
 def in_force(latest: DataFrame) -> DataFrame:
@@ -140,6 +159,11 @@ def in_force(latest: DataFrame) -> DataFrame:
     return latest.where(~F.col("record_status").eqNullSafe(WITHDRAWN))
 
 
+def _records(blocks: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    records = with_named_cells(blocks, headers).replace(MISSING_TOKEN, None, list(headers.values()))
+    return records.withColumn("other_cells", F.filter("other_cells", lambda cell: cell.text != MISSING_TOKEN))
+
+
 def _is_located() -> Column:
     return F.isnotnull("lat") | F.isnotnull("lon")
 

@@ -1,4 +1,4 @@
-"""Delimited text with a header: reading other people's files, and publishing tables without loss."""
+"""Delimited text with a header: publishing tables, and reading them back without loss."""
 
 import logging
 from collections.abc import Sequence
@@ -14,9 +14,6 @@ from rillgauge.schemas import Layout, ddl
 
 log = logging.getLogger(__name__)
 
-MISSING_TOKENS = ("NA", "N/A", "NaN", "nan", "NULL", "null")
-"""What exports commonly write in place of an empty field."""
-
 # Fields may hold line breaks, so a published file cannot be split between readers and has to stay modest.
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -24,23 +21,6 @@ _DIALECT = {"sep": ";", "header": True, "escape": '"', "lineSep": "\n", "encodin
 _PARAMETER_FOLDER = "parameter"
 
 
-def scan_delimited(
-    spark: SparkSession,
-    path: str,
-    sep: str = ";",
-    encoding: str = "UTF-8",
-    missing: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool = True,
-) -> DataFrame:
-    """Read files that share one header, every column as text. Empty fields and ``missing`` tokens are null.
-
-    Turn ``multi_line`` off for a huge file without line breaks inside fields, which many tasks can then share.
-    """
-    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": multi_line}
-    table = spark.read.csv(folders.literal(path), sep=sep, encoding=encoding, **options)
-    return table.select(*(F.when(~named(name).isin(*missing), named(name)).alias(name) for name in table.columns))
-
-
 def write_delimited(df: DataFrame, path: str) -> None:
     """Publish ``df`` as ``;``-separated UTF-8 text, replacing earlier output. Arrays are written as JSON."""
     _writer(df).csv(path)

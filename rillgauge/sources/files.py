@@ -5,14 +5,14 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rillgauge.runtime import folders
-from rillgauge.sources.tables import read_table
+from rillgauge.schemas import FILES, ddl
 
 FILE_TABLE = "source_files"
 OK, EMPTY, DAMAGED, UNPAIRED = "ok", "empty", "damaged", "unpaired"
@@ -42,15 +42,28 @@ def directly_in(files: DataFrame, folder: str, *suffixes: str) -> DataFrame:
     return files.where(path.startswith(folder + "/") & path.rlike(rf"^{re.escape(folder)}/[^/]*({endings})\z"))
 
 
-def has_file_table(spark: SparkSession, data_dir: str) -> bool:
+def list_files(spark: SparkSession, path: str, pattern: str = "*", recursive: bool = True) -> list[Row]:
+    """The ``path``, ``length`` and modification time of a file, or of the data files in a folder. None is opened."""
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=recursive)
+    return reader.load(folders.literal(path)).select("path", "length", F.unix_micros("modificationTime")).collect()
+
+
+def has_file_table(spark: SparkSession, data_dir: str, table: str = FILE_TABLE) -> bool:
     """Whether the downloads are packed into one table, which spares the storage millions of small files."""
-    return folders.exists(spark, folders.join(data_dir, f"{FILE_TABLE}.parquet"))
+    return folders.exists(spark, folders.join(data_dir, f"{table}.parquet"))
+
+
+def file_table(spark: SparkSession, data_dir: str, table: str = FILE_TABLE) -> DataFrame:
+    """A table of packed downloads."""
+    return spark.read.parquet(folders.literal(folders.join(data_dir, f"{table}.parquet")))
 
 
-def downloads(spark: SparkSession, data_dir: str, folder: str, *suffixes: str) -> DataFrame:
+def downloads(spark: SparkSession, data_dir: str, folder: str, *suffixes: str, missing_ok: bool = False) -> DataFrame:
     """One provider's files: from the table of files if there is one, else from ``folder``."""
     if has_file_table(spark, data_dir):
-        return directly_in(read_table(spark, data_dir, FILE_TABLE), folder, *suffixes)
+        return directly_in(file_table(spark, data_dir), folder, *suffixes)
+    if missing_ok and not folders.exists(spark, folders.join(data_dir, folder)):
+        return spark.createDataFrame([], ddl(FILES))
     return scan_files(spark.read, data_dir, folder, *suffixes)
 
 

@@ -1,69 +1,70 @@
-"""Find the part of a growing input that a stored table has not taken in yet."""
+"""Find the part of a growing input that a stored table has not taken in yet.
 
-from collections.abc import Iterator, Sequence
+Progress is recorded by file, never by timestamp, so a row counts however late it comes and whatever time it carries.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection, Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge.functions.dates import before_year
+from rillgauge.functions.text import named
 from rillgauge.operators.lookup import Lookup
-from rillgauge.sources.stored_table import StoredTable
+from rillgauge.sources.files import list_files
+from rillgauge.sources.tables import read_table, table_path
 
 Period = tuple[int | None, int | None]
 """From the start of one year to the start of another; None leaves that end open."""
 
 
-def new_batches(
-    df: DataFrame, received_at: str, periods: Sequence[Period], stored: StoredTable
-) -> Iterator[tuple[str, DataFrame]]:
-    """For each period in turn: a batch name, and the period's rows that are newer than any already applied.
+class GrowingTable:
+    """An input table as it is now. ``files`` has a text per file that changes when the file is rewritten."""
 
-    The name records the newest ``received_at`` of its batch, which is where the next run goes on. Within a period,
-    rows must therefore be added in the order of that column. The periods must not overlap, and those that a
-    table has been fed by must stay among them.
-    """
-    is_new = _by_period(received_at, periods)
-    applied_until = dict(batch.split("@") for batch in stored.applied_batches())
-    if unknown := sorted(applied_until.keys() - is_new.keys()):
-        raise ValueError(f"The stored table holds the periods {unknown}, and other periods could count rows twice.")
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self._source = spark, data_dir, name
+        listed = list_files(spark, table_path(spark, data_dir, name))
+        self._paths = {f"{path} {size} {modified}": path for path, size, modified in listed}
+        self.files = sorted(self._paths)
 
-    moment = F.col(received_at)
-    for name, mark in applied_until.items():
-        is_new[name] &= moment > F.lit(mark)
+    def files_beyond(self, taken: Collection[str]) -> list[str]:
+        """The files that are new or have changed since ``taken`` was recorded."""
+        return sorted(self._paths.keys() - taken)
 
-    newest = df.agg(*(F.max(F.when(condition, moment)).cast("string") for condition in is_new.values())).first()
-    for (name, condition), mark in zip(is_new.items(), newest):
-        if mark is not None:
-            yield f"{name}@{mark}", df.where(condition & (moment <= F.lit(mark)))
+    def only_grew(self, taken: Collection[str]) -> bool:
+        """Whether all files in ``taken`` are still there as they were."""
+        return self._paths.keys() >= set(taken)
 
+    def read(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of its files."""
+        return read_table(*self._source, files=[self._paths[file] for file in files])
 
-def period_batches(df: DataFrame, moment: str, key: str, periods: Sequence[Period]) -> Iterator[tuple[str, DataFrame]]:
-    """For each period in turn: a batch name, and all of the period's rows.
 
-    The name holds a checksum of the rows' ``key`` and ``moment``, so a period counts as a new batch whenever any
-    row has joined it, however late. That suits merges for which seeing a row again changes nothing.
-    """
-    within, row_hash = _by_period(moment, periods), F.xxhash64(key, moment).cast("decimal(28)")
-    checksums = df.agg(*(F.sum(F.when(condition, row_hash)) for condition in within.values())).first()
-    for (name, condition), checksum in zip(within.items(), checksums):
-        if checksum is not None:
-            yield f"{name}@{checksum}", df.where(condition)
+def by_period(moment: str, periods: Sequence[Period]) -> dict[str, Column]:
+    """A name and a condition per period. Every row meets exactly one; a row without ``moment`` counts as earliest."""
+    ordered = sorted(periods, key=lambda period: period[0] or 0)
+    joined = all(earlier[1] is not None and earlier[1] == later[0] for earlier, later in pairwise(ordered))
+    if not (ordered and joined and ordered[0][0] is None and ordered[-1][1] is None):
+        raise ValueError("The periods must follow each other without gap or overlap, and be open at both ends.")
 
+    def is_before(year: int | None, otherwise: bool) -> Column:
+        return F.lit(otherwise) if year is None else F.isnull(moment) | before_year(moment, year)
 
-def without_seen(rows: DataFrame, seen: DataFrame, moment: str) -> DataFrame:
-    """The rows whose key is not in ``seen``, a long history of keys that include the timestamp ``moment``.
+    return {
+        f"{start or 'start'}-until-{end or 'end'}": ~is_before(start, False) & is_before(end, True)
+        for start, end in periods
+    }
 
-    Only the history of the days that occur in ``rows`` is shuffled. ``rows`` is read several times.
-    """
-    day = F.to_date(moment).alias("_day")
-    same_days = Lookup(rows.select(day).distinct(), ["_day"]).attach(seen.select("*", day), "left_semi")
-    repeated = rows.select(*seen.columns).join(same_days, seen.columns, "left_semi")
-    return Lookup(repeated, seen.columns).attach(rows, "left_anti")
 
+def checksums(rows: DataFrame, conditions: dict[str, Column]) -> dict[str, int]:
+    """Per condition, the sum of its rows' hashes. Checksums add up, so they do not depend on the split into files."""
+    row_hash = F.xxhash64(*map(named, rows.columns)).cast("decimal(28)")
+    totals = rows.agg(*(F.sum(F.when(condition, row_hash)) for condition in conditions.values())).first()
+    return {name: int(total or 0) for name, total in zip(conditions, totals)}
 
-def _by_period(moment: str, periods: Sequence[Period]) -> dict[str, Column]:
-    def within(start: int | None, end: int | None) -> Column:
-        has_started = F.lit(True) if start is None else ~before_year(moment, start)
-        return has_started if end is None else has_started & before_year(moment, end)
 
-    return {f"{start or 'start'}-until-{end or 'end'}": within(start, end) for start, end in periods}
+def without_seen(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows whose key is not in ``seen``, a table of keys. Only keys are shuffled, and ``rows`` is read twice."""
+    repeated = rows.select(*seen.columns).join(seen, seen.columns, "left_semi")
+    return Lookup(repeated, seen.columns).attach(rows, "left_anti")

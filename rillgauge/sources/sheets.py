@@ -5,18 +5,14 @@ once per block instead of once per row, and questions about layout never touch t
 every sheet has at least one block, so unreadable files and header-only sheets can be reported.
 """
 
-import codecs
-import csv
-import io
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillgauge.runtime.scratch import materialise
 from rillgauge.schemas import Layout
-from rillgauge.sources.files import OK, chunks, decode_files
+from rillgauge.sources.files import OK, chunks
 
 Row = Sequence[str | None]
 
@@ -37,7 +33,8 @@ SHEET_ROWS: Layout = {
     "cells": "array<string>",
 }
 
-_MAX_FIELD_LENGTH = 2**31 - 1
+# Header names become columns and so pass through the Spark application. More than this means headerless files.
+_MAX_HEADER_NAMES = 10_000
 
 
 def sheet_blocks(file_path: str, sheet_index: int, sheet_name: str | None, rows: Iterable[Row]) -> Iterator[dict]:
@@ -49,24 +46,13 @@ def sheet_blocks(file_path: str, sheet_index: int, sheet_name: str | None, rows:
         yield {**sheet, "headers": headers, "rows_before": number * ROWS_PER_BLOCK, "row_count": len(run), "rows": run}
 
 
-def scan_text_sheets(files: DataFrame, sep: str, encoding: str) -> DataFrame:
-    """Blocks of delimited files, each with a header of its own.
-
-    Quoted fields may hold separators, line breaks and doubled quotes. A byte order mark and blank lines are
-    skipped, and a byte that the encoding lacks becomes the replacement character.
-    """
-
-    def decode(file_path: str, content: bytes) -> Iterator[dict]:
-        csv.field_size_limit(_MAX_FIELD_LENGTH)
-        text = io.TextIOWrapper(io.BytesIO(content.removeprefix(codecs.BOM_UTF8)), encoding, "replace", newline="")
-        return sheet_blocks(file_path, 0, None, filter(None, csv.reader(text, delimiter=sep)))
-
-    return decode_files(files, decode, BLOCKS)
-
-
-def store_blocks(blocks: DataFrame) -> DataFrame:
-    """Decode once and keep the blocks, dealt out so that the rows of a huge file do not stay with one task."""
-    return materialise(blocks.repartition("file_path", "sheet_index", "rows_before"))
+def header_names(blocks: DataFrame) -> list[str]:
+    """Every name in any header, in the order of their leftmost positions."""
+    positions = blocks.select(F.posexplode("headers")).dropna().groupBy("col").agg(F.min("pos"))
+    found = positions.limit(_MAX_HEADER_NAMES + 1).collect()
+    if len(found) > _MAX_HEADER_NAMES:
+        raise ValueError(f"The files have over {_MAX_HEADER_NAMES} column names. Do some lack their header?")
+    return [name for name, _ in sorted(found, key=lambda row: row[::-1])]
 
 
 def sheet_rows(blocks: DataFrame) -> DataFrame:

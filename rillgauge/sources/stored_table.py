@@ -1,21 +1,19 @@
-"""A Parquet table that takes changes batch by batch, each exactly once."""
+"""A Parquet table that takes changes batch by batch, each exactly once and at a cost that follows its own size."""
 
-from collections.abc import Callable
-from typing import NamedTuple
+import json
+from collections.abc import Callable, Iterable
+from functools import partial
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillgauge.runtime import folders
 from rillgauge.schemas import Layout, ddl
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
-
-
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    batch: str
+# A fold takes in an older piece only if that is at most this many times the size of the newer ones together.
+_MAX_FOLD_RATIO = 4
+_DAYS_PER_PARTITION = 512
 
 
 class StoredTable:
@@ -25,9 +23,11 @@ class StoredTable:
     One job at a time may write to a table.
 
     Without ``merge`` the table is append-only. With it the table is keyed: ``merge`` reduces stacked rows to one
-    per key, and each batch must have one row per key. Every ``fold_every``-th batch is merged with the current
-    state into a new snapshot. The batches in between are stored alone and merged on reading, so that a
-    small batch does not rewrite a large table.
+    per key, and each batch must have one row per key. Once ``fold_every`` recent pieces of comparable size have
+    gathered, they are folded into one. So pieces stay few, and a small batch never rewrites a long history.
+
+    With ``dated_by``, a date or timestamp column, the table is partitioned and sorted by that day for
+    :meth:`read_days`. A batch is then read twice, and touches only the partitions that it has rows for.
     """
 
     def __init__(
@@ -36,49 +36,104 @@ class StoredTable:
         folder: str,
         layout: Layout,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        fold_every: int = 1,
+        fold_every: int = 16,
+        dated_by: str | None = None,
     ):
-        self._spark, self._folder, self._schema = spark, folder, ddl(layout)
-        self._merge, self._fold_every = merge, fold_every
+        self._spark, self._folder, self._layout = spark, folder, layout
+        self._merge, self._fold_every, self._dated_by = merge, fold_every, dated_by
         markers = folders.list_names(spark, folders.join(folder, "commits"))
-        self._commits = [_Commit(*name.split(".", 2)) for name in markers]
+        self._batches = [unquote(name.split(".", 1)[1]) for name in markers]
+        state = json.loads(folders.read_text(spark, self._state_file(len(markers) - 1))) if markers else {}
+        # Per partition, the folders that make it up with their sizes in bytes, oldest first.
+        self._pieces: dict[str, dict[str, int]] = state.get("pieces", {})
+        self.notes: dict = state.get("notes", {})
 
     def applied_batches(self) -> list[str]:
-        """The names of the batches that are part of the table, oldest first."""
-        return [unquote(commit.batch) for commit in self._commits]
+        """The names of the batches that the table has taken, oldest first."""
+        return list(self._batches)
 
     def has_applied(self, batch: str | int) -> bool:
         """Whether this batch is already part of the table."""
-        return str(batch) in self.applied_batches()
+        return str(batch) in self._batches
+
+    def apply(self, batch: str | int, rows: DataFrame | None, notes: dict | None = None, replace: bool = False) -> None:
+        """Add the rows of a batch, or ``replace`` all others by them, unless it has been applied before.
 
-    def apply(self, batch: str | int, rows: DataFrame) -> None:
-        """Add the rows of a batch, unless it has been applied before."""
+        ``notes`` become the table's notes in the same step, which lets a job record how far its input was taken.
+        """
         if self.has_applied(batch):
             return
-        pending = sum(commit.kind == _CHANGES for commit in self._live())
-        folds = self._merge is not None and pending + 1 >= self._fold_every
-        if folds and self._commits:
-            rows = self._merge(self._stacked().unionByName(rows))
-        commit = _Commit(f"{len(self._commits):010d}", _SNAPSHOT if folds else _CHANGES, quote(str(batch), safe=""))
-        rows.write.mode("overwrite").parquet(self._data_folder(commit))
-        folders.create_marker(self._spark, folders.join(self._folder, "commits", ".".join(commit)))
-        self._commits.append(commit)
+        number, pieces = len(self._batches), {} if replace else dict(self._pieces)
+        added = {} if rows is None else self._write(rows, f"{number:010d}/batch")
+        for partition, piece in added.items():
+            pieces[partition] = pieces.get(partition, {}) | piece
+        if due := {name for partition in added for name in self._due_for_folding(pieces[partition])}:
+            folded = self._write(self._merged(self._stacked(due)), f"{number:010d}/folded")
+            for partition, piece in folded.items():
+                pieces[partition] = {name: size for name, size in pieces[partition].items() if name not in due} | piece
+
+        state = {"pieces": pieces, "notes": self.notes if notes is None else notes}
+        folders.write_text(self._spark, self._state_file(number), json.dumps(state))
+        marker = f"{number:010d}.{quote(str(batch), safe='')}"
+        folders.create_marker(self._spark, folders.join(self._folder, "commits", marker))
+        self._batches.append(str(batch))
+        self._pieces, self.notes = pieces, state["notes"]
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch. Later batches do not change the returned frame."""
-        return self._merge(self._stacked()) if self._merge and len(self._live()) > 1 else self._stacked()
+        rows = self._stacked(name for pieces in self._pieces.values() for name in pieces)
+        return self._merged(rows) if any(len(pieces) > 1 for pieces in self._pieces.values()) else rows.drop("_day")
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that a later snapshot has replaced. They can go once no reader uses an older state."""
-        return [self._data_folder(commit) for commit in self._commits[: len(self._commits) - len(self._live())]]
-
-    def _live(self) -> list[_Commit]:
-        snapshots = [index for index, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT]
-        return self._commits[max(snapshots, default=0) :]
+    def read_days(self, rows: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda part: part) -> DataFrame:
+        """The part of a dated table that has the same days as ``rows``. Other partitions are not opened.
 
-    def _stacked(self) -> DataFrame:
-        paths = [folders.literal(self._data_folder(commit)) for commit in self._live()]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        ``narrow`` may drop further keys before the pieces are merged.
+        """
+        days = [day for (day,) in self._with_day(rows).select("_day").distinct().collect()]
+        partitions = {f"span={day // _DAYS_PER_PARTITION}" for day in days}
+        stacked = self._stacked(name for partition in partitions for name in self._pieces.get(partition, ()))
+        return self._merged(narrow(stacked.where(f"_day IN ({', '.join(map(str, days)) or 'NULL'})")))
 
-    def _data_folder(self, commit: _Commit) -> str:
-        return folders.join(self._folder, "data", commit.number)
+    def superseded_folders(self) -> list[str]:
+        """The folders that later folds have replaced. They can go once no reader uses an older state."""
+        live = {int(name.split("/")[0]) for pieces in self._pieces.values() for name in pieces}
+        return [self._data_folder(f"{number:010d}") for number in range(len(self._batches) - 1) if number not in live]
+
+    def _due_for_folding(self, pieces: dict[str, int]) -> list[str]:
+        recent, total = [], 0
+        for name, size in reversed(pieces.items()):
+            if recent and size > _MAX_FOLD_RATIO * total:
+                break
+            recent.append(name)
+            total += size
+        return recent if len(recent) >= max(2, self._fold_every) else []
+
+    def _write(self, rows: DataFrame, name: str) -> dict[str, dict[str, int]]:
+        """Store rows, and return the piece that each of their partitions gained."""
+        path, rows = self._data_folder(name), rows.select(*self._layout)
+        size = partial(folders.size_in_bytes, self._spark)
+        if not self._dated_by:
+            rows.write.parquet(path, "overwrite")
+            return {"": {name: size(path)}}
+        dated = self._with_day(rows).withColumn("span", F.floor(F.col("_day") / _DAYS_PER_PARTITION))
+        # The hash lets a busy day span several tasks.
+        writer = dated.orderBy("span", "_day", F.xxhash64(*self._layout)).write
+        writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partitionBy="span")
+        spans = (entry for entry in folders.list_names(self._spark, path) if entry.startswith("span="))
+        return {span: {f"{name}/{span}": size(folders.join(path, span))} for span in spans}
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_day", F.zeroifnull(F.unix_date(F.to_date(self._dated_by))))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows.drop("_day")) if self._merge else rows.drop("_day")
+
+    def _stacked(self, names: Iterable[str]) -> DataFrame:
+        paths = [folders.literal(self._data_folder(name)) for name in sorted(names)]
+        return self._spark.read.schema(ddl({**self._layout, "_day": "int"})).parquet(*paths)
+
+    def _data_folder(self, name: str) -> str:
+        return folders.join(self._folder, "data", name)
+
+    def _state_file(self, number: int) -> str:
+        return self._data_folder(f"{number:010d}/state.json")

@@ -1,18 +1,28 @@
 """Whole tables: the named inputs of a data folder, and Parquet outputs."""
 
+import logging
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge import schemas
-from rillgauge.functions.text import named
+from rillgauge.functions.numbers import parse_decimal
 from rillgauge.operators.cleaning import require_columns
 from rillgauge.runtime import folders
-from rillgauge.sources.delimited import scan_delimited
+from rillgauge.runtime.scratch import materialise, materialise_counted
+from rillgauge.sources.files import list_files
+from rillgauge.sources.sheets import fits_header, header_names, with_named_cells
+from rillgauge.sources.text_files import Dialect, scan_text_files
+
+log = logging.getLogger(__name__)
 
 ALLOW_LIST = "wanted"
 
+MISSING_TOKENS = ("NA", "N/A", "NaN", "nan", "NULL", "null")
+"""What exports commonly write in place of an empty field."""
+
 # Instead of being stacked in ``code_lists``, a list may be a table of its own with its provider's column names.
 _SEPARATE_LISTS = {
     schemas.GEMSTAT: ("gemstat_parameters", {"parameter_code": "param_code", "parameter_long_name": "param_desc"}),
@@ -23,10 +33,10 @@ _SEPARATE_LISTS = {
 
 # How tables that arrive as text differ from ';'-separated UTF-8.
 _TEXT_DIALECTS = {
-    "glorich_samples": {"encoding": "ISO-8859-1"},
-    "waterbase_sites": {"sep": ","},
-    "waterbase_properties": {"sep": ","},
-    "waterbase_observations": {"sep": ","},
+    "glorich_samples": Dialect(encoding="ISO-8859-1"),
+    "waterbase_sites": Dialect(","),
+    "waterbase_properties": Dialect(","),
+    "waterbase_observations": Dialect(","),
 }
 
 # The columns of such tables that are not text.
@@ -42,6 +52,11 @@ _TEXT_TYPES = {
     "waterbase_sites": {"lat": "double", "lon": "double"},
 }
 
+# An unreadable cell in these columns becomes null, as its record is still of use.
+_DISPENSABLE = ("depth", "lat", "latitude", "lon", "longitude")
+# Leaving out a line of these lists would change every result, so a fault in them stops the job.
+_HAND_KEPT = ("crosswalk", "trim_limits")
+
 
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """``<name>.parquet`` in the data folder, or else ``<name>.csv``. Either may be a file or a folder."""
@@ -49,12 +64,27 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     return next((path for path in paths if folders.exists(spark, path)), None)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, with all the columns that it was delivered with."""
-    path = find_table(spark, data_dir, name)
-    if path is None:
-        raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv.")
-    return _read_text_table(spark, path, name) if path.endswith(".csv") else spark.read.parquet(folders.literal(path))
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """:func:`find_table` for a table that has to be there."""
+    if path := find_table(spark, data_dir, name):
+        return path
+    raise FileNotFoundError(f"{data_dir} holds neither {name}.parquet nor {name}.csv.")
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None, files: Sequence[str] = ()
+) -> DataFrame:
+    """Read one input table, or some ``files`` of it, with all the columns that it was delivered with.
+
+    A text record of the wrong length, or with a cell that its column cannot hold, is set aside. Such records are
+    counted in a warning and written to ``malformed/<name>`` below ``output_dir``, if that is given.
+    """
+    path = table_path(spark, data_dir, name)
+    if path.endswith(".csv"):
+        return _read_text_table(spark, files or [file.path for file in list_files(spark, path)], name, output_dir)
+    if files and not folders.is_file(spark, path):
+        return spark.read.option("basePath", path).parquet(*map(folders.literal, files))
+    return spark.read.parquet(folders.literal(path))
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -63,12 +93,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folders.literal(path))
 
 
-def code_list(spark: SparkSession, data_dir: str, list_name: str) -> DataFrame:
+def code_list(spark: SparkSession, data_dir: str, list_name: str, output_dir: str | None = None) -> DataFrame:
     """A source's parameter dictionary, or the ``ALLOW_LIST`` of GEMStat codes."""
     own_table, names = _SEPARATE_LISTS[list_name]
     if find_table(spark, data_dir, own_table):
-        return read_table(spark, data_dir, own_table).withColumnsRenamed(names)
-    lists = read_table(spark, data_dir, "code_lists")
+        return read_table(spark, data_dir, own_table, output_dir).withColumnsRenamed(names)
+    lists = read_table(spark, data_dir, "code_lists", output_dir)
     require_columns(lists, "code lists", ["list_name", "param_code"])
     return lists.where(F.col("list_name") == list_name)
 
@@ -78,14 +108,40 @@ def column_name(header: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])| +", "_", header).lower()
 
 
-def _read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    table = scan_delimited(spark, path, **_TEXT_DIALECTS.get(name, {}))
-    if name == "glorich_samples":
-        # Its other headers are parameter codes, whose spelling matters.
-        table = table.withColumnsRenamed({"STAT_ID": "stat_id", "RESULT_DATETIME": "result_datetime"})
-    else:
-        table = table.toDF(*map(column_name, table.columns))
-    if name == "trim_limits" and "line_no" not in table.columns:
-        table = table.withColumn("line_no", F.monotonically_increasing_id() + 1)
-    types = _TEXT_TYPES.get(name, {})
-    return table.select(*(named(column).cast(types.get(column, "string")) for column in table.columns))
+def _read_text_table(spark: SparkSession, paths: Sequence[str], name: str, output_dir: str | None) -> DataFrame:
+    blocks = materialise(scan_text_files(spark, paths, _TEXT_DIALECTS.get(name, Dialect())))
+    # The other headers of GLORICH samples are parameter codes, whose spelling matters.
+    columns = {
+        header: column_name(header) if name != "glorich_samples" or header in ("STAT_ID", "RESULT_DATETIME") else header
+        for header in header_names(blocks)
+    }
+    cells = with_named_cells(blocks, {header: f"cell_{number}" for number, header in enumerate(columns)})
+    values, faults = [], [F.when(~fits_header(), "field_count")]
+    for number, column in enumerate(columns.values()):
+        text = F.when(~F.col(f"cell_{number}").isin(*MISSING_TOKENS), F.col(f"cell_{number}"))
+        value = _typed(text, _TEXT_TYPES.get(name, {}).get(column, "string"))
+        values.append(value.alias(column))
+        if column not in _DISPENSABLE:
+            faults.append(F.when(text.isNotNull() & value.isNull(), column))
+
+    judged = cells.withColumn("fault", F.coalesce(*faults))
+    damage = F.when(F.isnotnull("fault"), F.struct("fault", "cells")).alias("_damage")
+    records = judged.select(*values, F.struct("file_path", "row_no").alias("_place"), damage)
+    records, _, malformed = materialise_counted(records, F.isnotnull("_damage").cast("int"))
+    set_aside = records.where(F.isnotnull("_damage")).select("_place.*", "_damage.*")
+    if output_dir:
+        write_table(set_aside, folders.join(output_dir, "malformed", name))
+    if malformed:
+        message = f"{name}.csv has {malformed} malformed records, such as {set_aside.first().asDict()}."
+        if name in _HAND_KEPT:
+            raise ValueError(message)
+        log.warning("%s They are left out.", message)
+
+    sound = records.where(F.isnull("_damage"))
+    if name == "trim_limits" and "line_no" not in sound.columns:
+        sound = sound.orderBy("_place").withColumn("line_no", F.monotonically_increasing_id() + 1)
+    return sound.drop("_place", "_damage")
+
+
+def _typed(text: Column, kind: str) -> Column:
+    return parse_decimal(F.trim(text)) if kind == "double" else text.try_cast(kind)

@@ -3,20 +3,24 @@
 No row is ever dropped for being late, and the results depend on neither arrival order nor batch size.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge import schemas
 from rillgauge.operators.audit import weekly_delivery_quality
 from rillgauge.operators.cleaning import finite_readings, positive_readings
+from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.monthly import is_stable, monthly_stats
-from rillgauge.operators.trimming import daily_exceedances, trim_upper
+from rillgauge.operators.reshape import keep_latest
+from rillgauge.operators.trimming import DAY_KEY, add_daily_counts, daily_limit_counts, trim_upper, with_limits
 from rillgauge.plans import inputs
 from rillgauge.providers import gemstat, waterbase
 from rillgauge.providers.source import Linker, quarantined
 from rillgauge.runtime import folders
 from rillgauge.runtime.actions import run_together
-from rillgauge.runtime.scratch import output_folder
+from rillgauge.runtime.scratch import materialise, output_folder
 from rillgauge.sources.increments import without_seen
 from rillgauge.sources.sheets import SHEET_ROWS, sheet_rows
 from rillgauge.sources.stored_table import StoredTable
@@ -50,10 +54,10 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str, output_dir: str |
     ledger = StoredTable(spark, folders.join(folder, "ledger"), LEDGER)
 
     def load(files: DataFrame, batch: int) -> None:
+        blocks = materialise(scan_workbooks(files))
         # The ledger comes second, so it never lists a file whose rows are not stored.
-        with sinks.computed_once(scan_workbooks(files)) as blocks:
-            rows.apply(batch, sheet_rows(blocks.where(gemstat.is_data_sheet())))
-            ledger.apply(batch, files.drop("content").join(gemstat.workbook_ledger(blocks), "file_path"))
+        rows.apply(batch, sheet_rows(blocks.where(gemstat.is_data_sheet())))
+        ledger.apply(batch, files.drop("content").join(gemstat.workbook_ledger(blocks), "file_path"))
 
     arrivals = stream_downloads(spark, data_dir, gemstat.FOLDER, ".xls", ".zip")
     sinks.for_each_batch(arrivals, sinks.checkpoint_of(folder, "ledger"), load)
@@ -63,8 +67,8 @@ def stream_workbook_intake(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_prepare_waterbase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare Waterbase results as they arrive, dropping versions that were sent before, however long ago.
 
-    The versions seen are kept in a table. Spark's streaming deduplication would hold them all as state for ever,
-    and would send every copy of a version to one task, whereas a batch drops copies before its shuffle.
+    The versions seen are kept in a table by report date, of which a batch reads only its own days. Spark's streaming
+    deduplication would hold them all as state for ever, and would send every copy of a version to one task.
     """
     folder = output_folder(spark, output_dir)
     version = {name: schemas.WATERBASE_RESULTS[name] for name in waterbase.VERSION_KEY}
@@ -77,15 +81,15 @@ def stream_prepare_waterbase(spark: SparkSession, data_dir: str, output_dir: str
     )
     observations = StoredTable(spark, folders.join(folder, "observations"), {**schemas.OBSERVATIONS, **version})
     quarantine = StoredTable(spark, folders.join(folder, "quarantine"), dict(arrivals.dtypes))
-    seen = StoredTable(spark, folders.join(folder, "seen"), version)
+    seen = StoredTable(spark, folders.join(folder, "seen"), version, dated_by="reported_at")
 
     def append(arrived: DataFrame, batch: int) -> None:
-        with sinks.computed_once(arrived.distinct()) as readings:
-            unseen = without_seen(readings, seen.read(), "reported_at")
-            observations.apply(batch, linker.observations(unseen, keep=list(version)))
-            quarantine.apply(batch, quarantined(unseen))
-            # Last, so that a batch that stopped halfway finds the same rows unseen when it runs again.
-            seen.apply(batch, unseen.select(*version))
+        readings = materialise(arrived.distinct())
+        unseen = without_seen(readings, seen.read_days(readings))
+        observations.apply(batch, linker.observations(unseen, keep=list(version)))
+        quarantine.apply(batch, quarantined(unseen))
+        # Last, so that a batch that stopped halfway finds the same rows unseen when it runs again.
+        seen.apply(batch, unseen)
 
     sinks.for_each_batch(arrivals, sinks.checkpoint_of(folder, "observations"), append)
     return observations.read()
@@ -117,10 +121,28 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
     """Keep one alert per station, parameter and sampling day on which arriving values exceed the trim limit.
 
     An alert counts all readings of its day, also those that arrived before the first excess or years after it.
+    As streaming state, these counts would rival the observations in size. They are kept in a table by date instead,
+    of which a batch reads back only the days on which it raises or changes an alert.
     """
+    folder = output_folder(spark, output_dir)
     observations = stream_table(spark, data_dir, "river_observations", schemas.OBSERVATIONS)
-    alerts = daily_exceedances(finite_readings(observations), inputs.limits(spark, data_dir))
-    return sinks.keep_current(alerts, [*schemas.SERIES_KEY, "date"], output_folder(spark, output_dir), "alerts")
+    watched = with_limits(finite_readings(observations), inputs.limits(spark, data_dir))
+    layout = dict(daily_limit_counts(watched).dtypes)
+    days = StoredTable(spark, folders.join(folder, "days"), layout, add_daily_counts, dated_by="date")
+    newest = partial(keep_latest, keys=DAY_KEY, version="readings")
+    alerts = StoredTable(spark, folders.join(folder, "alerts"), layout, newest, dated_by="date")
+
+    def update(arrived: DataFrame, batch: int) -> None:
+        counts = materialise(daily_limit_counts(arrived))
+        days.apply(batch, counts)
+        alerted = alerts.read_days(counts).select(*DAY_KEY).intersect(counts.select(*DAY_KEY))
+        changed = counts.where("exceedances > 0").select(*DAY_KEY).union(alerted)
+        chosen = Lookup(changed.drop("origin"), DAY_KEY[1:])
+        totals = days.read_days(chosen.table, lambda rows: chosen.attach(rows, "left_semi"))
+        alerts.apply(batch, materialise(totals.where("exceedances > 0")))
+
+    sinks.for_each_batch(watched, sinks.checkpoint_of(folder, "alerts"), update)
+    return alerts.read()
 
 
 def stream_delivery_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

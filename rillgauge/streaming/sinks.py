@@ -1,7 +1,6 @@
 """Run a stream until it has caught up, writing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rillgauge.operators.reshape import keep_latest
 from rillgauge.runtime import folders
+from rillgauge.runtime.scratch import temporary_tables
 from rillgauge.sources.stored_table import StoredTable
 
 # Samples arrive years late and all years are pooled, so no watermark can ever retire state. It has to live on
@@ -27,8 +27,12 @@ BATCHES_PER_SNAPSHOT = 16
 def for_each_batch(
     stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
-    """Call ``handle`` with each micro-batch and its number. After a stop it may see the last batch again."""
-    _catch_up(stream.sparkSession, stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint)
+    """Call ``handle`` with each micro-batch and its number. After a stop it may see the last batch again.
+
+    The intermediate tables of a batch are removed when it ends.
+    """
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(temporary_tables()(handle))
+    _catch_up(stream.sparkSession, writer, checkpoint)
 
 
 def append_files(stream: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -64,16 +68,6 @@ def checkpoint_of(folder: str, name: str) -> str:
     return folders.join(folder, "_checkpoints", name)
 
 
-@contextmanager
-def computed_once(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute a micro-batch in full and hold it while several outputs are written from it."""
-    try:
-        df.persist().count()
-        yield df
-    finally:
-        df.unpersist()
-
-
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """A query copies the session's settings when it starts, so the caller's session is left as it was."""
     defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}

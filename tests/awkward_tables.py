@@ -31,6 +31,8 @@ LAYOUTS = {
     "source_observations": schemas.DELIVERIES,
     "river_observations": schemas.OBSERVATIONS,
     "source_files": schemas.FILES,
+    "waterbase_site_files": schemas.FILES,
+    "waterbase_property_files": schemas.FILES,
 }
 
 ORIGINS = (schemas.GEMSTAT, schemas.GLORICH, schemas.WATERBASE)

@@ -37,12 +37,14 @@ EXPECTED_SQL = {
     "gemstat_rejection_reasons": audits_sql.STRICT_OUTCOME_COUNTS,
     "glorich_cell_quality": audits_sql.CELL_QUALITY,
     "raw_quality_counts": audits_sql.RAW_VALUE_QUALITY,
+    "matched_value_counts": audits_sql.MATCHED_VALUE_COUNTS,
     "detection_limit_bias": audits_sql.CENSORING_BIAS,
     "cleaning_stage_counts": audits_sql.CLEANING_STAGE_COUNTS,
     "date_validity_counts": audits_sql.DATE_VALIDITY_COUNTS,
     "crosswalk_coverage": audits_sql.CROSSWALK_COVERAGE,
     "unit_catalogue": audits_sql.UNIT_CATALOGUE,
     "mixed_unit_report": audits_sql.MIXED_UNITS,
+    "harmonised_units": audits_sql.COMMON_UNITS,
     "preview_observations": overview_sql.FIRST_OBSERVATIONS,
     "coverage_totals": overview_sql.COVERAGE_TOTALS,
     "observed_year_range": overview_sql.YEAR_RANGE,
@@ -77,10 +79,12 @@ EXPECTED_SQL = {
     "parameter_correlations": chemistry_sql.PARAMETER_CORRELATIONS,
     "nutrient_balance_faults": chemistry_sql.PARTS_ABOVE_TOTAL,
     "oxygen_temperature_model": chemistry_sql.OXYGEN_TEMPERATURE_FITS,
+    "river_loads": chemistry_sql.YEARLY_LOADS,
     "grid_climatology": geography_sql.DEGREE_GRID,
     "station_moves": geography_sql.OTHER_POSITIONS,
     "colocated_stations": geography_sql.COLOCATED_SITES,
     "cross_source_duplicates": geography_sql.SHARED_MEASUREMENTS,
+    "consolidate_sources": geography_sql.CONSOLIDATED_OBSERVATIONS,
     "station_clusters": geography_sql.SITE_CLUSTERS,
     "incremental_climatology_merge": maintenance_sql.CLIMATOLOGY_WITH_LAST_DELIVERY,
     "upsert_waterbase_results": maintenance_sql.RESULTS_IN_FORCE,

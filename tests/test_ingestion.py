@@ -3,13 +3,14 @@
 import hashlib
 import json
 
+import pandas as pd
 import pytest
 
-from rillgauge.plans import climatology, ingestion, preparation
+from rillgauge.plans import climatology, ingestion, preparation, rebuild
 from rillgauge.providers.gemstat import DATA_HEADERS
 from rillgauge.providers.waterbase import FILE_HEADERS
 from rillgauge.sources.sheets import ROWS_PER_BLOCK
-from rillgauge.sources.workbooks import decode_xml_workbook
+from rillgauge.sources.workbooks import decode_any_workbook, decode_xml_workbook
 from tests.awkward_tables import LAYOUTS
 from tests.file_builders import (
     archive,
@@ -85,8 +86,12 @@ def test_strict_ingestion_finds_data_sheets_by_name(spark, tmp_path):
     files = {f"gemstat/{name}.xls": book for name, book in gemstat_workbooks().items()}
     files["gemstat/cut.xls"] = workbook({"Data": data_sheet(data_row(value="99"))})[:-5]
     save_table(tmp_path, "code_lists", LAYOUTS["code_lists"], [("wanted", "NO3"), ("wanted", "NO3")])
-    result = ingestion.ingest_gemstat_workbooks(spark, save_files(tmp_path, files))
+    untrusted = data_sheet(data_row(value="flagged", flags="<"), data_row(value="unwanted", code="ZN"))
+    files["gemstat/untrusted.xls"] = workbook({"Data": untrusted})
+    result = ingestion.ingest_gemstat_workbooks(spark, save_files(tmp_path, files), str(tmp_path / "out"))
     assert sorted(row.value for row in result.collect()) == [1, 1, 1, 6, 7]
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert sorted(row.text for row in quarantine.collect()) == ["2001-02-30", "flagged", "n.d.", "unwanted"]
 
 
 def test_archives_yield_their_first_member_in_their_own_order(spark, tmp_path):
@@ -127,13 +132,22 @@ def test_cells_that_state_their_column_leave_gaps():
 def test_a_supplied_decoder_reads_other_workbook_formats(spark, tmp_path):
     files = {"gemstat/a.xls": json.dumps({"Only": [["h"], ["1"], [""]]}).encode(), "gemstat/b.xls": b"\x00\x01"}
     output = tmp_path / "out"
-    result = ingestion.scan_binary_workbooks(
+    result = ingestion.scan_workbook_rows(
         spark, save_files(tmp_path, files), str(output), decoder=lambda content: json.loads(content).items()
     )
     assert_same_rows(result.select("sheet_name", "row_no", "cells"), [("Only", 1, ["1"]), ("Only", 2, [None])])
     assert published_rows(output / "unreadable_files") == [("gemstat/b.xls", "damaged")]
 
 
+def test_binary_workbooks_are_handed_to_pandas_as_text(monkeypatch):
+    def read_excel(content, sheet_name, header, dtype, **options):
+        assert (sheet_name, header, dtype) == (None, None, str)
+        return {"Only": pd.DataFrame([["h"], [content.read()[8:].decode()]])}
+
+    monkeypatch.setattr(pd, "read_excel", read_excel)
+    assert decode_any_workbook(bytes.fromhex("d0cf11e0a1b11ae1") + b"007") == [("Only", [["h"], ["007"]])]
+
+
 def test_a_missing_decoder_library_fails_the_job_instead_of_the_files(spark, tmp_path):
     def decoder(content):
         raise ImportError("No module named 'made_up_reader'")
@@ -268,3 +282,41 @@ def test_from_the_providers_own_files_to_the_climatology(spark, tmp_path):
         climatology.monthly_climatology(spark, data_dir).select("origin", "station_id", "month", "mean"),
         [("GEMStat", "R1", 2, 1.0), ("GLORICH", "7", 2, 6.2), ("Waterbase", "W1", 2, 4.0)],
     )
+
+
+def test_one_run_from_downloads_reports_absent_inputs_and_replaces_its_output(spark, tmp_path):
+    crosswalk = (
+        "param_code;origin;divisor;multiplier;new_unit;new_code;new_desc\nNO3;GEMStat;1;1;mg/l;N;Nitrate\n"
+        "NO3;GLORICH;1000;62;mg/l;N;Nitrate\nN-1;Waterbase;1;1;mg/l;N;Nitrate\n"
+    )
+    book = workbook({**metadata_sheets(STATIONS, PARAMETERS), "Data": data_sheet(data_row(), data_row(value="2.5"))})
+    first = {
+        "crosswalk.csv": crosswalk.encode(),
+        "gemstat/a.zip": archive({"a.xls": book}),
+        "waterbase/a.csv": f"{','.join(FILE_HEADERS)}\nW1,RW,N-1,2001-03-04,4,mg/l,\nW1,RW\n".encode(),
+        "waterbase/properties/a.csv": b"Label,Notation\nNitrate,N-1\n",
+    }
+    sites = b"monitoringSiteIdentifier,waterBodyIdentifierScheme,lon,lat,x\nW1,Surface,1,2,\nW1,Surface,1.0,2,NA\nW2\n"
+    later = {
+        "glorich/a.csv": b"STAT_ID;RESULT_DATETIME;NO3;NO3_vrc\n7;2001-02-13;100,0;\n",
+        "glorich/a.shp": shapes([(10.5, 50.5)]),
+        "glorich/a.dbf": attributes([("7", "Weir")]),
+        "glorich_parameters.csv": b"Parameter name;Description;Unit\nNO3;Nitrate;umol/l\n",
+        "waterbase/sites/a.csv": sites,
+    }
+
+    def run(files):
+        monthly = rebuild.rebuild_from_downloads(spark, save_files(tmp_path / "in", files), str(tmp_path / "out"))
+        absent = published_rows(tmp_path / "out" / "absent_inputs")
+        return monthly.select("origin", "month", "count", "mean"), sorted(absent)
+
+    monthly, absent = run(first)
+    assert_same_rows(monthly, [("GEMStat", 2, 2, 2.0)])
+    all_of_glorich = [("glorich", name) for name in ("parameters", "readings", "stations")]
+    assert absent == [*all_of_glorich, ("waterbase", "stations")]
+
+    monthly, absent = run(later)
+    assert_same_rows(monthly, [("GEMStat", 2, 2, 2.0), ("GLORICH", 2, 1, 6.2), ("Waterbase", 3, 1, 4.0)])
+    assert not absent and len(published_rows(tmp_path / "out" / "climatology" / "monthly")) == 3
+    malformed = spark.read.parquet(str(tmp_path / "out" / "waterbase" / "malformed_records"))
+    assert_same_rows(malformed.select("file_path", "row_no"), [("waterbase/a.csv", 2), ("waterbase/sites/a.csv", 3)])

@@ -10,6 +10,7 @@ from tests.support import assert_matches_sql
 ROWS_WITHOUT_INPUT = {
     "station_filter_counts": 8,
     "glorich_cell_quality": 3,
+    "matched_value_counts": 6,
     "cleaning_stage_counts": 5,
     "coverage_totals": 1,
     "observed_year_range": 1,

@@ -117,13 +117,15 @@ def test_waterbase_from_its_comma_separated_exports(spark, tmp_path):
     assert published_rows(output / "units") == [("c", '[null,"mg/l"]', "Calcium", "Waterbase")]
     quarantine = spark.read.parquet(str(output / "quarantine"))
     assert rows_of(quarantine.select("station_id", "text")) == [("s3", "2001/02/03")]
-    assert {stage: tuple(map(int, counts)) for _, stage, *counts in published_rows(output / "report")} == {
-        "listed": (3, 3, 0),
-        "distinct": (3, 3, 0),
-        "located": (2, 2, 0),
-        "surface": (1, 1, 0),
-        "delivered": (7, 3, 1),
-        "published": (2, 1, 0),
+    assert {(table, stage): tuple(map(int, counts)) for table, stage, *counts in published_rows(output / "report")} == {
+        ("stations", "listed"): (3, 3, 0),
+        ("stations", "distinct"): (3, 3, 0),
+        ("stations", "located"): (2, 2, 0),
+        ("stations", "surface"): (1, 1, 0),
+        ("parameters", "listed"): (1, 0, 0),
+        ("readings", "delivered"): (7, 3, 1),
+        ("observations", "matched"): (3, 1, 1),
+        ("observations", "published"): (2, 1, 0),
     }
 
 

@@ -21,7 +21,7 @@ from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def files(data_dir, pattern):
-    table = pq.read_table(Path(data_dir) / "source_files.parquet", columns=["file_path", "content"])
+    table = pq.read_table(sorted(Path(data_dir).glob("*_files.parquet")), columns=["file_path", "content"])
     return {path: content for path, content in rows_of(table) if re.fullmatch(pattern, path)}
 
 
@@ -92,6 +92,30 @@ def test_waterbase_records(spark, sample_data):
     assert_same_rows(ingestion.ingest_waterbase_csv(spark, sample_data), expected)
 
 
+def test_waterbase_observations(spark, sample_data, tmp_path):
+    def records(folder):
+        for record in text_records(sample_data, folder, ",", "utf-8-sig"):
+            typed = {name: number(text) if name in ("lat", "lon") else text for name, text in record.items()}
+            yield frozenset(cell for cell in typed.items() if cell[1] not in (None, "NA"))
+
+    site_columns = ("monitoringSiteIdentifier", "waterBodyIdentifierScheme", "lon", "lat")
+    tables = {
+        "waterbase_sites": [
+            (*map(dict(site).get, site_columns), str(n)) for n, site in enumerate(set(records("waterbase/sites")))
+        ],
+        "code_lists": [
+            ("Waterbase", *map(dict(code).get, ("Notation", "Label"))) for code in records("waterbase/properties")
+        ],
+        "waterbase_observations": [
+            (*row[:6], None, row[6]) for row in rows_of(ingestion.ingest_waterbase_csv(spark, sample_data))
+        ],
+    }
+    for table, rows in tables.items():
+        save_table(tmp_path, table, LAYOUTS[table], rows)
+    result = ingestion.ingest_waterbase_files(spark, sample_data)
+    assert_matches_sql(result, tmp_path, preparation_sql.WATERBASE_OBSERVATIONS)
+
+
 @pytest.mark.parametrize(
     ("job", "ending", "sql"),
     [

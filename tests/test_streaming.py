@@ -82,7 +82,7 @@ def test_results_sent_again_in_a_later_run_count_once(spark, awkward_data, tmp_p
 
     unreadable = f"""
         SELECT result_id, phenomenon_time_sampling_date AS text FROM ({WATERBASE_READINGS})
-        WHERE parameter_water_body_category = 'RW' AND result_observed_value NOTNULL AND text NOTNULL AND date ISNULL
+        WHERE parameter_water_body_category = 'RW' AND text NOTNULL AND date ISNULL
     """
     quarantine = StoredTable(spark, str(feed.output_dir / "quarantine"), {"result_id": "bigint", "text": "string"})
     assert_matches_sql(quarantine.read(), awkward_data, unreadable)
