@@ -6,6 +6,7 @@ tightly. The number of open sequences is fixed, so a task needs the same memory
 
 import json
 import math
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -21,7 +22,7 @@ from rillgauge.llm.frames import whole_text
 from rillgauge.llm.words import as_binary, as_lists, offsets_of, raw_bytes, run_totals, slice_bounds, text_slices
 from rillgauge.runtime.scratch import materialise_counted
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _MAX_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
 # First bytes in UTF-8 of all characters that count as white space.
@@ -155,6 +156,8 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and each further thread would keep caches and a memory arena of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
