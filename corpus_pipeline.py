@@ -8,6 +8,7 @@ quality rules. Repeated rows pass the two filters together and are then reduced
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillgauge.cli import main
 from rillgauge.llm.jaccard_join import JaccardJoin
 from rillgauge.llm.jobs import TOXIC_FROM, packing_plan, toxicity_training_labels
 from rillgauge.llm.quality_rules import apply_quality_rules
@@ -59,3 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _shielded(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, where no column that an operator adds can replace one of the documents'."""
     return docs.select(F.struct("*").alias("doc"), "text")
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run})

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -17,24 +17,26 @@ from rillgauge.sources.tables import write_table
 _RESULT_WRITERS = {"parquet": write_table, "csv": write_delimited}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's own settings as options."""
-    parser = argparse.ArgumentParser(prog="rillgauge", description="River water-quality jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="rillgauge", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", dest="data_dir", required=True, help="folder of the input tables or downloads")
         command.add_argument("--result", help="save the result as RESULT/JOB instead of showing its first rows")
         command.add_argument("--format", choices=_RESULT_WRITERS, default="parquet", help="format of --result")
         command.add_argument("--master", help="Spark master, if spark-submit does not supply one")
+        command.set_defaults(function=job)
         _add_job_options(command, job)
     return parser
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen job on ``spark`` and write or show its result."""
-    job = JOBS[arguments.job]
+    job = arguments.function
     accepted = inspect.signature(job).parameters
     result = job(spark, **{name: value for name, value in vars(arguments).items() if name in accepted})
     if arguments.result:
@@ -43,9 +45,9 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job in a session of its own, and clear its intermediate tables afterwards."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rillgauge").setLevel(logging.INFO)
     with build_session(arguments.master) as spark:
