@@ -99,6 +99,7 @@ class _Element:
     is_furniture: bool = False
     looks_like_furniture: bool = False
     looks_like_content: bool = False
+    is_named_both_ways: bool = False
     is_landmark: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -206,7 +207,9 @@ def _classify(tag: str, attributes: dict[str, str], parent: _Element) -> _Elemen
     element.looks_like_content = tag in ("article", "main")
     if attributes:
         names = _DESCRIBING_NAME.sub("", f"{element.names} {attributes.get('id', '')}")
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        by_name = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names.split()]
+        words = set().union(*by_name)
+        element.is_named_both_ways = any(own & _CONTENT_WORDS and not own & _FURNITURE_WORDS for own in by_name)
         style = attributes.get("style", "").replace(" ", "").lower()
         hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
         element.is_furniture |= hidden or attributes.get("role") in _FURNITURE_ROLES
@@ -225,7 +228,8 @@ def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_
         if element.tag in ("article", "h1") or element in around_headline:
             around_headline.add(element.parent)
     for element in elements[1:]:
-        is_wrapper = element in around_landmark or (element.tag == "form" and element in around_headline)
+        may_wrap = element.tag == "form" or element.is_named_both_ways
+        is_wrapper = element in around_landmark or (may_wrap and element in around_headline)
         element.is_furniture |= element.parent.is_furniture or (element.looks_like_furniture and not is_wrapper)
     return [block for block in blocks if not block.element.is_furniture]
 

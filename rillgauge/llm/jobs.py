@@ -18,6 +18,19 @@ from rillgauge.llm.toxicity import fit_toxicity, score_toxicity
 from rillgauge.llm.url_filters import ALLOW, BLOCK, filter_urls, site_rules, unwanted_site_rules
 from rillgauge.sources.tables import read_table
 
+__all__ = [
+    "quality_rule_verdicts",
+    "dropout_encodings",
+    "page_articles",
+    "quality_scores",
+    "toxicity_scores",
+    "language_model_scores",
+    "nearest_embeddings",
+    "url_verdicts",
+    "near_duplicate_components",
+    "packed_documents",
+]
+
 GOOD_FROM = 0.7
 TOXIC_FROM = 0.5
 SEQUENCE_TOKENS = 1024

@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillgauge.llm.frames import whole_text
+from rillgauge.llm.frames import share, whole_text
 from rillgauge.llm.gru import Network, Trainer
 from rillgauge.llm.words import Words, as_lists, by_slice, offsets_of, raw_bytes, run_totals, scramble, text_slices
 from rillgauge.runtime.scratch import materialise, materialise_counted
@@ -82,15 +82,14 @@ def fit_language_model(
     copies (McDonald, Hall and Mann, 2010). The weights therefore depend a little on how the table is partitioned.
     Repeated rows count each time. An empty table gives an untrained model in which all symbols are equally likely.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.xxhash64(F.lit(seed), "doc_id").alias("draw"), whole_text().alias("text"))
     counts, distinct_tokens, train_tokens = materialise_counted(_count_tokens(texts, endings), F.col("count"))
     alphabet, masses = _choose_alphabet(counts, own_tokens, endings)
     network = Network.initial(masses, alphabet.end, hidden, seed)
     lot = F.pmod("draw", F.lit(2**rounds - 1)) + 1
     for n in range(rounds):
-        share = texts.where(lot.between(2**n, 2 ** (n + 1) - 1)).select("text")
-        network = _train_round(share, alphabet, spark.sparkContext.broadcast(network), learning_rate * 0.6**n, window)
+        portion = texts.where(lot.between(2**n, 2 ** (n + 1) - 1)).select("text")
+        network = _train_round(portion, alphabet, network, learning_rate * 0.6**n, window)
     return LanguageModel(counts, train_tokens, distinct_tokens, alphabet, masses, network)
 
 
@@ -105,7 +104,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, broadcast_tokens: int
     by itself, whether its id is null or repeated. An empty table gives an empty result.
     """
     frequent = _most_frequent(model.counts, broadcast_tokens)
-    shared = docs.sparkSession.sparkContext.broadcast((*frequent, model.alphabet, model.masses, model.network))
+    shared = share(docs.sparkSession, (*frequent, model.alphabet, model.masses, model.network))
 
     @F.arrow_udf("n_tokens bigint, n_known bigint, log_counts double, log_context double, rare array<string>")
     def read(texts: pa.Array) -> pa.Array:
@@ -185,11 +184,12 @@ def _choose_alphabet(counts: DataFrame, own_tokens: int, endings: int) -> tuple[
     return Alphabet(tokens, np.argsort(order).astype(np.min_scalar_type(-3 * len(order)))), masses[order]
 
 
-def _train_round(texts: DataFrame, alphabet: Alphabet, start, learning_rate: float, window: int) -> Network:
-    """The mean of the networks that the tasks train from the broadcast ``start``, weighted by their tokens."""
+def _train_round(texts: DataFrame, alphabet: Alphabet, start: Network, learning_rate: float, window: int) -> Network:
+    """The mean of the networks that the tasks train from ``start``, weighted by their tokens."""
+    shared = share(texts.sparkSession, start)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(start.value, learning_rate, window)
+        trainer = Trainer(shared.value, learning_rate, window)
         for batch in batches:
             trainer.learn(np.concatenate([alphabet.spell(tokenise(part)) for part in text_slices(batch["text"])]))
         if trainer.symbols_seen:
@@ -203,8 +203,8 @@ def _train_round(texts: DataFrame, alphabet: Alphabet, start, learning_rate: flo
     trained = texts.mapInArrow(train, "block bigint, weights array<float>, tokens double")
     blocks = trained.groupBy("block").agg(mean.alias("weights")).toArrow().sort_by("block")
     if not len(blocks):
-        return start.value
-    return replace(start.value, weights=blocks["weights"].combine_chunks().flatten().to_numpy())
+        return start
+    return replace(start, weights=blocks["weights"].combine_chunks().flatten().to_numpy())
 
 
 def _read(

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillgauge.llm.frames import whole_text
+from rillgauge.llm.frames import share, whole_text
 from rillgauge.llm.words import as_binary, as_lists, offsets_of, raw_bytes, run_totals, scramble, slice_bounds
 
 _SPACE_MARK = "▁"
@@ -93,7 +93,7 @@ def encode_pieces(
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1.")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = share(docs.sparkSession, vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:

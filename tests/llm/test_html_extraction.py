@@ -47,6 +47,10 @@ def test_links_within_prose_and_repeated_paragraphs_stay():
     assert main_text(html) == "See the map.\n\nAgain.\n\nAgain."
 
 
+def test_a_story_with_a_headline_outweighs_a_second_name_that_looks_like_furniture():
+    assert main_text(f"<div class='story share-enabled'><h1>Flood</h1>{BODY}</div>Imprint") == f"Flood\n\n{ARTICLE}"
+
+
 def test_of_equal_articles_the_first_wins():
     assert main_text("<article><p>first</p></article><article><p>other</p></article>") == "first"
 

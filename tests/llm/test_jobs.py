@@ -1,6 +1,10 @@
 """The corpus jobs and the pipeline, on the sample tables, on empty ones and on made-up documents."""
 
+import os
 import random
+import subprocess
+import sys
+import textwrap
 import zlib
 from pathlib import Path
 
@@ -83,6 +87,23 @@ def test_empty_tables_give_empty_results(spark, tmp_path, tokenizer_dir, job):
     assert job(spark, str(tmp_path)).collect() == []
 
 
+def test_jobs_run_where_workers_cannot_import_the_package(tiny_data, tmp_path, tokenizer_dir):
+    script = f"""
+        import sys
+        sys.path.append({str(Path(corpus_pipeline.__file__).parent)!r})
+        from rillgauge.llm import jobs
+        from rillgauge.runtime.actions import run_together
+        from rillgauge.runtime.session import build_session
+
+        spark = build_session("local[4]", {{"spark.sql.shuffle.partitions": "2"}})
+        runs = [lambda job=getattr(jobs, name): job(spark, {tiny_data!r}).collect() for name in jobs.__all__]
+        assert all(run_together(spark, *runs))
+    """
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    command = [sys.executable, "-c", textwrap.dedent(script)]
+    subprocess.run(command, cwd=tmp_path, env=environment | {"TMPDIR": str(tmp_path)}, check=True, timeout=600)
+
+
 def test_each_pipeline_stage_removes_its_own_kind_of_document(spark, tmp_path, tokenizer_dir):
     source = random.Random(28)
     clean = dict(enumerate(prose(source, source.randint(100, 900)) for _ in range(80))) | {80: prose(source, 40_000)}
