@@ -52,7 +52,8 @@ class Crosswalk:
         mapped = self._mappings.attach(observations.groupBy(*MAPPING_KEY).count())
         relabelled = fill_unit(mapped.withColumns({"param_code": F.col("new_code"), "unit": F.col("new_unit")}))
         units = relabelled.groupBy("param_code", "unit").agg(
-            F.sum("count").alias("n_rows"), F.sort_array(F.collect_set("origin")).alias("origins")
+            F.sum("count").alias("n_rows"),
+            F.sort_array(F.collect_set("origin")).cast("array<string>").alias("origins"),
         )
         return units.withColumn("n_units", F.count("*").over(Window.partitionBy("param_code")).cast("int"))
 

@@ -57,7 +57,7 @@ days AS (
     SELECT station_id, new_code AS param_code, date, avg({CONVERTED} * flow) AS flux
     FROM readings o JOIN crosswalk m ON {MAPS}
     WHERE station_id IS NOT NULL AND date IS NOT NULL AND flow >= 0 AND new_unit IN ('mg/l', 'ppm')
-      AND isfinite({CONVERTED}) AND {CONVERTED} > 0
+      AND coalesce(remark, '') = '' AND isfinite({CONVERTED}) AND {CONVERTED} > 0
     GROUP BY ALL
 )
 SELECT *, mean_flux * 86400 * (make_date(year + 1, 1, 1) - make_date(year, 1, 1)) / 1e6 AS load_tonnes

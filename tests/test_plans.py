@@ -31,7 +31,7 @@ def test_cleaning_is_one_scan_one_broadcast_and_one_shuffle(spark, tiny_data, pl
     plan = plan_of(monthly_stats(inputs.crosswalk(spark, tiny_data).harmonise(inputs.deliveries(spark, tiny_data))))
     assert shuffles(plan) == 1
     assert "BroadcastHashJoin" in plan and "partial_avg" in plan
-    assert not re.search("param_desc|unit|delivered_at", scan_details(plan, "ReadSchema"))
+    assert not re.search(r"\b(param_desc|unit|delivered_at):", scan_details(plan, "ReadSchema"))
 
 
 def test_a_preparation_filters_at_the_scan_and_shuffles_only_to_remove_repeats(spark, tiny_data, plan_of):
