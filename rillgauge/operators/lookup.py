@@ -5,7 +5,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType
+from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from rillgauge.runtime.scratch import materialise, materialise_counted
 from rillgauge.runtime.settings import max_broadcast_rows, max_group_rows, shuffle_partitions
@@ -85,13 +85,14 @@ def _find_busy_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
 def _salt(facts: DataFrame, table: DataFrame, keys: list[str], busy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give each fact of a busy key one of several salts, and repeat that key's lookup rows for all of them.
 
-    The salt is a hash of the row plus the number of its partition. That deals out even identical facts evenly,
-    and unlike a random number it lets a retried task send each row where it went before.
+    The salt is a hash of the row's numbers and texts plus the number of its partition. That deals out even identical
+    facts evenly, and unlike a random number it lets a retried task send each row where it went before.
     """
 
     def with_salts(df: DataFrame) -> DataFrame:
         return df.join(F.broadcast(busy), F.struct(*keys) == F.col("_busy_key"), "left").fillna({"_salts": 1})
 
-    one_salt = F.pmod(F.hash(*facts.columns).cast("bigint") + F.spark_partition_id(), "_salts").alias("_salt")
+    plain = [field.name for field in facts.schema if isinstance(field.dataType, (NumericType, StringType))]
+    one_salt = F.pmod(F.hash(*keys, *plain).cast("bigint") + F.spark_partition_id(), "_salts").alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
     return with_salts(facts).select(*facts.columns, one_salt), with_salts(table).select(*table.columns, every_salt)

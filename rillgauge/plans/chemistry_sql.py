@@ -49,7 +49,7 @@ HAVING count(DISTINCT round(t, 9)) FILTER (training) >= 3
 
 YEARLY_LOADS = f"""
 WITH readings AS (
-    SELECT 'GLORICH' AS origin, stat_id::VARCHAR AS station_id, param_code, {GLORICH_DATE} AS date,
+    SELECT 'GLORICH' AS origin, stat_id::VARCHAR AS station_id, param_code, remark, {GLORICH_DATE} AS date,
            {decimal_comma("value_text")} AS value, {decimal_comma("discharge")} AS flow
     FROM ({sample_cells("SELECT DISTINCT * FROM glorich_samples", "stat_id, result_datetime, discharge")})
 ),

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,10 +27,9 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if configured:
             return configured
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rillgauge-"))
-        return context.getCheckpointDir()
+        return _local_folder().name
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
@@ -95,3 +95,9 @@ def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Frames that read from it become unusable."""
     file_system, location = folders.resolve(spark, folders.join(shared_folder(spark), _RUN_FOLDER))
     file_system.delete(location, True)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """For a session whose executors are threads of this machine. The folder goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="rillgauge-", ignore_cleanup_errors=True)
