@@ -65,28 +65,25 @@ def test_classifiers_predict_held_out_labels_that_they_never_see(spark, sample_d
     assert sum(row.predicted == truth[row.doc_id] for row in judged) >= 0.95 * len(judged)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        jobs.quality_rule_verdicts,
-        jobs.dropout_encodings,
-        jobs.page_articles,
-        jobs.quality_scores,
-        jobs.toxicity_scores,
-        jobs.language_model_scores,
-        jobs.nearest_embeddings,
-        jobs.url_verdicts,
-        jobs.near_duplicate_components,
-        jobs.packed_documents,
-        corpus_pipeline.run,
-    ],
-)
+@pytest.mark.parametrize("job", [*(getattr(jobs, name) for name in jobs.__all__), corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, tokenizer_dir, job):
     for name, layout in TABLES.items():
         save_table(tmp_path, name, layout, [])
     assert job(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("job", [*(getattr(jobs, name) for name in jobs.__all__), corpus_pipeline.run])
+def test_nulls_in_every_column_repeated_rows_and_clashing_names(spark, tmp_path, tokenizer_dir, job):
+    text = prose(random.Random(29), 90)
+    filled = {"documents": [text], "labels": [1, 0], "pages": ["http://a.org/", text], "embeddings": [[1.0, 2.0]]}
+    clashing = "score string, held_out string, kept string, label string, rule string, row map<string, int>"
+    for name, layout in TABLES.items():
+        rows = [(None,), (1,), (None, *filled[name]), *[(20, *filled[name])] * 2, (3, *filled[name])]
+        save_table(tmp_path, name, f"{layout}, {clashing}", rows)
+    reduced = {jobs.nearest_embeddings: 1, corpus_pipeline.run: 1}
+    assert len(job(spark, str(tmp_path)).collect()) == reduced.get(job, 6)
+
+
 def test_jobs_run_where_workers_cannot_import_the_package(tiny_data, tmp_path, tokenizer_dir):
     script = f"""
         import sys
