@@ -27,6 +27,7 @@ class Crosswalk:
         require_columns(table, "crosswalk", schemas.CROSSWALK)
         mappings = keep_present(table, "new_code").select(*schemas.CROSSWALK)
         # Marking all but one mapping of a code lets a single pass count both the observations and their pairs.
+        # The crosswalk is kept by hand, so one task does this without a shuffle.
         is_further = F.row_number().over(Window.partitionBy(*MAPPING_KEY).orderBy(*schemas.CROSSWALK)) > 1
         self._mappings = Lookup(mappings.coalesce(1).withColumn("_further", is_further), MAPPING_KEY)
 

@@ -2,16 +2,17 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillgauge import schemas
 from rillgauge.functions.numbers import parse_decimal
-from rillgauge.operators.cleaning import require_columns
+from rillgauge.operators.cleaning import MissingColumnsError, require_columns
 from rillgauge.runtime import folders
-from rillgauge.runtime.scratch import materialise, materialise_counted
+from rillgauge.runtime.scratch import materialise, materialise_counted, release
 from rillgauge.sources.files import list_files
 from rillgauge.sources.sheets import fits_header, header_names, with_named_cells
 from rillgauge.sources.text_files import Dialect, scan_text_files
@@ -58,6 +59,14 @@ _DISPENSABLE = ("depth", "lat", "latitude", "lon", "longitude")
 _HAND_KEPT = ("crosswalk", "trim_limits")
 
 
+class TextTable(NamedTuple):
+    """The ``sound`` records of text files with their ``_place`` there, and the ``malformed`` ones with their number."""
+
+    sound: DataFrame
+    malformed: DataFrame
+    n_malformed: int
+
+
 def find_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
     """``<name>.parquet`` in the data folder, or else ``<name>.csv``. Either may be a file or a folder."""
     paths = (folders.join(data_dir, f"{name}.{ending}") for ending in ("parquet", "csv"))
@@ -108,39 +117,57 @@ def column_name(header: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])| +", "_", header).lower()
 
 
-def _read_text_table(spark: SparkSession, paths: Sequence[str], name: str, output_dir: str | None) -> DataFrame:
-    blocks = materialise(scan_text_files(spark, paths, _TEXT_DIALECTS.get(name, Dialect())))
-    # The other headers of GLORICH samples are parameter codes, whose spelling matters.
-    columns = {
-        header: column_name(header) if name != "glorich_samples" or header in ("STAT_ID", "RESULT_DATETIME") else header
-        for header in header_names(blocks)
-    }
-    cells = with_named_cells(blocks, {header: f"cell_{number}" for number, header in enumerate(columns)})
+def scan_delimited(
+    spark: SparkSession,
+    paths: Sequence[str],
+    dialect: Dialect = Dialect(),
+    types: schemas.Layout | None = None,
+    rename: Callable[[str], str] = str,
+) -> TextTable:
+    """Stack delimited files by their renamed headers. A column is text unless ``types`` says otherwise.
+
+    Empty fields and ``MISSING_TOKENS`` are null. A record is malformed if it has the wrong length, or a cell that is
+    not of its column's type.
+    """
+    blocks = materialise(scan_text_files(spark, paths, dialect))
+    # Cells are numbered until the end, since Spark could not tell headers such as Co and CO apart.
+    numbered = {header: f"cell_{number}" for number, header in enumerate(header_names(blocks))}
+    if not numbered:
+        raise MissingColumnsError(f"There is no header in {list(paths)}.")
     values, faults = [], [F.when(~fits_header(), "field_count")]
-    for number, column in enumerate(columns.values()):
-        text = F.when(~F.col(f"cell_{number}").isin(*MISSING_TOKENS), F.col(f"cell_{number}"))
-        value = _typed(text, _TEXT_TYPES.get(name, {}).get(column, "string"))
+    for header, cell in numbered.items():
+        column, text = rename(header), F.when(~F.col(cell).isin(*MISSING_TOKENS), F.col(cell))
+        value = _typed(text, (types or {}).get(column, "string"))
         values.append(value.alias(column))
         if column not in _DISPENSABLE:
             faults.append(F.when(text.isNotNull() & value.isNull(), column))
 
-    judged = cells.withColumn("fault", F.coalesce(*faults))
+    judged = with_named_cells(blocks, numbered).withColumn("fault", F.coalesce(*faults))
     damage = F.when(F.isnotnull("fault"), F.struct("fault", "cells")).alias("_damage")
     records = judged.select(*values, F.struct("file_path", "row_no").alias("_place"), damage)
     records, _, malformed = materialise_counted(records, F.isnotnull("_damage").cast("int"))
+    release(blocks)
     set_aside = records.where(F.isnotnull("_damage")).select("_place.*", "_damage.*")
+    return TextTable(records.where(F.isnull("_damage")).drop("_damage"), set_aside, malformed)
+
+
+def _read_text_table(spark: SparkSession, paths: Sequence[str], name: str, output_dir: str | None) -> DataFrame:
+    def rename(header: str) -> str:
+        is_parameter_code = name == "glorich_samples" and header not in ("STAT_ID", "RESULT_DATETIME")
+        return header if is_parameter_code else column_name(header)
+
+    dialect = _TEXT_DIALECTS.get(name, Dialect())
+    sound, malformed, count = scan_delimited(spark, paths, dialect, _TEXT_TYPES.get(name), rename)
     if output_dir:
-        write_table(set_aside, folders.join(output_dir, "malformed", name))
-    if malformed:
-        message = f"{name}.csv has {malformed} malformed records, such as {set_aside.first().asDict()}."
+        write_table(malformed, folders.join(output_dir, "malformed", name))
+    if count:
+        message = f"{name}.csv has {count} malformed records, such as {malformed.first().asDict()}."
         if name in _HAND_KEPT:
             raise ValueError(message)
         log.warning("%s They are left out.", message)
-
-    sound = records.where(F.isnull("_damage"))
     if name == "trim_limits" and "line_no" not in sound.columns:
         sound = sound.orderBy("_place").withColumn("line_no", F.monotonically_increasing_id() + 1)
-    return sound.drop("_place", "_damage")
+    return sound.drop("_place")
 
 
 def _typed(text: Column, kind: str) -> Column:

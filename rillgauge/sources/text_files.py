@@ -26,7 +26,7 @@ from rillgauge.sources.files import OK, downloads, has_file_table, list_files
 from rillgauge.sources.sheets import ROWS_PER_BLOCK
 
 # Spark reads thousands of stored chunks at a time, so a chunk has to be small.
-LINES_PER_CHUNK = 128
+LINES_PER_CHUNK = ROWS_PER_BLOCK
 
 _QUOTED = r'"(?:[^"]++|"")*+"?'
 _SPLIT = ("file_path", "split")

@@ -137,6 +137,7 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str, output_dir: str | No
         days.apply(batch, counts)
         alerted = alerts.read_days(counts).select(*DAY_KEY).intersect(counts.select(*DAY_KEY))
         changed = counts.where("exceedances > 0").select(*DAY_KEY).union(alerted)
+        # Matching without the origin, which may be null, can only refresh a few more alerts than need it.
         chosen = Lookup(changed.drop("origin"), DAY_KEY[1:])
         totals = days.read_days(chosen.table, lambda rows: chosen.attach(rows, "left_semi"))
         alerts.apply(batch, materialise(totals.where("exceedances > 0")))
