@@ -25,6 +25,7 @@ from rillgauge.llm.words import (
 
 _BUCKET_SHINGLES = 1_500_000
 _SEVERAL_OWNERS = 0
+_PARCELS = "bucket int, keys binary, values binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -90,23 +91,37 @@ def count_own_shingles(texts: DataFrame, width: int, total_shingles: int) -> Dat
             sole_owners = np.full(len(shingles), _SEVERAL_OWNERS)
             once = np.bincount(codes)[codes] == 1
             sole_owners[codes[once]] = owners[once]
-
-            targets = ((shingles >> 32) % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(targets, kind="stable")
-            used, firsts = np.unique(targets[order], return_index=True)
-            edges = np.append(firsts, len(order))
-            packed = as_binary(shingles[order].astype(np.uint32), 4 * edges), as_binary(sole_owners[order], 8 * edges)
-            yield pa.record_batch([used.astype(np.int64), *packed], ["bucket", "fingerprints", "owners"])
+            yield _parcels(shingles >> 32, buckets, sole_owners, shingles.astype(np.uint32))
 
     def count(bucket: pa.Table) -> pa.Table:
-        fingerprints = raw_bytes(bucket["fingerprints"].combine_chunks())[0].view(np.uint32)
-        owners = raw_bytes(bucket["owners"].combine_chunks())[0].view(np.int64)
+        owners, fingerprints = _contents(bucket)
         alone = ~pd.Series(fingerprints).duplicated(keep=False).to_numpy() & (owners != _SEVERAL_OWNERS)
-        return pa.table(pc.value_counts(owners[alone]).flatten(), ["key", "own"])
+        codes, keys = pd.factorize(owners[alone])
+        return pa.table(_parcels(keys, buckets, keys, np.bincount(codes).astype(np.uint32)))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, counts = _contents(bucket)
+        codes, keys = pd.factorize(owners)
+        return pa.table({"key": keys, "own": np.bincount(codes, counts).astype(np.int64)})
+
+    dealt = texts.select("text").mapInArrow(deal, _PARCELS)
+    counted = dealt.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(count, _PARCELS)
+    return counted.groupBy("bucket").applyInArrow(add_up, "key bigint, own bigint")
+
+
+def _parcels(hashes: np.ndarray, buckets: int, keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, packed with the keys and 32-bit values whose hashes fall into it."""
+    targets = (hashes % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(targets, kind="stable")
+    used, firsts = np.unique(targets[order], return_index=True)
+    edges = np.append(firsts, len(order))
+    packed = as_binary(keys[order], 8 * edges), as_binary(values[order], 4 * edges)
+    return pa.record_batch([used.astype(np.int32), *packed], ["bucket", "keys", "values"])
+
 
-    dealt = texts.select("text").mapInArrow(deal, "bucket bigint, fingerprints binary, owners binary")
-    counted = dealt.groupBy("bucket").applyInArrow(count, "key bigint, own bigint")
-    return counted.groupBy("key").agg(F.sum("own").alias("own"))
+def _contents(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = (raw_bytes(parcels[name].combine_chunks())[0] for name in ("keys", "values"))
+    return keys.view(np.int64), values.view(np.uint32)
 
 
 def _digests(sets: list[np.ndarray]) -> np.ndarray:
