@@ -24,6 +24,8 @@ from rillgauge.runtime.scratch import materialise, materialise_counted, release
 _FEW_SETS = 8
 # The sets under one signature are compared in square tiles of about this side.
 _TILE_SETS = 1024
+# Tables of shingles and signatures are about as large as what they are joined to, so broadcasts soon save nothing.
+_MAX_BROADCAST_BYTES = 4 << 20
 _SET_ID = ["key", "check"]
 
 
@@ -50,7 +52,6 @@ class JaccardJoin:
         sets = materialise(chosen.select("node", shingles_of(F.col("text"), width).alias("tokens")))
         self._sets = _index(sets, PrefixScheme(percent, class_limits))
         release(sets)
-        self._tokens = Lookup(self._sets.select("node", "tokens"), ["node"])
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the same set, if not empty."""
@@ -168,9 +169,14 @@ class JaccardJoin:
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs whose sets are similar, with their ``similarity``."""
         a, b = (F.struct(*(F.col(side)[name].alias(name) for name in ("node", "size", "component"))) for side in "ab")
-        pairs = materialise(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
-        for side in ("a", "b"):
-            pairs = self._tokens.attach(pairs.withColumn("node", F.col(side)["node"]))
+        unordered = pairs.groupBy(F.least("a.node", "b.node"), F.greatest("a.node", "b.node"))
+        pairs = materialise(unordered.agg(F.min(F.struct(a.alias("a"), b.alias("b"))).alias("pair")).select("pair.*"))
+        involved = Lookup(pairs.select(F.explode(F.array("a.node", "b.node")).alias("node")).distinct(), ["node"])
+        needed = involved.attach(self._sets.select("node", "tokens"), "left_semi")
+        tokens = Lookup(needed, ["node"], max_bytes=_MAX_BROADCAST_BYTES)
+        # Pivots are on side b. Joined first, their many pairs are shuffled while they are still without shingles.
+        for side in ("b", "a"):
+            pairs = tokens.attach(pairs.withColumn("node", F.col(side)["node"]))
             pairs = pairs.withColumnRenamed("tokens", f"tokens_{side}").drop("node")
         measured = pairs.select("a", "b", F.array_size(F.array_intersect("tokens_a", "tokens_b")).alias("overlap"))
         overlap = F.col("overlap").cast("bigint")
@@ -193,9 +199,10 @@ def _side(*more: str) -> Column:
 
 
 def _index(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Store per node its ``size``, the ``tokens`` that others have too, how many are its ``own``, and ``signatures``."""
+    """Store per node its ``size``, the ``tokens`` that others have too, its number of ``own``, and ``signatures``."""
     occurrences = sets.select("node", F.explode("tokens").alias("token"))
-    frequencies = Lookup(occurrences.groupBy("token").count().where("count > 1"), ["token"], tally="count")
+    counts = occurrences.groupBy("token").count().where("count > 1")
+    frequencies = Lookup(counts, ["token"], tally="count", max_bytes=_MAX_BROADCAST_BYTES)
     shared = frequencies.attach(occurrences).repartition("node").groupBy("node")
     listed = shared.agg(F.collect_list(F.struct("token", "count")).alias("shared"))
 
@@ -210,7 +217,8 @@ def _index(sets: DataFrame, scheme: PrefixScheme) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(signatures, kind), pa.array(bitmaps)], ["signatures", "bitmap"])
 
     sized = listed.join(sets.select("node", F.array_size("tokens").cast("bigint").alias("size")), "node")
-    signed = sized.withColumns({"tokens": F.col("shared.token"), "signed": sign("size", "shared.token", "shared.count")})
+    tokens = F.col("shared.token")
+    signed = sized.withColumns({"tokens": tokens, "signed": sign("size", tokens, "shared.count")})
     own = F.col("size") - F.array_size("tokens")
     index = materialise(signed.select("node", "size", "tokens", own.alias("own"), "signed.*"))
     release(frequencies.table)
@@ -237,7 +245,7 @@ def _unsettled(entries: DataFrame, seed: int = 0) -> tuple[DataFrame, int]:
         )
         .where("outside > 0")
     )
-    signatures = Lookup(spanning, ["signature"], tally="sets")
+    signatures = Lookup(spanning, ["signature"], tally="sets", max_bytes=_MAX_BROADCAST_BYTES)
     crowded = F.when(F.col("outside") > _FEW_SETS, F.col("outside").cast("double"))
     unsettled, _, pairs = materialise_counted(signatures.attach(entries), crowded)
     release(signatures.table)
