@@ -100,7 +100,8 @@ def encode_pieces(
         runs = slice_bounds(pc.binary_length(texts).to_numpy(), _SLICE_CHARACTERS)
         return pa.concat_arrays([_encode(shared.value, texts.slice(*run), keys.slice(*run), dropout) for run in runs])
 
-    return docs.withColumn("ids", encode(whole_text(), F.xxhash64(F.lit(seed), key)))
+    # The ids are repeatable. The mark only keeps Spark from encoding again for each later use of the column.
+    return docs.withColumn("ids", encode.asNondeterministic()(whole_text(), F.xxhash64(F.lit(seed), key)))
 
 
 def decode_pieces(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
