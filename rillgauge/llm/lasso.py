@@ -17,6 +17,7 @@ def fit_lasso_logistic(
     counts: np.ndarray,
     penalties: np.ndarray,
     non_negative: bool = False,
+    ridge: float = 0.0,
     tolerance: float = 1e-3,
 ) -> tuple[float, np.ndarray]:
     """The intercept and weights that minimise total log loss plus each weight's size times its penalty.
@@ -24,7 +25,8 @@ def fit_lasso_logistic(
     A feature is given as the numbers of the rows that have it, and its values there. A row stands for ``counts``
     examples whose mean label is its target. Coordinate descent takes one Newton step per weight and sweep (Friedman,
     Hastie and Tibshirani, 2010), until ten sweeps lower that sum by less than ``tolerance`` of it. Half an example
-    of each class keeps the intercept finite.
+    of each class keeps the intercept finite. ``ridge`` also charges for squared weights, which shares weight out
+    among features that occur together.
     """
     intercept = float(np.log((counts @ targets + 0.5) / (counts @ (1 - targets) + 0.5)))
     weights, margins = np.zeros(len(features)), np.full(len(targets), intercept)
@@ -47,11 +49,12 @@ def fit_lasso_logistic(
             slope, curvature = slope_and_curvature(rows, values)
             pull = weights[n] * curvature - slope
             shrunk = max(pull - penalties[n], 0.0) + (0.0 if non_negative else min(pull + penalties[n], 0.0))
-            step = min(0.5, max(-0.5, shrunk / curvature - weights[n]))
+            step = min(0.5, max(-0.5, shrunk / (curvature + ridge) - weights[n]))
             weights[n] += step
             margins[rows] += step * values
         if complete:
-            objective = np.sum(counts * (np.logaddexp(0, margins) - targets * margins)) + penalties @ np.abs(weights)
+            loss = np.sum(counts * (np.logaddexp(0, margins) - targets * margins))
+            objective = loss + penalties @ np.abs(weights) + ridge * (weights @ weights) / 2
             if not objective < (1 - tolerance) * lowest:
                 return float(intercept), weights
             lowest = objective

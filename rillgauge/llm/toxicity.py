@@ -6,7 +6,6 @@
    and it also learns terms that no voter lists.
 """
 
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,21 +23,29 @@ from rillgauge.llm.words import as_lists, by_slice, offsets_of, text_slices
 from rillgauge.operators.lookup import Lookup
 from rillgauge.runtime.scratch import materialise_counted, temporary_tables
 
-MAX_VOTERS = 20
-"""With the lexicons learnt from labels. It bounds the number of vote patterns that reach the application."""
+MAX_VOTERS = 16
+"""Besides the lexicons learnt from labels. It bounds the number of vote patterns that reach the application."""
 
-_LEARNT_LEXICONS = 4
+_LEARNT_TIERS = {"sure": (0.9, 1.0), "likely": (0.7, 0.9), "possible": (0.0, 0.7)}
+_LEARNT_REPEATS = (2, 3)
 _MAX_TERM_COUNT = 3
-_PENALTY = 0.5
+# Without the ridge, the terms that voters know would explain their labels alone, and no further term be learnt.
+_PENALTY, _RIDGE = 0.3, 0.1
+# A term is considered if more of its texts are toxic than chance explains, by this number and by this share of them.
+_MIN_EXCESS, _MIN_EXCESS_SHARE = 2, 0.25
 # Chance meetings with a term grow with a text's length, so being below each of these word counts is a feature too.
 _LENGTH_STEPS = (250, 1000, 4000)
 
 
 @dataclass(frozen=True)
 class TermClassifier:
-    """Logistic regression on how often a text has each of ``terms``, and on its length."""
+    """Logistic regression on how often a text has each of ``terms``, and on its length.
+
+    ``toxic_shares`` tells for each term how many of the training texts that had it were toxic.
+    """
 
     terms: Sequence[str]
+    toxic_shares: Sequence[float]
     intercept: float
     weights: np.ndarray
 
@@ -95,14 +102,14 @@ def fit_toxicity(
     and the classifier from those and about ``max_rows`` more, in which equal texts count once. It considers the
     ``max_terms`` terms that are most closely tied to toxicity.
     """
-    if len(voters) + _LEARNT_LEXICONS + 1 > MAX_VOTERS:
-        raise ValueError(f"At most {MAX_VOTERS - _LEARNT_LEXICONS - 1} voters can be given; merge related lexicons.")
+    if len(voters) > MAX_VOTERS:
+        raise ValueError(f"At most {MAX_VOTERS} voters can be given; merge related lexicons.")
     if labels is None:
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     with temporary_tables():
         known = Lookup(agreed_labels(labels, "toxic"), ["doc_id"])
         labelled = labelled_sample(docs, known.table, max_rows, seed).select("text", "label")
-        learnt = _fit_classifier(labelled.withColumn("target", F.col("label")), max_terms).term_weights
+        learnt = _fit_classifier(labelled.withColumn("target", F.col("label")), max_terms)
         voters = (*voters, *_learnt_lexicons(learnt))
 
         texts = docs.select("doc_id", whole_text().alias("text"))
@@ -121,7 +128,7 @@ def fit_toxicity(
 
         drawn = known.attach(hash_sample(texts, F.col("text"), max_rows, seed), "left").select("text", "label")
         taught = drawn.union(labelled).withColumn("target", F.coalesce("label", posterior(_votes(voters))))
-        return ToxicityModel(voters, label_model, _fit_classifier(taught, max_terms))
+        return ToxicityModel(voters, label_model, _fit_classifier(taught, max_terms, _RIDGE))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,11 +140,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", model.classifier.probability(whole_text()))
 
 
-def _learnt_lexicons(terms: Mapping[str, float]) -> list[Lexicon]:
-    """Several short lists, whose agreement the label model can observe, and one voter for repeated hits."""
-    shares = [[t for t in terms if zlib.crc32(t.encode()) % _LEARNT_LEXICONS == n] for n in range(_LEARNT_LEXICONS)]
-    lists = [Lexicon(f"learnt_{n + 1}", share) for n, share in enumerate(shares)]
-    return [*lists, Lexicon("learnt_twice", list(terms), min_hits=2)]
+def _learnt_lexicons(fit: TermClassifier) -> list[Lexicon]:
+    """The terms that the labels call for, in lists by how reliable they were there, and voters for repeated hits."""
+    used = {term: share for term, share, weight in zip(fit.terms, fit.toxic_shares, fit.weights) if weight}
+    tiers = [
+        Lexicon(f"learnt_{name}", [term for term, share in used.items() if low <= share < high])
+        for name, (low, high) in _LEARNT_TIERS.items()
+    ]
+    return [*tiers, *(Lexicon(f"learnt_{hits}_hits", list(used), hits) for hits in _LEARNT_REPEATS)]
 
 
 def _votes(voters: Sequence[Voter]) -> Column:
@@ -158,11 +168,12 @@ def _unpacked(votes: np.ndarray, voters: int) -> np.ndarray:
     return (votes[:, None] >> np.arange(voters)) & 1
 
 
-def _fit_classifier(sample: DataFrame, max_terms: int) -> TermClassifier:
+def _fit_classifier(sample: DataFrame, max_terms: int, ridge: float = 0.0) -> TermClassifier:
     """Fit to the ``text`` and ``target`` of a bounded sample. Only its sparse features reach the application."""
     distinct = sample.groupBy("text").agg(F.avg("target").alias("target"))
     examples, size, toxic = materialise_counted(distinct, F.col("target"))
-    terms = _telling_terms(examples, (toxic + 0.5) / (size + 1), max_terms)
+    shares = _telling_terms(examples, (toxic + 0.5) / (size + 1), max_terms)
+    terms = list(shares)
 
     def listed(texts: pa.Array) -> pa.Array:
         rows, features, values = _features(texts, terms)
@@ -185,13 +196,18 @@ def _fit_classifier(sample: DataFrame, max_terms: int) -> TermClassifier:
         firsts.setdefault((cells.tobytes(), amounts.tobytes()), n)
     used, weights = list(firsts.values()), np.zeros(len(features))
     intercept, weights[used] = fit_lasso_logistic(
-        [features[n] for n in used], targets.to_numpy(), counts.to_numpy(), np.full(len(used), _PENALTY), True
+        [features[n] for n in used],
+        targets.to_numpy(),
+        counts.to_numpy(),
+        np.full(len(used), _PENALTY),
+        non_negative=True,
+        ridge=ridge,
     )
-    return TermClassifier(terms, intercept, weights)
+    return TermClassifier(terms, list(shares.values()), intercept, weights)
 
 
-def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> list[str]:
-    """The terms whose texts are far more often toxic than others, most significant and then most specific first."""
+def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+    """The terms whose share of toxic texts is far above the usual, most significant and then most specific first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,11 +227,11 @@ def _telling_terms(examples: DataFrame, base_rate: float, max_terms: int) -> lis
         examples.mapInArrow(tally, "term string, n bigint, toxic double")
         .where(F.isnotnull("term"))
         .groupBy("term")
-        .agg(((toxic - base_rate * n) / (1 - base_rate)).alias("excess"), n.alias("n"))
-        .where("excess > 2 AND excess > 0.4 * n")
+        .agg(((toxic - base_rate * n) / (1 - base_rate)).alias("excess"), n.alias("n"), toxic.alias("toxic"))
+        .where((F.col("excess") > _MIN_EXCESS) & (F.col("excess") > _MIN_EXCESS_SHARE * F.col("n")))
         .orderBy(F.round(F.col("excess") / F.sqrt("n"), 6).desc(), letters.desc(), "term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
+    return {row.term: row.toxic / (row.n + 1) for row in ranked.limit(max_terms).collect()}
 
 
 def _features(texts: pa.Array, terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from rillgauge.llm.words import Words, as_binary, raw_bytes
 
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 _PUNCTUATION_AS_SPACE = np.frombuffer(bytes.maketrans(string.punctuation.encode(), b" " * 32), np.uint8)
 _OTHER_PUNCTUATION = "¡¿«»‹›„“”‚‘’…–—"

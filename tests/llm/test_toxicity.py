@@ -87,4 +87,4 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found_and_odd_texts_are_civil(s
 
 def test_too_many_voters_are_refused(spark):
     with pytest.raises(ValueError, match="voters"):
-        fit_toxicity(documents(spark, []), voters=[Lexicon(str(n), ["x"]) for n in range(40)])
+        fit_toxicity(documents(spark, []), voters=[Lexicon(str(n), ["x"]) for n in range(17)])
