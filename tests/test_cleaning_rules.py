@@ -6,15 +6,15 @@ from rillgauge.operators.harmonise import Crosswalk
 from rillgauge.operators.monthly import keep_stable, monthly_stats
 from rillgauge.operators.reshape import melt_pairs
 from rillgauge.operators.trimming import current_limits, trim_upper
-from rillgauge.operators.units import to_main_unit
+from rillgauge.operators.units import most_used_units, to_source_unit
 from tests.support import INF, NAN, assert_same_rows, frame, observation, observations
 
 
 def test_only_a_differing_prefix_of_the_same_kind_of_unit_is_rescaled(spark):
     factors = {"µg/l": 1e-3, "ug/L": 1e-3, "g/l": 1e3, "mg/L": 1.0, "µmol/l": 1.0, "mg/kg": 1.0, None: 1.0}
-    rows = [observation(2.0, unit=unit) for unit in (*factors, "mg/l", "mg/l")]
+    rows = observations(spark, [observation(2.0, unit=unit) for unit in (*factors, "mg/l", "mg/l")])
     assert_same_rows(
-        to_main_unit(observations(spark, rows)).where("unit IS DISTINCT FROM 'mg/l'").select("unit", "value"),
+        to_source_unit(rows, most_used_units(rows)).where("unit IS DISTINCT FROM 'mg/l'").select("unit", "value"),
         [(unit, 2 * factor) for unit, factor in factors.items()],
     )
 
