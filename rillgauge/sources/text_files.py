@@ -84,15 +84,15 @@ def scan_text_contents(files: DataFrame, dialect: Dialect) -> DataFrame:
 def scan_text_files(spark: SparkSession, paths: Sequence[str], dialect: Dialect) -> DataFrame:
     """The blocks of files of any size, each of which is read and parsed by many tasks.
 
-    A chunk of lines cannot tell whether it starts inside a quoted field, so it is surveyed for both cases. Going
-    through a file's surveys in order settles which holds. The lines that finish an earlier record then join it.
+    A chunk of lines cannot tell whether it starts inside a quoted field, so it is outlined for both cases. Going
+    through a file's outlines in order settles which holds. The lines that finish an earlier record then join it.
     """
     lines = spark.read.text([folders.literal(path) for path in paths], lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").cast("binary").alias("line"),
     )
-    chunks = materialise(lines.mapInArrow(partial(_survey_chunks, dialect=dialect), from_arrow_schema(_CHUNKS)))
+    chunks = materialise(lines.mapInArrow(partial(_outline_chunks, dialect=dialect), from_arrow_schema(_CHUNKS)))
     splits = chunks.groupBy(*_SPLIT).agg(*(F.max_by(name, "number").alias(name) for name in ("cases", "before")))
     layout = "file_path string, split bigint, case int, done bigint"
     settled = Lookup(splits.groupBy("file_path").applyInPandas(_settle, layout), _SPLIT)
@@ -106,11 +106,11 @@ def scan_text_files(spark: SparkSession, paths: Sequence[str], dialect: Dialect)
 
 def _whole_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     """Move each chunk's tail to the chunk in which its record began, and give the ``text`` of what then remains."""
-    survey, before = F.col("cases")[F.col("case")], F.col("done") + F.col("before")[F.col("case")]
+    outline, before = F.col("cases")[F.col("case")], F.col("done") + F.col("before")[F.col("case")]
     # Both parts of a chunk are filed under the number of records that have started by their end.
     parts = F.array(
-        F.struct(before.alias("through"), F.substr("content", F.lit(1), survey.tail).alias("part")),
-        F.struct((before + survey.records).alias("through"), F.substr("content", survey.tail + 1).alias("part")),
+        F.struct(before.alias("through"), F.substr("content", F.lit(1), outline.tail).alias("part")),
+        F.struct((before + outline.records).alias("through"), F.substr("content", outline.tail + 1).alias("part")),
     )
     in_order = F.array_sort(F.collect_list(F.struct("split", "number", _decoded("part", dialect).alias("text"))))
     return (
@@ -121,7 +121,7 @@ def _whole_records(chunks: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
-def _survey_chunks(batches: Iterator[pa.RecordBatch], dialect: Dialect) -> Iterator[pa.RecordBatch]:
+def _outline_chunks(batches: Iterator[pa.RecordBatch], dialect: Dialect) -> Iterator[pa.RecordBatch]:
     """Join lines into chunks, and follow each split through them as if it started outside a quoted field and inside.
 
     Per case, ``tail`` is the number of bytes that finish an earlier record, ``records`` the number that start in the
@@ -130,7 +130,7 @@ def _survey_chunks(batches: Iterator[pa.RecordBatch], dialect: Dialect) -> Itera
     record = re.compile(dialect.record.encode())
     quoted = re.compile(rf'(?=")(?<![^{re.escape(dialect.sep)}\r\n]){_QUOTED}'.encode())
 
-    def survey(content: bytes, starts_quoted: bool) -> tuple[int, int, bool]:
+    def outline(content: bytes, starts_quoted: bool) -> tuple[int, int, bool]:
         tail = record.match(b'"' + content).end() - 1 if starts_quoted else 0
         flat = quoted.sub(b'"', content[tail:]) if b'"' in content else content[tail:]
         return tail, sum(map(bool, flat.splitlines())), not flat.endswith(b"\n")
@@ -146,8 +146,8 @@ def _survey_chunks(batches: Iterator[pa.RecordBatch], dialect: Dialect) -> Itera
             for first in range(0, len(lines), LINES_PER_CHUNK):
                 content = b"\n".join([*lines[first : first + LINES_PER_CHUNK], b""])
                 number, before = number + 1, [count + case[1] for count, case in zip(before, cases)]
-                surveys = {state: survey(content, state) for state in {case[2] for case in cases}}
-                cases = [surveys[case[2]] for case in cases]
+                outlines = {state: outline(content, state) for state in {case[2] for case in cases}}
+                cases = [outlines[case[2]] for case in cases]
                 chunks.append(dict(zip(_CHUNKS.names, (*split, number, content, cases, before))))
             start = end
         yield pa.RecordBatch.from_pylist(chunks, _CHUNKS)
