@@ -23,7 +23,8 @@ from rillgauge.llm.words import (
     text_slices,
 )
 
-_BUCKET_SHINGLES = 1_500_000
+_SLICE_BYTES = 2 << 20
+_BUCKET_SHINGLES = 2_000_000
 _SEVERAL_OWNERS = 0
 _PARCELS = "bucket int, keys binary, values binary"
 
@@ -55,7 +56,7 @@ def shingles_of(text: Column, width: int) -> Column:
 
     @F.arrow_udf("array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
-        return by_slice(listed, texts)
+        return by_slice(listed, texts, _SLICE_BYTES)
 
     return shingles(text)
 
@@ -69,7 +70,7 @@ def set_summary(text: Column, width: int) -> Column:
 
     @F.arrow_udf("key bigint, check bigint, size bigint")
     def summary(texts: pa.Array) -> pa.Array:
-        return by_slice(summarise, texts)
+        return by_slice(summarise, texts, _SLICE_BYTES)
 
     return summary(text)
 
@@ -83,7 +84,7 @@ def count_own_shingles(texts: DataFrame, width: int, total_shingles: int) -> Dat
     buckets = max(1, math.ceil(total_shingles / _BUCKET_SHINGLES))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in text_slices(batch["text"])):
+        for part in (part for batch in batches for part in text_slices(batch["text"], _SLICE_BYTES)):
             sets = shingle_sets(part, width)
             by_key = dict(zip(_digests(sets)[0].tolist(), sets))
             owners = np.repeat(list(by_key), [len(members) for members in by_key.values()])
