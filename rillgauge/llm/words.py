@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 """How much text a task works on at a time. Its memory is a fixed multiple of this plus the longest text."""
 
 
@@ -17,11 +17,17 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Start and length of consecutive runs of rows. A run ends with the row that takes it to ``limit``."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
     while start < len(ends):
+        _return_free_memory()
         stop = min(len(ends), int(np.searchsorted(ends, ends[start] - sizes[start] + limit)) + 1)
         yield start, stop - start
         start = stop
-    # Python workers are reused, and Arrow would otherwise hold on to the most that any batch has ever needed.
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Python workers are reused, and Arrow's and NumPy's allocators would each keep the most they ever needed."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
