@@ -7,7 +7,10 @@ tightly. The number of open sequences is fixed, so a task needs the same memory
 import json
 import math
 import os
+import string
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rillgauge.llm.frames import whole_text
+from rillgauge.llm.frames import share, whole_text
 from rillgauge.llm.words import as_binary, as_lists, offsets_of, raw_bytes, run_totals, slice_bounds, text_slices
 from rillgauge.runtime.scratch import materialise_counted
 
@@ -27,6 +30,7 @@ _MAX_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 256
 # First bytes in UTF-8 of all characters that count as white space.
 _WHITE_SPACE_BYTES = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+_CLOSING_MARKS = ".,;:!?)"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 1024) -> DataFrame:
@@ -39,10 +43,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1.")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    vocabulary = share(docs.sparkSession, _Vocabulary(Path(tokenizer_path).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(definition.value)
+        encoder = vocabulary.value.encoder
         for batch in batches:
             for bounds in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
                 part = batch.slice(*bounds)
@@ -149,10 +153,22 @@ class OpenBins:
         return bins.pop()
 
 
+@dataclass
+class _Vocabulary:
+    """A tokenizer's JSON text. A worker builds its encoder once, so later tasks find the words of earlier ones."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> "_Encoder":
+        return _Encoder(self.definition)
+
+
 class _Encoder:
     """Gives the ids that a tokenizer gives, while showing it each distinct word only once if that is exact.
 
-    It is exact for plain byte-level BPE, whose pre-tokenizer always splits before a space that precedes a word.
+    It is exact for plain byte-level BPE, whose pre-tokenizer always splits before a space that precedes a word, on
+    both sides of a line break that does, and between a letter and a punctuation mark.
     """
 
     def __init__(self, definition: str):
@@ -168,10 +184,13 @@ class _Encoder:
             and splitter.get("use_regex", True)
             and settings["normalizer"] is None
             and not any(settings["model"].get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix"))
-            and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+            and not any(token["lstrip"] or token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
         )
         unsafe = [*_WHITE_SPACE_BYTES, *(token["content"].encode()[0] for token in added)]
         self._starts_word = ~np.isin(np.arange(256), unsafe)
+        marks = set(_CLOSING_MARKS).difference(*(token["content"] for token in added))
+        self._closes_word = np.isin(np.arange(256), list(map(ord, marks)))
+        self._is_letter = np.isin(np.arange(256), list(string.ascii_letters.encode()))
         sizes = {n: len(token) for token, n in self._tokenizer.get_vocab().items()}
         sizes |= {token["id"]: len(token["content"].encode()) for token in added}
         self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
@@ -182,15 +201,23 @@ class _Encoder:
         if not self._splits_at_spaces:
             return self._tokenise(texts)
         data, offsets = raw_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[offsets] = cuts[spaces[self._starts_word[data[spaces + 1]]]] = True
-        edges = np.flatnonzero(cuts)
+        edges = self._word_edges(data, offsets)
         words = as_binary(data, edges).dictionary_encode()
         lists = self._word_ids(words.dictionary).take(words.indices)
         lengths = run_totals(np.diff(lists.offsets), np.searchsorted(edges, offsets))
         return lists.flatten().to_numpy(), offsets_of(lengths)
 
+    def _word_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The edges of the texts, and the places within them at which the tokenizer is sure to split."""
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[offsets] = True
+        places = np.flatnonzero(data[:-1] < ord("A"))
+        signs, before_word = data[places], self._starts_word[data[places + 1]] & ~cuts[places + 1]
+        spaces, breaks = (places[before_word & (signs == ord(sign))] for sign in " \n")
+        marks = places[self._closes_word[signs]]
+        cuts[spaces] = cuts[breaks] = cuts[breaks + 1] = cuts[marks[self._is_letter[data[marks - 1]]]] = True
+        return np.flatnonzero(cuts)
+
     def _word_ids(self, words: pa.Array) -> pa.ListArray:
         if len(self._words) > _MAX_REMEMBERED_WORDS or self._words.nbytes > 16 * _MAX_REMEMBERED_WORDS:
             self._forget()

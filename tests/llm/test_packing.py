@@ -54,8 +54,9 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, tokenizer_dir, monkeypatc
     monkeypatch.setattr(packing, "_MAX_REMEMBERED_WORDS", 200)
     source = random.Random(26)
     parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "a", "é", "7", "'s", "'", ".", "<|endoftext|>", "—", "\x1f"]
-    texts = [*ODD_TEXTS, *("".join(source.choices(parts, k=12)) for _ in range(1500)), prose(source, 50_000)]
-    texts += [" a" * count for count in (62, 63, 64, 127)]
+    parts += ["\n\n", "\r\n", "word", ",", "...", "?!", ")", "'ll"]
+    texts = [*ODD_TEXTS, *("".join(source.choices(parts, k=12)) for _ in range(4000)), prose(source, 50_000)]
+    texts += [" a" * count for count in (62, 63, 64, 127)] + ["ends in blank lines\n\n", "starts with a word"]
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_dir / name)), []
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
