@@ -42,6 +42,13 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 # Names such as "has-sidebar" or "tag-social" describe a layout or a topic, not the element.
 _DESCRIBING_NAME = re.compile(r"\S*(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Headings that open the readers' comments in English, German, French and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ |readers?'? |user |leser)?(?:comments?|kommentare?|commentaires?|comentarios?)"
+    r"|\d+ (?:responses?|reply|replies)|leave a (?:comment|reply))(?: ?\(\d+\))? ?:?",
+    re.IGNORECASE,
+)
+_COMMENT_HOLDERS = frozenset("article div form ol section ul".split())
 
 # Elements whose end tag may be left out: the open elements that each closes, and the parents that stop the search.
 _IMPLIED_ENDS = {
@@ -82,6 +89,7 @@ def main_text(html: str) -> str:
     page = _PageParser()
     page.feed(html)
     page.close()
+    _mark_comment_threads(page.elements, page.blocks)
     blocks = _without_furniture(page.elements, page.blocks)
     _score(page.elements, blocks)
     chosen = _article_parts(page.elements)
@@ -219,6 +227,25 @@ def _classify(tag: str, attributes: dict[str, str], parent: _Element) -> _Elemen
     return element
 
 
+def _mark_comment_threads(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Mark a heading such as "3 comments" and the rest of its container as furniture, whatever they are named.
+
+    Each comment comes in an element of its own. If plain paragraphs follow, the heading is part of an article.
+    """
+    subheadings = (block for block in blocks if block.element.tag in _HEADINGS and block.element.tag != "h1")
+    openers = {block.element for block in subheadings if _COMMENTS_HEADING.fullmatch(block.text)}
+    threads: dict[_Element, list[_Element]] = {}
+    for element in elements if openers else ():
+        if element.tag in ("p", "pre"):
+            threads.pop(element.parent, None)
+        elif element in openers or element.parent in threads:
+            threads.setdefault(element.parent, []).append(element)
+    for thread in threads.values():
+        if any(part.tag in _COMMENT_HOLDERS for part in thread):
+            for part in thread:
+                part.is_furniture = True
+
+
 def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
     """Drop the text of forms and of elements named like furniture, unless they wrap the page's main content."""
     around_landmark, around_headline = set(), set()

@@ -37,6 +37,18 @@ def test_the_article_is_found_among_furniture(html):
     assert main_text(html) == ARTICLE
 
 
+@pytest.mark.parametrize("heading", ["Comments", "12 Responses", "Reader comments (3)", "Kommentare:", "2 comentarios"])
+def test_unnamed_comments_are_known_by_their_heading_however_long_they_are(heading):
+    thread = f"<h3>{heading}</h3>" + f"<div>{CHATTER * 5}</div>" * 20 + "<h3>Leave a reply</h3><form>Name</form>"
+    assert main_text(f"<div>{BODY}</div><div>{thread}</div>") == ARTICLE
+    assert main_text(f"<article>{BODY}{thread}</article>") == ARTICLE
+
+
+def test_an_articles_own_section_on_comments_stays():
+    html = f"<article><p>{FIRST}</p><h2>Comments</h2><div>{SECOND}</div><p>{THIRD}</p></article>"
+    assert main_text(html) == f"{FIRST}\n\nComments\n\n{SECOND}\n\n{THIRD}"
+
+
 def test_blocks_are_decoded_tidied_and_kept_in_order():
     html = "<article><h1> A &amp; B </h1>lead<p>x\n\t y<br>z &lt;b&gt; &#x1F600;<i>!</i></p><p> </p><ul><li>1<li>2</ul>"
     assert main_text(html) == "A & B\n\nlead\n\nx y z <b> 😀!\n\n1\n\n2"
