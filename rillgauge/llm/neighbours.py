@@ -20,6 +20,7 @@ from rillgauge.runtime.scratch import materialise, materialise_counted
 _QUERY_BITS = 4
 # The most numbers in one intermediate table of a search; small enough to stay in the processor's cache.
 _TABLE_CELLS = 1 << 16
+_MAX_BLOCK_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def search(
     k: int = 10,
     deviations: float = 2.5,
     block_vectors: int = 16_384,
-    block_queries: int = 4096,
+    block_queries: int = 65_536,
 ) -> DataFrame:
     """The ``k`` vectors of largest inner product found for each of the :func:`usable_vectors` of ``queries``.
 
@@ -83,15 +84,15 @@ def search(
     queries give an empty result. The error bound is ``deviations`` standard deviations: at 2.5 it misses a true
     neighbour with a probability under 1%.
 
-    Vectors and queries are dealt by id into blocks of about the given sizes, and a task holds one block of each.
-    So neither side is broadcast or collected, and many equal vectors cannot crowd one task.
+    Vectors and queries are dealt by id into blocks of about the given sizes, or of 32 MiB if that is less, and a task
+    holds one block of each. So neither side is broadcast or collected, and many equal vectors cannot crowd one task.
     """
     asked, n_queries = materialise_counted(usable_vectors(queries))
+    centroid, rotation = index.centroid, index.rotation
     blocks = {
-        "vector_block": max(1, math.ceil(index.size / block_vectors)),
-        "query_block": max(1, math.ceil(n_queries / block_queries)),
+        "vector_block": block_count(index.size, len(centroid), block_vectors),
+        "query_block": block_count(n_queries, len(centroid), block_queries),
     }
-    centroid, rotation = index.centroid, index.rotation
 
     def cells(side: DataFrame, own: str, other: str):
         placed = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])))
@@ -117,6 +118,11 @@ def recall(index: BitIndex, queries: DataFrame, found: DataFrame, k: int = 10) -
     return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / total if total else 1.0
 
 
+def block_count(vectors: int, dimensions: int, max_rows: int) -> int:
+    """Into how many blocks vectors must be dealt for a block to stay within ``max_rows`` and the bound on its bytes."""
+    return max(1, math.ceil(vectors / max_rows), math.ceil(8 * vectors * dimensions / _MAX_BLOCK_BYTES))
+
+
 def one_bit_codes(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The packed signs of each row, and its two correction scalars.
 

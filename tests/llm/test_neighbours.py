@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from rillgauge.llm.neighbours import build_index, one_bit_codes, recall, search, sign_products
+from rillgauge.llm.neighbours import block_count, build_index, one_bit_codes, recall, search, sign_products
 from tests.llm.corpora import with_clashing_columns
 from tests.support import INF, NAN, assert_same_rows, frame
 
@@ -42,6 +42,11 @@ def test_recall_and_exact_scores_over_several_blocks(spark, dimensions):
     assert [row.score for row in found] == pytest.approx([products[row.query_id, row.vec_id] for row in found], 1e-12)
 
 
+def test_blocks_shrink_as_vectors_get_longer():
+    assert [block_count(1 << 20, dimensions, 16_384) for dimensions in (64, 256, 4096)] == [64, 64, 1024]
+    assert block_count(0, 64, 16_384) == 1
+
+
 def test_ties_in_a_large_group_of_copies_go_to_the_smallest_ids(spark):
     source = np.random.default_rng(20)
     rows = [(n, [9.0] * 8 if n % 3 == 0 else source.normal(size=8).tolist()) for n in range(600)]
