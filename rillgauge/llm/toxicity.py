@@ -21,7 +21,7 @@ from rillgauge.llm.lasso import fit_lasso_logistic, sigmoid
 from rillgauge.llm.toxicity_voters import DEFAULT_VOTERS, Lexicon, Terms, Voter
 from rillgauge.llm.words import as_lists, by_slice, offsets_of, text_slices
 from rillgauge.operators.lookup import Lookup
-from rillgauge.runtime.scratch import materialise_counted, temporary_tables
+from rillgauge.runtime.scratch import materialise, materialise_counted, release, temporary_tables
 
 MAX_VOTERS = 16
 """Besides the lexicons learnt from labels. It bounds the number of vote patterns that reach the application."""
@@ -99,8 +99,8 @@ def fit_toxicity(
     """Learn from the voters and, if there are any, from ``labels.toxic``. Null and contradictory labels are ignored.
 
     The label model counts the votes on all documents. Lexicons are learnt from at most ``max_rows`` labelled ones,
-    and the classifier from those and about ``max_rows`` more, in which equal texts count once. It considers the
-    ``max_terms`` terms that are most closely tied to toxicity.
+    with one text for a repeated id, and the classifier from those and about ``max_rows`` more, in which equal texts
+    count once. It considers the ``max_terms`` terms that are most closely tied to toxicity.
     """
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters can be given; merge related lexicons.")
@@ -108,7 +108,8 @@ def fit_toxicity(
         labels = docs.select("doc_id", F.lit(0).alias("toxic")).limit(0)
     with temporary_tables():
         known = Lookup(agreed_labels(labels, "toxic"), ["doc_id"])
-        labelled = labelled_sample(docs, known.table, max_rows, seed).select("text", "label")
+        by_id = labelled_sample(docs, known.table, max_rows, seed).groupBy("doc_id", "label")
+        labelled = materialise(by_id.agg(F.max("text").alias("text")).select("text", "label"))
         learnt = _fit_classifier(labelled.withColumn("target", F.col("label")), max_terms)
         voters = (*voters, *_learnt_lexicons(learnt))
 
@@ -186,6 +187,7 @@ def _fit_classifier(sample: DataFrame, max_terms: int, ridge: float = 0.0) -> Te
 
     described = examples.select("target", sparse_features("text").alias("features"))
     table = described.groupBy("features.ids", "features.values").agg(F.avg("target"), F.count("*")).toArrow()
+    release(examples)
     ids, values, targets, counts = (column.combine_chunks() for column in table.columns)
     rows, ids, values = ids.value_parent_indices().to_numpy(), ids.flatten().to_numpy(), values.flatten().to_numpy()
     ends = np.cumsum(np.bincount(ids, minlength=len(terms) + len(_LENGTH_STEPS)))

@@ -85,6 +85,14 @@ def test_abuse_at_the_end_of_a_very_long_text_is_found_and_odd_texts_are_civil(s
     assert_extra_columns_survive(score_toxicity(with_clashing_columns(documents(spark, ["a", "a"]), "score"), model))
 
 
+def test_an_id_that_holds_a_third_of_the_rows_gives_one_labelled_text(spark):
+    source = random.Random(13)
+    rows = [*((n, prose(source, 30)) for n in range(1, 201)), *((0, f"{prose(source, 30)} quaxx") for _ in range(100))]
+    labels = frame(spark, "doc_id bigint, toxic int", [(n, int(n == 0)) for n in range(201)])
+    fitted = fit_toxicity(frame(spark, "doc_id bigint, text string", rows), labels)
+    assert not any(voter.terms for voter in fitted.voters[len(DEFAULT_VOTERS) :])
+
+
 def test_too_many_voters_are_refused(spark):
     with pytest.raises(ValueError, match="voters"):
         fit_toxicity(documents(spark, []), voters=[Lexicon(str(n), ["x"]) for n in range(17)])
