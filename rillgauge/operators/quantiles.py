@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rillgauge.operators.cleaning import keep_present
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.ranking import group_sizes, with_window_totals
+from rillgauge.operators.sizing import SizedGroups
 from rillgauge.runtime.scratch import materialise, release
 from rillgauge.runtime.settings import max_group_rows
 
@@ -102,11 +103,7 @@ def by_group_size(
     crowded: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Apply ``ordinary`` to the groups that one task may hold and ``crowded`` to the rest, and stack the results."""
-    sizes = df.groupBy(*by).count()
-    too_large = Lookup(sizes.where(F.col("count") > max_group_rows(df.sparkSession)).select(*by), by)
-    if too_large.is_empty:
-        return ordinary(df)
-    return ordinary(too_large.attach(df, "left_anti")).unionByName(crowded(too_large.attach(df, "left_semi")))
+    return SizedGroups(df, by).apply(ordinary, crowded)
 
 
 def _quantiles_of_small_groups(tallies: DataFrame, by: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:

@@ -1,6 +1,7 @@
 """From downloaded files to tables. A file that cannot be read is listed in ``unreadable_files`` and stops nothing.
 
 An absent folder or list is an error, unless ``missing_ok`` lets a job take it as empty.
+With ``compress``, the text files in ``observations`` are gzipped.
 """
 
 from collections.abc import Callable
@@ -45,6 +46,7 @@ def ingest_gemstat_archives(
     *,
     allow_binary: bool = False,
     missing_ok: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Prepare GEMStat leniently from zipped workbooks, whose readings start on the fourth sheet.
 
@@ -56,7 +58,7 @@ def ingest_gemstat_archives(
         return gemstat.lenient_source(gemstat.tables_from_sheets(blocks, gemstat.follows_metadata()))
 
     archives = downloads(spark, data_dir, gemstat.FOLDER, ".zip", missing_ok=missing_ok)
-    return _publish_workbooks(archives, allow_binary, source, output_folder(spark, output_dir))
+    return _publish_workbooks(archives, allow_binary, source, output_folder(spark, output_dir), compress)
 
 
 def ingest_gemstat_workbooks(
@@ -79,6 +81,7 @@ def ingest_glorich_files(
     *,
     guess_formats: bool = False,
     missing_ok: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Prepare GLORICH from point shapefiles and wide Latin-1 sample files.
 
@@ -100,7 +103,7 @@ def ingest_glorich_files(
 
     def publish() -> DataFrame:
         stations, samples = glorich.stations_from_layers(layer_records(layers)), glorich.samples_from_sheets(blocks)
-        return publish_source(glorich.source(stations, parameters, samples, guess_formats), folder)
+        return publish_source(glorich.source(stations, parameters, samples, guess_formats), folder, compress=compress)
 
     observations, *_ = run_together(
         spark,
@@ -112,7 +115,12 @@ def ingest_glorich_files(
 
 
 def ingest_waterbase_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, missing_ok: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    missing_ok: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Prepare Waterbase from its comma-separated result, site and property files.
 
@@ -137,7 +145,7 @@ def ingest_waterbase_files(
     in_lists = _of_wrong_length(sites.union(properties)).withColumn("fault", F.lit("field_count"))
     observations, _ = run_together(
         spark,
-        lambda: publish_source(source, folder),
+        lambda: publish_source(source, folder, compress=compress),
         lambda: write_table(malformed.unionByName(in_lists), folders.join(folder, "malformed_records")),
     )
     return observations
@@ -211,12 +219,12 @@ def scan_point_layers(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def _publish_workbooks(
-    files: DataFrame, allow_binary: bool, source: Callable[[DataFrame], Source], folder: str
+    files: DataFrame, allow_binary: bool, source: Callable[[DataFrame], Source], folder: str, compress: bool = False
 ) -> DataFrame:
     blocks = materialise(scan_workbooks(files, decode_any_workbook if allow_binary else decode_xml_workbook))
     observations, _ = run_together(
         files.sparkSession,
-        lambda: publish_source(source(blocks), folder),
+        lambda: publish_source(source(blocks), folder, compress=compress),
         lambda: _report_unreadable(unreadable_files(blocks), folder),
     )
     return observations

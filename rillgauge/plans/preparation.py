@@ -4,6 +4,7 @@ A preparation publishes four folders: ``observations``, the ``units`` seen per p
 before and after filtering, and a ``quarantine`` of readings whose date or value could not be read. Records of text
 tables that could not be read at all are in ``malformed``.
 A station or code that is listed twice doubles its readings, unless ``unique_dimensions`` is set.
+With ``compress``, the text files in ``observations`` are gzipped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,12 @@ __all__ = [
 
 
 def prepare_gemstat(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unique_dimensions: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    unique_dimensions: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Publish every GEMStat reading that has a value and comes from a river station.
 
@@ -42,15 +48,20 @@ def prepare_gemstat(
     one whose date is not a real year-month-day is quarantined.
     """
     folder = output_folder(spark, output_dir)
-    return publish_source(gemstat_source(spark, data_dir, folder), folder, unique_dimensions)
+    return publish_source(gemstat_source(spark, data_dir, folder), folder, unique_dimensions, compress)
 
 
 def extract_gemstat_strict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unique_dimensions: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    unique_dimensions: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Publish only positive, unflagged GEMStat readings of wanted parameters at located river stations."""
     folder = output_folder(spark, output_dir)
-    return publish_source(strict_gemstat_source(spark, data_dir, folder), folder, unique_dimensions)
+    return publish_source(strict_gemstat_source(spark, data_dir, folder), folder, unique_dimensions, compress)
 
 
 def prepare_glorich(
@@ -60,6 +71,7 @@ def prepare_glorich(
     *,
     unique_dimensions: bool = False,
     guess_formats: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Publish the unremarked values of the wide GLORICH samples, one observation each.
 
@@ -67,11 +79,16 @@ def prepare_glorich(
     Stations are not filtered, and the unit comes from the parameter list.
     """
     folder = output_folder(spark, output_dir)
-    return publish_source(glorich_source(spark, data_dir, folder, guess_formats), folder, unique_dimensions)
+    return publish_source(glorich_source(spark, data_dir, folder, guess_formats), folder, unique_dimensions, compress)
 
 
 def prepare_waterbase(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, unique_dimensions: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    unique_dimensions: bool = False,
+    compress: bool = False,
 ) -> DataFrame:
     """Publish the Waterbase river results of surface-water sites.
 
@@ -80,7 +97,7 @@ def prepare_waterbase(
     those that ``ingest_waterbase_csv`` has written to the data folder's ``waterbase``.
     """
     folder = output_folder(spark, output_dir)
-    return publish_source(waterbase_source(spark, data_dir, folder), folder, unique_dimensions)
+    return publish_source(waterbase_source(spark, data_dir, folder), folder, unique_dimensions, compress)
 
 
 def melt_glorich_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +191,7 @@ def matched_counts(usage: DataFrame, last_stage: str) -> DataFrame:
     return counts_by_stage(usage, measures, F.col("count"))
 
 
-def publish_source(source: Source, folder: str, unique_dimensions: bool = False) -> DataFrame:
+def publish_source(source: Source, folder: str, unique_dimensions: bool = False, compress: bool = False) -> DataFrame:
     """Write a source's four outputs below ``folder`` and return its observations.
 
     Removing repeats is the one expensive step, so its result is stored and all outputs are taken from that.
@@ -200,7 +217,7 @@ def publish_source(source: Source, folder: str, unique_dimensions: bool = False)
 
     run_together(
         spark,
-        lambda: write_delimited(observations, folders.join(folder, "observations")),
+        lambda: write_delimited(observations, folders.join(folder, "observations"), compress),
         lambda: write_table(quarantined(readings), folders.join(folder, "quarantine")),
         write_summaries,
     )

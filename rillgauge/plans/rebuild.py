@@ -1,4 +1,7 @@
-"""Entry points that run everything in order, from the providers' files or raw tables to the published results."""
+"""Entry points that run everything in order, from the providers' files or raw tables to the published results.
+
+Each source's observations are handed to the next stage as gzipped text. Plain, they would outweigh all the results.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -53,7 +56,7 @@ def rebuild_from_downloads(spark: SparkSession, data_dir: str, output_dir: str |
     folder, crosswalk = output_folder(spark, output_dir), inputs.crosswalk(spark, data_dir)
 
     def ingest(name: str) -> tuple[DataFrame, DataFrame]:
-        observations = INGESTIONS[name](spark, data_dir, folders.join(folder, name), missing_ok=True)
+        observations = INGESTIONS[name](spark, data_dir, folders.join(folder, name), missing_ok=True, compress=True)
         report = spark.read.csv(folders.literal(folders.join(folder, name, "report")), sep=";", header=True)
         absent = report.where("stage IN ('listed', 'delivered') AND n_rows = '0'")
         return observations, absent.select(F.lit(name).alias("source"), F.col("table").alias("input"))
@@ -66,10 +69,11 @@ def rebuild_from_downloads(spark: SparkSession, data_dir: str, output_dir: str |
 def rebuild_climatology(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare all three sources and publish the monthly climatology from what they wrote, replacing earlier output."""
     folder = output_folder(spark, output_dir)
-    run_together(
-        spark,
-        *(partial(job, spark, data_dir, folders.join(folder, name)) for name, job in LENIENT_PREPARATIONS.items()),
-    )
+
+    def prepare(name: str) -> None:
+        LENIENT_PREPARATIONS[name](spark, data_dir, folders.join(folder, name), compress=True)
+
+    run_together(spark, *(partial(prepare, name) for name in LENIENT_PREPARATIONS))
     prepared = inputs.prepared_observations(spark, folder)
     return publish_climatology(prepared, inputs.crosswalk(spark, data_dir), folders.join(folder, "climatology"))
 
@@ -87,6 +91,9 @@ def rebuild_normalised_with_restart(spark: SparkSession, data_dir: str, output_d
         tables = [folders.fingerprint(spark, path) for path in paths if path]
         return run_stage(spark, folders.join(folder, name), "\n".join([*tables, *earlier_builds]), build)
 
+    def prepare(name: str) -> str:
+        return stage(name, partial(STRICT_PREPARATIONS[name], spark, data_dir, compress=True))
+
     def harmonise(target: str) -> None:
         harmonised = inputs.crosswalk(spark, data_dir).harmonise(inputs.prepared_observations(spark, folder))
         write_table(harmonised, folders.join(target, "river_observations.parquet"))
@@ -95,9 +102,7 @@ def rebuild_normalised_with_restart(spark: SparkSession, data_dir: str, output_d
         harmonised = inputs.observations(spark, folders.join(folder, "harmonised"))
         publish_normalised(trim_upper(harmonised, inputs.limits(spark, data_dir)), target)
 
-    prepared = run_together(
-        spark, *(partial(stage, name, partial(job, spark, data_dir)) for name, job in STRICT_PREPARATIONS.items())
-    )
+    prepared = run_together(spark, *(partial(prepare, name) for name in STRICT_PREPARATIONS))
     stage("normalised", normalise, stage("harmonised", harmonise, *prepared))
     result = folders.join(folder, "normalised", "transformed")
     return spark.read.schema(ddl(TRANSFORMED)).parquet(folders.literal(result))

@@ -12,7 +12,7 @@ from rillgauge.operators.cleaning import deduplicate, keep_present, require_colu
 from rillgauge.operators.counts import stage_counts
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.reshape import union_labelled
-from rillgauge.providers.source import Source, screen_readings
+from rillgauge.providers.source import Source, deduplicate_by_station, screen_readings
 from rillgauge.schemas import GEMSTAT
 from rillgauge.sources.files import OK
 from rillgauge.sources.sheets import sheet_layouts, stack_sheets
@@ -83,7 +83,7 @@ def station_stages(table: DataFrame) -> DataFrame:
 
 def lenient_source(tables: Tables) -> Source:
     """Every reading with a value at a river station, even if it is flagged, not positive or unlocated."""
-    return _source(tables, _distinct_stations(tables), _distinct_readings(tables), F.lit(True))
+    return _source(tables, _distinct_stations(tables), _distinct_by_station(readings(tables.observations)), F.lit(True))
 
 
 def strict_source(tables: Tables, allow_list: DataFrame) -> Source:
@@ -91,7 +91,7 @@ def strict_source(tables: Tables, allow_list: DataFrame) -> Source:
     require_columns(tables.observations, "GEMStat observations", ["value_flags"])
     wanted = Lookup(allow_list.select("param_code", F.lit(True).alias("wanted")).distinct(), ["param_code"])
     trusted = F.col("wanted") & ~is_flagged() & (F.isnull("value") | (F.col("value") > 0))
-    distinct = wanted.attach(_distinct_readings(tables), "left")
+    distinct = _distinct_by_station(wanted.attach(readings(tables.observations), "left"))
     return _source(tables, keep_present(_distinct_stations(tables), "lat", "lon"), distinct, trusted)
 
 
@@ -196,8 +196,15 @@ def _distinct_stations(tables: Tables) -> DataFrame:
 
 
 def _distinct_readings(tables: Tables) -> DataFrame:
-    distinct = _with_numbers(deduplicate(readings(tables.observations)), "value")
-    return distinct.withColumn("date", parse_iso_date(F.col("date_text")))
+    return _parsed(deduplicate(readings(tables.observations)))
+
+
+def _distinct_by_station(delivered: DataFrame) -> DataFrame:
+    return _parsed(deduplicate_by_station(delivered, "station_id", "param_code"))
+
+
+def _parsed(distinct: DataFrame) -> DataFrame:
+    return _with_numbers(distinct, "value").withColumn("date", parse_iso_date(F.col("date_text")))
 
 
 def _with_numbers(df: DataFrame, *names: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from rillgauge.functions.dates import normalise_datetime
 from rillgauge.functions.numbers import parse_decimal_comma
 from rillgauge.functions.text import empty_to_null, is_absent, named
-from rillgauge.operators.cleaning import deduplicate, keep_unflagged, require_columns
+from rillgauge.operators.cleaning import deduplicate, keep_unflagged, nulls_for_nan, require_columns
 from rillgauge.operators.counts import count_each, distinct_stations, stage_counts
 from rillgauge.operators.date_guessing import guess_dates
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.reshape import REMARK_SUFFIX, melt_pairs, paired_columns, point_coordinates, union_labelled
-from rillgauge.providers.source import Source, screen_readings
+from rillgauge.providers.source import Source, deduplicate_by_station, screen_readings
 from rillgauge.schemas import GLORICH, OBSERVATIONS
 from rillgauge.sources.sheets import fits_header, header_names, with_named_cells
 from rillgauge.sources.text_files import Dialect
@@ -80,7 +80,7 @@ def source(station_table: DataFrame, parameters: DataFrame, wide: Samples, guess
     A time that fits none of ``TIMESTAMP_PATTERNS`` gives a null date, unless ``guess_formats`` finds a reading of it.
     """
     require_columns(parameters, "GLORICH parameters", ["param_code", "param_desc", "unit"])
-    distinct = samples(deduplicate(wide.table))
+    distinct = deduplicate_by_station(samples(nulls_for_nan(wide.table)), "station_id")
     dated = guess_dates(distinct, "result_datetime") if guess_formats else _dated(distinct)
     readings = keep_unflagged(_cells(dated, ["station_id", "date"], wide.codes), "remark")
     intake = {"stations": station_stages(station_table), "readings": _delivered_cells(samples(wide.table))}

@@ -6,7 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillgauge.operators.cleaning import deduplicate
 from rillgauge.operators.lookup import Lookup
+from rillgauge.operators.sizing import SizedGroups, spread_groups
 from rillgauge.runtime.actions import run_together
 from rillgauge.schemas import OBSERVATIONS
 
@@ -70,6 +72,21 @@ class Source:
         return self.linker().observations(self.readings)
 
 
+def deduplicate_by_station(table: DataFrame, station: str, *order: str) -> DataFrame:
+    """The rows of :func:`deduplicate`, with those of each ``station`` side by side and sorted by ``order``.
+
+    Later summaries per station then shrink before their shuffles, and files compress far better. A station with
+    more rows than one task should take stays spread over all tasks.
+    """
+    # Unlike the identifier, its hash is never null, so the rows without a station can count as too many as well.
+    stations = SizedGroups(table.withColumn("_station", F.xxhash64(station)), ["_station"])
+    distinct = stations.apply(
+        ordinary=lambda rows: deduplicate(spread_groups(rows.drop("_station"), [station], stations.rows)),
+        crowded=lambda rows: deduplicate(rows.drop("_station")),
+    )
+    return distinct.sortWithinPartitions(station, *order)
+
+
 def screen_readings(readings: DataFrame, parsed: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Mark the readings whose text could not be read.
 

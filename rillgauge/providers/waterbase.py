@@ -10,7 +10,7 @@ from rillgauge.functions.numbers import parse_decimal
 from rillgauge.operators.cleaning import deduplicate, nulls_for_nan, require_columns
 from rillgauge.operators.counts import stage_counts
 from rillgauge.operators.reshape import keep_latest, union_labelled
-from rillgauge.providers.source import Source, screen_readings
+from rillgauge.providers.source import Source, deduplicate_by_station, screen_readings
 from rillgauge.schemas import WATERBASE, Layout
 from rillgauge.sources.sheets import fits_header, with_named_cells
 from rillgauge.sources.text_files import Dialect
@@ -119,7 +119,7 @@ def source(sites: DataFrame, parameters: DataFrame, results: DataFrame) -> Sourc
         origin=WATERBASE,
         stations=surface_sites(sites),
         parameters=described_codes(parameters),
-        readings=river_readings(deduplicate(results)),
+        readings=river_readings(deduplicate_by_station(readings(results), "station_id", "param_code")),
         intake=union_labelled("table", intake),
     )
 

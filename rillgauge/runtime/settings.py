@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 MAX_BROADCAST_ROWS = "spark.rillgauge.maxBroadcastRows"
 MAX_GROUP_ROWS = "spark.rillgauge.maxGroupRows"
+ROWS_PER_TASK = "spark.rillgauge.rowsPerTask"
 MAX_BATCH_BYTES = "spark.rillgauge.maxBatchBytes"
 
 
@@ -20,6 +21,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """How many rows of small groups one task sorts or aggregates on average; more rows make more tasks."""
+    return int(spark.conf.get(ROWS_PER_TASK, "250000"))
+
+
 def max_batch_bytes(spark: SparkSession) -> int:
     """The most input that a stream takes in one micro-batch; a larger backlog is worked off in several."""
     return int(spark.conf.get(MAX_BATCH_BYTES, str(256 << 30)))

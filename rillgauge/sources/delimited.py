@@ -21,9 +21,12 @@ _DIALECT = {"sep": ";", "header": True, "escape": '"', "lineSep": "\n", "encodin
 _PARAMETER_FOLDER = "parameter"
 
 
-def write_delimited(df: DataFrame, path: str) -> None:
-    """Publish ``df`` as ``;``-separated UTF-8 text, replacing earlier output. Arrays are written as JSON."""
-    _writer(df).csv(path)
+def write_delimited(df: DataFrame, path: str, compress: bool = False) -> None:
+    """Publish ``df`` as ``;``-separated UTF-8 text, replacing earlier output. Arrays are written as JSON.
+
+    With ``compress`` the files are gzipped. :func:`read_delimited` reads either kind.
+    """
+    _writer(df).csv(path, compression="gzip" if compress else None)
 
 
 def write_report(counts: DataFrame, path: str) -> None:
