@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillgauge.operators.cleaning import keep_present
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.ranking import group_sizes, with_window_totals
-from rillgauge.operators.sizing import SizedGroups
+from rillgauge.operators.sizing import SizedGroups, spread_groups
 from rillgauge.runtime.scratch import materialise, release
 from rillgauge.runtime.settings import max_group_rows
 
@@ -67,13 +67,12 @@ def group_medians(df: DataFrame, by: Sequence[str], value: str, sized_by: Sequen
 
     ``sized_by`` may name a subset of ``by`` with far fewer groups, which makes the size check cheaper.
     """
-    bounded = by_group_size(
-        unit_tallies(df, by, value),
-        sized_by or by,
+    groups = SizedGroups(unit_tallies(df, by, value), sized_by or by)
+    bounded = groups.apply(
         ordinary=lambda rows: rows,
         crowded=lambda rows: _condense(tally(rows, by), by, _MEDIAN.values()),
     )
-    return _quantiles_of_small_groups(bounded, by, _MEDIAN).drop("n")
+    return _quantiles_of_small_groups(spread_groups(bounded, by, groups.rows), by, _MEDIAN).drop("n")
 
 
 def with_median_and_mad(

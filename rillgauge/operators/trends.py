@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillgauge.functions.numbers import ABSOLUTE_NOISE, denoise
 from rillgauge.functions.statistics import Plane, correlation, fit_plane, sorted_median, span
 from rillgauge.operators.quantiles import group_medians
+from rillgauge.operators.sizing import spread_groups
 from rillgauge.schemas import SERIES_KEY
 
 
@@ -76,12 +77,13 @@ def seasonal_kendall_trends(readings: DataFrame, min_pairs: int = 10) -> DataFra
 
     Both are defined over the pairs of years within each month. The readings are first reduced to one level per
     year and month, so the pairs depend only on the length of the record (7,140 for 35 full years). They exist
-    only inside their series' row and are never emitted or shuffled.
+    only inside their series' row and are never emitted or shuffled. More readings make more tasks, not larger ones.
     """
     dated = readings.select(*SERIES_KEY, F.month("date").alias("month"), F.year("date").alias("year"), "value")
     levels = group_medians(dated, [*SERIES_KEY, "month", "year"], "value", sized_by=SERIES_KEY)
     level = F.struct("month", "year", denoise(F.col("median")).alias("level"))
-    records = levels.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_list(level)).alias("record"))
+    by_series = spread_groups(levels, SERIES_KEY, dated.count())
+    records = by_series.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_list(level)).alias("record"))
 
     months = F.array_distinct(F.col("record.month"))
     seasons = F.transform(months, lambda month: F.filter("record", lambda entry: entry.month == month))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rillgauge.operators.lookup import Lookup
 from rillgauge.operators.quantiles import group_medians, group_quantiles, with_median_and_mad
 from rillgauge.operators.ranking import with_running_totals
-from tests.support import assert_same_rows, frame, grouped_values, session_settings
+from rillgauge.runtime import settings
+from tests.support import assert_same_rows, frame, grouped_values, rows_of, session_settings
 
 NO_AUTOMATIC_HELP = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -82,6 +83,16 @@ def test_quantiles_match_numpy(spark, either_plan):
     assert_same_rows(group_quantiles(table, ["key"], "value", probabilities), expected)
 
 
+@pytest.mark.parametrize("groups", [200, 800])
+def test_more_groups_make_more_median_tasks_rather_than_larger_ones(spark, groups):
+    values = {f"g{number}": [number + step for step in (0.0, 1.0, 2.0, 9.0)] for number in range(groups)}
+    with session_settings(spark, {settings.ROWS_PER_TASK: 80}):
+        medians = group_medians(grouped_values(spark, **values), ["key"], "value")
+        result = rows_of(medians.select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in result], [(key, group[0] + 1.5) for key, group in values.items()])
+    assert max(Counter(row[-1] for row in result).values()) <= 40
+
+
 def test_medians_and_absolute_deviations_match_numpy(spark, either_plan):
     groups = uneven_groups()
     medians = {key: float(np.median(values)) for key, values in groups.items()}

@@ -1,14 +1,17 @@
 """Series analyses and models, on made-up records whose true shape is known."""
 
 import math
+from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillgauge.functions.dates import before_year
 from rillgauge.operators import relations, series, trends
 from rillgauge.plans.chemistry import NUTRIENT_FORMS
-from tests.support import assert_same_rows, observation, observations
+from rillgauge.runtime import settings
+from tests.support import assert_same_rows, observation, observations, rows_of, session_settings
 
 
 def yearly(spark, values, months=(6,)):
@@ -41,6 +44,16 @@ def test_the_seasonal_slope_ignores_a_wild_year(spark):
     assert_same_rows(result.select("pairs", "s", "tau", "sen_slope"), [(20, 12, 0.6, 0.5)])
 
 
+@pytest.mark.parametrize("stations", [200, 800])
+def test_more_series_make_more_seasonal_trend_tasks_rather_than_larger_ones(spark, stations):
+    names = [f"s{number}" for number in range(stations)]
+    rows = [observation(1.0 + year, date(2000 + year, 6, 1), station_id=name) for name in names for year in range(5)]
+    with session_settings(spark, {settings.ROWS_PER_TASK: 100}):
+        result = rows_of(trends.seasonal_kendall_trends(observations(spark, rows)).select("*", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in result], [("A", name, "NITRATE", 10, 10, 1.0, 1.0) for name in names])
+    assert max(Counter(row[-1] for row in result).values()) <= 40
+
+
 @pytest.mark.parametrize("wobble", [1.0, 1.02])
 @pytest.mark.parametrize(
     ("levels", "expected"),
